@@ -4,25 +4,28 @@ from __future__ import annotations
 
 import inspect
 from collections.abc import Callable
+from importlib import import_module
 
 from pyspark.sql import DataFrame
 
-from longstop.drops import queries as drops
-from longstop.features import queries as features
-from longstop.feed import queries as feed
-from longstop.ingest import queries as ingest
-from longstop.models import queries as models
-from longstop.plans import queries as plans
-from longstop.quality import queries as quality
-from longstop.ratings import queries as ratings
-from longstop.streaming import queries as streaming
-from longstop.teams import queries as teams
-
-_MODULES = (plans, ingest, features, quality, drops, feed, teams, ratings, models, streaming)
+_MODULES = (
+    "plans.queries",
+    "ingest.queries",
+    "features.queries",
+    "quality.queries",
+    "drops.queries",
+    "feed.queries",
+    "teams.queries",
+    "ratings.queries",
+    "models.queries",
+    "streaming.queries",
+    "ingest.steps",
+    "features.steps",
+)
 
 QUERIES: dict[str, Callable[..., DataFrame]] = {
     name: function
-    for module in _MODULES
+    for module in (import_module(f"longstop.{module}") for module in _MODULES)
     for name, function in vars(module).items()
     if inspect.isfunction(function) and function.__module__ == module.__name__ and not name.startswith("_")
 }

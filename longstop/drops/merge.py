@@ -12,7 +12,7 @@ from longstop.ingest.deliveries import matches_table
 from longstop.operators.actions import cached, concurrently
 from longstop.sources import storage
 from longstop.sources.revisions import RevisedTable
-from longstop.sources.tables import empty_table, read_table, save, write_table
+from longstop.sources.tables import empty_table, load_archive, read_table, save, write_table
 
 # The revision before any merge, at which the archive is as it was stored.
 ORIGINAL = 0
@@ -72,8 +72,11 @@ class Amendments:
         untouched = stored.join(self.changed_matches(ORIGINAL, as_of), "match_id", "left_anti")
         return untouched.unionByName(self._tables[name].read(as_of))
 
-    def publish(self, matches: DataFrame, deliveries: DataFrame, output_dir: str) -> list[DataFrame]:
+    def publish(self, archive_dir: str, output_dir: str) -> list[DataFrame]:
         """Write the amended archive as plain base tables to another folder, and return matches and deliveries."""
+        if storage.qualified(self._spark, archive_dir) == storage.qualified(self._spark, output_dir):
+            raise ValueError("The amended tables can't replace those that they are read from. Choose another folder.")
+        matches, deliveries = load_archive(self._spark, archive_dir)
         as_of = self.revision()
         return concurrently(
             self._spark,

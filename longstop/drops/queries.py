@@ -10,13 +10,13 @@ from longstop.features.core import player_features
 from longstop.operators.actions import concurrently
 from longstop.sources import storage
 from longstop.sources.match_files import open_drops
-from longstop.sources.tables import load, load_archive, load_deliveries, save, table_path
+from longstop.sources.tables import load, load_deliveries, save, table_path
 
 
 def merge_file_drops(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Merge new, corrected and withdrawn files into a copy of the archive, and return its deliveries."""
     output_dir = output_dir or storage.fresh_folder(spark, "merge")
-    _, deliveries = _merged(spark, data_dir, output_dir).publish(*load_archive(spark, data_dir), output_dir)
+    _, deliveries = _merged(spark, data_dir, output_dir).publish(data_dir, output_dir)
     return deliveries
 
 

@@ -54,11 +54,15 @@ def header_after(header: Column, fields: Column, corrected: bool = False) -> Col
     )
 
 
+def final_header(content: Column, corrected: bool = False) -> Column:
+    """The header after all info records of a file."""
+    relevant = F.transform(F.filter(lines_in(content), may_change_header), split_fields)
+    return F.aggregate(relevant, empty_header(), lambda so_far, fields: header_after(so_far, fields, corrected))
+
+
 def match_headers(files: DataFrame, corrected: bool = False) -> DataFrame:
     """Each file's final venue, date, method and rain flag. Files without info records have a row too."""
-    relevant = F.transform(F.filter(lines_in(F.col("content")), may_change_header), split_fields)
-    header = F.aggregate(relevant, empty_header(), lambda so_far, fields: header_after(so_far, fields, corrected))
-    return files.select("match_id", header.alias("header")).select(
+    return files.select("match_id", final_header(F.col("content"), corrected).alias("header")).select(
         "match_id", "header.venue", to_date(F.col("header.date")).alias("date"), "header.method", "header.is_dls"
     )
 

@@ -15,6 +15,12 @@ def check_unique_keys(spark: SparkSession, data_dir: str) -> DataFrame:
     return inspection.key_uniqueness({**feature_tables(matches, deliveries), "deliveries": deliveries})
 
 
+def table_row_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The number of rows in the two base tables and in the three feature tables that they give."""
+    matches, deliveries = load_archive(spark, data_dir)
+    return inspection.row_counts({"matches": matches, "deliveries": deliveries, **feature_tables(matches, deliveries)})
+
+
 def reconcile_stored_tables(spark: SparkSession, data_dir: str) -> DataFrame:
     """Where the two base tables disagree, as after a load that stopped between its writes."""
     return inspection.reconcile(*load_archive(spark, data_dir))
