@@ -62,8 +62,8 @@ def player_style_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def rain_revised_targets(spark: SparkSession, data_dir: str) -> DataFrame:
     """The par score and revised target of every rain-affected chase."""
-    feed, sheets = load_feed_and_sheets(spark, data_dir)
-    return rain.revised_targets(feed, sheets, rain.fit_decay(feed, sheets))
+    chases = storage.materialize(rain.rain_chases(*load_feed_and_sheets(spark, data_dir)), "rain-chases")
+    return rain.revised_targets(chases, rain.calibrate_decay(chases))
 
 
 def _models_dir(spark: SparkSession, output_dir: str | None) -> str:

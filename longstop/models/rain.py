@@ -1,8 +1,8 @@
 """Targets for chases that rain cut short.
 
-The method is that of Duckworth and Lewis (1998): a side's resources are its balls and wickets in
-hand, and the target is scaled by the share of them that each side had. The official tables are not
-public, so the worth of those resources is learned from the feed's own uninterrupted first innings.
+The method is that of Duckworth and Lewis (1998). A side with half the balls and all its wickets
+can take more risks, so it is expected to make more than half the runs. The worth of further balls
+decays exponentially, and the target is scaled by the worth of the balls that each side had.
 """
 
 from __future__ import annotations
@@ -11,77 +11,77 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from longstop.feed.balls import BallFeed, is_regular, side_by_side
-from longstop.feed.chases import balls_left, wickets_left
 from longstop.functions.cricket import BALLS_PER_INNINGS, BALLS_PER_OVER, TIE, WICKETS_PER_INNINGS
-from longstop.functions.text import has_text, is_blank
+from longstop.functions.text import has_text
 
-# The decay rates, per ball, among which the best fit is sought.
-_DECAY_GRID = [step / 2000 for step in range(1, 61)]
+# The decay per ball at which ten overs are worth 57% of twenty, as in the method's standard table.
+STANDARD_DECAY = 0.0045
+_DECAY_GRID = [step / 2000 for step in range(1, 31)]
 
 
-def resources(balls: Column, wickets: Column, decay: Column | float) -> Column:
-    """The share of a whole innings' runs to be expected with so many balls and wickets in hand.
+def rain_chases(feed: BallFeed, sheets: DataFrame) -> DataFrame:
+    """Both innings' scores in every match that was settled by the rain rule, with the balls allotted to each.
 
-    More balls help less and less, and the sooner so the fewer wickets there are to spend on them.
+    The feed doesn't say how many overs a side was allowed, so that is taken to be the overs that it
+    began, or all of them for a first innings that was bowled out.
     """
-    depth = wickets / WICKETS_PER_INNINGS
-    return depth * -F.expm1(-decay * balls / depth) / -F.expm1(-decay * F.lit(BALLS_PER_INNINGS))
-
-
-def fit_decay(feed: BallFeed, sheets: DataFrame) -> float:
-    """The decay rate with which ``resources`` best explains the runs that dry first innings went on to add."""
-    states = feed.states(where=F.col("innings") == 1)
-    totals = states.groupBy("match_id").agg(F.sum("runs").alias("total"))
-    dry = totals.join(sheets.where(is_blank("method") & has_text("winner")), "match_id", "left_semi")
-    cells = (
-        states.join(dry, "match_id")
-        .groupBy(balls_left().alias("balls"), wickets_left().alias("wickets"))
-        .agg(F.count("*").alias("seen"), F.sum(F.col("total") - F.col("runs_before")).alias("added"))
-        .where((F.col("balls") > 0) & (F.col("wickets") > 0))
+    rainy = sheets.where(has_text("method")).select("match_id", "match_date", "winner", "outcome")
+    scores = BallFeed(feed.records.join(rainy, "match_id", "left_semi")).innings_scores(is_regular())
+
+    def balls_begun(side: str) -> Column:
+        overs_begun = F.greatest(F.ceil(F.col(f"{side}_legal_balls") / BALLS_PER_OVER), F.lit(1))
+        return F.least(overs_begun * BALLS_PER_OVER, F.lit(BALLS_PER_INNINGS)).cast("int")
+
+    bowled_out = F.col("first_wickets") >= WICKETS_PER_INNINGS
+    return (
+        side_by_side(scores)
+        .dropna(subset=["first_runs", "second_runs"])
+        .join(rainy, "match_id")
+        .withColumn("first_allotted", F.when(bowled_out, BALLS_PER_INNINGS).otherwise(balls_begun("first")))
+        .withColumn("balls_allotted", balls_begun("second"))
     )
-    share = resources(F.col("balls"), F.col("wickets"), F.col("decay"))
-    # With the best scale for each rate, the least squared error is where this is greatest.
-    explained = F.sum(share * F.col("added")) ** 2 / F.sum(share * share * F.col("seen"))
-    fits = cells.withColumn("decay", F.explode(F.lit(_DECAY_GRID))).groupBy("decay").agg(explained.alias("explained"))
-    return fits.agg(F.max_by("decay", "explained")).first()[0] or _DECAY_GRID[0]
 
 
-def revised_targets(feed: BallFeed, sheets: DataFrame, decay: float) -> DataFrame:
-    """Every rain-affected chase with its par score and revised target, and whether they bear out the sheet.
+def calibrate_decay(chases: DataFrame) -> float:
+    """The decay that bears out most declared results, and so is closest to the table that the officials use.
 
-    The feed doesn't say how many overs a side was allowed, so that is taken to be the overs it
-    began, or all of them for a first innings that was bowled out. ``allotment_is_certain`` is false
-    where a chase was won or bowled out early and may have had more; its target is then a lower bound.
+    Among equally good ones, or without any matches, it is the one nearest to ``STANDARD_DECAY``.
+    Fitting it to full innings would mislead: sides with wickets in hand tend to be the better sides.
     """
-    rainy = sheets.where(has_text("method"))
-    rainy_feed = BallFeed(feed.records.join(rainy, "match_id", "left_semi"))
-    scores = side_by_side(rainy_feed.innings_scores(is_regular())).dropna(subset=["first_runs", "second_runs"])
+    trials = _with_par(chases.withColumn("decay", F.explode(F.lit(_DECAY_GRID))), F.col("decay"))
+    scored = trials.groupBy("decay").agg(F.count_if("agrees_with_sheet").alias("agreements"))
+    merit = F.struct("agreements", -F.abs(F.col("decay") - STANDARD_DECAY))
+    return scored.agg(F.max_by("decay", merit)).first()[0] or STANDARD_DECAY
+
+
+def revised_targets(chases: DataFrame, decay: float = STANDARD_DECAY) -> DataFrame:
+    """Each of the ``rain_chases`` with its par score and revised target, and whether they bear out its sheet.
+
+    ``allotment_is_certain`` is false where a chase was won or bowled out and may have had more
+    balls to come. Its target is then a lower bound.
+    """
+    could_go_on = (F.col("second_wickets") < WICKETS_PER_INNINGS) & ~F.col("winner").eqNullSafe(F.col("second_team"))
+    return _with_par(chases, F.lit(decay)).select(
+        "match_id",
+        "first_runs",
+        "second_runs",
+        "balls_allotted",
+        (could_go_on | (F.col("balls_allotted") == BALLS_PER_INNINGS)).alias("allotment_is_certain"),
+        "resource_share",
+        "par_score",
+        (F.col("par_score") + 1).alias("revised_target"),
+        "par_winner",
+        "agrees_with_sheet",
+    )
 
-    def balls_begun(side: str) -> Column:
-        overs_begun = F.greatest(F.ceil(F.col(f"{side}_legal_balls") / BALLS_PER_OVER), F.lit(1))
-        return F.least(overs_begun * BALLS_PER_OVER, F.lit(BALLS_PER_INNINGS))
 
-    all_wickets = F.lit(WICKETS_PER_INNINGS)
-    first_allotted = F.when(F.col("first_wickets") >= all_wickets, BALLS_PER_INNINGS).otherwise(balls_begun("first"))
-    share = resources(balls_begun("second"), all_wickets, decay) / resources(first_allotted, all_wickets, decay)
+def _with_par(chases: DataFrame, decay: Column) -> DataFrame:
     margin = F.col("second_runs") - F.col("par_score")
     par_winner = F.when(margin > 0, F.col("second_team")).when(margin < 0, F.col("first_team"))
-    ran_out_of_balls = (F.col("second_wickets") < all_wickets) & ~F.col("winner").eqNullSafe(F.col("second_team"))
     agrees = F.when(margin == 0, F.col("outcome") == TIE).otherwise(par_winner == F.col("winner"))
+    share = F.expm1(-decay * F.col("balls_allotted")) / F.expm1(-decay * F.col("first_allotted"))
     return (
-        scores.join(rainy, "match_id")
-        .withColumn("resource_share", share)
+        chases.withColumn("resource_share", share)
         .withColumn("par_score", F.floor(F.col("first_runs") * F.col("resource_share")))
-        .select(
-            "match_id",
-            "first_runs",
-            "second_runs",
-            balls_begun("second").cast("int").alias("balls_allotted"),
-            (ran_out_of_balls | (balls_begun("second") == BALLS_PER_INNINGS)).alias("allotment_is_certain"),
-            "resource_share",
-            "par_score",
-            (F.col("par_score") + 1).alias("revised_target"),
-            par_winner.alias("par_winner"),
-            F.coalesce(agrees, F.lit(False)).alias("agrees_with_sheet"),
-        )
+        .withColumns({"par_winner": par_winner, "agrees_with_sheet": F.coalesce(agrees, F.lit(False))})
     )

@@ -41,6 +41,8 @@ def batting_styles(deliveries: DataFrame, styles: int = 5, min_balls: int = 60)
         return profiles.withColumn("cluster", F.lit(0))
     scaled = ((F.col(name) - stats[f"mean_{name}"]) / (stats[f"spread_{name}"] or 1.0) for name in TRAITS)
     points = profiles.withColumn("features", array_to_vector(F.array(*scaled)))
-    starts = (KMeans(k=styles, seed=seed, maxIter=40, tol=0.01, predictionCol="cluster") for seed in _SEEDS)
+    # The default solver fails when there are fewer different points than clusters.
+    settings = {"k": styles, "maxIter": 40, "tol": 0.01, "solver": "row", "predictionCol": "cluster"}
+    starts = (KMeans(seed=seed, **settings) for seed in _SEEDS)
     models = concurrently(spark, *(partial(start.fit, points) for start in starts))
     return min(models, key=lambda model: model.summary.trainingCost).transform(points).drop("features")

@@ -7,6 +7,8 @@ import pytest
 
 from longstop.operators.ordered import GROUP_LIMIT_SETTING
 from longstop.session import get_session
+from tests.helpers import write_tables
+from tests.odd_tables import odd_tables
 
 
 @pytest.fixture(scope="session")
@@ -60,3 +62,13 @@ def as_if_huge(configure):
     configure(GROUP_LIMIT_SETTING, "3")
     configure("spark.sql.autoBroadcastJoinThreshold", "-1")
     configure("spark.sql.adaptive.coalescePartitions.enabled", "false")
+
+
+@pytest.fixture(scope="session")
+def odd_dir(tmp_path_factory):
+    return write_tables(tmp_path_factory.mktemp("odd"), **odd_tables(seed=1))
+
+
+@pytest.fixture(scope="session")
+def empty_dir(tmp_path_factory):
+    return write_tables(tmp_path_factory.mktemp("empty"), **dict.fromkeys(odd_tables(seed=1), []))

@@ -5,6 +5,7 @@ import math
 from importlib import import_module
 from importlib.util import find_spec
 from pathlib import Path
+from unittest import mock
 
 import duckdb
 import pyarrow as pa
@@ -50,11 +51,12 @@ def assert_same_rows(actual, expected):
 
 
 def assert_matches_sql(result, name, data_dir):
-    """A DataFrame has the columns, types and rows of the named query's SQL."""
+    """A DataFrame has the columns, types and rows of the named query's SQL. Returns the number of rows."""
     actual, expected = result.toArrow(), run_sql(sql_for(name), data_dir)
     assert actual.column_names == expected.column_names
     assert [kind.id for kind in actual.schema.types] == [kind.id for kind in expected.schema.types], expected.schema
     assert_same_rows(actual, expected)
+    return actual.num_rows
 
 
 def arrow_table(name, rows):
@@ -85,6 +87,24 @@ def match_file(*lines):
     return "".join(f"{line}\n" for line in lines).encode()
 
 
+class Stopped(Exception):
+    """Stands for a job that was killed."""
+
+
+def stop_at(owner, name, when, after=False):
+    """Within a block, stop the job just before, or just after, a call whose arguments meet ``when``."""
+    original = getattr(owner, name)
+
+    def interrupted(*args, **kwargs):
+        if not when(*args, **kwargs):
+            return original(*args, **kwargs)
+        if after:
+            original(*args, **kwargs)
+        raise Stopped
+
+    return mock.patch.object(owner, name, interrupted)
+
+
 def _exact_part(row):
     return repr([value for value in row if not isinstance(value, float)])
 

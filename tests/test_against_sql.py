@@ -6,8 +6,46 @@ from longstop.catalog import QUERIES
 from tests.helpers import assert_matches_sql, sql_for
 
 WITH_SQL = [name for name in QUERIES if sql_for(name)]
+JOBS = [name for name, query in QUERIES.items() if not query.__module__.endswith(".steps")]
+# The queries that change their plan when a group is too large for one task.
+SPLITTING = [
+    "over_progression",
+    "player_recent_form",
+    "match_version_history",
+    "feed_gaps",
+    "batting_scorecards",
+    "partnerships",
+    "wicket_streaks",
+    "super_over_results",
+    "chase_states",
+    "league_standings",
+    "team_win_streaks",
+    "team_rolling_form",
+    "lineup_experience",
+    "player_team_spells",
+]
 
 
-@pytest.mark.parametrize("name", WITH_SQL)
+@pytest.mark.parametrize("name", [name for name in WITH_SQL if name in JOBS])
 def test_on_the_sample_tables(spark, data_dir, name):
     assert_matches_sql(QUERIES[name](spark, data_dir), name, data_dir)
+
+
+@pytest.mark.parametrize("name", WITH_SQL)
+def test_on_odd_rows_in_another_time_zone(spark, odd_dir, configure, name):
+    configure("spark.sql.session.timeZone", "Asia/Kathmandu")
+    assert assert_matches_sql(QUERIES[name](spark, odd_dir), name, odd_dir) > 0
+
+
+@pytest.mark.parametrize("name", SPLITTING)
+def test_with_every_group_split(spark, odd_dir, as_if_huge, name):
+    assert_matches_sql(QUERIES[name](spark, odd_dir), name, odd_dir)
+
+
+@pytest.mark.parametrize("name", JOBS)
+def test_on_empty_tables(spark, empty_dir, name):
+    result = QUERIES[name](spark, empty_dir)
+    if name in WITH_SQL:
+        assert_matches_sql(result, name, empty_dir)
+    else:
+        assert result.collect() == []
