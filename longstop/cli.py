@@ -14,6 +14,7 @@ from longstop.drops.merge import Amendments
 from longstop.feed.balls import load_feed_and_sheets
 from longstop.models import winner
 from longstop.models.learning import load_model
+from longstop.plans.adopt import adopt_tables
 from longstop.plans.backfill import run_backfill
 from longstop.plans.chain import run_chain
 from longstop.plans.features import FeaturePaths, report_lines, run_features, run_validation
@@ -48,6 +49,11 @@ def chain(spark: SparkSession, args: argparse.Namespace) -> None:
     print(*report_lines(run_chain(spark, args.raw, args.output_dir, args.corrected)), sep="\n")
 
 
+def adopt(spark: SparkSession, args: argparse.Namespace) -> None:
+    """Convert base tables that pandas or another tool wrote."""
+    adopt_tables(spark, args.input_dir, args.output_dir)
+
+
 def watch(spark: SparkSession, args: argparse.Namespace) -> None:
     """Ingest the match files that have landed since the last run, or keep doing so."""
     start_ingest(stream_match_files(spark, args.raw), args.output_dir, args.every, args.corrected).awaitTermination()
@@ -114,6 +120,7 @@ def build_parser() -> argparse.ArgumentParser:
     command(features, "input_dir").add_argument("output_dir", nargs="?", help="by default the input folder")
     command(validate, "input_dir")
     command(chain, "raw", "output_dir", parses=True)
+    command(adopt, "input_dir", "output_dir")
     command(watch, "raw", "output_dir", parses=True).add_argument("--every", **every)
     command(merge, "drops", "amendments_dir", parses=True)
     command(publish, "input_dir", "amendments_dir", "output_dir")

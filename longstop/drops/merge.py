@@ -74,8 +74,7 @@ class Amendments:
 
     def publish(self, archive_dir: str, output_dir: str) -> list[DataFrame]:
         """Write the amended archive as plain base tables to another folder, and return matches and deliveries."""
-        if storage.qualified(self._spark, archive_dir) == storage.qualified(self._spark, output_dir):
-            raise ValueError("The amended tables can't replace those that they are read from. Choose another folder.")
+        storage.require_different(self._spark, archive_dir, output_dir)
         matches, deliveries = load_archive(self._spark, archive_dir)
         as_of = self.revision()
         return concurrently(

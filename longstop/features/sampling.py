@@ -20,5 +20,6 @@ def stratified_matches(matches: DataFrame, one_in: int = 10, seed: int = 0) -> D
     stratified = matches.withColumn("match_year", match_year("date"))
     sizes = stratified.groupBy(*STRATUM).agg(F.count("*").alias("stratum_size"))
     by_lot = Ordering.measured(stratified, STRATUM, [F.xxhash64(F.lit(seed), "match_id"), "match_id"])
-    drawn = by_lot.annotate(stratified, lot=place()).join(sizes, STRATUM)
+    # There are at most two strata for each calendar year.
+    drawn = by_lot.annotate(stratified, lot=place()).join(F.broadcast(sizes), STRATUM)
     return drawn.where((F.col("lot") - 1) * one_in < F.col("stratum_size")).drop("lot")

@@ -8,12 +8,13 @@ from __future__ import annotations
 
 from functools import cached_property
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from longstop.functions.coerce import zero_if_null
 from longstop.functions.cricket import BOWLER_DISMISSALS, REGULAR_INNINGS
 from longstop.functions.text import fold, has_text
+from longstop.operators.joins import salted_join
 from longstop.operators.ordered import Ordering, Step, group_limit, largest_group, total_before
 from longstop.sources.tables import load
 
@@ -79,9 +80,18 @@ class BallFeed:
         """
         records = self.records if where is None else self.records.where(where)
         narrow = records.select(*RECORD_KEY, *columns, *(value.alias(name) for name, value in derived.items()))
-        if self.longest_match <= group_limit(records.sparkSession):
-            narrow = narrow.repartition("match_id")
-        return narrow.distinct()
+        if self._has_outsize_match():
+            return narrow.distinct()
+        # In the order of play copies are neighbours, and running totals can use the same sort.
+        order = Window.partitionBy("match_id", *({"innings"} & set(columns))).orderBy("ball_seq")
+        is_copy = F.lag("ball_seq").over(order).eqNullSafe(F.col("ball_seq"))
+        return narrow.repartition("match_id").withColumn("_is_copy", is_copy).where("NOT _is_copy").drop("_is_copy")
+
+    def join_matches(self, balls: DataFrame, per_match: DataFrame, how: str = "inner") -> DataFrame:
+        """Join balls of this feed to a table with one row per match."""
+        if self._has_outsize_match():
+            return salted_join(balls, per_match, ["match_id"], how, sized_by=self.records)
+        return balls.join(per_match, "match_id", how)
 
     def in_order(self, *within: str) -> Ordering:
         """The order of play in each match, or in each part of it with equal ``within`` columns."""
@@ -111,6 +121,9 @@ class BallFeed:
         totals = (F.sum(name).alias(name) for name in ("runs", "legal_balls", "wickets"))
         return by_name.groupBy("match_id", "innings").agg(first_named_team().alias("team"), *totals)
 
+    def _has_outsize_match(self) -> bool:
+        return self.longest_match > group_limit(self.records.sparkSession)
+
 
 def load_feed(spark: SparkSession, data_dir: str) -> BallFeed:
     """The feed in the ``ball_records`` table of ``data_dir``."""

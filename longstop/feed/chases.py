@@ -13,6 +13,11 @@ from longstop.operators.ordered import total_of_last
 RECENT_BALLS = 12
 
 
+def runs_needed() -> Column:
+    """On a row of ``BallFeed.states`` that has a ``target``, the runs still to get."""
+    return F.col("target") - F.col("runs_before")
+
+
 def balls_left() -> Column:
     """On a row of ``BallFeed.states``, the legal balls still to come. Faulty records can make it negative."""
     return (BALLS_PER_INNINGS - F.col("balls_before")).cast("int")
@@ -42,15 +47,14 @@ def chases(feed: BallFeed, sheets: DataFrame) -> DataFrame:
 def chase_states(feed: BallFeed, sheets: DataFrame, *sheet_columns: str) -> DataFrame:
     """What the chasing side needs and has left before every ball, with the outcome as a label."""
     states = feed.states(where=F.col("innings") == 2, recent_runs=total_of_last(RECENT_BALLS, "runs"))
-    needed = F.col("target") - F.col("runs_before")
-    return states.join(chases(feed, sheets), "match_id").select(
+    return feed.join_matches(states, chases(feed, sheets)).select(
         *RECORD_KEY,
         "target",
-        needed.alias("runs_needed"),
+        runs_needed().alias("runs_needed"),
         balls_left().alias("balls_left"),
         wickets_left().alias("wickets_left"),
         "recent_runs",
-        F.when(balls_left() > 0, BALLS_PER_OVER * needed / balls_left()).alias("required_rate"),
+        F.when(balls_left() > 0, BALLS_PER_OVER * runs_needed() / balls_left()).alias("required_rate"),
         "chaser_won",
         *sheet_columns,
     )

@@ -14,29 +14,25 @@ from longstop.functions.coerce import zero_if_null
 from longstop.functions.cricket import NO_RESULT, OVERS_PER_INNINGS, TIE
 from longstop.functions.text import has_text, is_blank
 from longstop.operators.ordered import previous
+from longstop.sources.storage import materialize
 
 MOST_RUNS_OFF_BAT = 7
 
 
-def check_records(feed: BallFeed, sheets: DataFrame) -> DataFrame:
-    """Every ball once, with the ``reasons`` why it can't be trusted. A clean record has none."""
-    extras, dismissed = F.col("extras"), F.col("player_dismissed")
-
-    def fails(rule: Column) -> Column:
-        return ~F.coalesce(rule, F.lit(False))
+def split_records(feed: BallFeed, sheets: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """The clean balls, and the others with all the ``reasons`` why they can't be trusted. Each ball comes once.
 
-    faults = {
-        "unknown_match": F.col("has_sheet").isNull(),
-        "bad_position": fails((F.col("innings") >= 1) & (F.col("ball") >= 1) & F.col("over").between(0, OVERS_PER_INNINGS - 1)),
-        "missing_name": reduce(or_, map(is_blank, ("batting_team", "striker", "non_striker", "bowler"))),
-        "bad_runs": fails(F.col("runs_off_bat").between(0, MOST_RUNS_OFF_BAT) & (extras >= 0)),
-        "extras_mismatch": extras != reduce(add, map(zero_if_null, schemas.EXTRA_KINDS)),
-        "bad_dismissal": is_wicket() & fails((dismissed == F.col("striker")) | (dismissed == F.col("non_striker"))),
-    }
+    The matches without a sheet are found first. There are few, so both halves can be told apart
+    as the records are read, and no record is shuffled twice.
+    """
+    unknown = feed.records.select("match_id").distinct().join(sheets, "match_id", "left_anti")
+    unknown = materialize(unknown, "unknown-matches").withColumn("has_no_sheet", F.lit(True))
+    faults = _faults()
+    is_faulty = F.coalesce(reduce(or_, faults.values()), F.lit(False))
     reasons = F.array_compact(F.array(*(F.when(applies, reason) for reason, applies in faults.items())))
-    balls = feed.balls(*(name for name in schemas.BALL_RECORDS.names if name not in RECORD_KEY))
-    known = sheets.select("match_id", F.lit(True).alias("has_sheet"))
-    return balls.join(known, "match_id", "left").withColumn("reasons", reasons).drop("has_sheet")
+    marked = BallFeed(feed.records.join(unknown, "match_id", "left"))
+    details = [name for name in schemas.BALL_RECORDS.names if name not in RECORD_KEY]
+    return marked.balls(*details, where=~is_faulty), marked.balls(*details, where=is_faulty, reasons=reasons)
 
 
 def gaps(feed: BallFeed) -> DataFrame:
@@ -58,3 +54,20 @@ def check_results(feed: BallFeed, sheets: DataFrame) -> DataFrame:
     )
     scored = sheets.join(side_by_side(feed.innings_scores(is_regular())), "match_id", "left")
     return scored.select("match_id", first, second, higher_scorer().alias("derived_winner"), verdict.alias("verdict"))
+
+
+def _faults() -> dict[str, Column]:
+    """Each reason for quarantine, and the condition under which it applies."""
+    extras, dismissed = F.col("extras"), F.col("player_dismissed")
+
+    def fails(rule: Column) -> Column:
+        return ~F.coalesce(rule, F.lit(False))
+
+    return {
+        "unknown_match": F.col("has_no_sheet"),
+        "bad_position": fails((F.col("innings") >= 1) & (F.col("ball") >= 1) & F.col("over").between(0, OVERS_PER_INNINGS - 1)),
+        "missing_name": reduce(or_, map(is_blank, ("batting_team", "striker", "non_striker", "bowler"))),
+        "bad_runs": fails(F.col("runs_off_bat").between(0, MOST_RUNS_OFF_BAT) & (extras >= 0)),
+        "extras_mismatch": extras != reduce(add, map(zero_if_null, schemas.EXTRA_KINDS)),
+        "bad_dismissal": is_wicket() & fails((dismissed == F.col("striker")) | (dismissed == F.col("non_striker"))),
+    }

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from longstop import schemas
 from longstop.feed.balls import RECORD_KEY, BallFeed, ball_runs, is_wicket
+from longstop.functions.coerce import zero_if_null
 from longstop.functions.cricket import NO_RESULT, REGULAR_INNINGS, mentions_rain_rule
 from longstop.functions.text import blank_to_null, clean
 from longstop.ingest.deliveries import stabilize_types
@@ -24,14 +25,12 @@ def as_deliveries(feed: BallFeed, sheets: DataFrame) -> DataFrame:
         mentions_rain_rule(F.col("method")).alias("is_dls"),
         "outcome",
     )
-    super_overs = feed.records.where(F.col("innings") > REGULAR_INNINGS).select("match_id").distinct()
-    played = (
-        feed.balls("innings", "over", "ball", "striker", "bowler", runs=ball_runs(), wicket=is_wicket())
-        .join(facts, "match_id", "left")
-        .join(super_overs.withColumn("is_super_over", F.lit(True)), "match_id", "left")
+    last_innings = feed.records.groupBy("match_id").agg(zero_if_null(F.max("innings")).alias("last_innings"))
+    matches = facts.join(last_innings, "match_id", "full").withColumns(
+        {"is_super_over": F.col("last_innings") > REGULAR_INNINGS, "is_abandoned": F.col("last_innings").isNull()}
     )
-    started = feed.records.select("match_id").distinct()
-    washed_out = facts.where(F.col("outcome") == NO_RESULT).join(started, "match_id", "left_anti")
-    rows = played.unionByName(washed_out.withColumn("is_abandoned", F.lit(True)), allowMissingColumns=True)
+    balls = feed.balls("innings", "over", "ball", "striker", "bowler", runs=ball_runs(), wicket=is_wicket())
+    washed_out = matches.where(F.col("is_abandoned") & (F.col("outcome") == NO_RESULT))
+    rows = feed.join_matches(balls, matches).unionByName(washed_out, allowMissingColumns=True)
     named = rows.withColumns({"batsman": clean("striker"), "bowler": clean("bowler")}).fillna(0, ["ball_seq"])
     return stabilize_types(named).select(*RECORD_KEY, *schemas.DELIVERIES.names[1:])

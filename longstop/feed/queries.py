@@ -3,11 +3,10 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from longstop.feed import chases, checks, deliveries, pitches, resources, scorecards
 from longstop.feed.balls import RECORD_KEY, load_feed, load_feed_and_sheets
-from longstop.operators.actions import cached
+from longstop.operators.actions import concurrently
 from longstop.sources.storage import fresh_folder
 from longstop.sources.tables import load, save
 
@@ -20,10 +19,13 @@ def normalize_ball_records(spark: SparkSession, data_dir: str, output_dir: str |
 def quarantine_ball_records(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Split the feed into a clean table and a quarantine table, and list the quarantined records' faults."""
     output_dir = output_dir or fresh_folder(spark, "quarantine")
-    is_clean = F.size("reasons") == 0
-    with cached(checks.check_records(*load_feed_and_sheets(spark, data_dir))) as checked:
-        save(checked.where(is_clean).drop("reasons"), output_dir, "clean_ball_records")
-        return save(checked.where(~is_clean), output_dir, "quarantined_ball_records").select(*RECORD_KEY, "reasons")
+    clean, faulty = checks.split_records(*load_feed_and_sheets(spark, data_dir))
+    _, quarantined = concurrently(
+        spark,
+        lambda: save(clean, output_dir, "clean_ball_records"),
+        lambda: save(faulty, output_dir, "quarantined_ball_records"),
+    )
+    return quarantined.select(*RECORD_KEY, "reasons")
 
 
 def feed_gaps(spark: SparkSession, data_dir: str) -> DataFrame:

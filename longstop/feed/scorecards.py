@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from longstop.features.core import sums
@@ -21,7 +21,7 @@ from longstop.feed.balls import (
 from longstop.functions.coerce import zero_if_null
 from longstop.functions.cricket import BALLS_PER_OVER, REGULAR_INNINGS, strike_rate
 from longstop.functions.text import has_text
-from longstop.operators.ordered import Ordering, place, total_before, total_through
+from longstop.operators.ordered import Ordering, following, place, total_before, total_through
 
 NOT_OUT = "not out"
 # A batter who leaves the field hurt is not out either.
@@ -140,7 +140,8 @@ def super_overs(feed: BallFeed) -> DataFrame:
     """Both sides' runs and the winner of each super over. A tied one is followed by another."""
     number = F.expr(f"(innings - 1) div {REGULAR_INNINGS}").cast("int").alias("round_no")
     contests = side_by_side(feed.innings_scores(F.col("innings") > REGULAR_INNINGS), number)
-    is_last = F.col("round_no") == F.max("round_no").over(Window.partitionBy("match_id"))
+    contests = Ordering(["match_id"], ["round_no"], feed.longest_match).annotate(contests, then=following("round_no"))
+    is_last = F.col("then").isNull()
     sides = ["first_team", "first_runs", "second_team", "second_runs"]
     return contests.select("match_id", "round_no", *sides, higher_scorer().alias("winner"), is_last.alias("is_last"))
 

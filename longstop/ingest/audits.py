@@ -10,6 +10,7 @@ from longstop.functions.cricket import WICKETS_PER_INNINGS
 from longstop.ingest.balls import BALL_COLUMNS, POSITION, ball_values, dismissal_kind
 from longstop.ingest.headers import info_records, sets_rain_flag
 from longstop.ingest.records import BALL, accepted_in, accepted_records, text_field
+from longstop.operators.joins import salted_join
 from longstop.sources.storage import materialize
 
 # The numeric fields that reach the deliveries table, and how each is written when all is well.
@@ -84,7 +85,7 @@ def duplicate_files(files: DataFrame) -> DataFrame:
     digest = F.sha2(F.nullif(F.concat_ws("\r", balls), F.lit("")), 256)
     digests = materialize(files.select("match_id", digest.alias("digest")), "digests").dropna()
     groups = digests.groupBy("digest").agg(F.min("match_id").alias("kept_match_id"), F.count("*").alias("copies"))
-    return digests.join(groups.where(F.col("copies") > 1), "digest").drop("digest")
+    return salted_join(digests, groups.where(F.col("copies") > 1), ["digest"]).drop("digest")
 
 
 def _canonical_ball(fields: Column) -> Column:

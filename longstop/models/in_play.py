@@ -8,7 +8,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from longstop.feed.balls import RECORD_KEY, BallFeed, is_regular
-from longstop.feed.chases import balls_left, chase_states, chases, wickets_left
+from longstop.feed.chases import balls_left, chase_states, chases, runs_needed, wickets_left
 from longstop.functions.cricket import BALLS_PER_INNINGS, WICKETS_PER_INNINGS
 from longstop.functions.text import has_text
 from longstop.models.learning import HOLDOUT_FROM, Task, clamp, fit, fit_and_store, store
@@ -19,8 +19,8 @@ from longstop.teams.fixtures import dated
 _CHASE_FEATURES = ("log_required_rate", "runs_to_get", "time_to_bat", "depth", "log_wickets", "conditions")
 _SETTING_FEATURES = ("is_setting", "runs_banked", "balls_in_hand", "depth_in_hand")
 
-CHASE = Task("chase_win", _CHASE_FEATURES, label="chaser_won", classes=2)
-WHOLE_MATCH = Task("in_play_win", _CHASE_FEATURES + _SETTING_FEATURES, label="chaser_won", classes=2)
+CHASE = Task("chase_win", _CHASE_FEATURES, label="chaser_won", classes=2, discrete=True)
+WHOLE_MATCH = Task("in_play_win", _CHASE_FEATURES + _SETTING_FEATURES, label="chaser_won", classes=2, discrete=True)
 
 # Scores beyond this come from faulty records, and tell no more than this does.
 _MOST_RUNS = 400
@@ -45,12 +45,9 @@ def ball_swings(feed: BallFeed, sheets: DataFrame, models_dir: str) -> DataFrame
     the past and forecasts nothing, so it is fitted to all these matches.
     """
     is_chase = F.col("innings") == 2
-    states = (
-        feed.states("striker", "bowler", where=is_regular())
-        .join(chases(feed, sheets).where(F.col("chaser_won").isNotNull()), "match_id")
-        .withColumns(
-            {"runs_needed": F.col("target") - F.col("runs_before"), "balls_left": balls_left(), "wickets_left": wickets_left()}
-        )
+    decided = chases(feed, sheets).where(F.col("chaser_won").isNotNull())
+    states = feed.join_matches(feed.states("striker", "bowler", where=is_regular()), decided).withColumns(
+        {"runs_needed": runs_needed(), "balls_left": balls_left(), "wickets_left": wickets_left()}
     )
     features = [
         F.when(applies, value).otherwise(0.0).alias(name)

@@ -31,6 +31,8 @@ class Task:
     """What a model predicts, and from which numeric columns.
 
     The ``label`` column is a number if ``classes`` is 0, and otherwise a flag or a class from 0.
+    ``discrete`` says that the features take a limited number of values, however many rows there are.
+    Equal rows are then merged into one weighted example, and the fit stops growing with the data.
     """
 
     name: str
@@ -38,6 +40,7 @@ class Task:
     label: str
     classes: int = 0
     penalty: float = 1e-4
+    discrete: bool = False
 
 
 @dataclass(frozen=True)
@@ -99,12 +102,16 @@ def fit(task: Task, training: DataFrame) -> Model:
     """
     spark = training.sparkSession
 
-    def examples(rows: DataFrame, features: list[Column], label: str, weight: float) -> DataFrame:
+    def examples(rows: DataFrame, features: list[Column], label: str, weight: Column) -> DataFrame:
         vector = array_to_vector(F.array(*(feature.cast("double") for feature in features)))
-        return rows.select(vector.alias("features"), F.col(label).cast("double").alias("label"), F.lit(weight).alias("weight"))
+        return rows.select(vector, F.col(label).cast("double"), weight).toDF("features", "label", "weight")
 
-    real = examples(training, [F.col(name) for name in task.features], task.label, 1.0)
-    neutral = examples(spark.range(0, max(task.classes, 1), 1, 1), [F.lit(0)] * len(task.features), "id", 1e-3)
+    features = [F.col(name) for name in task.features]
+    if task.discrete:
+        real = examples(training.groupBy(*features, task.label).count(), features, task.label, F.col("count"))
+    else:
+        real = examples(training, features, task.label, F.lit(1.0))
+    neutral = examples(spark.range(0, max(task.classes, 1), 1, 1), [F.lit(0)] * len(features), "id", F.lit(1e-3))
     if task.classes:
         learner = LogisticRegression(weightCol="weight", regParam=task.penalty, tol=1e-5)
     else:

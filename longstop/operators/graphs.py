@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from longstop.functions.digest import table_digest
+from longstop.operators.joins import salted_join
 from longstop.sources.storage import Checkpoints
 
 
@@ -17,14 +17,11 @@ def connected_components(links: DataFrame) -> DataFrame:
     task holds a whole component or all the links of a hub.
     """
     checkpoints = Checkpoints(links.sparkSession, "components")
-    fingerprint = table_digest("high", "low")
     edges = links.select(F.greatest(*links.columns).alias("high"), F.least(*links.columns).alias("low"))
-    edges, before = checkpoints.save_and_measure(edges.where("high != low"), fingerprint=fingerprint)
-    while True:
-        edges, after = checkpoints.save_and_measure(_small_star(_large_star(edges)), fingerprint=fingerprint)
-        if after == before:
-            return edges.toDF("node", "root")
-        before = after
+    edges = checkpoints.save(edges.where("high != low").distinct())
+    while not _are_stars(edges):
+        edges = checkpoints.save(_small_star(checkpoints.save(_large_star(edges))))
+    return edges.toDF("node", "root")
 
 
 def follow_links(links: DataFrame) -> DataFrame:
@@ -57,14 +54,21 @@ def follow_links(links: DataFrame) -> DataFrame:
             return state.select("node", F.col("end.node").alias("end"), F.col("end.moves_on").alias("in_loop"))
 
 
+def _are_stars(edges: DataFrame) -> bool:
+    """Whether each node that links to a lesser one has no other link."""
+    ends = edges.select(F.posexplode(F.array("low", "high")).alias("is_high", "node"))
+    nodes = ends.groupBy("node").agg(F.max("is_high").alias("is_high"), F.count("*").alias("links"))
+    return nodes.where("is_high = 1 AND links > 1").isEmpty()
+
+
 def _large_star(edges: DataFrame) -> DataFrame:
     """Link each node's greater neighbours to the least node that it knows."""
     least = edges.groupBy("high").agg(F.min("low")).toDF("low", "least")
-    return edges.join(least, "low", "left").select("high", F.coalesce("least", "low").alias("low"))
+    return salted_join(edges, least, ["low"], "left").select("high", F.coalesce("least", "low").alias("low")).distinct()
 
 
 def _small_star(edges: DataFrame) -> DataFrame:
     """Link each node and its lesser neighbours to the least of them."""
     least = edges.groupBy("high").agg(F.min("low").alias("least"))
     moved = F.when(F.col("low") == F.col("least"), F.col("high")).otherwise(F.col("low"))
-    return edges.join(least, "high").select(moved.alias("high"), F.col("least").alias("low")).distinct()
+    return salted_join(edges, least, ["high"]).select(moved.alias("high"), F.col("least").alias("low")).distinct()

@@ -13,6 +13,7 @@ import pandas as pd
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from longstop.operators.joins import salted_join
 from longstop.operators.numbering import number_rows
 from longstop.sources.storage import materialize
 
@@ -42,7 +43,7 @@ def nearest_neighbours(points: DataFrame, count: int, lines: int = 6, block_rows
     nearest = found.groupBy("point").agg(F.slice(F.sort_array(merged), 1, wanted).alias("nearest"))
     others = F.slice(F.filter("nearest", lambda entry: entry["neighbours"] != F.col("id")), 1, count)
     return (
-        points.join(nearest, "point")
+        salted_join(points, nearest, ["point"])
         .select("id", F.posexplode(others).alias("index", "entry"))
         .select("id", (F.col("index") + 1).alias("place"), "entry.neighbours", "entry.distances")
         .toDF("id", "place", "neighbour", "distance")
@@ -80,9 +81,15 @@ def _block_search(wanted: int):
         coordinates = np.stack(block["point"]).astype(float)
         candidates = block["ids"].explode().sort_values()
         ids, located = candidates.to_numpy(), coordinates[candidates.index]
-        squared = sum((own[:, None] - other) ** 2 for own, other in zip(coordinates.T, located.T))
-        best = np.argsort(squared, axis=1, kind="stable")[:, :wanted]
-        distances = np.sqrt(np.take_along_axis(squared, best, axis=1))
+        squared = np.zeros((len(coordinates), len(located)))
+        for own, other in zip(coordinates.T, located.T):
+            squared += (own[:, None] - other) ** 2
+        best = np.empty((len(coordinates), min(wanted, len(ids))), int)
+        # Striking out the least a few times beats a sort, and argmin gives a tie to the lesser id.
+        for place in range(best.shape[1]):
+            best[:, place] = squared.argmin(axis=1)
+            squared[np.arange(len(best)), best[:, place]] = np.inf
+        distances = np.linalg.norm(coordinates[:, None] - located[best], axis=2)
         return pd.DataFrame({"point": block["point"], "distances": list(distances), "neighbours": list(ids[best])})
 
     return search

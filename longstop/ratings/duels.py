@@ -34,7 +34,8 @@ def duel_links(feed: BallFeed) -> DataFrame:
     )
     both_ways = F.stack(F.lit(2), bowler, striker, "for_batter", striker, bowler, "for_bowler")
     links = duels.select(both_ways.alias("giver", "player", "weight"))
-    return links.groupBy("giver", "player").agg(F.sum("weight").alias("weight"))
+    # With each player's links side by side, what they receive is summed before every later shuffle.
+    return links.repartitionByRange("player", "giver").groupBy("giver", "player").agg(F.sum("weight").alias("weight"))
 
 
 def duel_rank(feed: BallFeed, tolerance: float = 0.008) -> DataFrame:
@@ -47,7 +48,8 @@ def duel_rank(feed: BallFeed, tolerance: float = 0.008) -> DataFrame:
 
     def improve(players: DataFrame) -> DataFrame:
         givers = players.where(F.col("conceded") > 0).select("player", F.col("value") / F.col("conceded")).toDF("giver", "rate")
-        received = links.join(givers, "giver").groupBy("player").agg(F.sum(F.col("weight") * F.col("rate")).alias("received"))
+        passed_on = links.where(F.col("weight") > 0).join(givers, "giver")
+        received = passed_on.groupBy("player").agg(F.sum(F.col("weight") * F.col("rate")).alias("received"))
         proposal = (1 - DAMPING) + DAMPING * F.coalesce("received", F.lit(0.0))
         # If no score moves by more than a share of the base score, none is off by more than that share of itself.
         error = F.abs(proposal - F.col("value")) / (1 - DAMPING)

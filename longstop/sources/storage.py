@@ -24,6 +24,12 @@ def exists(spark: SparkSession, path: str) -> bool:
     return file_system.exists(location)
 
 
+def is_file(spark: SparkSession, path: str) -> bool:
+    """Whether a path names a single file."""
+    file_system, location = _locate(spark, path)
+    return file_system.exists(location) and file_system.getFileStatus(location).isFile()
+
+
 def is_complete(spark: SparkSession, path: str) -> bool:
     """Whether Spark finished writing the table at ``path``."""
     return exists(spark, join(path, SUCCESS_MARKER))
@@ -35,6 +41,12 @@ def qualified(spark: SparkSession, path: str) -> str:
     return file_system.makeQualified(location).toString()
 
 
+def require_different(spark: SparkSession, input_dir: str, output_dir: str) -> None:
+    """Refuse to go on if a job would overwrite the very tables that it has yet to read."""
+    if qualified(spark, input_dir) == qualified(spark, output_dir):
+        raise ValueError(f"The tables in {input_dir} can't be replaced while they are read. Choose another folder.")
+
+
 def modified_at(spark: SparkSession, path: str) -> int:
     """When a file was last written, or a folder last gained or lost an entry, in milliseconds."""
     file_system, location = _locate(spark, path)

@@ -45,8 +45,9 @@ def read_table(spark: SparkSession, path: str, schema: StructType | None = None)
     """Read a Parquet file or folder. Without a schema, it comes with the columns that it has."""
     if not storage.exists(spark, path):
         raise FileNotFoundError(f"No table at {path}")
-    reader = spark.read if schema is None else spark.read.schema(schema)
-    return reader.parquet(path)
+    if storage.exists(spark, storage.join(path, "_temporary")) and not storage.is_complete(spark, path):
+        raise FileNotFoundError(f"The table at {path} was not written to the end")
+    return spark.read.parquet(path) if schema is None else spark.read.schema(schema).parquet(path).select(*schema.names)
 
 
 def write_table(rows: DataFrame, path: str) -> DataFrame:

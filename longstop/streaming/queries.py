@@ -13,24 +13,15 @@ from longstop import schemas
 from longstop.sources.storage import fresh_folder
 from longstop.sources.tables import load, table_path
 from longstop.streaming import files, live
-from longstop.streaming.runtime import stream_match_files, stream_table
-
-# A table that is replayed for a trial arrives in this many batches.
-_TRIAL_BATCHES = 2
+from longstop.streaming.runtime import stream_backlog, stream_table
 
 
 def stream_ingest_match_files(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, every: str | None = None
 ) -> DataFrame:
-    """Ingest match files as they land, and return each match with the totals of its stored deliveries.
-
-    Without ``output_dir`` there is nothing to resume, and the files are replayed in several batches.
-    """
-    if output_dir is None:
-        output_dir = fresh_folder(spark, "stream")
-        arriving = _replayed(load(spark, data_dir, "match_files"), table_path(output_dir, "landing"))
-    else:
-        arriving = stream_match_files(spark, table_path(data_dir, "match_files"))
+    """Ingest match files as they land, and return each match with the totals of its stored deliveries."""
+    output_dir = output_dir or fresh_folder(spark, "stream")
+    arriving = stream_backlog(spark, table_path(data_dir, "match_files"), table_path(output_dir, "backlog"))
     files.start_ingest(arriving, output_dir, every).awaitTermination()
     matches, deliveries = files.read_ingested(spark, output_dir)
     totals = F.count("*").alias("delivery_rows"), F.sum("runs").alias("runs"), F.sum("wicket").alias("wickets")
@@ -96,9 +87,3 @@ def _follow(table: live.LiveTable, spark: SparkSession, data_dir: str, output_di
 
 def _arriving(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return stream_table(spark, table_path(data_dir, name), schemas.TABLES[name])
-
-
-def _replayed(match_files: DataFrame, landing: str) -> DataFrame:
-    cores = match_files.sparkSession.sparkContext.defaultParallelism
-    match_files.repartition(_TRIAL_BATCHES * cores, "file_name").write.parquet(landing)
-    return stream_match_files(match_files.sparkSession, landing, files_per_batch=cores)

@@ -2,16 +2,17 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable, Iterator, Mapping
-from contextlib import contextmanager
+from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import StructType
 
 from longstop import schemas
+from longstop.session import defaults
 from longstop.sources import storage
-from longstop.sources.match_files import FOLDER_OPTIONS, files_directly_in, is_file_table
+from longstop.sources.match_files import FOLDER_OPTIONS, files_directly_in, is_file_table, read_match_files
+from longstop.sources.tables import write_table
 
 # A backlog is worked off in batches of this much input per core, each committed on its own.
 _BATCH_BYTES_PER_CORE = 128 * 2**20
@@ -44,6 +45,20 @@ def stream_match_files(spark: SparkSession, source: str, files_per_batch: int |
     return files_directly_in(reader.load(str(source), **FOLDER_OPTIONS, **_batch_limit(spark, files_per_batch)), source)
 
 
+def stream_backlog(spark: SparkSession, path: str, parts_path: str, batches: int = 2) -> DataFrame:
+    """Like ``stream_match_files`` for a table, but in several batches even if the table is a single file.
+
+    A stream takes whole files, so it could save no progress within one. Such a table is therefore
+    dealt out into ``parts_path`` first, once, with one part per core and batch.
+    """
+    if not storage.is_file(spark, path):
+        return stream_match_files(spark, path)
+    cores = spark.sparkContext.defaultParallelism
+    if not storage.is_complete(spark, parts_path):
+        write_table(read_match_files(spark, path).repartition(batches * cores, "file_name"), parts_path)
+    return stream_match_files(spark, parts_path, files_per_batch=cores)
+
+
 def start(
     changes: DataFrame, output_dir: str, write_batch: Callable[[DataFrame, int], None], every: str | None = None
 ) -> StreamingQuery:
@@ -55,7 +70,8 @@ def start(
     """
     writer = changes.writeStream.outputMode("update").foreachBatch(write_batch)
     writer = writer.trigger(processingTime=every) if every else writer.trigger(availableNow=True)
-    with _defaults(changes.sparkSession, _STATE_SETTINGS):
+    # A stream takes its own copy of the settings as it starts.
+    with defaults(changes.sparkSession, _STATE_SETTINGS):
         return writer.start(checkpointLocation=storage.join(output_dir, "_checkpoint"))
 
 
@@ -63,16 +79,3 @@ def _batch_limit(spark: SparkSession, files_per_batch: int | None) -> dict[str,
     if files_per_batch:
         return {"maxFilesPerTrigger": files_per_batch}
     return {"maxBytesPerTrigger": _BATCH_BYTES_PER_CORE * spark.sparkContext.defaultParallelism}
-
-
-@contextmanager
-def _defaults(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
-    """Apply the settings that the session leaves open. A stream takes its own copy of them as it starts."""
-    open_keys = [key for key in settings if spark.conf.get(key, None) is None]
-    for key in open_keys:
-        spark.conf.set(key, settings[key])
-    try:
-        yield
-    finally:
-        for key in open_keys:
-            spark.conf.unset(key)

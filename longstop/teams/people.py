@@ -9,7 +9,9 @@ from longstop.functions.coerce import zero_if_null
 from longstop.functions.text import fold, has_text
 from longstop.operators.graphs import connected_components
 from longstop.operators.history import earlier_days
+from longstop.operators.joins import salted_join
 from longstop.operators.ordered import Ordering, following, previous
+from longstop.sources.storage import materialize
 from longstop.teams.fixtures import dated
 from longstop.teams.names import renamed
 
@@ -69,20 +71,20 @@ def identities(squads: DataFrame) -> DataFrame:
     costs as many links as it has ids.
     """
     registered = squads.where(F.col("person_id").isNotNull())
-    listings = (
-        registered.where(F.col("team").isNotNull() & has_text("player"))
-        .select("team", fold("player").alias("name"), "person_id")
-        .distinct()
-    )
-    hubs = listings.groupBy("team", "name").agg(F.min("person_id").alias("hub"), F.count("*").alias("ids"))
-    links = listings.join(hubs.where(F.col("ids") > 1), ["team", "name"]).select("person_id", "hub")
+    name = F.when(has_text("player"), fold("player")).alias("name")
+    spellings = registered.select("team", "player", "person_id").distinct()
+    listings = materialize(spellings.select("team", name, "person_id"), "listings")
+    named = listings.dropna()
+    hubs = named.groupBy("team", "name").agg(F.min("person_id").alias("hub"))
+    links = salted_join(named, hubs, ["team", "name"]).select("person_id", "hub")
     roots = connected_components(links).toDF("person_id", "root")
 
     def identified(rows: DataFrame) -> DataFrame:
         return rows.join(roots, "person_id", "left").withColumn("identity_id", F.coalesce("root", "person_id"))
 
-    people = identified(registered.select("person_id").distinct())
+    people = identified(listings.select("person_id").distinct())
     id_counts = people.groupBy("identity_id").agg(F.count("*").alias("id_count"))
     match_counts = identified(registered).groupBy("identity_id").agg(F.count_distinct("match_id").alias("match_count"))
-    counted = people.join(id_counts.join(match_counts, "identity_id"), "identity_id")
+    counts = id_counts.join(match_counts, "identity_id")
+    counted = salted_join(people, counts, ["identity_id"], sized_by=roots.toDF("person_id", "identity_id"))
     return counted.select("person_id", "identity_id", "id_count", "match_count")

@@ -12,6 +12,10 @@ SPLITTING = [
     "over_progression",
     "player_recent_form",
     "match_version_history",
+    "duplicate_match_files",
+    "normalize_ball_records",
+    "quarantine_ball_records",
+    "resolve_player_identities",
     "feed_gaps",
     "batting_scorecards",
     "partnerships",

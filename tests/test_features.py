@@ -1,5 +1,6 @@
 """The feature job and the validators."""
 
+import datetime
 from pathlib import Path
 
 import pyarrow.parquet as pq
@@ -8,9 +9,11 @@ from pyspark.sql import functions as F
 
 from longstop import schemas
 from longstop.features import core
+from longstop.plans.adopt import adopt_tables
 from longstop.plans.features import FeaturePaths, report_lines, run_features, run_validation
 from longstop.quality import validation
-from tests.helpers import assert_same_rows, frame, write_tables
+from longstop.sources.tables import load
+from tests.helpers import arrow_table, assert_same_rows, frame, write_tables
 
 FLAGS = dict.fromkeys(schemas.FLAGS, False)
 MATCHES = [{"match_id": match_id, **FLAGS} for match_id in ("played", "washed out")]
@@ -79,6 +82,24 @@ def test_missing_tables_are_errors(spark, tmp_path):
         run_validation(spark, FeaturePaths.under(tmp_path))
 
 
+def test_a_half_written_table_is_not_taken_for_an_empty_one(spark, tmp_path):
+    (tmp_path / "matches.parquet" / "_temporary").mkdir(parents=True)
+    with pytest.raises(FileNotFoundError, match="not written to the end"):
+        run_features(spark, write_tables(tmp_path, deliveries=DELIVERIES))
+
+
+@pytest.mark.parametrize("time_type", ["datetime64[ns]", "datetime64[us]", "datetime64[us, UTC]"])
+def test_tables_written_by_pandas_are_adopted(spark, tmp_path, configure, time_type):
+    configure("spark.sql.session.timeZone", "America/Lima")
+    written = {"matches": MATCHES, "deliveries": DELIVERIES}
+    written = {name: [{**rows[0], "date": datetime.date(2017, 4, 5)}, *rows[1:]] for name, rows in written.items()}
+    for name, rows in written.items():
+        arrow_table(name, rows).to_pandas().astype({"date": time_type}).to_parquet(tmp_path / f"{name}.parquet")
+    adopt_tables(spark, tmp_path, tmp_path / "adopted")
+    for name, rows in written.items():
+        assert_same_rows(load(spark, tmp_path / "adopted", name), arrow_table(name, rows))
+
+
 def test_sound_tables_pass(spark, paths):
     assert report_lines(run_validation(spark, paths)) == [f"{name}: PASS" for name in FeaturePaths._fields]
 

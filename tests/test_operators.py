@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 from longstop.operators import ordered
 from longstop.operators.fixed_point import solve
 from longstop.operators.graphs import connected_components, follow_links
+from longstop.operators.joins import salted_join
 from longstop.operators.neighbours import nearest_neighbours
 from longstop.operators.numbering import number_rows
 from tests.helpers import assert_same_rows, rows_of
@@ -48,7 +49,17 @@ def test_steps_along_groups_of_very_different_sizes(spark, configure, limit):
     assert_same_rows(result, [expected(*row) for row in rows])
 
 
-def test_components_of_long_chains_hubs_and_cycles(spark):
+@pytest.mark.parametrize("how", ["inner", "left"])
+def test_a_salted_join_spreads_a_hot_key_and_changes_no_row(spark, as_if_huge, how):
+    rows = spark.range(3000).withColumn("key", F.when(F.col("id") % 3 > 0, F.nullif(F.col("id") % 900, F.lit(5))).otherwise(0))
+    lookup = rows.where("key % 2 = 0").groupBy("key").agg(F.count("*").alias("size"))
+    joined = salted_join(rows, lookup, ["key"], how)
+    assert_same_rows(joined, rows.join(lookup, "key", how))
+    assert len({task for key, task in joined.select("key", F.spark_partition_id()).collect() if key == 0}) > 4
+
+
+def test_components_of_long_chains_hubs_and_cycles(spark, configure):
+    configure(ordered.GROUP_LIMIT_SETTING, "50")
     nodes = random.Random(0).sample(range(1000), 260)
     chain, hub, ring = nodes[:150], nodes[150:250], nodes[250:]
     links = [*zip(chain, chain[1:]), *((hub[0], node) for node in hub), *zip(ring, ring[1:] + ring[:1]), (5000, 5000)]
