@@ -42,7 +42,7 @@ class Amendments:
 
     def revision(self) -> int:
         """The number of finished merges that changed something."""
-        return self._tables["issues"].last_revision() or ORIGINAL
+        return max(self._tables["issues"].last_revision(), ORIGINAL)
 
     def merge(self, drops: DataFrame, corrected: bool = False) -> int:
         """Take in the drops that are newer than those merged so far, and return the resulting revision."""

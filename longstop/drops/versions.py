@@ -13,6 +13,7 @@ from longstop import schemas
 from longstop.functions.coerce import zero_if_null
 from longstop.ingest.balls import parse_balls
 from longstop.ingest.deliveries import normalize_deliveries, raw_deliveries
+from longstop.operators.joins import salted_join
 from longstop.operators.ordered import Ordering, following
 
 ISSUE = ["issued_at", "drop_id"]
@@ -43,7 +44,7 @@ def issued_deliveries(drops: DataFrame, issues: DataFrame, corrected: bool = Fal
 def preview_changes(stored: DataFrame, drops: DataFrame, corrected: bool = False) -> DataFrame:
     """For each match with a drop, how many deliveries a merge would add and remove. Repeated rows count."""
     issues = current_issues(drops)
-    old = stored.join(issues, "match_id", "left_semi").withColumn("change", F.lit(-1))
+    old = salted_join(stored, issues, ["match_id"], "left_semi").withColumn("change", F.lit(-1))
     new = issued_deliveries(drops, issues, corrected).drop("line_no").withColumn("change", F.lit(1))
     change = F.col("change")
     per_row = (

@@ -93,6 +93,13 @@ class BallFeed:
             return salted_join(balls, per_match, ["match_id"], how, sized_by=self.records)
         return balls.join(per_match, "match_id", how)
 
+    def joined(self, per_match: DataFrame, how: str) -> BallFeed:
+        """This feed with the columns of a table that has one row per match, or narrowed to its matches."""
+        records = self.records.distinct() if self._has_outsize_match() else self.records
+        feed = BallFeed(self.join_matches(records, per_match, how))
+        feed.longest_match = self.longest_match
+        return feed
+
     def in_order(self, *within: str) -> Ordering:
         """The order of play in each match, or in each part of it with equal ``within`` columns."""
         return Ordering(["match_id", *within], ["ball_seq"], self.longest_match)

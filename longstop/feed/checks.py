@@ -30,7 +30,7 @@ def split_records(feed: BallFeed, sheets: DataFrame) -> tuple[DataFrame, DataFra
     faults = _faults()
     is_faulty = F.coalesce(reduce(or_, faults.values()), F.lit(False))
     reasons = F.array_compact(F.array(*(F.when(applies, reason) for reason, applies in faults.items())))
-    marked = BallFeed(feed.records.join(unknown, "match_id", "left"))
+    marked = feed.joined(unknown, "left")
     details = [name for name in schemas.BALL_RECORDS.names if name not in RECORD_KEY]
     return marked.balls(*details, where=~is_faulty), marked.balls(*details, where=is_faulty, reasons=reasons)
 

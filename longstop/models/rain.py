@@ -26,7 +26,7 @@ def rain_chases(feed: BallFeed, sheets: DataFrame) -> DataFrame:
     began, or all of them for a first innings that was bowled out.
     """
     rainy = sheets.where(has_text("method")).select("match_id", "match_date", "winner", "outcome")
-    scores = BallFeed(feed.records.join(rainy, "match_id", "left_semi")).innings_scores(is_regular())
+    scores = feed.joined(rainy, "left_semi").innings_scores(is_regular())
 
     def balls_begun(side: str) -> Column:
         overs_begun = F.greatest(F.ceil(F.col(f"{side}_legal_balls") / BALLS_PER_OVER), F.lit(1))

@@ -20,7 +20,7 @@ _MOST_SALTS = 10_000
 def salted_join(
     rows: DataFrame, lookup: DataFrame, keys: list[str], how: str = "inner", sized_by: DataFrame | None = None
 ) -> DataFrame:
-    """An inner or left join of ``rows`` to a ``lookup`` that has few rows per key.
+    """An inner, left or semi join of ``rows`` to a ``lookup`` that has few rows per key.
 
     The hot keys are found by counting ``sized_by``, a cheaper table with like shares of them, or
     else ``rows``. Without any, this is a plain join. The salt is a hash of the row, so a task that

@@ -1,11 +1,11 @@
-"""A Parquet table whose rows can be replaced key by key, at a cost that depends on the change alone.
+"""Upserts on plain Parquet, at a cost that depends on the change and not on the table.
 
 Each change is a new folder, ``revision=N``, and a key's rows are those in the last revision that
 mentions it. A revision counts once its folder is complete, and writing the same number again
 replaces it. So readers never see half a change, and a writer that is retried doubles nothing.
 
-Every so often the current rows are also written as ``snapshot=N``, which readers start from.
-Nothing is removed. Folders before the last snapshot serve only to read past states.
+To keep reading cheap, every 16 revisions are merged into a ``rollup=N``, every 16 of those into a
+larger one, and so on. Nothing is removed; the folders that a rollup covers still give past states.
 """
 
 from __future__ import annotations
@@ -13,7 +13,7 @@ from __future__ import annotations
 from collections.abc import Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -21,65 +21,92 @@ from longstop import schemas
 from longstop.sources import storage
 from longstop.sources.tables import conform, empty_table, write_table
 
-_REVISION, _SNAPSHOT = "revision=", "snapshot="
+_REVISION, _ROLLUP = "revision=", "rollup="
 
 
 @dataclass(frozen=True)
 class RevisedTable:
-    """The table at ``path``, for one writer at a time. ``key`` names the non-null columns by which rows are replaced."""
+    """The table at ``path``, for one writer at a time. Rows are replaced by their non-null ``key`` columns."""
 
     spark: SparkSession
     path: str
     schema: StructType
     key: Sequence[str]
-    snapshot_every: int = 24
+    rollup_every: int = 16
 
-    def last_revision(self) -> int | None:
-        """The number of the last complete revision, if there is one."""
-        return storage.last_complete(self.spark, self.path, _REVISION)
+    def last_revision(self) -> int:
+        """The number of the last complete revision, or -1 if there is none."""
+        last = storage.last_complete(self.spark, self.path, _REVISION)
+        return -1 if last is None else last
 
     def commit(self, revision: int, rows: DataFrame, replaced: DataFrame | None = None) -> None:
         """Put ``rows`` in place of all earlier rows with their keys, as the next revision or the last one again.
 
         Keys that are in ``replaced`` but have no new rows are deleted.
         """
-        if len(self._folders(revision - 1)) > self.snapshot_every:
-            self._write(_SNAPSHOT, revision - 1, self.read(revision - 1))
-        self._write(_REVISION, revision, rows, replaced)
-
-    def read(self, as_of: int | None = None, where: Column | None = None) -> DataFrame:
-        """The rows as they stood after revision ``as_of``, by default the last.
-
-        ``where`` is a condition on the key, which is applied as the files are read.
-        """
-        as_of = self.last_revision() if as_of is None else as_of
-        folders = [] if as_of is None else self._folders(as_of)
-        if not folders:
-            return empty_table(self.spark, self.schema)
-        stored_schema = schemas.extend(self.schema, _is_row=schemas.BOOLEAN, _revision=schemas.LONG)
-        entries = self.spark.read.schema(stored_schema).parquet(*folders)
-        if where is not None:
-            entries = entries.where(where)
-        rows = entries.where("_is_row")
-        if len(folders) > 1:
-            latest = entries.groupBy(*self.key).agg(F.max("_revision").alias("_revision"))
-            rows = rows.join(latest, [*self.key, "_revision"], "left_semi")
-        return rows.select(*self.schema.names)
-
-    def _write(self, kind: str, revision: int, rows: DataFrame, replaced: DataFrame | None = None) -> None:
+        if revision > 0:
+            self._roll_up(revision - 1)
         entries = conform(rows, self.schema).withColumn("_is_row", F.lit(True))
         if replaced is not None:
             markers = replaced.select(*self.key, F.lit(False).alias("_is_row"))
             entries = entries.unionByName(markers, allowMissingColumns=True)
-        # Sorted files let a condition on the key skip most of their pages.
-        stamped = entries.withColumn("_revision", F.lit(revision).cast("long")).sortWithinPartitions(*self.key)
-        write_table(stamped, self._folder(kind, revision))
-
-    def _folders(self, as_of: int) -> list[str]:
-        snapshot = storage.last_complete(self.spark, self.path, _SNAPSHOT, up_to=as_of)
-        base, after = ([], -1) if snapshot is None else ([self._folder(_SNAPSHOT, snapshot)], snapshot)
-        numbers = storage.numbered_folders(self.spark, self.path, _REVISION)
-        return base + [self._folder(_REVISION, number) for number in numbers if after < number <= as_of]
+        self._write(entries.withColumn("_revision", F.lit(revision).cast("long")), _REVISION, revision)
+
+    def read(self, as_of: int | None = None) -> DataFrame:
+        """The rows as they stood after revision ``as_of``, by default the last."""
+        folders = self._folders(self.last_revision() if as_of is None else as_of)
+        entries = self._entries(folders)
+        return self._rows(self._latest(entries) if len(folders) > 1 else entries)
+
+    def lookup(self, keys: DataFrame, as_of: int) -> DataFrame:
+        """The rows after revision ``as_of`` that match ``keys``, a table of some or all of the key columns.
+
+        Only the range of those keys is read. Matches under way have ids and times close together,
+        so for a live feed that skips nearly all of the table.
+        """
+        folders = self._folders(as_of)
+        entries = self._entries(folders)
+        if folders:
+            ranges = keys.agg(*(F.struct(F.min(name), F.max(name)) for name in keys.columns)).first()
+            for name, (least, greatest) in zip(keys.columns, ranges):
+                entries = entries.where(F.col(name).between(least, greatest))
+            entries = self._latest(entries.join(keys, keys.columns, "left_semi"))
+        return self._rows(entries)
+
+    def _roll_up(self, last: int) -> None:
+        folders = self._folders(last, first=last - self._span(last) + 1)
+        if len(folders) > 1:
+            self._write(self._latest(self._entries(folders)), _ROLLUP, last)
+
+    def _span(self, last: int) -> int:
+        """How many revisions a rollup that ends with ``last`` covers."""
+        span = 1
+        while (last + 1) % (span * self.rollup_every) == 0:
+            span *= self.rollup_every
+        return span
+
+    def _folders(self, last: int, first: int = 0) -> list[str]:
+        """The fewest complete folders that cover the revisions from ``first`` to ``last``."""
+        folders = []
+        while last >= first:
+            is_rolled_up = self._span(last) > 1 and storage.is_complete(self.spark, self._folder(_ROLLUP, last))
+            folders.append(self._folder(_ROLLUP if is_rolled_up else _REVISION, last))
+            last -= self._span(last) if is_rolled_up else 1
+        return [folder for folder in folders if storage.is_complete(self.spark, folder)]
+
+    def _entries(self, folders: list[str]) -> DataFrame:
+        schema = schemas.extend(self.schema, _is_row=schemas.BOOLEAN, _revision=schemas.LONG)
+        return self.spark.read.schema(schema).parquet(*folders) if folders else empty_table(self.spark, schema)
+
+    def _latest(self, entries: DataFrame) -> DataFrame:
+        latest = entries.groupBy(*self.key).agg(F.max("_revision").alias("_revision"))
+        return entries.join(latest, [*self.key, "_revision"], "left_semi")
+
+    def _rows(self, entries: DataFrame) -> DataFrame:
+        return entries.where("_is_row").select(*self.schema.names)
+
+    def _write(self, entries: DataFrame, kind: str, number: int) -> None:
+        write_table(entries.sortWithinPartitions(*self.key), self._folder(kind, number))
 
     def _folder(self, kind: str, number: int) -> str:
         return storage.join(self.path, f"{kind}{number}")

@@ -77,9 +77,9 @@ def numbered_folders(spark: SparkSession, folder: str, prefix: str) -> list[int]
     return sorted(int(suffix) for suffix in suffixes if suffix.isdigit())
 
 
-def last_complete(spark: SparkSession, folder: str, prefix: str, up_to: int | None = None) -> int | None:
-    """The greatest of the ``numbered_folders``, at most ``up_to``, whose table was written to the end."""
-    numbers = (n for n in reversed(numbered_folders(spark, folder, prefix)) if up_to is None or n <= up_to)
+def last_complete(spark: SparkSession, folder: str, prefix: str) -> int | None:
+    """The greatest of the ``numbered_folders`` whose table was written to the end."""
+    numbers = reversed(numbered_folders(spark, folder, prefix))
     return next((n for n in numbers if is_complete(spark, join(folder, f"{prefix}{n}"))), None)
 
 

@@ -1,217 +1,180 @@
-"""Tables kept current from the live ball feed.
-
-Records come twice and up to days late, and every one must count exactly once. So these streams
-have no watermark: Spark's state remembers the key of every record and the totals of every group,
-and each batch writes only the rows that it changed.
-"""
+"""The tables that are kept current from the live ball feed."""
 
 from __future__ import annotations
 
-from collections.abc import Callable
-from dataclasses import dataclass
-
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
-from pyspark.sql.streaming import StreamingQuery
 
-from longstop import schemas
-from longstop.features.core import PLAYER_TOTALS, by_role, named_players, sums
-from longstop.feed.balls import RECORD_KEY, ball_runs, is_faced, is_in_play, is_wicket
+from longstop.features.core import PLAYER_TOTALS, SCORING, by_role, named_players, sums
+from longstop.feed.balls import ball_runs, is_faced, is_in_play, is_wicket
 from longstop.feed.scorecards import FIFTY, HUNDRED
 from longstop.functions.coerce import zero_if_null
 from longstop.functions.cricket import is_boundary, run_rate
 from longstop.functions.text import has_text
 from longstop.functions.times import MICROS_PER_SECOND, micros_between, utc_date, whole_seconds
-from longstop.operators.actions import cached
-from longstop.sources import storage
-from longstop.sources.revisions import RevisedTable
-from longstop.sources.tables import empty_table
-from longstop.streaming import runtime
+from longstop.operators.ordered import Ordering, total_through
+from longstop.streaming.totals import LiveTable, Measures
 
 SESSION_GAP_SECONDS = 600
 LATE_SECONDS, VERY_LATE_SECONDS = 60, 3600
-# A batter's balls are held in the state in pieces of at most this many, by ball_seq.
-_PIECE_BALLS = 1024
-_BATTER = ("match_id", "innings", "striker")
-
-Transform = Callable[[DataFrame], DataFrame]
 
+_BATTER = ("match_id", "innings", "striker")
+_OUTCOME = ("innings", "runs_off_bat", "extras", "wicket_type")
 
-@dataclass(frozen=True)
-class LiveTable:
-    """A stored table that follows a stream of ball records.
 
-    ``aggregate`` is the stateful part, and ``finish`` turns its rows into those of the table, which
-    replace the earlier rows with the same ``key``. Where one late record can change many rows, as
-    in a running score, the state is held in pieces that are named by ``key`` and ``piece``. These
-    are stored too, and ``finish`` is then given all pieces of each key that a batch touched.
-    """
+def scoreboard(sheets: DataFrame) -> LiveTable:
+    """The score of every innings, with the players of its latest ball and the venue from the match sheets."""
 
-    key: tuple[str, ...]
-    aggregate: Transform
-    finish: Transform = lambda rows: rows
-    piece: str | None = None
+    def contribute(balls: DataFrame) -> DataFrame:
+        latest = F.struct(F.col("ball_seq").alias("last_seq"), "striker", "bowler")
+        return _scored(balls).withColumn("latest", latest)
 
-    def compute(self, records: DataFrame) -> DataFrame:
-        """The same table from a fixed set of records, without a stream."""
-        return self.finish(self.aggregate(records))
+    def finish(scores: DataFrame) -> DataFrame:
+        located = scores.join(sheets.select("match_id", "venue"), "match_id", "left")
+        rate = run_rate(F.col("runs"), F.col("balls")).alias("run_rate")
+        return located.select("match_id", "innings", "venue", *SCORING, rate, "latest.*")
+
+    return LiveTable(
+        columns=(*_OUTCOME, "striker", "bowler"),
+        key=("match_id", "innings"),
+        measures={**_summed(*SCORING), "latest": F.max},
+        contribute=contribute,
+        finish=finish,
+    )
 
-    def start(self, records: DataFrame, output_dir: str, every: str | None = None) -> StreamingQuery:
-        """Keep the table in ``output_dir`` current. A stream that was stopped there is resumed."""
 
-        def upsert(changes: DataFrame, number: int) -> None:
-            table = self._stored(changes.sparkSession, output_dir)
-            if self.piece is None:
-                table.commit(number, self.finish(changes))
-                return
-            pieces = RevisedTable(table.spark, storage.join(output_dir, "pieces"), changes.schema, [*self.key, self.piece])
-            with cached(changes):
-                pieces.commit(number, changes)
-                touched = changes.select(*self.key).distinct()
-                # Matches under way have ids close together, so this skips nearly all stored pieces.
-                nearby = F.col("match_id").between(*changes.agg(F.min("match_id"), F.max("match_id")).first())
-                affected = pieces.read(number, where=nearby).join(touched, list(self.key), "left_semi")
-                table.commit(number, self.finish(affected), replaced=touched)
+def player_features() -> LiveTable:
+    """Career batting and bowling totals of every named player."""
 
-        return runtime.start(self.aggregate(records), output_dir, upsert, every)
+    def contribute(balls: DataFrame) -> DataFrame:
+        return by_role(_scored(balls).withColumnsRenamed({"striker": "batsman", "wickets": "wicket"})).dropna()
 
-    def read(self, spark: SparkSession, output_dir: str) -> DataFrame:
-        """The table as of the last finished batch."""
-        return self._stored(spark, output_dir).read()
+    return LiveTable(
+        columns=(*_OUTCOME, "striker", "bowler"),
+        key=("player",),
+        measures=_summed(*PLAYER_TOTALS),
+        contribute=contribute,
+        finish=named_players,
+    )
 
-    def _stored(self, spark: SparkSession, output_dir: str) -> RevisedTable:
-        schema = self.compute(empty_table(spark, schemas.BALL_RECORDS)).schema
-        return RevisedTable(spark, storage.join(output_dir, "table"), schema, self.key)
 
+def scoring_windows() -> LiveTable:
+    """Each team's scoring in half hours of playing time that start every ten minutes."""
 
-def scoreboard(sheets: DataFrame) -> LiveTable:
-    """The score of every innings, with the players of its latest ball and the venue from the match sheets."""
+    def contribute(balls: DataFrame) -> DataFrame:
+        timed = _scored(balls).where(has_text("batting_team") & F.col("bowled_at").isNotNull())
+        window = F.window("bowled_at", "30 minutes", "10 minutes")
+        boundaries = _one_if(is_boundary(F.col("runs_off_bat")))
+        return timed.withColumns({"window_start": window["start"], "boundaries": boundaries})
 
-    def with_venue(scores: DataFrame) -> DataFrame:
-        located = scores.join(sheets.select("match_id", "venue"), "match_id", "left")
-        rate = run_rate(F.col("runs"), F.col("balls")).alias("run_rate")
-        return located.select("match_id", "innings", "venue", "runs", "wickets", "balls", rate, "latest.*")
+    return LiveTable(
+        columns=(*_OUTCOME, "batting_team", "bowled_at"),
+        key=("batting_team", "window_start"),
+        measures=_summed("balls", "runs", "boundaries", "wickets"),
+        contribute=contribute,
+    )
 
-    return LiveTable(("match_id", "innings"), _innings_scores, with_venue)
 
+def feed_lateness() -> LiveTable:
+    """The feed's volume, repeats, delays and clock faults on each day."""
+    day, delay = utc_date("received_at").alias("received_day"), micros_between("bowled_at", "received_at")
+
+    def contribute(balls: DataFrame) -> DataFrame:
+        return balls.select(
+            day,
+            F.lit(1).alias("records"),
+            # Every sending is counted as a repeat, so a ball's first one is taken off again.
+            F.lit(-1).alias("repeats"),
+            _one_if(delay > LATE_SECONDS * MICROS_PER_SECOND).alias("late"),
+            _one_if(delay > VERY_LATE_SECONDS * MICROS_PER_SECOND).alias("very_late"),
+            _one_if(delay < 0).alias("early"),
+            _one_if(delay.isNull()).alias("untimed"),
+            whole_seconds(delay).alias("max_delay_seconds"),
+        )
 
-def _once(records: DataFrame, where: Column) -> DataFrame:
-    return records.where(where).dropDuplicates(RECORD_KEY)
+    return LiveTable(
+        columns=("bowled_at", "received_at"),
+        key=("received_day",),
+        measures={**_summed("records", "repeats", "late", "very_late", "early", "untimed"), "max_delay_seconds": F.max},
+        contribute=contribute,
+        contribute_sent=lambda records: records.select(day, F.lit(1).alias("repeats")),
+    )
 
 
-def _innings_scores(records: DataFrame) -> DataFrame:
-    latest = F.max(F.struct(F.col("ball_seq").alias("last_seq"), "striker", "bowler"))
-    by_innings = _once(records, is_in_play()).groupBy("match_id", "innings")
-    return by_innings.agg(
-        F.sum(ball_runs()).alias("runs"), F.count_if(is_wicket()).alias("wickets"), F.count("*").alias("balls"), latest.alias("latest")
-    )
+def play_sessions() -> LiveTable:
+    """Each match's unbroken periods of play. A late record can join two of them into one.
 
+    Balls are summed in time slots as long as the gap that ends a session. No session can then end
+    within a slot, and the clock bounds how many slots a match has.
+    """
 
-def _player_totals(records: DataFrame) -> DataFrame:
-    balls = _once(records, is_in_play()).withColumns(
-        {"batsman": F.col("striker"), "runs": ball_runs(), "wicket": is_wicket().cast("long")}
-    )
-    return by_role(balls).groupBy("player").agg(*sums(PLAYER_TOTALS))
-
-
-def _half_hours(records: DataFrame) -> DataFrame:
-    return (
-        _once(records, is_in_play() & has_text("batting_team") & F.col("bowled_at").isNotNull())
-        .groupBy("batting_team", F.window("bowled_at", "30 minutes", "10 minutes")["start"].alias("window_start"))
-        .agg(
-            F.count("*").alias("balls"),
-            F.sum(ball_runs()).alias("runs"),
-            F.count_if(is_boundary(F.col("runs_off_bat"))).alias("boundaries"),
-            F.count_if(is_wicket()).alias("wickets"),
+    def contribute(balls: DataFrame) -> DataFrame:
+        moment = F.col("bowled_at")
+        slot = F.window(moment, f"{SESSION_GAP_SECONDS} seconds")["start"]
+        timed = balls.where(moment.isNotNull())
+        return timed.withColumns({"slot": slot, "first": moment, "last": moment, "balls": F.lit(1), "runs": ball_runs()})
+
+    def finish(slots: DataFrame) -> DataFrame:
+        in_order = Window.partitionBy("match_id").orderBy("slot")
+        pause = micros_between(F.lag("last").over(in_order), "first")
+        return (
+            slots.withColumn("break", F.when(pause > SESSION_GAP_SECONDS * MICROS_PER_SECOND, pause))
+            .withColumn("session", F.count("break").over(in_order))
+            .groupBy("match_id", "session")
+            .agg(
+                F.min("first").alias("session_start"),
+                F.max("last").alias("session_end"),
+                *sums(["balls", "runs"]),
+                whole_seconds(F.max("break")).alias("break_seconds"),
+            )
+            .drop("session")
         )
-    )
-
 
-def _daily_lateness(records: DataFrame) -> DataFrame:
-    delay, is_first = F.col("delay"), F.col("is_first")
-    timed = records.select(
-        *RECORD_KEY, utc_date("received_at").alias("received_day"), micros_between("bowled_at", "received_at").alias("delay")
-    )
-    # Dropping the copies would hide how many there were, so every sending is counted alongside.
-    both = timed.dropDuplicates(RECORD_KEY).withColumn("is_first", F.lit(True)).unionByName(timed.withColumn("is_first", F.lit(False)))
-    return both.groupBy("received_day").agg(
-        F.count_if(is_first).alias("records"),
-        (F.count_if(~is_first) - F.count_if(is_first)).alias("repeats"),
-        F.count_if(is_first & (delay > LATE_SECONDS * MICROS_PER_SECOND)).alias("late"),
-        F.count_if(is_first & (delay > VERY_LATE_SECONDS * MICROS_PER_SECOND)).alias("very_late"),
-        F.count_if(is_first & (delay < 0)).alias("early"),
-        F.count_if(is_first & delay.isNull()).alias("untimed"),
-        whole_seconds(F.max(delay)).alias("max_delay_seconds"),
+    return LiveTable(
+        columns=("bowled_at", "runs_off_bat", "extras"),
+        key=("match_id", "slot"),
+        measures={"first": F.min, "last": F.max, **_summed("balls", "runs")},
+        contribute=contribute,
+        finish=finish,
+        regroup=("match_id",),
     )
 
 
-def _time_slots(records: DataFrame) -> DataFrame:
-    """Each match in slots as long as the gap that ends a session, so that no session ends within a slot."""
-    slot = F.window("bowled_at", f"{SESSION_GAP_SECONDS} seconds")["start"].alias("slot")
-    by_slot = _once(records, F.col("bowled_at").isNotNull()).groupBy("match_id", slot)
-    return by_slot.agg(
-        F.min("bowled_at").alias("first"), F.max("bowled_at").alias("last"), F.count("*").alias("balls"), F.sum(ball_runs()).alias("runs")
-    )
+def batting_milestones() -> LiveTable:
+    """Every fifty and hundred. A late record can move an announcement or take it back."""
 
+    def contribute(balls: DataFrame) -> DataFrame:
+        struck = balls.where(is_in_play() & has_text("striker"))
+        return struck.withColumns({"runs": zero_if_null("runs_off_bat"), "faced": _one_if(is_faced())})
 
-def _sessions(slots: DataFrame) -> DataFrame:
-    in_order = Window.partitionBy("match_id").orderBy("slot")
-    pause = micros_between(F.lag("last").over(in_order), "first")
-    return (
-        slots.withColumn("break", F.when(pause > SESSION_GAP_SECONDS * MICROS_PER_SECOND, pause))
-        .withColumn("session", F.count("break").over(in_order))
-        .groupBy("match_id", "session")
-        .agg(
-            F.min("first").alias("session_start"),
-            F.max("last").alias("session_end"),
-            *sums(["balls", "runs"]),
-            whole_seconds(F.max("break")).alias("break_seconds"),
+    def finish(balls: DataFrame) -> DataFrame:
+        in_order = Ordering.measured(balls, _BATTER, ["ball_seq"])
+        at_that_ball = (F.min_by(name, "ball_seq").alias(name) for name in ("ball_seq", "score", "balls_faced"))
+        return (
+            in_order.annotate(balls, score=total_through("runs"), balls_faced=total_through("faced"))
+            .withColumn("milestone", F.explode(F.lit([FIFTY, HUNDRED])))
+            .where(F.col("score") >= F.col("milestone"))
+            .groupBy(*_BATTER, "milestone")
+            .agg(*at_that_ball)
         )
-        .drop("session")
-    )
 
+    return LiveTable(
+        columns=("innings", "striker", "runs_off_bat", "wides"),
+        key=(*_BATTER, "ball_seq"),
+        measures=_summed("runs", "faced"),
+        contribute=contribute,
+        finish=finish,
+        regroup=_BATTER,
+    )
 
-def _batters_balls(records: DataFrame) -> DataFrame:
-    """Each batter's balls as a set, which takes care of the copies."""
-    ball = F.struct("ball_seq", zero_if_null("runs_off_bat").alias("runs"), is_faced().cast("long").alias("faced"))
-    pieces = records.where(is_in_play() & has_text("striker")).groupBy(*_BATTER, F.floor(F.col("ball_seq") / _PIECE_BALLS).alias("piece"))
-    return pieces.agg(F.collect_set(ball).alias("balls"))
 
+def _scored(balls: DataFrame) -> DataFrame:
+    return balls.where(is_in_play()).withColumns({"runs": ball_runs(), "wickets": _one_if(is_wicket()), "balls": F.lit(1)})
 
-def _milestones(pieces: DataFrame) -> DataFrame:
-    def piece_total(term: Callable[[Column], Column]) -> Column:
-        return F.aggregate("balls", F.lit(0).cast("long"), lambda total, ball: total + term(ball))
 
-    earlier_pieces = Window.partitionBy(*_BATTER).orderBy("piece").rowsBetween(Window.unboundedPreceding, -1)
-    carried = pieces.withColumns(
-        {
-            "runs_before": zero_if_null(F.sum(piece_total(lambda ball: ball["runs"])).over(earlier_pieces)),
-            "faced_before": zero_if_null(F.sum(piece_total(lambda ball: ball["faced"])).over(earlier_pieces)),
-        }
-    )
-    promising = carried.where(F.col("runs_before") + piece_total(lambda ball: F.greatest(ball["runs"], F.lit(0))) >= FIFTY)
-    so_far = Window.partitionBy(*_BATTER, "piece").orderBy("ball_seq")
-    progress = promising.select("*", F.inline("balls")).select(
-        *_BATTER,
-        "ball_seq",
-        (F.col("runs_before") + F.sum("runs").over(so_far)).alias("score"),
-        (F.col("faced_before") + F.sum("faced").over(so_far)).alias("balls_faced"),
-    )
-    return (
-        progress.withColumn("milestone", F.explode(F.lit([FIFTY, HUNDRED])))
-        .where(F.col("score") >= F.col("milestone"))
-        .groupBy(*_BATTER, "milestone")
-        .agg(F.min("ball_seq").alias("ball_seq"), *(F.min_by(name, "ball_seq").alias(name) for name in ("score", "balls_faced")))
-    )
+def _one_if(condition: Column) -> Column:
+    return zero_if_null(condition.cast("long"))
 
 
-# Career batting and bowling totals of every named player.
-PLAYER_FEATURES = LiveTable(("player",), _player_totals, named_players)
-# Each team's scoring in half hours of playing time that start every ten minutes.
-SCORING_WINDOWS = LiveTable(("batting_team", "window_start"), _half_hours)
-# The feed's volume, repeats, delays and clock faults on each day.
-FEED_LATENESS = LiveTable(("received_day",), _daily_lateness)
-# Each match's unbroken periods of play. A late record can join two of them into one.
-PLAY_SESSIONS = LiveTable(("match_id",), _time_slots, _sessions, piece="slot")
-# Every fifty and hundred. A late record can move an announcement or take it back.
-BATTING_MILESTONES = LiveTable(_BATTER, _batters_balls, _milestones, piece="piece")
+def _summed(*names: str) -> Measures:
+    return dict.fromkeys(names, F.sum)

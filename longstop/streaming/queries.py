@@ -48,35 +48,35 @@ def stream_player_features(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, every: str | None = None
 ) -> DataFrame:
     """Keep the player feature table up to date from the ball feed."""
-    return _follow(live.PLAYER_FEATURES, spark, data_dir, output_dir, every)
+    return _follow(live.player_features(), spark, data_dir, output_dir, every)
 
 
 def stream_scoring_windows(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, every: str | None = None
 ) -> DataFrame:
     """Track each team's scoring in sliding half hours of playing time."""
-    return _follow(live.SCORING_WINDOWS, spark, data_dir, output_dir, every)
+    return _follow(live.scoring_windows(), spark, data_dir, output_dir, every)
 
 
 def stream_play_sessions(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, every: str | None = None
 ) -> DataFrame:
     """Detect each match's unbroken periods of play and the breaks between them."""
-    return _follow(live.PLAY_SESSIONS, spark, data_dir, output_dir, every)
+    return _follow(live.play_sessions(), spark, data_dir, output_dir, every)
 
 
 def stream_batting_milestones(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, every: str | None = None
 ) -> DataFrame:
     """Announce each fifty and hundred, and correct the announcement when late records change it."""
-    return _follow(live.BATTING_MILESTONES, spark, data_dir, output_dir, every)
+    return _follow(live.batting_milestones(), spark, data_dir, output_dir, every)
 
 
 def stream_feed_lateness(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, every: str | None = None
 ) -> DataFrame:
     """Monitor the feed day by day: volume, repeats, late records and clock faults."""
-    return _follow(live.FEED_LATENESS, spark, data_dir, output_dir, every)
+    return _follow(live.feed_lateness(), spark, data_dir, output_dir, every)
 
 
 def _follow(table: live.LiveTable, spark: SparkSession, data_dir: str, output_dir: str | None, every: str | None) -> DataFrame:

@@ -9,7 +9,6 @@ from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import StructType
 
 from longstop import schemas
-from longstop.session import defaults
 from longstop.sources import storage
 from longstop.sources.match_files import FOLDER_OPTIONS, files_directly_in, is_file_table, read_match_files
 from longstop.sources.tables import write_table
@@ -17,13 +16,6 @@ from longstop.sources.tables import write_table
 # A backlog is worked off in batches of this much input per core, each committed on its own.
 _BATCH_BYTES_PER_CORE = 128 * 2**20
 
-# State outgrows the heap, so it is kept in RocksDB unless the session asks for something else.
-_STATE_SETTINGS = {
-    "spark.sql.streaming.stateStore.providerClass": "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider",
-    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
-    "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
-}
-
 
 def stream_table(spark: SparkSession, path: str, schema: StructType, files_per_batch: int | None = None) -> DataFrame:
     """Read a folder that Parquet files land in, or one such file, as a stream."""
@@ -60,19 +52,17 @@ def stream_backlog(spark: SparkSession, path: str, parts_path: str, batches: int
 
 
 def start(
-    changes: DataFrame, output_dir: str, write_batch: Callable[[DataFrame, int], None], every: str | None = None
+    rows: DataFrame, output_dir: str, write_batch: Callable[[DataFrame, int], None], every: str | None = None
 ) -> StreamingQuery:
-    """Hand each batch of changed rows to ``write_batch``, with the stream's progress kept in ``output_dir``.
+    """Hand each batch of a stream to ``write_batch``, with the stream's progress kept in ``output_dir``.
 
     With ``every``, such as ``"30 seconds"``, the stream runs until stopped. Without it, it ends when
     it has caught up. After a failure Spark repeats the last batch under the same number, so a
     ``write_batch`` that replaces its own output loses and doubles nothing.
     """
-    writer = changes.writeStream.outputMode("update").foreachBatch(write_batch)
+    writer = rows.writeStream.foreachBatch(write_batch)
     writer = writer.trigger(processingTime=every) if every else writer.trigger(availableNow=True)
-    # A stream takes its own copy of the settings as it starts.
-    with defaults(changes.sparkSession, _STATE_SETTINGS):
-        return writer.start(checkpointLocation=storage.join(output_dir, "_checkpoint"))
+    return writer.start(checkpointLocation=storage.join(output_dir, "_checkpoint"))
 
 
 def _batch_limit(spark: SparkSession, files_per_batch: int | None) -> dict[str, int]:

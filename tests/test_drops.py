@@ -48,9 +48,9 @@ def test_the_archive_cannot_be_published_over_itself(spark, odd_dir, tmp_path):
         Amendments(spark, tmp_path).publish(odd_dir, odd_dir + "/")
 
 
-def test_a_revised_table_replaces_and_deletes_by_key_across_snapshots(spark, tmp_path):
+def test_a_revised_table_replaces_and_deletes_by_key_across_rollups(spark, tmp_path):
     schema = schemas.table(key=schemas.INT, value=schemas.INT)
-    table = RevisedTable(spark, str(tmp_path), schema, ["key"], snapshot_every=2)
+    table = RevisedTable(spark, str(tmp_path), schema, ["key"], rollup_every=2)
     assert table.read().count() == 0
 
     state, history = {}, []
@@ -61,6 +61,7 @@ def test_a_revised_table_replaces_and_deletes_by_key_across_snapshots(spark, tmp
         history.append(sorted((key, value) for key, values in state.items() for value in values))
 
     (tmp_path / "revision=5").mkdir()
-    assert list(tmp_path.glob("snapshot=*"))
+    assert {name.split("/")[-2] for name in table.read().inputFiles()} == {"rollup=3", "revision=4"}
+    assert rows_of(table.lookup(spark.createDataFrame([(1,), (2,)], "key int"), as_of=3)) == [(1, 3)]
     assert rows_of(table.read()) == history[-1]
     assert [rows_of(table.read(as_of)) for as_of in range(5)] == history

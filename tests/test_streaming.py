@@ -37,21 +37,14 @@ def after_the_second_batch_is_written():
 
 
 @pytest.mark.parametrize(
-    "name, table",
-    [
-        ("stream_live_scoreboard", None),
-        ("stream_player_features", live.PLAYER_FEATURES),
-        ("stream_scoring_windows", live.SCORING_WINDOWS),
-        ("stream_play_sessions", live.PLAY_SESSIONS),
-        ("stream_batting_milestones", live.BATTING_MILESTONES),
-        ("stream_feed_lateness", live.FEED_LATENESS),
-    ],
+    "kind", ["live_scoreboard", "player_features", "scoring_windows", "play_sessions", "batting_milestones", "feed_lateness"]
 )
-def test_live_tables(spark, odd_dir, tmp_path, name, table):
-    table = table or live.scoreboard(load(spark, odd_dir, "match_sheets"))
+def test_live_tables(spark, odd_dir, tmp_path, kind):
+    sheets = load(spark, odd_dir, "match_sheets")
+    table = live.scoreboard(sheets) if kind == "live_scoreboard" else getattr(live, kind)()
     records = stream_table(spark, land_in_parts(odd_dir, "ball_records", tmp_path / "in"), schemas.BALL_RECORDS, 1)
     fail_then_resume(lambda: table.start(records, tmp_path), after_the_second_batch_is_written())
-    assert_matches_sql(table.read(spark, tmp_path), name, odd_dir)
+    assert_matches_sql(table.read(spark, tmp_path), f"stream_{kind}", odd_dir)
 
 
 def test_match_features_follow_the_latest_issue(spark, odd_dir, tmp_path):
@@ -90,11 +83,11 @@ def follow(spark, table, folder, *arrivals):
 def test_a_late_record_moves_an_announcement_or_takes_it_back(spark, tmp_path):
     sixes = [{"ball_seq": ball_seq, "runs_off_bat": 6} for ball_seq in range(1020, 1029)]
     late = [{"ball_seq": 2, "runs_off_bat": 2}], [{"ball_seq": 1, "runs_off_bat": -7}]
-    announced = follow(spark, live.BATTING_MILESTONES, tmp_path, sixes, *late)
+    announced = follow(spark, live.batting_milestones(), tmp_path, sixes, *late)
     assert [[(row.ball_seq, row.score) for row in rows] for rows in announced] == [[(1028, 54)], [(1027, 50)], []]
 
 
 def test_a_late_record_joins_two_sessions(spark, tmp_path):
     first, second, third = ({"ball_seq": minute, "bowled_at": NOON.replace(minute=minute)} for minute in (1, 11, 21))
-    sessions = follow(spark, live.PLAY_SESSIONS, tmp_path, [first, third], [second, first])
+    sessions = follow(spark, live.play_sessions(), tmp_path, [first, third], [second, first])
     assert [{(row.balls, row.break_seconds) for row in rows} for rows in sessions] == [{(1, None), (1, 1200)}, {(3, None)}]
