@@ -31,14 +31,16 @@ def fold(text: Column | str) -> Column:
     return F.lower(clean(text))
 
 
-def is_blank(text: Column | str) -> Column:
-    """Whether the text is null, empty or only white space."""
-    return clean(text) == ""
-
-
 def has_text(text: Column | str) -> Column:
     """Whether the text is not blank. Never null."""
-    return clean(text) != ""
+    text = F.col(text) if isinstance(text, str) else text
+    # Nearly all text starts with a visible ASCII character, which is ten times faster to see than to strip.
+    return text.isNotNull() & (text.between("!", "~") | (strip(text) != ""))
+
+
+def is_blank(text: Column | str) -> Column:
+    """Whether the text is null, empty or only white space."""
+    return ~has_text(text)
 
 
 def blank_to_null(text: Column | str) -> Column:

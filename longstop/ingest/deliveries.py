@@ -1,49 +1,16 @@
-"""Match files to deliveries, matches and rejects.
-
-Everything that depends on a whole file or on the order of its lines is worked out while the file
-is still one row. Only then are its balls made into rows, so parsing is a single stage without a
-shuffle, a sort or a join, and it runs unchanged on a stream.
-"""
+"""From parsed match files to the deliveries, matches and rejects tables."""
 
 from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import DataType, StructField
 
 from longstop import schemas
 from longstop.functions.coerce import to_date, to_whole_number, zero_if_null
-from longstop.functions.cricket import REGULAR_INNINGS
-from longstop.functions.text import has_text, split_fields
-from longstop.ingest.balls import ball_value, ball_values, dismissal_kind
-from longstop.ingest.headers import empty_header, header_after, may_change_header
-from longstop.ingest.records import BALL, MIN_FIELDS, has_tag, is_accepted, lines_in, with_fields
-
-# A ball record with empty fields, which reads as zeros and empty names.
-_PLACEHOLDER_LINE = BALL + "," * (MIN_FIELDS[BALL] - 1)
-
-
-def parse_files(files: DataFrame, corrected: bool = False) -> DataFrame:
-    """One row per ball record, accepted or not, with the header as it stood at that line.
-
-    A file without an accepted ball also gives a placeholder at line 0, so that no match is lost.
-    ``accepted`` and ``rejects`` pick their rows from this result.
-    """
-    fields = F.col("fields")
-    passages = _passages(files, corrected).withColumn("date", to_date(F.col("header.date")))
-    return with_fields(passages.select("*", F.inline_outer("balls"))).select(
-        "match_id",
-        "line_no",
-        *ball_values(fields, "innings", "over", "ball", "batsman", "bowler", "runs_off_bat", "extras"),
-        dismissal_kind(fields, corrected).alias("dismissal_kind"),
-        "header.venue",
-        "date",
-        "header.method",
-        "header.is_dls",
-        "is_super_over",
-        "is_abandoned",
-        F.size(fields).alias("field_count"),
-        "is_utf8",
-    )
+from longstop.functions.text import has_text
+from longstop.ingest.parser import parse_files
+from longstop.ingest.records import BALL, MIN_FIELDS
 
 
 def accepted(parsed: DataFrame) -> DataFrame:
@@ -87,19 +54,9 @@ def stabilize_types(rows: DataFrame) -> DataFrame:
     Missing or unreadable numbers become 0 and missing flags false, so that deliveries from other
     tools can go through the same jobs.
     """
-    stable = {}
-    for name, found in rows.dtypes:
-        declared = schemas.DELIVERIES[name].dataType if name in schemas.DELIVERIES.names else None
-        column = F.col(name)
-        if declared == schemas.LONG:
-            stable[name] = to_whole_number(column) if found == "string" else zero_if_null(column.try_cast("long"))
-        elif declared == schemas.BOOLEAN:
-            stable[name] = F.coalesce(column.try_cast("boolean"), F.lit(False))
-        elif declared == schemas.DATE and found == "string":
-            stable[name] = to_date(column)
-        elif declared is not None:
-            stable[name] = column.try_cast(declared)
-    return rows.withColumns(stable)
+    declared = {field.name: field.dataType for field in schemas.DELIVERIES}
+    doubtful = (f for f in rows.schema if f.name in declared and (f.nullable or f.dataType != declared[f.name]))
+    return rows.withColumns({field.name: _converted(field, declared[field.name]) for field in doubtful})
 
 
 def normalize_deliveries(raw: DataFrame, *kept: str) -> DataFrame:
@@ -128,52 +85,10 @@ def matches_table(deliveries: DataFrame) -> DataFrame:
     )
 
 
-def _passages(files: DataFrame, corrected: bool) -> DataFrame:
-    """Cut each file at the info records that bear on its header: one row per ``header`` and its ``balls``.
-
-    An ordinary file has all its info records first, and so gives a single passage.
-    """
-    lines, cuts = F.col("lines"), F.col("cuts")
-
-    def add_header(headers: Column, fields: Column) -> Column:
-        return F.array_append(headers, header_after(F.element_at(headers, -1), fields, corrected))
-
-    def passage(header: Column, index: Column) -> Column:
-        after = F.coalesce(F.get(cuts, index - 1), F.lit(0))
-        length = F.coalesce(F.get(cuts, index), F.size(lines) + 1) - after - 1
-        return F.when(length > 0, F.struct(header.alias("header"), F.slice(lines, after + 1, length).alias("balls")))
-
-    info_positions = F.transform(lines, lambda entry, index: F.when(~has_tag(entry["line"], BALL), index + 1))
-    info_fields = F.transform(cuts, lambda cut: split_fields(F.element_at(lines, cut)["line"]))
-    headers = F.aggregate(info_fields, F.array(empty_header()), add_header)
-    return (
-        _outline(files)
-        .withColumn("cuts", F.array_compact(info_positions))
-        .select("*", F.inline(F.array_compact(F.transform(headers, passage))))
-        .drop("lines", "cuts")
-    )
-
-
-def _outline(files: DataFrame) -> DataFrame:
-    """Each file's flags, and its numbered ``lines`` that matter: the balls and the header's info records."""
-    content, lines = F.col("content"), F.col("lines")
-
-    def numbered(line: Column, line_no: Column) -> Column:
-        return F.struct(line_no.alias("line_no"), line.alias("line"))
-
-    def is_ball(entry: Column) -> Column:
-        return has_tag(entry["line"], BALL) & is_accepted(split_fields(entry["line"]), BALL)
-
-    def is_super_over_ball(entry: Column) -> Column:
-        plainly_regular = entry["line"].startswith(f"{BALL},1,") | entry["line"].startswith(f"{BALL},2,")
-        innings = ball_value(split_fields(entry["line"]), "innings")
-        return ~plainly_regular & is_ball(entry) & (innings > REGULAR_INNINGS)
-
-    every_line = F.transform(lines_in(content), lambda line, index: numbered(line, index + 1))
-    relevant = F.filter(every_line, lambda entry: has_tag(entry["line"], BALL) | may_change_header(entry["line"]))
-    with_placeholder = F.array_append(lines, numbered(F.lit(_PLACEHOLDER_LINE), F.lit(0)))
-    return (
-        files.select("match_id", F.is_valid_utf8(content.cast("string")).alias("is_utf8"), relevant.alias("lines"))
-        .withColumns({"is_abandoned": ~F.exists(lines, is_ball), "is_super_over": F.exists(lines, is_super_over_ball)})
-        .withColumn("lines", F.when(F.col("is_abandoned"), with_placeholder).otherwise(lines))
-    )
+def _converted(field: StructField, wanted: DataType) -> Column:
+    column, is_text = F.col(field.name), field.dataType == schemas.STRING
+    if wanted == schemas.LONG:
+        return to_whole_number(column) if is_text else zero_if_null(column.try_cast(wanted))
+    if wanted == schemas.BOOLEAN:
+        return F.coalesce(column.try_cast(wanted), F.lit(False))
+    return to_date(column) if wanted == schemas.DATE and is_text else column.try_cast(wanted)

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from longstop.ingest import audits, balls, deliveries, headers, records, squads
+from longstop.ingest import audits, balls, deliveries, headers, parser, records, squads
 from longstop.sources.match_files import load_match_files
 from longstop.sources.tables import save
 
@@ -36,7 +36,7 @@ def parse_raw_deliveries(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def ingest_rejects(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Write the short ball rows that an ingest skips and the undecodable files that it repairs."""
-    return save(deliveries.rejects(deliveries.parse_files(load_match_files(spark, data_dir))), output_dir, "rejects")
+    return save(deliveries.rejects(parser.parse_files(load_match_files(spark, data_dir))), output_dir, "rejects")
 
 
 def coercion_audit(spark: SparkSession, data_dir: str) -> DataFrame:

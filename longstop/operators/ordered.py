@@ -30,7 +30,8 @@ def group_limit(spark: SparkSession) -> int:
 
 def largest_group(rows: DataFrame, *keys: str) -> int:
     """The number of rows that share the most frequent value of ``keys``."""
-    return rows.groupBy(*keys).count().agg(F.max("count")).first()[0] or 0
+    largest = rows.groupBy(*keys).count().select("count").orderBy(F.desc("count")).first()
+    return largest[0] if largest else 0
 
 
 @dataclass(frozen=True)

@@ -8,7 +8,8 @@ from typing import NamedTuple
 from pyspark.sql import DataFrame, SparkSession
 
 from longstop import schemas
-from longstop.ingest.deliveries import accepted, matches_table, normalize_deliveries, parse_files, raw_deliveries, rejects
+from longstop.ingest.deliveries import accepted, matches_table, normalize_deliveries, raw_deliveries, rejects
+from longstop.ingest.parser import parse_files
 from longstop.operators.actions import cached, concurrently
 from longstop.operators.numbering import close_gaps, mark_order
 from longstop.sources.match_files import file_name, open_matches, read_match_files, with_match_id

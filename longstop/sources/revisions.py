@@ -39,10 +39,10 @@ class RevisedTable:
         last = storage.last_complete(self.spark, self.path, _REVISION)
         return -1 if last is None else last
 
-    def commit(self, revision: int, rows: DataFrame, replaced: DataFrame | None = None) -> None:
+    def commit(self, revision: int, rows: DataFrame, replaced: DataFrame | None = None) -> DataFrame:
         """Put ``rows`` in place of all earlier rows with their keys, as the next revision or the last one again.
 
-        Keys that are in ``replaced`` but have no new rows are deleted.
+        Keys that are in ``replaced`` but have no new rows are deleted. Returns the rows as written.
         """
         if revision > 0:
             self._roll_up(revision - 1)
@@ -50,7 +50,8 @@ class RevisedTable:
         if replaced is not None:
             markers = replaced.select(*self.key, F.lit(False).alias("_is_row"))
             entries = entries.unionByName(markers, allowMissingColumns=True)
-        self._write(entries.withColumn("_revision", F.lit(revision).cast("long")), _REVISION, revision)
+        stamped = entries.withColumn("_revision", F.lit(revision).cast("long"))
+        return self._rows(self._write(stamped, _REVISION, revision))
 
     def read(self, as_of: int | None = None) -> DataFrame:
         """The rows as they stood after revision ``as_of``, by default the last."""
@@ -105,8 +106,8 @@ class RevisedTable:
     def _rows(self, entries: DataFrame) -> DataFrame:
         return entries.where("_is_row").select(*self.schema.names)
 
-    def _write(self, entries: DataFrame, kind: str, number: int) -> None:
-        write_table(entries.sortWithinPartitions(*self.key), self._folder(kind, number))
+    def _write(self, entries: DataFrame, kind: str, number: int) -> DataFrame:
+        return write_table(entries.sortWithinPartitions(*self.key), self._folder(kind, number))
 
     def _folder(self, kind: str, number: int) -> str:
         return storage.join(self.path, f"{kind}{number}")

@@ -8,7 +8,7 @@ shuffle gathers them, looks up only the keys that it touches, and writes only th
 
 from __future__ import annotations
 
-from collections.abc import Callable, Mapping
+from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -59,51 +59,52 @@ class LiveTable:
     def read(self, spark: SparkSession, output_dir: str) -> DataFrame:
         """The table as of the last finished batch."""
         totals = self._totals(spark, output_dir)
-        return self._finished(totals, output_dir).read() if self.regroup else self.finish(totals.read())
+        if not self.regroup:
+            return self.finish(totals.read())
+        schema = self.finish(empty_table(spark, totals.schema)).schema
+        return RevisedTable(spark, storage.join(output_dir, "finished"), schema, self.regroup).read()
 
     def _take_in(self, batch: DataFrame, number: int, output_dir: str) -> None:
         """Every table is read as the batch before left it, so a repeated batch writes the same again."""
         spark = batch.sparkSession
         counted = RevisedTable(spark, storage.join(output_dir, "counted"), _COUNTED, _WORD_KEY)
-        sent = _merge(_with_bit(batch), _WORD_KEY, {"bits": F.bit_or})
-        earlier = counted.lookup(sent.select(*_WORD_KEY), number - 1)
-        new_balls = (
-            _with_bit(BallFeed(batch).balls(*self.columns))
-            .join(earlier.withColumnRenamed("bits", "earlier"), _WORD_KEY, "left")
-            .where(F.col("earlier").isNull() | (F.col("earlier").bitwiseAND(F.col("bits")) == 0))
-        )
+        words, new_balls = _with_bit(batch).select(*_COUNTED.names), BallFeed(batch).balls(*self.columns)
+        if number > 0:
+            earlier = counted.lookup(words.select(*_WORD_KEY).distinct(), number - 1)
+            words = words.unionByName(earlier)
+            compared = _with_bit(new_balls).join(earlier.withColumnRenamed("bits", "earlier"), _WORD_KEY, "left")
+            new_balls = compared.where("earlier IS NULL OR earlier & bits = 0")
         added = self.contribute(new_balls)
         if self.contribute_sent:
             added = added.unionByName(self.contribute_sent(batch), allowMissingColumns=True)
         concurrently(
             spark,
             lambda: self._add(_merge(added, self.key, self.measures), number, output_dir),
-            lambda: counted.commit(number, _merge(earlier.unionByName(sent), _WORD_KEY, {"bits": F.bit_or})),
+            lambda: counted.commit(number, _merge(words, _WORD_KEY, {"bits": F.bit_or})),
         )
 
     def _add(self, added: DataFrame, number: int, output_dir: str) -> None:
         totals = self._totals(added.sparkSession, output_dir)
-        with cached(added):
-            touched = added.select(*(self.regroup or self.key)).distinct()
-            earlier = totals.lookup(touched, number - 1)
-            current = _merge(earlier.unionByName(added), self.key, self.measures)
-            totals.commit(number, current)
-            if self.regroup:
-                self._finished(totals, output_dir).commit(number, self.finish(current), replaced=touched)
+        if number == 0:
+            written = totals.commit(number, added)
+        else:
+            with cached(added):
+                earlier = totals.lookup(added.select(*(self.regroup or self.key)).distinct(), number - 1)
+                written = totals.commit(number, _merge(earlier.unionByName(added), self.key, self.measures))
+        if self.regroup:
+            finished = self.finish(written)
+            table = RevisedTable(totals.spark, storage.join(output_dir, "finished"), finished.schema, self.regroup)
+            table.commit(number, finished, replaced=written.select(*self.regroup).distinct())
 
     def _totals(self, spark: SparkSession, output_dir: str) -> RevisedTable:
         schema = _merge(self.contribute(empty_table(spark, schemas.BALL_RECORDS)), self.key, self.measures).schema
         return RevisedTable(spark, storage.join(output_dir, "totals"), schema, self.key)
 
-    def _finished(self, totals: RevisedTable, output_dir: str) -> RevisedTable:
-        schema = self.finish(empty_table(totals.spark, totals.schema)).schema
-        return RevisedTable(totals.spark, storage.join(output_dir, "finished"), schema, self.regroup)
-
 
 def _with_bit(records: DataFrame) -> DataFrame:
     """Each record's place in its match's bitmap: a ``word`` of 64 balls, and the one of its ``bits``."""
     return records.withColumns({"word": F.shiftright("ball_seq", 6), "bits": F.expr("shiftleft(1L, ball_seq & 63)")})
 
 
-def _merge(rows: DataFrame, key: list[str] | tuple[str, ...], measures: Measures) -> DataFrame:
+def _merge(rows: DataFrame, key: Sequence[str], measures: Measures) -> DataFrame:
     return rows.groupBy(*key).agg(*(merge(name).alias(name) for name, merge in measures.items()))
