@@ -21,6 +21,7 @@ _MODULES = (
     "streaming.queries",
     "ingest.steps",
     "features.steps",
+    "quality.steps",
 )
 
 QUERIES: dict[str, Callable[..., DataFrame]] = {

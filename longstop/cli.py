@@ -18,11 +18,12 @@ from longstop.plans.adopt import adopt_tables
 from longstop.plans.backfill import run_backfill
 from longstop.plans.chain import run_chain
 from longstop.plans.features import FeaturePaths, report_lines, run_features, run_validation
-from longstop.plans.ingest import run_ingest
+from longstop.plans.ingest import pack_files, run_feed_ingest, run_ingest
 from longstop.quality.inspection import row_counts
 from longstop.session import get_session
 from longstop.sources.match_files import open_drops
-from longstop.sources.tables import load_archive, read_table, save
+from longstop.sources.storage import materialize, scratch_scope
+from longstop.sources.tables import read_table, save
 from longstop.streaming.files import start_ingest
 from longstop.streaming.runtime import stream_match_files
 
@@ -49,6 +50,16 @@ def chain(spark: SparkSession, args: argparse.Namespace) -> None:
     print(*report_lines(run_chain(spark, args.raw, args.output_dir, args.corrected)), sep="\n")
 
 
+def pack(spark: SparkSession, args: argparse.Namespace) -> None:
+    """Store a folder of match files as one table, which the audits read and a large ingest should."""
+    pack_files(spark, args.raw, args.output_dir)
+
+
+def feed(spark: SparkSession, args: argparse.Namespace) -> None:
+    """Turn raw match files into the feed's tables, for the scorecards, standings, ratings and models."""
+    run_feed_ingest(spark, args.raw, args.output_dir)
+
+
 def adopt(spark: SparkSession, args: argparse.Namespace) -> None:
     """Convert base tables that pandas or another tool wrote."""
     adopt_tables(spark, args.input_dir, args.output_dir)
@@ -76,14 +87,15 @@ def backfill(spark: SparkSession, args: argparse.Namespace) -> None:
 
 def train(spark: SparkSession, args: argparse.Namespace) -> None:
     """Store a new version of the winner model, learned from all results so far."""
-    print(winner.train_on_everything(winner.winner_features(*load_feed_and_sheets(spark, args.data_dir)), args.models_dir))
+    fixtures = materialize(winner.winner_features(*load_feed_and_sheets(spark, args.data_dir)), "winner-features")
+    print(winner.train_on_everything(fixtures, args.models_dir))
 
 
 def predict(spark: SparkSession, args: argparse.Namespace) -> None:
     """Score the fixtures not yet played with a stored winner model."""
     model = load_model(spark, winner.WINNER, args.models_dir, args.version)
-    feed, sheets = load_feed_and_sheets(spark, args.data_dir)
-    predictions = winner.predict_unplayed(model, winner.winner_features(feed, sheets), sheets)
+    balls, sheets = load_feed_and_sheets(spark, args.data_dir)
+    predictions = winner.predict_unplayed(model, winner.winner_features(balls, sheets), sheets)
     save(predictions, args.output_dir, "predictions").show(truncate=False)
 
 
@@ -120,6 +132,8 @@ def build_parser() -> argparse.ArgumentParser:
     command(features, "input_dir").add_argument("output_dir", nargs="?", help="by default the input folder")
     command(validate, "input_dir")
     command(chain, "raw", "output_dir", parses=True)
+    command(pack, "raw", "output_dir")
+    command(feed, "raw", "output_dir")
     command(adopt, "input_dir", "output_dir")
     command(watch, "raw", "output_dir", parses=True).add_argument("--every", **every)
     command(merge, "drops", "amendments_dir", parses=True)
@@ -147,7 +161,9 @@ def main(arguments: Sequence[str] | None = None) -> None:
         return
     logging.basicConfig(format="%(asctime)s %(levelname)s %(message)s")
     logging.getLogger("longstop").setLevel(logging.INFO)
-    args.run(get_session(), args)
+    spark = get_session()
+    with scratch_scope(spark):
+        args.run(spark, args)
 
 
 def _print_counts(spark: SparkSession, paths: dict[str, str]) -> None:

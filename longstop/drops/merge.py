@@ -37,7 +37,8 @@ class Amendments:
     def __init__(self, spark: SparkSession, folder: str):
         self._spark = spark
         self._tables = {
-            name: RevisedTable(spark, storage.join(folder, name), schema, ["match_id"]) for name, schema in _TABLES.items()
+            name: RevisedTable(spark, storage.join(folder, name), schema, ["match_id"])
+            for name, schema in _TABLES.items()
         }
 
     def revision(self) -> int:

@@ -52,7 +52,9 @@ def preview_changes(stored: DataFrame, drops: DataFrame, corrected: bool = False
         .groupBy(*schemas.DELIVERIES.names)
         .agg(F.sum(change).alias("change"), F.bool_or(change < 0).alias("was"), F.bool_or(change > 0).alias("will_be"))
     )
-    action = F.when(F.bool_and(change == 0), "none").when(~F.bool_or("was"), "insert").when(~F.bool_or("will_be"), "delete")
+    action = F.when(F.bool_and(change == 0), "none").when(~F.bool_or("was"), "insert").when(
+        ~F.bool_or("will_be"), "delete"
+    )
     per_match = per_row.groupBy("match_id").agg(
         action.otherwise("replace").alias("action"),
         F.sum(F.greatest(change, F.lit(0))).alias("rows_added"),

@@ -47,7 +47,9 @@ def distinct_players(sketches: DataFrame) -> DataFrame:
     partly_merged = sketches.groupBy(F.pmod(F.xxhash64("venue"), F.lit(MERGE_FAN_IN))).agg(*_merged())
     overall = partly_merged.groupBy(F.lit("all").alias("scope"), F.lit("").alias("venue")).agg(*_merged())
     grounds = sketches.where(F.col("venue") != "").withColumn("scope", F.lit("venue"))
-    return overall.unionByName(grounds).withColumns({name: F.hll_sketch_estimate(name) for name in ("players", "pairings")})
+    return overall.unionByName(grounds).withColumns(
+        {name: F.hll_sketch_estimate(name) for name in ("players", "pairings")}
+    )
 
 
 def innings_quantiles(matches: DataFrame, deliveries: DataFrame) -> DataFrame:
@@ -80,7 +82,10 @@ def busiest_players(deliveries: DataFrame, share: float = 0.0015) -> DataFrame:
     merged = (
         partial.unpivot("balls", list(roles), "role", "summary")
         .groupBy("role")
-        .agg(F.sum("balls").alias("total_balls"), F.expr(f"approx_top_k_combine(summary, {TRACKED_NAMES})").alias("summary"))
+        .agg(
+            F.sum("balls").alias("total_balls"),
+            F.expr(f"approx_top_k_combine(summary, {TRACKED_NAMES})").alias("summary"),
+        )
     )
     # No more names than this can each have the share.
     leaders = F.expr(f"approx_top_k_estimate(summary, {min(ceil(2 / share), TRACKED_NAMES)})")

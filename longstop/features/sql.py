@@ -31,7 +31,9 @@ GROUP BY player
 FILTER_IN_PLAY = f"FROM {_PLAY}"
 MATCH_TOTALS = f"SELECT match_id, {_SCORING} FROM {_PLAY} GROUP BY ALL"
 INNINGS_TOTALS = f"SELECT match_id, innings, {_SCORING} FROM {_PLAY} GROUP BY ALL"
-BATTING_TOTALS = f"SELECT batsman AS player, sum(runs)::BIGINT AS runs_scored, count(*) AS balls_faced FROM {_PLAY} GROUP BY 1"
+BATTING_TOTALS = f"""
+SELECT batsman AS player, sum(runs)::BIGINT AS runs_scored, count(*) AS balls_faced FROM {_PLAY} GROUP BY 1
+"""
 BOWLING_TOTALS = f"""
 SELECT bowler AS player, sum(wicket)::BIGINT AS wickets_taken, count(*) AS balls_bowled FROM {_PLAY} GROUP BY 1
 """
@@ -44,11 +46,12 @@ BUILD_PLAYER_FEATURES = FILTER_BLANK_PLAYERS = f"{JOIN_BATTING_BOWLING} HAVING {
 SORT_PLAYERS = BUILD_PLAYER_FEATURES + " ORDER BY player"
 SCAN_PARQUET = SINK_PARQUET = "FROM stored_deliveries"
 
+_PHASES = {"powerplay": '"over" <= 5', "middle": '"over" BETWEEN 6 AND 14', "death": '"over" >= 15'}
 _PHASE_COLUMNS = ", ".join(
     f"""coalesce(sum(runs) FILTER ({within}), 0)::BIGINT AS {phase}_runs,
     coalesce(sum(wicket) FILTER ({within}), 0)::BIGINT AS {phase}_wickets,
     {per_over(f"{phase}_runs", f"count(*) FILTER ({within})")} AS {phase}_run_rate"""
-    for phase, within in {"powerplay": '"over" <= 5', "middle": '"over" BETWEEN 6 AND 14', "death": '"over" >= 15'}.items()
+    for phase, within in _PHASES.items()
 )
 INNINGS_PHASE_FEATURES = f"""
 SELECT match_id, innings, {_PHASE_COLUMNS} FROM stored_deliveries WHERE innings IN (1, 2) GROUP BY 1, 2
@@ -67,7 +70,8 @@ WITH entries AS (
     SELECT year(date)::INT AS match_year, unnest(['runs', 'wickets']) AS board, unnest([batsman, bowler]) AS player,
         unnest([runs, wicket]) AS amount
     FROM {_PLAY} WHERE date IS NOT NULL)
-SELECT match_year, board, player, (rank() OVER (PARTITION BY match_year, board ORDER BY sum(amount) DESC))::INT AS place,
+SELECT match_year, board, player,
+    (rank() OVER (PARTITION BY match_year, board ORDER BY sum(amount) DESC))::INT AS place,
     sum(amount)::BIGINT AS total, count(*) AS balls
 FROM entries WHERE {filled("player")} GROUP BY 1, 2, 3 QUALIFY place <= 10
 """
@@ -86,7 +90,8 @@ WITH games AS (
     FROM (SELECT unnest([batsman, bowler]) AS player, unnest([1, 0]) AS bats, * FROM {_PLAY})
     JOIN stored_matches m USING (match_id) WHERE m.date IS NOT NULL AND {filled("player")} GROUP BY 1, 2, 3)
 SELECT player, match_id, date, (count(*) OVER form)::INT AS form_matches,
-    coalesce(sum(runs) OVER form, 0)::BIGINT AS form_runs, coalesce(sum(faced) OVER form, 0)::BIGINT AS form_balls_faced,
+    coalesce(sum(runs) OVER form, 0)::BIGINT AS form_runs,
+        coalesce(sum(faced) OVER form, 0)::BIGINT AS form_balls_faced,
     coalesce(sum(wickets) OVER form, 0)::BIGINT AS form_wickets,
     coalesce(sum(bowled) OVER form, 0)::BIGINT AS form_balls_bowled, (date - max(date) OVER form)::INT AS rest_days
 FROM games WINDOW form AS (PARTITION BY player ORDER BY date, match_id ROWS BETWEEN 5 PRECEDING AND 1 PRECEDING)
@@ -99,7 +104,8 @@ SELECT venue, count(*) AS match_count, count(*) FILTER (is_dls) AS dls_matches,
     coalesce(sum(t.balls), 0)::BIGINT AS balls, {per_over("sum(t.runs)", "sum(t.balls)")} AS run_rate,
     median(first_innings::DOUBLE) AS median_first_innings
 FROM stored_matches LEFT JOIN (
-    SELECT match_id, {_SCORING}, sum(runs) FILTER (innings = 1) AS first_innings FROM {_PLAY} GROUP BY 1) t USING (match_id)
+    SELECT match_id, {_SCORING}, sum(runs) FILTER (innings = 1) AS first_innings FROM {_PLAY} GROUP BY 1) t
+        USING (match_id)
 WHERE {filled("venue")} GROUP BY venue
 """
 
@@ -117,7 +123,9 @@ GROUP BY 1, 2, 3, 4
 
 SCORING_CUBE = f"""
 SELECT grouping(match_year, venue, is_dls)::INT AS level, match_year, venue, is_dls,
-    count(DISTINCT match_id) AS match_count, count(DISTINCT batsman) FILTER ({filled("batsman")}) AS batters, {_SCORING},
+    count(DISTINCT match_id) AS match_count, count(DISTINCT batsman) FILTER ({filled("batsman")}) AS batters,
+        {_SCORING},
     {per_over("sum(runs)", "count(*)")} AS run_rate
-FROM (SELECT *, year(date)::INT AS match_year FROM {_PLAY}) GROUP BY CUBE (match_year, venue, is_dls) HAVING count(*) > 0
+FROM (SELECT *, year(date)::INT AS match_year FROM {_PLAY})
+GROUP BY CUBE (match_year, venue, is_dls) HAVING count(*) > 0
 """

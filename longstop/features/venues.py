@@ -90,7 +90,8 @@ def scoring_cube(deliveries: DataFrame) -> DataFrame:
     """
     cell = ["match_year", "venue", "is_dls"]
     balls = in_play(deliveries).withColumn("match_year", F.year("date"))
-    members = balls.groupingSets([[*cell, "match_id"], [*cell, "batsman"]], *cell, "match_id", "batsman").agg(*scoring())
+    by_member = balls.groupingSets([[*cell, "match_id"], [*cell, "batsman"]], *cell, "match_id", "batsman")
+    members = by_member.agg(*scoring())
     subsets = [[name for bit, name in zip((4, 2, 1), cell) if not level & bit] for level in range(8)]
     per_level = (
         members.where(F.col("match_id").isNotNull() | has_text("batsman"))

@@ -106,7 +106,9 @@ class BallFeed:
 
     def states(self, *columns: str, where: Column, **steps: Step) -> DataFrame:
         """Each ball's ``runs``, ``is_legal`` and ``is_wicket``, and its innings' totals of them before it."""
-        balls = self.balls("innings", *columns, where=where, runs=ball_runs(), is_legal=is_legal(), is_wicket=is_wicket())
+        balls = self.balls(
+            "innings", *columns, where=where, runs=ball_runs(), is_legal=is_legal(), is_wicket=is_wicket()
+        )
         return self.in_order("innings").annotate(
             balls,
             runs_before=total_before("runs"),
@@ -117,7 +119,9 @@ class BallFeed:
 
     def innings_scores(self, where: Column) -> DataFrame:
         """Each innings' batting ``team``, ``runs``, ``legal_balls`` and ``wickets``."""
-        balls = self.balls("innings", "batting_team", where=where, runs=ball_runs(), legal=is_legal(), wicket=is_wicket())
+        balls = self.balls(
+            "innings", "batting_team", where=where, runs=ball_runs(), legal=is_legal(), wicket=is_wicket()
+        )
         # Picking a text needs a sort, so the balls are first summed by hash to about one row per innings.
         by_name = balls.groupBy("match_id", "innings", "batting_team").agg(
             F.min("ball_seq").alias("ball_seq"),

@@ -41,7 +41,8 @@ def chases(feed: BallFeed, sheets: DataFrame) -> DataFrame:
     )
     winner = F.col("winner")
     chaser_won = F.when((winner == F.col("team1")) | (winner == F.col("team2")), winner == F.col("chaser"))
-    return sheets.where(is_blank("method")).join(targets, "match_id").join(chasers, "match_id").withColumn("chaser_won", chaser_won)
+    complete = sheets.where(is_blank("method")).join(targets, "match_id").join(chasers, "match_id")
+    return complete.withColumn("chaser_won", chaser_won)
 
 
 def chase_states(feed: BallFeed, sheets: DataFrame, *sheet_columns: str) -> DataFrame:

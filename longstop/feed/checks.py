@@ -65,7 +65,9 @@ def _faults() -> dict[str, Column]:
 
     return {
         "unknown_match": F.col("has_no_sheet"),
-        "bad_position": fails((F.col("innings") >= 1) & (F.col("ball") >= 1) & F.col("over").between(0, OVERS_PER_INNINGS - 1)),
+        "bad_position": fails(
+            (F.col("innings") >= 1) & (F.col("ball") >= 1) & F.col("over").between(0, OVERS_PER_INNINGS - 1)
+        ),
         "missing_name": reduce(or_, map(is_blank, ("batting_team", "striker", "non_striker", "bowler"))),
         "bad_runs": fails(F.col("runs_off_bat").between(0, MOST_RUNS_OFF_BAT) & (extras >= 0)),
         "extras_mismatch": extras != reduce(add, map(zero_if_null, schemas.EXTRA_KINDS)),

@@ -32,7 +32,9 @@ def scoring_by_pitch(feed: BallFeed, sheets: DataFrame, pitch_types: DataFrame)
     totals = sums(["balls", "runs", *_DISMISSALS])
     labels = sheets.where(F.col("pitch_type").isNotNull()).select("match_id", fold("pitch_type").alias("label"))
     # A handful of labels cover all matches, so the lookup is joined only after summing by label.
-    per_label = per_match.join(labels, "match_id", "left").groupBy("label").agg(F.count("*").alias("match_count"), *totals)
+    per_label = per_match.join(labels, "match_id", "left").groupBy("label").agg(
+        F.count("*").alias("match_count"), *totals
+    )
     per_type = (
         per_label.join(pitch_types, F.col("label") == F.col("pitch_type"), "left")
         .groupBy(F.coalesce("pitch_type", F.lit(UNKNOWN_PITCH)).alias("pitch_type"))

@@ -20,7 +20,9 @@ def expected_runs(feed: BallFeed) -> DataFrame:
     counts = (
         feed.states(where=F.col("innings") == 1)
         .where((F.col("balls_before") < BALLS_PER_INNINGS) & (F.col("wickets_before") < WICKETS_PER_INNINGS))
-        .groupBy(F.col("balls_before").cast("int").alias("legal_balls"), F.col("wickets_before").cast("int").alias("wickets"))
+        .groupBy(
+            F.col("balls_before").cast("int").alias("legal_balls"), F.col("wickets_before").cast("int").alias("wickets")
+        )
         .agg(
             F.count("*").alias("observations"),
             F.sum("runs").alias("runs"),
@@ -32,7 +34,9 @@ def expected_runs(feed: BallFeed) -> DataFrame:
         .where(F.col("exits") > 0)
     )
     last_first = F.sort_array(F.collect_list(F.struct(*counts.columns)), asc=False)
-    nothing_solved = F.array().cast("array<struct<legal_balls: int, wickets: int, observations: long, expected_runs: double>>")
+    nothing_solved = F.array().cast(
+        "array<struct<legal_balls: int, wickets: int, observations: long, expected_runs: double>>"
+    )
     return counts.agg(F.aggregate(last_first, nothing_solved, _solve_state).alias("solved")).select(F.inline("solved"))
 
 
@@ -41,7 +45,9 @@ def _solve_state(solved: Column, state: Column) -> Column:
 
     def value_after(balls: int, wickets: int) -> Column:
         def is_it(other: Column) -> Column:
-            return (other["legal_balls"] == state["legal_balls"] + balls) & (other["wickets"] == state["wickets"] + wickets)
+            return (other["legal_balls"] == state["legal_balls"] + balls) & (
+                other["wickets"] == state["wickets"] + wickets
+            )
 
         within_reach = F.slice(solved, 1, WICKETS_PER_INNINGS + 1)
         return F.coalesce(F.get(F.filter(within_reach, is_it), 0)["expected_runs"], F.lit(0.0))

@@ -51,7 +51,9 @@ def batting_cards(feed: BallFeed) -> DataFrame:
 def career_batting(feed: BallFeed, squads: DataFrame) -> DataFrame:
     """Career batting records by registry id, so that respellings merge and namesakes stay apart."""
     runs = F.col("runs")
-    ids = squads.where(F.col("person_id").isNotNull()).groupBy("match_id", "player").agg(F.min("person_id").alias("person_id"))
+    ids = squads.where(F.col("person_id").isNotNull()).groupBy("match_id", "player").agg(
+        F.min("person_id").alias("person_id")
+    )
     per_spelling = (
         _batting_lines(feed, is_regular())
         .join(ids, ["match_id", "player"])
@@ -71,7 +73,9 @@ def career_batting(feed: BallFeed, squads: DataFrame) -> DataFrame:
         F.max("highest").alias("highest"),
         *sums(["fifties", "hundreds"]),
     )
-    return careers.withColumns({"average": F.try_divide(runs, "outs"), "strike_rate": strike_rate(runs, F.col("balls"))})
+    return careers.withColumns(
+        {"average": F.try_divide(runs, "outs"), "strike_rate": strike_rate(runs, F.col("balls"))}
+    )
 
 
 def bowling_figures(feed: BallFeed) -> DataFrame:
@@ -91,7 +95,9 @@ def bowling_figures(feed: BallFeed) -> DataFrame:
     return (
         overs.where(has_text("bowler"))
         .groupBy(*_INNINGS, "bowler")
-        .agg(*sums(["legal_balls"]), F.count_if(is_maiden).alias("maidens"), *sums(["runs_conceded", "wickets", "dots"]))
+        .agg(
+            *sums(["legal_balls"]), F.count_if(is_maiden).alias("maidens"), *sums(["runs_conceded", "wickets", "dots"])
+        )
         .withColumn("economy", F.try_divide(BALLS_PER_OVER * conceded, legal_balls))
     )
 
@@ -99,9 +105,8 @@ def bowling_figures(feed: BallFeed) -> DataFrame:
 def partnerships(feed: BallFeed) -> DataFrame:
     """Every innings cut into stands. A wicket belongs to the stand that it ends."""
     wicket = F.col("wicket")
-    balls = feed.balls(
-        "innings", "striker", "non_striker", "player_dismissed", where=is_in_play(), runs=ball_runs(), wicket=is_wicket()
-    )
+    batters = ["striker", "non_striker", "player_dismissed"]
+    balls = feed.balls("innings", *batters, where=is_in_play(), runs=ball_runs(), wicket=is_wicket())
     traced = feed.in_order("innings").annotate(balls, fallen=total_before(wicket), score=total_through("runs"))
     stands = traced.groupBy(*_INNINGS, (F.col("fallen") + 1).cast("int").alias("stand"))
     return stands.agg(
@@ -118,7 +123,9 @@ def partnerships(feed: BallFeed) -> DataFrame:
 def wicket_streaks(feed: BallFeed) -> DataFrame:
     """Each run of two or more wickets that a bowler took with consecutive balls of one innings."""
     victim = F.coalesce("player_dismissed", F.lit(""))
-    balls = feed.balls("innings", "bowler", where=is_in_play() & has_text("bowler"), strike=is_bowlers_wicket(), victim=victim)
+    balls = feed.balls(
+        "innings", "bowler", where=is_in_play() & has_text("bowler"), strike=is_bowlers_wicket(), victim=victim
+    )
     return (
         feed.in_order("innings", "bowler")
         .annotate(balls, misses=total_before(~F.col("strike")))
@@ -163,7 +170,8 @@ def _batting_lines(feed: BallFeed, where: Column) -> DataFrame:
     on_strike, is_victim = F.col("part") == 0, F.col("part") == 2
     hit = F.when(on_strike, F.col("hit")).otherwise(0)
     # Picking a text needs a sort, so the balls are first summed by hash with that text in the key.
-    summed = parts.where(has_text("player")).groupBy(*_INNINGS, "player", F.when(is_victim, F.col("dismissal")).alias("how")).agg(
+    named = parts.where(has_text("player")).withColumn("how", F.when(is_victim, F.col("dismissal")))
+    summed = named.groupBy(*_INNINGS, "player", "how").agg(
         F.min(F.when(~is_victim, 2 * F.col("ball_seq").cast("long") + F.col("part"))).alias("first_seen"),
         F.max(F.when(is_victim, F.col("ball_seq"))).alias("out_at"),
         F.sum(hit).alias("runs"),

@@ -13,7 +13,8 @@ WITH feed AS (
     FROM (SELECT DISTINCT * FROM ball_records)),
 play AS (FROM feed WHERE innings > 0),
 scores AS (
-    SELECT match_id, innings, arg_min(batting_team, ball_seq) AS team, sum(runs)::BIGINT AS runs FROM play GROUP BY 1, 2)
+    SELECT match_id, innings, arg_min(batting_team, ball_seq) AS team, sum(runs)::BIGINT AS runs
+    FROM play GROUP BY 1, 2)
 """
 
 NORMALIZE_BALL_RECORDS = f"""{WITH_FEED}
@@ -22,7 +23,8 @@ SELECT match_id::TEXT AS match_id, coalesce(ball_seq, 0) AS ball_seq, coalesce(i
     coalesce({stripped("striker")}, '') AS batsman, coalesce({stripped("bowler")}, '') AS bowler,
     coalesce(runs, 0) AS runs, coalesce(is_out, false)::BIGINT AS wicket, nullif({stripped("venue")}, '') AS venue,
     match_date AS date, coalesce({mentions_rain("method")}, false) AS is_dls,
-    coalesce(max(innings) OVER (PARTITION BY match_id) > 2, false) AS is_super_over, feed.ball_seq IS NULL AS is_abandoned
+    coalesce(max(innings) OVER (PARTITION BY match_id) > 2, false) AS is_super_over,
+        feed.ball_seq IS NULL AS is_abandoned
 FROM feed FULL JOIN match_sheets USING (match_id) WHERE feed.ball_seq IS NOT NULL OR outcome = 'no result'
 """
 
@@ -68,7 +70,8 @@ struck AS (
 ended AS (
     SELECT match_id, innings, player_dismissed AS player, arg_max(wicket_type, ball_seq) AS kind
     FROM play WHERE is_out GROUP BY 1, 2, 3)
-SELECT match_id, innings, player, (row_number() OVER (PARTITION BY match_id, innings ORDER BY first_seen))::INT AS position,
+SELECT match_id, innings, player,
+    (row_number() OVER (PARTITION BY match_id, innings ORDER BY first_seen))::INT AS position,
     coalesce(scored, 0) AS runs, coalesce(n, 0) AS balls, coalesce(n4, 0) AS fours, coalesce(n6, 0) AS sixes,
     100 * scored / nullif(n, 0) AS strike_rate, coalesce(kind, 'not out') AS how_out
 FROM seen LEFT JOIN struck USING (match_id, innings, player) LEFT JOIN ended USING (match_id, innings, player)
@@ -77,7 +80,8 @@ FROM seen LEFT JOIN struck USING (match_id, innings, player) LEFT JOIN ended USI
 CAREER_BATTING_RECORDS = f"""
 WITH cards AS (
     SELECT *, count(*) OVER (PARTITION BY person_id, player) AS uses FROM ({BATTING_SCORECARDS})
-    JOIN (SELECT match_id, player, min(person_id) AS person_id FROM squad_records GROUP BY 1, 2) USING (match_id, player)
+    JOIN (SELECT match_id, player, min(person_id) AS person_id FROM squad_records GROUP BY 1, 2)
+        USING (match_id, player)
     WHERE innings <= 2 AND person_id IS NOT NULL)
 SELECT person_id, first(player ORDER BY uses DESC, player) AS player, count(*) AS innings_batted,
     sum(runs)::BIGINT AS runs, sum(balls)::BIGINT AS balls,

@@ -37,10 +37,15 @@ def overs(balls: Column) -> Column:
 
 
 def run_rate(runs: Column, balls: Column) -> Column:
-    """Runs per over, or 0 without balls."""
+    """Runs divided by ``overs``, or 0 without balls."""
     return F.coalesce(F.try_divide(runs, overs(balls)), F.lit(0.0))
 
 
+def six_ball_rate(runs: Column, balls: Column) -> Column:
+    """Like ``run_rate``, but rounded only once, so that rates that are equal also compare and cancel exactly."""
+    return F.coalesce(F.try_divide(BALLS_PER_OVER * runs, balls), F.lit(0.0))
+
+
 def strike_rate(runs: Column, balls: Column) -> Column:
     """Runs per hundred balls, or null without balls."""
     return F.try_divide(100 * runs, balls)

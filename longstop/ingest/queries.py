@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from longstop.ingest import audits, balls, deliveries, headers, parser, records, squads
+from longstop.ingest import as_feed, audits, balls, deliveries, headers, parser, records, squads
 from longstop.sources.match_files import load_match_files
 from longstop.sources.tables import save
 
@@ -62,3 +62,13 @@ def duplicate_match_files(spark: SparkSession, data_dir: str) -> DataFrame:
 def extract_squads(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each match's listed players with their registry ids and the balls that they faced and bowled."""
     return squads.squads(load_match_files(spark, data_dir))
+
+
+def sheets_from_match_files(spark: SparkSession, data_dir: str) -> DataFrame:
+    """A match sheet for every file: its competition, teams, toss and result."""
+    return as_feed.match_sheets(load_match_files(spark, data_dir))
+
+
+def ball_records_from_match_files(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The files' balls as records of the live feed, for the scorecards, ratings and models."""
+    return as_feed.ball_records(load_match_files(spark, data_dir))

@@ -156,6 +156,35 @@ FROM listed LEFT JOIN registry USING (match_id, player) LEFT JOIN faced USING (m
     LEFT JOIN bowled USING (match_id, player)
 """
 
+_FEED_ID = """
+if(regexp_full_match(match_id, '[1-9][0-9]{0,17}'), try_cast(match_id AS BIGINT),
+    -1 - ('0x' || sha256(match_id)[:15])::BIGINT) AS match_id
+"""
+
+
+def _values(key: str) -> str:
+    return f"(list(info_value ORDER BY line_no) FILTER (info_key = '{key}' AND info_value <> ''))"
+
+
+SHEETS_FROM_MATCH_FILES = f"""{PARSED}
+SELECT {_FEED_ID}, {_values("event")}[-1] AS competition, {_values("season")}[-1] AS season,
+    {as_date(_values("date") + "[-1]")} AS match_date, {_values("venue")}[-1] AS venue,
+    {_values("pitch_type")}[-1] AS pitch_type, {_values("team")}[1] AS team1,
+    list_filter({_values("team")}, lambda team: team <> team1)[1] AS team2,
+    {_values("toss_winner")}[-1] AS toss_winner, {_values("toss_decision")}[-1] AS toss_decision,
+    coalesce({_values("winner")}[-1], {_values("eliminator")}[-1]) AS winner,
+    {_values("outcome")}[-1] AS outcome, {_values("method")}[-1] AS method
+FROM files LEFT JOIN infos USING (match_id) GROUP BY files.match_id
+"""
+
+BALL_RECORDS_FROM_MATCH_FILES = f"""{PARSED}
+SELECT {_FEED_ID}, (row_number() OVER (PARTITION BY balls.match_id ORDER BY line_no))::INT AS ball_seq,
+    try_cast(COLUMNS('^(innings|over|ball)$') AS INT), batting_team, batsman AS striker, non_striker, bowler,
+    try_cast(COLUMNS('^(runs_off_bat|extras|wides|noballs|byes|legbyes|penalty)$') AS INT),
+    wicket_type, player_dismissed, NULL::TIMESTAMPTZ AS bowled_at, NULL::TIMESTAMPTZ AS received_at
+FROM balls
+"""
+
 SCAN_MATCH_FILES = """
 SELECT file_name, octet_length(content)::INT AS bytes, sha256(content) AS sha256
 FROM match_files WHERE suffix(file_name, '.csv')
@@ -169,7 +198,9 @@ FILTER_ARITY = ROUTE_RECORDS + " AND len(fields) >= if(tag = 'info', 3, 9)"
 
 PROJECT_INFO = PARSED + "SELECT match_id, line_no, info_key, info_value FROM infos"
 
-PROJECT_BALLS = f'{PARSED} SELECT match_id, line_no, innings, "over", ball, batsman, bowler, runs_off_bat, extras FROM balls'
+PROJECT_BALLS = f"""{PARSED}
+SELECT match_id, line_no, innings, "over", ball, batsman, bowler, runs_off_bat, extras FROM balls
+"""
 
 COERCE_INTS = f"""{PARSED}
 SELECT match_id, line_no, f[2] AS innings_text, innings, f[8] AS runs_off_bat_text, runs_off_bat,
@@ -192,7 +223,9 @@ SELECT match_id, line_no, info_value AS date_text, {as_date("info_value")} AS da
 
 DLS_FLAG = PARSED + "SELECT match_id, is_dls, has_rain_method AS corrected_is_dls FROM headers"
 
-ATTACH_METADATA_ASOF = f"{PARSED} SELECT match_id, line_no, venue, date, method, is_dls FROM parsed WHERE NOT is_abandoned"
+ATTACH_METADATA_ASOF = f"""{PARSED}
+SELECT match_id, line_no, venue, date, method, is_dls FROM parsed WHERE NOT is_abandoned
+"""
 
 SUPER_OVER_FLAG = PARSED + "SELECT match_id, line_no, innings, is_super_over FROM parsed"
 

@@ -20,7 +20,9 @@ _LINE = ("match_id", "line_no")
 def scan_match_files(spark: SparkSession, data_dir: str) -> DataFrame:
     """The files that the ingest takes for matches, with their sizes and digests."""
     return load_match_files(spark, data_dir).select(
-        file_name("match_id").alias("file_name"), F.length("content").alias("bytes"), F.sha2("content", 256).alias("sha256")
+        file_name("match_id").alias("file_name"),
+        F.length("content").alias("bytes"),
+        F.sha2("content", 256).alias("sha256"),
     )
 
 
@@ -54,7 +56,9 @@ def parse_dates(spark: SparkSession, data_dir: str) -> DataFrame:
 def dls_flag(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each match's rain flag by the default rule and by the corrected one."""
     default, corrected = (headers.final_header(F.col("content"), fix)["is_dls"] for fix in (False, True))
-    return load_match_files(spark, data_dir).select("match_id", default.alias("is_dls"), corrected.alias("corrected_is_dls"))
+    return load_match_files(spark, data_dir).select(
+        "match_id", default.alias("is_dls"), corrected.alias("corrected_is_dls")
+    )
 
 
 def project_balls(spark: SparkSession, data_dir: str) -> DataFrame:

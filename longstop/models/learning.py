@@ -73,7 +73,9 @@ class Model:
         return scored.agg(*class_metrics(label.cast("int"), F.col("_chances"))).first().asDict()
 
     def _margin(self, intercept: float, weights) -> Column:
-        return sum((F.col(name) * float(weight) for name, weight in zip(self.task.features, weights)), F.lit(float(intercept)))
+        return sum(
+            (F.col(name) * float(weight) for name, weight in zip(self.task.features, weights)), F.lit(float(intercept))
+        )
 
 
 def clamp(value: Column, least: float, most: float) -> Column:
@@ -85,7 +87,11 @@ def class_metrics(label: Column, chances: Column) -> list[Column]:
     """Aggregates that judge an array of chances against the class that came about."""
     given = F.get(chances, label)
     is_right = F.array_position(chances, F.array_max(chances)) == label + 1
-    return [F.count("*").alias("rows"), F.avg(-F.log(given)).alias("log_loss"), F.avg(is_right.cast("int")).alias("accuracy")]
+    return [
+        F.count("*").alias("rows"),
+        F.avg(-F.log(given)).alias("log_loss"),
+        F.avg(is_right.cast("int")).alias("accuracy"),
+    ]
 
 
 def regression_metrics(label: Column, estimate: Column) -> list[Column]:
@@ -124,7 +130,9 @@ def fit(task: Task, training: DataFrame) -> Model:
     return Model(task, fitted, rows, digest)
 
 
-def fit_and_store(task: Task, rows: DataFrame, date: str, models_dir: str, holdout_from: datetime.date) -> tuple[Model, DataFrame]:
+def fit_and_store(
+    task: Task, rows: DataFrame, date: str, models_dir: str, holdout_from: datetime.date
+) -> tuple[Model, DataFrame]:
     """Learn from the rows dated before ``holdout_from``, judge the model on the others and store it.
 
     Returns the model and the rows that were held out.
@@ -158,7 +166,8 @@ def store(spark: SparkSession, model: Model, models_dir: str, metrics: Mapping[s
 
 def load_model(spark: SparkSession, task: Task, models_dir: str, version: int | None = None) -> Model:
     """A stored model, by default the last version that was saved completely."""
-    versions = storage.numbered_folders(spark, storage.join(models_dir, task.name), _VERSION) if version is None else [version]
+    stored = storage.numbered_folders(spark, storage.join(models_dir, task.name), _VERSION)
+    versions = stored if version is None else [version]
     folders = (_version_folder(models_dir, task, number) for number in reversed(versions))
     folder = next((folder for folder in folders if storage.exists(spark, storage.join(folder, _CARD))), None)
     if folder is None:

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import datetime
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from longstop.feed.balls import RECORD_KEY, BallFeed, is_regular
@@ -42,7 +42,8 @@ NEXT_BALL = Task(
 
 def next_ball_features(feed: BallFeed, sheets: DataFrame) -> DataFrame:
     """Every ball of a dated match with its ``outcome`` class and what was known just before it."""
-    outcome = F.when(F.col("is_wicket"), 0).when(is_boundary(F.col("runs_off_bat")), 1).when(F.col("runs") == 0, 2).otherwise(3)
+    is_four_or_six, is_dot = is_boundary(F.col("runs_off_bat")), F.col("runs") == 0
+    outcome = F.when(F.col("is_wicket"), 0).when(is_four_or_six, 1).when(is_dot, 2).otherwise(3)
     over = F.coalesce("over", F.floor(F.col("balls_before") / BALLS_PER_OVER))
     situation = (
         F.col("innings") == 2,
@@ -54,14 +55,18 @@ def next_ball_features(feed: BallFeed, sheets: DataFrame) -> DataFrame:
     grounds = dated(sheets).select("match_id", "match_date", fold("pitch_type").alias("pitch"))
     states = feed.states("over", "striker", "bowler", "runs_off_bat", where=is_regular()).join(grounds, "match_id")
     described = (value.cast("double").alias(name) for name, value in zip(_SITUATION, situation))
-    balls = materialize(states.select(*RECORD_KEY, "match_date", *_ACTORS, outcome.alias("outcome"), *described), "balls")
+    balls = materialize(
+        states.select(*RECORD_KEY, "match_date", *_ACTORS, outcome.alias("outcome"), *described), "balls"
+    )
     rows = balls
     for actor in _ACTORS:
         rows = rows.join(_tendencies(balls, actor), [actor, "match_date"], "left")
     return rows.fillna(0.0, list(NEXT_BALL.features)).drop(*_ACTORS)
 
 
-def next_ball_chances(feed: BallFeed, sheets: DataFrame, models_dir: str, holdout_from: datetime.date = HOLDOUT_FROM) -> DataFrame:
+def next_ball_chances(
+    feed: BallFeed, sheets: DataFrame, models_dir: str, holdout_from: datetime.date = HOLDOUT_FROM
+) -> DataFrame:
     """Store a model of the earlier balls, and return its chances for the later ones beside what happened."""
     model, held_out = fit_and_store(NEXT_BALL, next_ball_features(feed, sheets), "match_date", models_dir, holdout_from)
     chances = (chance.alias(f"p_{outcome}") for outcome, chance in zip(OUTCOMES, model.chances()))
@@ -74,8 +79,8 @@ def _tendencies(balls: DataFrame, actor: str) -> DataFrame:
     days = balls.groupBy(actor, "match_date").agg(F.count("*").alias("balls"), *counts).where(has_text(actor))
     before = earlier_days([actor], "match_date", None)
     seen = {name: zero_if_null(F.sum(name).over(before)) for name in ("balls", *_TRACKED)}
-    ratios = (
-        F.log((seen[outcome] / OUTCOMES[outcome] + _PRIOR_BALLS) / (seen["balls"] + _PRIOR_BALLS)).alias(f"{actor}_{outcome}")
-        for outcome in _TRACKED
-    )
-    return days.select(actor, "match_date", *ratios)
+
+    def log_ratio(outcome: str) -> Column:
+        return F.log((seen[outcome] / OUTCOMES[outcome] + _PRIOR_BALLS) / (seen["balls"] + _PRIOR_BALLS))
+
+    return days.select(actor, "match_date", *(log_ratio(outcome).alias(f"{actor}_{outcome}") for outcome in _TRACKED))

@@ -14,7 +14,9 @@ HALFWAY_OVER = OVERS_PER_INNINGS // 2
 
 PROJECTION = Task(
     "first_innings_projection",
-    features=("runs_per_ball", "late_runs_per_ball", "dot_share", "boundary_share", "wickets_lost", "wickets_lost_squared"),
+    features=(
+        "runs_per_ball", "late_runs_per_ball", "dot_share", "boundary_share", "wickets_lost", "wickets_lost_squared"
+    ),
     label="runs_to_come",
     penalty=0.1,
 )
@@ -56,4 +58,6 @@ def project_first_innings(
     model, held_out = fit_and_store(PROJECTION, halfway_features(matches, deliveries), "date", models_dir, holdout_from)
     so_far = F.col("halfway_runs")
     projected = so_far + F.greatest(model.estimate(), F.lit(0.0))
-    return held_out.select("match_id", so_far, (so_far + F.col("runs_to_come")).alias("final_runs"), projected.alias("projected_runs"))
+    return held_out.select(
+        "match_id", so_far, (so_far + F.col("runs_to_come")).alias("final_runs"), projected.alias("projected_runs")
+    )

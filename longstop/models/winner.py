@@ -41,7 +41,9 @@ def winner_features(feed: BallFeed, sheets: DataFrame) -> DataFrame:
         for measure in _MEASURES
     )
     features = (lead.alias(name) for lead, name in zip(leads, WINNER.features))
-    return with_team_histories(feed, sheets, _SPANS).select("match_id", "match_date", "team1", "team2", "team1_won", *features)
+    return with_team_histories(feed, sheets, _SPANS).select(
+        "match_id", "match_date", "team1", "team2", "team1_won", *features
+    )
 
 
 def train_and_evaluate(features: DataFrame, models_dir: str, holdout_from: datetime.date = HOLDOUT_FROM) -> DataFrame:
@@ -102,7 +104,9 @@ def _measure(history: Column, measure: str) -> Column:
         return F.log((history["won"] + _PRIOR_RESULTS) / (history["played"] - history["won"] + _PRIOR_RESULTS))
     counted = measure.removeprefix("net_")
     batting, bowling = (
-        (history[f"{counted}_{view}"] + _PRIOR_BALLS * _TYPICAL_PER_BALL[counted]) / (history[f"balls_{view}"] + _PRIOR_BALLS)
+        (history[f"{counted}_{view}"] + _PRIOR_BALLS * _TYPICAL_PER_BALL[counted]) / (
+            history[f"balls_{view}"] + _PRIOR_BALLS
+        )
         for view in ("for", "against")
     )
     return batting - bowling

@@ -41,7 +41,9 @@ def follow_links(links: DataFrame) -> DataFrame:
     state = checkpoints.save(steps.select("node", F.col("next").alias("ahead"), marked.alias("least")))
     state = state.withColumn("end", F.lit(None))
     while True:
-        there = state.select(F.col("node").alias("ahead"), F.col("ahead").alias("beyond"), F.col("least").alias("further"))
+        there = state.select(
+            F.col("node").alias("ahead"), F.col("ahead").alias("beyond"), F.col("least").alias("further")
+        )
         doubled = state.join(there, "ahead").select(
             "node",
             F.col("beyond").alias("ahead"),

@@ -8,10 +8,12 @@ from typing import NamedTuple
 from pyspark.sql import DataFrame, SparkSession
 
 from longstop import schemas
+from longstop.ingest import as_feed
 from longstop.ingest.deliveries import accepted, matches_table, normalize_deliveries, raw_deliveries, rejects
 from longstop.ingest.parser import parse_files
 from longstop.operators.actions import cached, concurrently
 from longstop.operators.numbering import close_gaps, mark_order
+from longstop.sources import storage
 from longstop.sources.match_files import file_name, open_matches, read_match_files, with_match_id
 from longstop.sources.tables import save, table_path, write_table
 
@@ -51,6 +53,23 @@ def run_ingest(spark: SparkSession, source: str, output_dir: str, corrected: boo
     return paths
 
 
+def run_feed_ingest(spark: SparkSession, source: str, output_dir: str) -> None:
+    """Turn raw match files into the feed's tables: ``ball_records``, ``match_sheets`` and ``squad_records``."""
+    files = open_matches(spark, source)
+    concurrently(
+        spark,
+        lambda: save(as_feed.ball_records(files), output_dir, "ball_records"),
+        lambda: save(as_feed.match_sheets(files), output_dir, "match_sheets"),
+        lambda: save(as_feed.squad_records(files), output_dir, "squad_records"),
+    )
+
+
+def pack_files(spark: SparkSession, source: str, output_dir: str) -> None:
+    """Store a folder of match files as the table ``match_files``, which is far cheaper to list and read."""
+    storage.require_different(spark, source, table_path(output_dir, "match_files"))
+    save(read_match_files(spark, source), output_dir, "match_files")
+
+
 def export_in_order(spark: SparkSession, source: str, path: str, corrected: bool = False) -> DataFrame:
     """Write the deliveries by file name and line, with a running ``position`` from 1.
 

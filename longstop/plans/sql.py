@@ -3,9 +3,13 @@
 from __future__ import annotations
 
 from longstop.features.sql import BUILD_INNINGS_FEATURES, match_features_of
-from longstop.functions.sql import filled
 from longstop.ingest.sql import DELIVERY_COLUMNS, PARSED
-from longstop.quality.sql import WITH_FEATURES
+from longstop.quality.sql import (
+    VALIDATE_INNINGS_FEATURES,
+    VALIDATE_MATCH_FEATURES,
+    VALIDATE_PLAYER_FEATURES,
+    WITH_FEATURES,
+)
 
 INGEST_DELIVERIES = f"{PARSED} SELECT {DELIVERY_COLUMNS} FROM ingested"
 
@@ -39,19 +43,9 @@ BUILD_ALL_FEATURES = WITH_FEATURES + " UNION ALL ".join(
     ]
 )
 
-VALIDATE_FEATURE_TABLES = WITH_FEATURES + " UNION ALL ".join(
-    f"""
-    SELECT '{table}' AS table_name, errors = [] AS ok, errors, row_count
-    FROM (
-        SELECT count(*) AS row_count,
-            CASE WHEN count(*) = 0 THEN ['table_is_empty'] WHEN bool_or({broken}) THEN ['{error}'] ELSE [] END AS errors
-        FROM {table})"""
-    for table, error, broken in [
-        ("match_features", "", "false"),
-        ("innings_features", "innings_contains_non_positive", "coalesce(innings, 0) <= 0"),
-        ("player_features", "player_contains_blank", f"player IS NOT NULL AND NOT {filled('player')}"),
-    ]
-)
+VALIDATE_FEATURE_TABLES = f"""
+({VALIDATE_MATCH_FEATURES}) UNION ALL ({VALIDATE_INNINGS_FEATURES}) UNION ALL ({VALIDATE_PLAYER_FEATURES})
+"""
 
 BACKFILL_INNINGS_BY_YEAR = f"""
 SELECT coalesce(year(m.date), 0)::INT AS match_year, i.*

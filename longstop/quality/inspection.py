@@ -95,14 +95,18 @@ def profile(table: DataFrame) -> DataFrame:
 def reconcile(matches: DataFrame, deliveries: DataFrame) -> DataFrame:
     """One row per match and way in which its row in ``matches`` disagrees with its deliveries."""
     facts = schemas.MATCHES.names[1:]
-    states = deliveries.groupBy("match_id", *facts).agg(F.count("*").alias("delivery_rows"), F.sum("runs").alias("runs"))
+    states = deliveries.groupBy("match_id", *facts).agg(
+        F.count("*").alias("delivery_rows"), F.sum("runs").alias("runs")
+    )
     listed = matches.select("match_id", F.struct(*facts).alias("listed"))
 
     def differs(name: str) -> Column:
         stated, seen = F.col(f"listed.{name}"), F.col(name)
         return F.when(F.count(stated) > 0, F.count_if(stated == seen) == 0).otherwise(F.count(seen) > 0)
 
-    flags_differ = F.array(*(F.bool_or(f"listed.{flag}") for flag in schemas.FLAGS)) != F.array(*map(F.bool_or, schemas.FLAGS))
+    flags_differ = F.array(*(F.bool_or(f"listed.{flag}") for flag in schemas.FLAGS)) != F.array(
+        *map(F.bool_or, schemas.FLAGS)
+    )
     mismatches = F.array(
         F.when(differs("venue"), "venue_differs"),
         F.when(differs("date"), "date_differs"),

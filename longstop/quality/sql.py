@@ -8,9 +8,30 @@ from longstop.schemas import DELIVERIES
 
 WITH_FEATURES = f"""
 WITH match_features AS ({BUILD_MATCH_FEATURES}), innings_features AS ({BUILD_INNINGS_FEATURES}),
-    player_features AS ({BUILD_PLAYER_FEATURES}), deliveries AS (FROM stored_deliveries), matches AS (FROM stored_matches)
+    player_features AS ({BUILD_PLAYER_FEATURES}), deliveries AS (FROM stored_deliveries),
+        matches AS (FROM stored_matches)
 """
 
+
+def _validation_of(table: str, error: str = "", broken: str = "false") -> str:
+    return f"""
+SELECT '{table}' AS table_name, errors = [] AS ok, errors, row_count
+FROM (
+    SELECT count(*) AS row_count,
+        CASE WHEN count(*) = 0 THEN ['table_is_empty'] WHEN bool_or({broken}) THEN ['{error}'] ELSE [] END AS errors
+    FROM {table})
+"""
+
+
+CHECK_TABLE_CONTRACT = WITH_FEATURES + _validation_of("matches") + "UNION ALL" + _validation_of("deliveries")
+VALIDATE_MATCH_FEATURES = WITH_FEATURES + _validation_of("match_features")
+VALIDATE_INNINGS_FEATURES = WITH_FEATURES + _validation_of(
+    "innings_features", "innings_contains_non_positive", "coalesce(innings, 0) <= 0"
+)
+VALIDATE_PLAYER_FEATURES = WITH_FEATURES + _validation_of(
+    "player_features", "player_contains_blank", f"player IS NOT NULL AND NOT {filled('player')}"
+)
+
 _KEYS = {
     "match_features": "match_id",
     "innings_features": "match_id, innings",

@@ -38,11 +38,16 @@ def opponent_adjusted(deliveries: DataFrame, tolerance: float = 0.0005) -> DataF
         refitted = fit("bowler", batters_against(bowlers).select("batsman", "effect"))
         # The slope of the loss over its least curvature bounds the distance to its minimum.
         error = F.abs(F.col("proposal") - F.col("value")) * (F.col("balls") + PRIOR_BALLS) / PRIOR_BALLS
-        return bowlers.join(refitted.select("bowler", F.col("effect").alias("proposal")), "bowler").withColumn("error", error)
+        proposals = refitted.select("bowler", F.col("effect").alias("proposal"))
+        return bowlers.join(proposals, "bowler").withColumn("error", error)
 
     def rated(players: DataFrame, name: str, role: str, effect: str) -> DataFrame:
         rating = (mean + F.col(effect)).alias("adjusted_runs_per_ball")
         return players.select(F.col(name).alias("player"), F.lit(role).alias("role"), "balls", "runs", rating)
 
-    bowlers = solve(pairs.groupBy("bowler").agg(*sums(["balls", "runs"]), F.lit(0.0).alias("value")), improve, tolerance)
-    return rated(batters_against(bowlers), "batsman", "bat", "effect").unionByName(rated(bowlers, "bowler", "bowl", "value"))
+    bowlers = solve(
+        pairs.groupBy("bowler").agg(*sums(["balls", "runs"]), F.lit(0.0).alias("value")), improve, tolerance
+    )
+    return rated(batters_against(bowlers), "batsman", "bat", "effect").unionByName(
+        rated(bowlers, "bowler", "bowl", "value")
+    )

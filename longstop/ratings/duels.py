@@ -47,7 +47,7 @@ def duel_rank(feed: BallFeed, tolerance: float = 0.008) -> DataFrame:
     links = materialize(duel_links(feed), "duel-links")
 
     def improve(players: DataFrame) -> DataFrame:
-        givers = players.where(F.col("conceded") > 0).select("player", F.col("value") / F.col("conceded")).toDF("giver", "rate")
+        givers = players.select(F.col("player").alias("giver"), F.try_divide("value", "conceded").alias("rate"))
         passed_on = links.where(F.col("weight") > 0).join(givers, "giver")
         received = passed_on.groupBy("player").agg(F.sum(F.col("weight") * F.col("rate")).alias("received"))
         proposal = (1 - DAMPING) + DAMPING * F.coalesce("received", F.lit(0.0))

@@ -50,9 +50,13 @@ def _play_in_slices(games: DataFrame, turns: int, slice_rows: int) -> DataFrame:
     checkpoints = Checkpoints(games.sparkSession, "elo-ratings")
     slices, ratings = [], None
     for first in range(1, turns + 1, slice_rows):
-        played = materialize(_play(games.where(F.col("turn").between(first, first + slice_rows - 1)), ratings), "elo-slice")
+        played = materialize(
+            _play(games.where(F.col("turn").between(first, first + slice_rows - 1)), ratings), "elo-slice"
+        )
         slices.append(played)
-        moves = [played.selectExpr("competition", f"{side} AS team", "turn", f"{side}_after AS rating") for side in _SIDES]
+        moves = [
+            played.selectExpr("competition", f"{side} AS team", "turn", f"{side}_after AS rating") for side in _SIDES
+        ]
         by_team = union_all(moves if ratings is None else [ratings, *moves]).groupBy("competition", "team")
         ratings = checkpoints.save(by_team.agg(F.max("turn").alias("turn"), F.max_by("rating", "turn").alias("rating")))
     return union_all(slices)

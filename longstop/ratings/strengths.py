@@ -24,7 +24,9 @@ def team_strengths(sheets: DataFrame, tolerance: float = 0.005) -> DataFrame:
     The values solved for are the strengths' logarithms.
     """
     records = sides(decided_fixtures(sheets)).groupBy("team", "opponent")
-    records = materialize(records.agg(F.count_if("won").alias("wins"), F.count_if(~F.col("won")).alias("losses")), "records")
+    records = materialize(
+        records.agg(F.count_if("won").alias("wins"), F.count_if(~F.col("won")).alias("losses")), "records"
+    )
 
     def improve(teams: DataFrame) -> DataFrame:
         values = teams.select("team", "value")
@@ -41,7 +43,10 @@ def team_strengths(sheets: DataFrame, tolerance: float = 0.005) -> DataFrame:
         # The added results alone bend the likelihood this much, which bounds how far its peak can be.
         least_curvature = 2 * PRIOR_RESULTS * prior_chance * (1 - prior_chance)
         return teams.join(surprises, "team").withColumns(
-            {"proposal": F.col("value") + _STEP * F.log(upward / downward), "error": F.abs(upward - downward) / least_curvature}
+            {
+                "proposal": F.col("value") + _STEP * F.log(upward / downward),
+                "error": F.abs(upward - downward) / least_curvature,
+            }
         )
 
     start = records.groupBy("team").agg(

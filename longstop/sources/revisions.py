@@ -68,8 +68,9 @@ class RevisedTable:
         folders = self._folders(as_of)
         entries = self._entries(folders)
         if folders:
-            ranges = keys.agg(*(F.struct(F.min(name), F.max(name)) for name in keys.columns)).first()
-            for name, (least, greatest) in zip(keys.columns, ranges):
+            ranges = keys.agg(*(F.array(F.min(name), F.max(name)).alias(name) for name in keys.columns))
+            # Through Arrow, times keep their zone and can't shift when the clocks change.
+            for name, (least, greatest) in ranges.toArrow().to_pylist()[0].items():
                 entries = entries.where(F.col(name).between(least, greatest))
             entries = self._latest(entries.join(keys, keys.columns, "left_semi"))
         return self._rows(entries)

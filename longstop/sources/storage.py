@@ -4,7 +4,8 @@ from __future__ import annotations
 
 import tempfile
 import uuid
-from contextlib import closing
+from collections.abc import Iterator
+from contextlib import closing, contextmanager
 from typing import Any
 
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
@@ -12,6 +13,8 @@ from pyspark.sql import Column, DataFrame, Observation, SparkSession
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 SUCCESS_MARKER = "_SUCCESS"
 
+_open_scopes: list[list[str]] = []
+
 
 def join(folder: str, *names: str) -> str:
     """A path below ``folder``, which may be a URL."""
@@ -74,7 +77,7 @@ def numbered_folders(spark: SparkSession, folder: str, prefix: str) -> list[int]
         return []
     names = (status.getPath().getName() for status in file_system.listStatus(location))
     suffixes = (name.removeprefix(prefix) for name in names if name.startswith(prefix))
-    return sorted(int(suffix) for suffix in suffixes if suffix.isdigit())
+    return sorted(int(suffix) for suffix in suffixes if suffix.removeprefix("-").isdecimal())
 
 
 def last_complete(spark: SparkSession, folder: str, prefix: str) -> int | None:
@@ -100,7 +103,26 @@ def shared_folder(spark: SparkSession) -> str:
 
 def fresh_folder(spark: SparkSession, label: str) -> str:
     """A path in the shared folder that nothing else uses."""
-    return join(shared_folder(spark), "longstop", spark.sparkContext.applicationId, f"{label}-{uuid.uuid4().hex}")
+    path = join(shared_folder(spark), "longstop", spark.sparkContext.applicationId, f"{label}-{uuid.uuid4().hex}")
+    for made in _open_scopes:
+        made.append(path)
+    return path
+
+
+@contextmanager
+def scratch_scope(spark: SparkSession) -> Iterator[None]:
+    """At the end of a block, remove the working folders that this process made during it.
+
+    Results are read lazily from such folders, so whatever should last must be written out in the block.
+    """
+    made: list[str] = []
+    _open_scopes.append(made)
+    try:
+        yield
+    finally:
+        _open_scopes.pop()
+        for path in made:
+            _remove_own(spark, path)
 
 
 class Checkpoints:
@@ -121,8 +143,7 @@ class Checkpoints:
         path = join(self._folder, str(self._saved))
         state.write.parquet(path)
         if self._saved > 1:
-            file_system, superseded = _locate(self._spark, join(self._folder, str(self._saved - 1)))
-            file_system.delete(superseded, True)
+            _remove_own(self._spark, join(self._folder, str(self._saved - 1)))
         return self._spark.read.schema(state.schema).parquet(path)
 
     def save_and_measure(self, state: DataFrame, **measures: Column) -> tuple[DataFrame, dict[str, Any]]:
@@ -137,6 +158,12 @@ def materialize(rows: DataFrame, label: str) -> DataFrame:
     return Checkpoints(rows.sparkSession, label).save(rows)
 
 
+def _remove_own(spark: SparkSession, path: str) -> None:
+    """Remove a folder that this run made, under a name from ``fresh_folder``."""
+    file_system, location = _locate(spark, path)
+    file_system.delete(location, True)
+
+
 def _locate(spark: SparkSession, path: str):
     location = spark._jvm.org.apache.hadoop.fs.Path(str(path))
     return location.getFileSystem(spark._jsc.hadoopConfiguration()), location

@@ -20,14 +20,20 @@ def load(spark: SparkSession, folder: str, name: str) -> DataFrame:
     return read_table(spark, table_path(folder, name), schemas.TABLES[name])
 
 
+def archive_path(spark: SparkSession, folder: str, name: str) -> str:
+    """Where a base table lies: under the name that the ingest gives it, or else with ``stored_`` in front."""
+    paths = table_path(folder, name), table_path(folder, f"stored_{name}")
+    return next((path for path in paths if storage.exists(spark, path)), paths[0])
+
+
 def load_archive(spark: SparkSession, folder: str) -> tuple[DataFrame, DataFrame]:
     """The two base tables in ``folder``: matches and deliveries."""
-    return load(spark, folder, _archive_prefix(spark, folder) + "matches"), load_deliveries(spark, folder)
+    return read_table(spark, archive_path(spark, folder, "matches"), schemas.MATCHES), load_deliveries(spark, folder)
 
 
 def load_deliveries(spark: SparkSession, folder: str) -> DataFrame:
     """The base table of deliveries in ``folder``."""
-    return load(spark, folder, _archive_prefix(spark, folder) + "deliveries")
+    return read_table(spark, archive_path(spark, folder, "deliveries"), schemas.DELIVERIES)
 
 
 def save(rows: DataFrame, folder: str | None, name: str) -> DataFrame:
@@ -69,9 +75,3 @@ def conform(rows: DataFrame, schema: StructType) -> DataFrame:
 def empty_table(spark: SparkSession, schema: StructType) -> DataFrame:
     """A table with the given columns and no rows."""
     return spark.range(0).select(*(F.lit(None).cast(f.dataType).alias(f.name) for f in schema)).limit(0)
-
-
-def _archive_prefix(spark: SparkSession, folder: str) -> str:
-    """The ingest writes ``deliveries`` and ``matches``. Beside other inputs, their names start with ``stored_``."""
-    is_ingest_output = storage.exists(spark, table_path(folder, "deliveries"))
-    return "stored_" if not is_ingest_output and storage.exists(spark, table_path(folder, "stored_deliveries")) else ""

@@ -20,7 +20,9 @@ _BATCH = "batch="
 LIVE_MATCH_FEATURES = schemas.extend(schemas.MATCH_FEATURES, drop_id=schemas.LONG)
 
 
-def start_ingest(files: DataFrame, output_dir: str, every: str | None = None, corrected: bool = False) -> StreamingQuery:
+def start_ingest(
+    files: DataFrame, output_dir: str, every: str | None = None, corrected: bool = False
+) -> StreamingQuery:
     """Append each arriving match file to the ``deliveries`` and ``matches`` tables, exactly once."""
 
     def append(batch: DataFrame, number: int) -> None:
@@ -40,12 +42,15 @@ def read_ingested(spark: SparkSession, output_dir: str) -> tuple[DataFrame, Data
 
     def read(name: str) -> DataFrame:
         folders = [_batch_folder(output_dir, name, number) for number in numbers]
-        return spark.read.schema(schemas.TABLES[name]).parquet(*folders) if folders else empty_table(spark, schemas.TABLES[name])
+        schema = schemas.TABLES[name]
+        return spark.read.schema(schema).parquet(*folders) if folders else empty_table(spark, schema)
 
     return read("matches"), read("deliveries")
 
 
-def start_match_features(drops: DataFrame, output_dir: str, every: str | None = None, corrected: bool = False) -> StreamingQuery:
+def start_match_features(
+    drops: DataFrame, output_dir: str, every: str | None = None, corrected: bool = False
+) -> StreamingQuery:
     """Insert, replace or delete matches in a stored feature table as drops arrive, in whatever order.
 
     The issue of every match is stored too, withdrawn ones included, so that an older issue that
@@ -57,7 +62,7 @@ def start_match_features(drops: DataFrame, output_dir: str, every: str | None =
         arrived = use_all_cores(with_match_id(batch))
         offered = current_issues(arrived)
         with (
-            cached(newer_issues(offered, known.read(as_of=number - 1)) if number else offered) as issues,
+            cached(newer_issues(offered, known.lookup(offered.select("match_id"), number - 1))) as issues,
             cached(issued_deliveries(arrived, issues, corrected)) as deliveries,
         ):
             rows = match_features(matches_table(deliveries), deliveries).join(issues, "match_id")

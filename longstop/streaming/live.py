@@ -112,7 +112,9 @@ def play_sessions() -> LiveTable:
         moment = F.col("bowled_at")
         slot = F.window(moment, f"{SESSION_GAP_SECONDS} seconds")["start"]
         timed = balls.where(moment.isNotNull())
-        return timed.withColumns({"slot": slot, "first": moment, "last": moment, "balls": F.lit(1), "runs": ball_runs()})
+        return timed.withColumns(
+            {"slot": slot, "first": moment, "last": moment, "balls": F.lit(1), "runs": ball_runs()}
+        )
 
     def finish(slots: DataFrame) -> DataFrame:
         in_order = Window.partitionBy("match_id").orderBy("slot")
@@ -169,7 +171,9 @@ def batting_milestones() -> LiveTable:
 
 
 def _scored(balls: DataFrame) -> DataFrame:
-    return balls.where(is_in_play()).withColumns({"runs": ball_runs(), "wickets": _one_if(is_wicket()), "balls": F.lit(1)})
+    return balls.where(is_in_play()).withColumns(
+        {"runs": ball_runs(), "wickets": _one_if(is_wicket()), "balls": F.lit(1)}
+    )
 
 
 def _one_if(condition: Column) -> Column:

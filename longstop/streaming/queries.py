@@ -79,7 +79,9 @@ def stream_feed_lateness(
     return _follow(live.feed_lateness(), spark, data_dir, output_dir, every)
 
 
-def _follow(table: live.LiveTable, spark: SparkSession, data_dir: str, output_dir: str | None, every: str | None) -> DataFrame:
+def _follow(
+    table: live.LiveTable, spark: SparkSession, data_dir: str, output_dir: str | None, every: str | None
+) -> DataFrame:
     output_dir = output_dir or fresh_folder(spark, "stream")
     table.start(_arriving(spark, data_dir, "ball_records"), output_dir, every).awaitTermination()
     return table.read(spark, output_dir)

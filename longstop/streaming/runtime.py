@@ -15,6 +15,7 @@ from longstop.sources.tables import write_table
 
 # A backlog is worked off in batches of this much input per core, each committed on its own.
 _BATCH_BYTES_PER_CORE = 128 * 2**20
+_BINARY_FILE_SCHEMA = "path string, modificationTime timestamp, length long, content binary"
 
 
 def stream_table(spark: SparkSession, path: str, schema: StructType, files_per_batch: int | None = None) -> DataFrame:
@@ -23,7 +24,8 @@ def stream_table(spark: SparkSession, path: str, schema: StructType, files_per_b
         raise FileNotFoundError(f"No table at {path}")
     # A file stream wants a folder or a pattern, and this pattern matches just the path itself.
     folder, _, name = storage.qualified(spark, path).rpartition("/")
-    return spark.readStream.schema(schema).options(**_batch_limit(spark, files_per_batch)).parquet(f"{folder}/{{{name}}}")
+    reader = spark.readStream.schema(schema).options(**_source_options(spark, files_per_batch))
+    return reader.parquet(f"{folder}/{{{name}}}")
 
 
 def stream_match_files(spark: SparkSession, source: str, files_per_batch: int | None = None) -> DataFrame:
@@ -33,8 +35,8 @@ def stream_match_files(spark: SparkSession, source: str, files_per_batch: int |
     """
     if is_file_table(source):
         return stream_table(spark, source, schemas.MATCH_FILES, files_per_batch)
-    reader = spark.readStream.format("binaryFile").schema("path string, modificationTime timestamp, length long, content binary")
-    return files_directly_in(reader.load(str(source), **FOLDER_OPTIONS, **_batch_limit(spark, files_per_batch)), source)
+    reader = spark.readStream.options(**FOLDER_OPTIONS, **_source_options(spark, files_per_batch))
+    return files_directly_in(reader.load(str(source), "binaryFile", _BINARY_FILE_SCHEMA), source)
 
 
 def stream_backlog(spark: SparkSession, path: str, parts_path: str, batches: int = 2) -> DataFrame:
@@ -65,7 +67,9 @@ def start(
     return writer.start(checkpointLocation=storage.join(output_dir, "_checkpoint"))
 
 
-def _batch_limit(spark: SparkSession, files_per_batch: int | None) -> dict[str, int]:
+def _source_options(spark: SparkSession, files_per_batch: int | None) -> dict[str, int | str]:
+    # By default Spark passes over a file whose time is a week before the newest, as a moved file's can be.
+    any_age = {"maxFileAge": "36500d"}
     if files_per_batch:
-        return {"maxFilesPerTrigger": files_per_batch}
-    return {"maxBytesPerTrigger": _BATCH_BYTES_PER_CORE * spark.sparkContext.defaultParallelism}
+        return {**any_age, "maxFilesPerTrigger": files_per_batch}
+    return {**any_age, "maxBytesPerTrigger": _BATCH_BYTES_PER_CORE * spark.sparkContext.defaultParallelism}

@@ -42,7 +42,8 @@ paced AS (
     SELECT *, epoch_us(bowled_at) - lag(epoch_us(bowled_at)) OVER (PARTITION BY match_id ORDER BY bowled_at) AS pause
     FROM feed WHERE bowled_at IS NOT NULL),
 numbered AS (
-    SELECT *, count(*) FILTER (pause > 600000000) OVER (PARTITION BY match_id ORDER BY bowled_at) AS session_no FROM paced)
+    SELECT *, count(*) FILTER (pause > 600000000) OVER (PARTITION BY match_id ORDER BY bowled_at) AS session_no
+    FROM paced)
 SELECT match_id, min(bowled_at) AS session_start, max(bowled_at) AS session_end, count(*) AS balls,
     sum(runs)::BIGINT AS runs, max(pause // 1000000) FILTER (pause > 600000000) AS break_seconds
 FROM numbered GROUP BY match_id, session_no

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from longstop.feed.balls import RECORD_KEY, BallFeed, ball_runs, is_in_play, is_wicket
 from longstop.functions.coerce import zero_if_null
-from longstop.functions.cricket import run_rate
+from longstop.functions.cricket import six_ball_rate
 from longstop.functions.text import has_text
 from longstop.operators.history import TWO_YEARS, earlier_days
 from longstop.operators.ordered import Ordering, place, total_before, total_of_last
@@ -39,7 +39,9 @@ def with_team_histories(feed: BallFeed, sheets: DataFrame, spans: Mapping[str, i
     totals = []
     for span, length in spans.items():
         window = earlier_days(["team"], "match_date", length)
-        totals.append(F.struct(*(zero_if_null(F.sum(name).over(window)).alias(name) for name in HISTORY_TOTALS)).alias(span))
+        totals.append(
+            F.struct(*(zero_if_null(F.sum(name).over(window)).alias(name) for name in HISTORY_TOTALS)).alias(span)
+        )
     histories = materialize(days.select("team", "match_date", *totals), "histories")
     for side in ("team1", "team2"):
         history = histories.withColumnsRenamed({"team": side, **{span: f"{side}_{span}" for span in spans}})
@@ -70,10 +72,10 @@ def prematch_features(feed: BallFeed, sheets: DataFrame) -> DataFrame:
             "match_date",
             home["played"].alias("team1_played"),
             "team1_won",
-            run_rate(home["runs_for"], home["balls_for"]).alias("team1_run_rate"),
+            six_ball_rate(home["runs_for"], home["balls_for"]).alias("team1_run_rate"),
             away["played"].alias("team2_played"),
             away["won"].alias("team2_won"),
-            run_rate(away["runs_for"], away["balls_for"]).alias("team2_run_rate"),
+            six_ball_rate(away["runs_for"], away["balls_for"]).alias("team2_run_rate"),
             "meetings",
             "meetings_won",
         )
@@ -92,4 +94,6 @@ def rolling_form(feed: BallFeed, span: int = 600) -> DataFrame:
         recent_wickets=total_of_last(span, "wicket"),
     )
     recent_balls = F.least(F.col("team_ball_no") - 1, F.lit(span))
-    return form.withColumn("recent_run_rate", run_rate(F.col("recent_runs"), recent_balls)).drop("bowled_at", "runs", "wicket")
+    return form.withColumn("recent_run_rate", six_ball_rate(F.col("recent_runs"), recent_balls)).drop(
+        "bowled_at", "runs", "wicket"
+    )

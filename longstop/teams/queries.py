@@ -46,7 +46,9 @@ def lineup_experience(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def player_team_spells(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each player's transfer history, as dated spells with one team."""
-    return people.team_spells(*(load(spark, data_dir, name) for name in ("squad_records", "match_sheets", "team_name_map")))
+    return people.team_spells(
+        *(load(spark, data_dir, name) for name in ("squad_records", "match_sheets", "team_name_map"))
+    )
 
 
 def resolve_player_identities(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from longstop.feed.balls import BallFeed
-from longstop.functions.cricket import NO_RESULT, TIE, run_rate
+from longstop.functions.cricket import NO_RESULT, TIE, six_ball_rate
 from longstop.functions.text import has_text
 from longstop.operators.ordered import Ordering, place
 from longstop.teams.fixtures import dated, decided_fixtures, fixtures, scored_sides, sides
@@ -22,11 +22,13 @@ def league_standings(feed: BallFeed, sheets: DataFrame) -> DataFrame:
     """The points table of every competition and season. Net run rate separates teams that are level."""
     league = ["competition", "season"]
     won, outcome = F.col("won"), F.col("outcome")
-    counted = fixtures(sheets).dropna(subset=league).where(F.col("team1_won").isNotNull() | outcome.isin(TIE, NO_RESULT))
+    counted = fixtures(sheets).dropna(subset=league).where(
+        F.col("team1_won").isNotNull() | outcome.isin(TIE, NO_RESULT)
+    )
     is_washout = won.isNull() & (outcome == NO_RESULT)
 
     def rate(view: str) -> Column:
-        return run_rate(*(F.sum(F.when(~is_washout, F.col(f"{name}_{view}"))) for name in ("runs", "balls")))
+        return six_ball_rate(*(F.sum(F.when(~is_washout, F.col(f"{name}_{view}"))) for name in ("runs", "balls")))
 
     table = (
         scored_sides(counted.select("match_id", *league, "team1", "team2", "team1_won", "outcome"), feed)

@@ -9,7 +9,9 @@ _SIDES = """
 fixtures AS (SELECT *, coalesce(winner IN (team1, team2), false) AS decided FROM match_sheets WHERE team1 <> team2),
 sides AS (SELECT *, unnest([team1, team2]) AS team, unnest([team2, team1]) AS opponent FROM fixtures)
 """
-_BATTING = "batting AS (SELECT match_id, batting_team, sum(runs) AS runs, count(*) AS n FROM play WHERE innings <= 2 GROUP BY 1, 2)"
+_BATTING = """
+batting AS (SELECT match_id, batting_team, sum(runs) AS runs, count(*) AS n FROM play WHERE innings <= 2 GROUP BY 1, 2)
+"""
 
 
 def _canonical(name: str) -> str:
@@ -36,7 +38,8 @@ WITH mapped AS (
 pairs AS (SELECT *, least(home, away) AS team_a, greatest(home, away) AS team_b FROM mapped WHERE home <> away)
 SELECT team_a, team_b, count(*) AS fixtures, count(*) FILTER (victor = team_a) AS wins_a,
     count(*) FILTER (victor = team_b) AS wins_b, fixtures - wins_a - wins_b AS undecided,
-    last(victor ORDER BY match_date, match_id) FILTER (victor IN (home, away) AND match_date IS NOT NULL) AS last_winner,
+    last(victor ORDER BY match_date,
+        match_id) FILTER (victor IN (home, away) AND match_date IS NOT NULL) AS last_winner,
     max(match_date) FILTER (victor IN (home, away)) AS last_win_date
 FROM pairs GROUP BY 1, 2
 """
@@ -46,7 +49,8 @@ WITH {_SIDES},
 shares AS (
     SELECT venue, toss_decision, count(*) AS n, count(*) FILTER (winner = toss_winner) AS wins, wins / n AS p,
         1.96::DOUBLE AS z, z * sqrt(p * (1 - p) / n + z * z / (4 * n * n)) AS spread
-    FROM fixtures WHERE decided AND {filled("venue")} AND toss_winner IN (team1, team2) AND toss_decision IN ('bat', 'field')
+    FROM fixtures
+    WHERE decided AND {filled("venue")} AND toss_winner IN (team1, team2) AND toss_decision IN ('bat', 'field')
     GROUP BY 1, 2)
 SELECT venue, toss_decision, n AS match_count, wins AS toss_winner_wins, p AS win_share,
     if(wins = 0, 0, (p + z * z / (2 * n) - spread) / (1 + z * z / n)) AS share_low,
@@ -57,10 +61,12 @@ FROM shares
 TEAM_WIN_STREAKS = f"""
 WITH {_SIDES},
 games AS (
-    SELECT team, match_date, winner = team AS won, row_number() OVER (PARTITION BY team ORDER BY match_date, match_id) AS nth,
+    SELECT team, match_date, winner = team AS won,
+        row_number() OVER (PARTITION BY team ORDER BY match_date, match_id) AS nth,
         nth - row_number() OVER (PARTITION BY team, winner = team ORDER BY match_date, match_id) AS island
     FROM sides WHERE decided AND match_date IS NOT NULL),
-streaks AS (SELECT team, won, count(*) AS n, min(match_date) AS began, min(nth) AS nth FROM games GROUP BY team, won, island)
+streaks AS (SELECT team, won, count(*) AS n, min(match_date) AS began, min(nth) AS nth
+    FROM games GROUP BY team, won, island)
 SELECT team, sum(n)::BIGINT AS decided, coalesce(max(n) FILTER (won), 0) AS longest_wins,
     first(began ORDER BY n DESC, nth) FILTER (won) AS longest_wins_from,
     coalesce(max(n) FILTER (NOT won), 0) AS longest_losses, arg_max(if(won, n, -n), nth) AS current_streak
@@ -69,7 +75,8 @@ FROM streaks GROUP BY team
 
 PREMATCH_TEAM_FEATURES = f"""{WITH_FEED}, {_SIDES}, {_BATTING},
 past AS (
-    SELECT s.*, runs, n FROM sides s LEFT JOIN batting b ON b.match_id = s.match_id AND batting_team = team WHERE decided),
+    SELECT s.*, runs, n FROM sides s LEFT JOIN batting b ON b.match_id = s.match_id AND batting_team = team
+    WHERE decided),
 histories AS (
     SELECT s.match_id, s.team, count(h.team) AS played, count(*) FILTER (h.winner = s.team) AS won,
         {per_over("sum(runs)", "sum(n)")} AS rate, count(*) FILTER (h.opponent = s.opponent) AS met,
@@ -90,7 +97,8 @@ SELECT match_id, ball_seq, batting_team, row_number() OVER so_far AS team_ball_n
     coalesce(6 * avg(runs) OVER recent, 0) AS recent_run_rate
 FROM play WHERE {filled("batting_team")} AND bowled_at IS NOT NULL
 WINDOW so_far AS (PARTITION BY batting_team ORDER BY bowled_at, match_id, ball_seq),
-    recent AS (PARTITION BY batting_team ORDER BY bowled_at, match_id, ball_seq ROWS BETWEEN 600 PRECEDING AND 1 PRECEDING)
+    recent AS (PARTITION BY batting_team ORDER BY bowled_at, match_id, ball_seq
+        ROWS BETWEEN 600 PRECEDING AND 1 PRECEDING)
 """
 
 LINEUP_EXPERIENCE = """
@@ -126,14 +134,17 @@ FROM islands GROUP BY person_id, club, island WINDOW career AS (PARTITION BY per
 
 RESOLVE_PLAYER_IDENTITIES = f"""
 WITH RECURSIVE listings AS (
-    SELECT DISTINCT team, lower({stripped("player")}) AS spelling, person_id FROM squad_records WHERE {filled("player")}),
-links AS (SELECT DISTINCT a.person_id AS one, b.person_id AS other FROM listings a JOIN listings b USING (team, spelling)),
+    SELECT DISTINCT team, lower({stripped("player")}) AS spelling, person_id
+    FROM squad_records WHERE {filled("player")}),
+links AS (SELECT DISTINCT a.person_id AS one, b.person_id AS other
+    FROM listings a JOIN listings b USING (team, spelling)),
 reach AS (
     SELECT DISTINCT person_id, person_id AS reached FROM squad_records WHERE person_id IS NOT NULL
     UNION SELECT person_id, other FROM reach JOIN links ON one = reached WHERE other IS NOT NULL),
 people AS (SELECT person_id, min(reached) AS identity_id, count(*) AS id_count FROM reach GROUP BY 1)
 FROM people JOIN (
-    SELECT identity_id, count(DISTINCT match_id) AS match_count FROM people JOIN squad_records USING (person_id) GROUP BY 1
+    SELECT identity_id, count(DISTINCT match_id) AS match_count FROM people JOIN squad_records
+        USING (person_id) GROUP BY 1
 ) USING (identity_id)
 """
 

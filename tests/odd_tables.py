@@ -11,7 +11,8 @@ PLAYERS = ["Asha", "Bo", "Cyr", "Dev", "Éa", "E Lewis"] * 3 + ["asha", " Bo", "
 TEAMS = ["Reds", "Blues", "Greens"] * 4 + ["Old Reds", "Older Reds", "Loop A", "Loop B", "reds", ""]
 VENUES = ["Oval", "Oval", "Oval", "Park, East", "oval", " Oval", *BLANKS, None]
 DISMISSALS = ["caught", "bowled", " LBW ", "stumped", "run out", "retired hurt", "not out", *BLANKS]
-DAYS = [datetime.date(2020, 1, 1) + datetime.timedelta(days) for days in (0, 0, 1, 2, 365, 729, 730, 731, 732, 1200, 1200, 1461)]
+DAY_NUMBERS = (0, 0, 1, 2, 365, 729, 730, 731, 732, 1200, 1200, 1461)
+DAYS = [datetime.date(2020, 1, 1) + datetime.timedelta(days) for days in DAY_NUMBERS]
 NUMBER_TEXTS = ["0", "1", "4", "6"] * 6 + ["", "x", "3.9", "-2.5", "1e1", "nan", "inf", " 2 ", "+3", "1e30", ".5", "1d"]
 
 
@@ -37,7 +38,9 @@ def odd_tables(seed):
                 ("Into the loop", "Loop B"),
             ]
         ],
-        "pitch_types": [{"pitch_type": name, "description": text} for name, text in [("dry", "Dusty"), ("green", None), ("mat", "")]],
+        "pitch_types": [
+            {"pitch_type": name, "description": text} for name, text in [("dry", "Dusty"), ("green", None), ("mat", "")]
+        ],
     }
 
 
@@ -52,9 +55,19 @@ def _file_content(rng):
     def ball():
         names = rng.choices([*PLAYERS, "Fay, Jr", 'Gus "Gun" Ho'], k=3)
         position = rng.choice(["0.1", "7.6", "19.10", "7", ".4", "1.2.3", "", " 3 . 2 ", "-1.x"])
-        ending = [rng.choice([""] * 12 + [" ", "1", "caught", "Asha"]) for _ in range(rng.choice([0, 3, 7, 7, 7, 9, 17]))]
+        ending = [
+            rng.choice([""] * 12 + [" ", "1", "caught", "Asha"]) for _ in range(rng.choice([0, 3, 7, 7, 7, 9, 17]))
+        ]
         innings = rng.choice(["1", "2"] * 15 + ["3", "x", "0", " 1", "2.9"])
-        fields = [rng.choice(["ball"] * 5 + ["\tBALL "]), innings, position, "Reds", *names, *rng.choices(NUMBER_TEXTS, k=2), *ending]
+        fields = [
+            rng.choice(["ball"] * 5 + ["\tBALL "]),
+            innings,
+            position,
+            "Reds",
+            *names,
+            *rng.choices(NUMBER_TEXTS, k=2),
+            *ending,
+        ]
         return fields[: rng.choice([1, 8])] if rng.random() < 0.15 else fields
 
     def info():
@@ -62,10 +75,18 @@ def _file_content(rng):
             [
                 ["venue", rng.choice(["Oval", "Park, East", "Western Oval", *BLANKS])],
                 [" Venue ", "Park", " West"],
-                ["date", rng.choice(["2020/01/02", "2020-1-3", "2020/02/30", "2020/01-02", "junk", "", "2020-01-02 10:00"])],
+                [
+                    "date",
+                    rng.choice(["2020/01/02", "2020-1-3", "2020/02/30", "2020/01-02", "junk", "", "2020-01-02 10:00"]),
+                ],
                 ["method", rng.choice(["D/L", "dls", "VJD", "DLS_2", ""])],
                 ["player", rng.choice(["Reds", "Blues", ""]), rng.choice(PLAYERS)],
-                ["registry", rng.choice(["people", "people", "umpires"]), rng.choice(PLAYERS), rng.choice(["a1", "b2", ""])],
+                [
+                    "registry",
+                    rng.choice(["people", "people", "umpires"]),
+                    rng.choice(PLAYERS),
+                    rng.choice(["a1", "b2", ""]),
+                ],
                 ["registry", "people", "Asha"],
                 [rng.choice(["", "unknown", "Stern"]), "x"],
                 [rng.choice(["venue", "DLS"])],
@@ -85,7 +106,9 @@ def _file_content(rng):
 def _match_files(rng):
     files = {f"{number}.csv": _file_content(rng) for number in range(30)}
     longest = max(files.values(), key=len)
-    files |= {"7 (1).csv": longest, "7+b.v2.csv": b"note\n" + longest, "8.CSV": longest, "8.csv.bak": longest, "é.csv": b""}
+    files |= {
+        "7 (1).csv": longest, "7+b.v2.csv": b"note\n" + longest, "8.CSV": longest, "8.csv.bak": longest, "é.csv": b""
+    }
     return [{"file_name": name, "content": content} for name, content in files.items()]
 
 
@@ -148,11 +171,15 @@ def _ball_records(rng):
                     "bowler": _or_null(rng, ["Bo"] * 30 + PLAYERS),
                     "runs_off_bat": _or_null(rng, [0] if match_id % 5 == 0 else [0, 0, 1, 4, 6, 6, 44, -1]),
                     "extras": _or_null(rng, [0, 0, 0, 0, 1, -1]),
-                    **{kind: _or_null(rng, [0, 1], 0.92) for kind in ("wides", "noballs", "byes", "legbyes", "penalty")},
+                    **{
+                        kind: _or_null(rng, [0, 1], 0.92) for kind in ("wides", "noballs", "byes", "legbyes", "penalty")
+                    },
                     "wicket_type": _or_null(rng, DISMISSALS, 0.4),
                     "player_dismissed": _or_null(rng, [striker] * 20 + PLAYERS),
                     "bowled_at": _or_null(rng, [clock]),
-                    "received_at": clock + datetime.timedelta(seconds=rng.choice([2, 60, 60.5, 3600, 3601, -0.5, 200_000])),
+                    "received_at": clock + datetime.timedelta(
+                        seconds=rng.choice([2, 60, 60.5, 3600, 3601, -0.5, 200_000])
+                    ),
                 }
             )
     rows += rng.choices(rows, k=60)
@@ -181,7 +208,13 @@ def _sheet(rng, match_id):
 
 def _squad_records(rng):
     people = [(f"id{number}", rng.choice([f"Name {number}", f"Name {number}", *PLAYERS[-8:]])) for number in range(25)]
-    people += [("id3", " name 4"), ("id4", "NAME 4"), (None, "Asha"), ("id9", None), *((f"id{name}", name) for name in PLAYERS[:4])]
+    people += [
+        ("id3", " name 4"),
+        ("id4", "NAME 4"),
+        (None, "Asha"),
+        ("id9", None),
+        *((f"id{name}", name) for name in PLAYERS[:4]),
+    ]
     return [
         {"match_id": rng.randrange(30), "team": _or_null(rng, TEAMS), "player": player, "person_id": person_id}
         for person_id, player in rng.choices(people, k=600)

@@ -1,10 +1,14 @@
 """The command line, from raw files to reports."""
 
+from pathlib import Path
+from urllib.parse import urlparse
+
 import pytest
 
 from longstop.catalog import QUERIES
 from longstop.cli import main
-from tests.helpers import assert_matches_sql, ball_line, match_file
+from longstop.sources.storage import materialize
+from tests.helpers import assert_matches_sql, ball_line, match_file, rows_of
 
 ALL_PASS = ["match_features: PASS", "innings_features: PASS", "player_features: PASS"]
 
@@ -32,7 +36,9 @@ def test_raw_files_to_features_to_report(run, tmp_path, loader):
 
 def test_failed_checks_do_not_fail_the_run(run, tmp_path):
     (tmp_path / "raw").mkdir()
-    assert run("chain", tmp_path / "raw", tmp_path / "out") == [line.replace("PASS", "FAIL - table_is_empty") for line in ALL_PASS]
+    assert run("chain", tmp_path / "raw", tmp_path / "out") == [
+        line.replace("PASS", "FAIL - table_is_empty") for line in ALL_PASS
+    ]
 
 
 def test_merge_publish_and_backfill(run, spark, odd_dir, tmp_path):
@@ -47,6 +53,26 @@ def test_train_and_predict(run, small_dir, tmp_path):
     assert "predicted_winner" in run("predict", small_dir, tmp_path, tmp_path)[1]
 
 
+def test_a_folder_of_files_is_enough_for_audits_and_standings(run, spark, tmp_path):
+    (tmp_path / "raw").mkdir()
+    header = ["info,team,Reds", "info,team,Blues", "info,event,Cup", "info,season,2020", "info,eliminator,Blues"]
+    for name in ("1.csv", "1 (copy).csv"):
+        (tmp_path / "raw" / name).write_bytes(match_file(*header, ball_line()))
+    for command in ("pack", "feed"):
+        run(command, tmp_path / "raw", tmp_path)
+    assert QUERIES["duplicate_match_files"](spark, tmp_path).count() == 2
+    standings = QUERIES["league_standings"](spark, tmp_path).select("team", "points", "net_run_rate")
+    assert rows_of(standings) == [("Blues", 4, -6.0), ("Reds", 0, 6.0)]
+
+
+def test_a_command_clears_its_own_working_folders_and_no_others(run, spark, odd_dir):
+    kept = materialize(spark.range(3), "kept")
+    working = Path(urlparse(kept.inputFiles()[0]).path).parents[2]
+    before = set(working.iterdir())
+    run("query", "resolve_team_renames", odd_dir)
+    assert set(working.iterdir()) == before and kept.count() == 3
+
+
 def test_named_queries(run, spark, odd_dir, tmp_path):
     assert [line.split()[0] for line in run("list")] == list(QUERIES)
     for name in ("toss_advantage", "build_innings_features"):

@@ -26,7 +26,8 @@ def test_batches_in_any_order_with_stops_and_repeats_give_the_same_tables(spark,
     amendments.merge(first)
     refresh_players(amendments, stored, player_features(stored), players)
     after_first = rows_of(amendments.amended("deliveries", stored))
-    with stop_at(RevisedTable, "commit", when=lambda table, *_, **__: table.path.endswith("issues")), pytest.raises(Stopped):
+    before_the_last_write = stop_at(RevisedTable, "commit", when=lambda table, *_, **__: table.path.endswith("issues"))
+    with before_the_last_write, pytest.raises(Stopped):
         amendments.merge(third)
     assert rows_of(amendments.amended("deliveries", stored)) == after_first
     amendments.merge(second)

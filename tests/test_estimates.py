@@ -51,7 +51,8 @@ def test_a_later_load_merges_into_the_summaries(spark, data_dir):
 def test_quantiles(spark, folder):
     exact = run_sql(
         f"""SELECT ground, innings, list(total ORDER BY total) FROM (
-            SELECT *, {SCOPES} FROM (SELECT match_id, innings, sum(runs)::BIGINT AS total FROM stored_deliveries GROUP BY ALL)
+            SELECT *, {SCOPES}
+            FROM (SELECT match_id, innings, sum(runs)::BIGINT AS total FROM stored_deliveries GROUP BY ALL)
             LEFT JOIN stored_matches USING (match_id) WHERE innings IN (1, 2)) GROUP BY 1, 2""",
         folder,
     )
@@ -67,7 +68,8 @@ def test_quantiles(spark, folder):
 
 def test_busiest_players(spark, folder):
     sql = """SELECT role, player, count(*) FROM (
-        SELECT unnest(['bat', 'bowl']) AS role, unnest([batsman, bowler]) AS player FROM stored_deliveries WHERE innings > 0)
+        SELECT unnest(['bat', 'bowl']) AS role, unnest([batsman, bowler]) AS player
+        FROM stored_deliveries WHERE innings > 0)
         GROUP BY ALL"""
     exact = {row[:2]: row[2] for row in rows_of(run_sql(sql, folder))}
     total = sum(exact.values()) // 2
@@ -81,7 +83,9 @@ def test_busiest_players(spark, folder):
 def test_busiest_players_among_far_more_names_than_are_tracked(spark):
     number, total = F.col("id"), 600_000
     batsman = F.when(number % 500 == 0, "busy").when(number % 1250 == 1, "less busy").otherwise(number.cast("string"))
-    deliveries = spark.range(total).select(F.lit(1).alias("innings"), batsman.alias("batsman"), F.lit(" ").alias("bowler"))
+    deliveries = spark.range(total).select(
+        F.lit(1).alias("innings"), batsman.alias("batsman"), F.lit(" ").alias("bowler")
+    )
     (row,) = sketches.busiest_players(deliveries).collect()
     assert row[:2] == ("bat", "busy") and abs(row.estimated_balls - 0.002 * total) <= 0.0005 * total
 
@@ -112,10 +116,14 @@ def test_the_sample_does_not_depend_on_how_the_table_is_split(spark, data_dir, r
 
 def test_similar_innings(spark, folder):
     curve = ", ".join(f'sum(if("over" < {mark}, runs, 0))::BIGINT' for mark in [*range(2, 20, 2), 2**62])
-    curves = dict(rows_of(run_sql(f"SELECT match_id, [{curve}] FROM stored_deliveries WHERE innings = 1 GROUP BY 1", folder)))
+    curves = dict(
+        rows_of(run_sql(f"SELECT match_id, [{curve}] FROM stored_deliveries WHERE innings = 1 GROUP BY 1", folder))
+    )
     points = np.array(list(curves.values()))
     best = {match_id: np.sort(np.linalg.norm(points - point, axis=1)) for match_id, point in curves.items()}
     found = rows_of(queries.similar_innings(spark, folder))
     assert {row[:2] for row in found} == {(match_id, place) for match_id in curves for place in range(1, 6)}
-    assert all(one != other and math.isclose(gap, math.dist(curves[one], curves[other])) for one, _, other, gap in found)
+    assert all(
+        one != other and math.isclose(gap, math.dist(curves[one], curves[other])) for one, _, other, gap in found
+    )
     assert np.mean([gap <= 1.25 * best[one][place] for one, place, _, gap in found]) >= 0.9

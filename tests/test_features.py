@@ -56,7 +56,9 @@ def test_match_features_keep_every_listed_match(tables):
 
 
 def test_innings_features_include_super_overs_and_unlisted_matches(tables):
-    expected = [("played", 1, 5, 1, 2, 1 / 3, 15.0), ("played", 3, 6, 0, 1, 1 / 6, 36.0), ("unlisted", 2, 0, 0, 1, 1 / 6, 0.0)]
+    expected = [
+        ("played", 1, 5, 1, 2, 1 / 3, 15.0), ("played", 3, 6, 0, 1, 1 / 6, 36.0), ("unlisted", 2, 0, 0, 1, 1 / 6, 0.0)
+    ]
     assert_same_rows(tables["innings_features"], expected)
 
 
@@ -65,7 +67,9 @@ def test_a_blank_batter_has_no_row_but_counts_for_the_bowler(tables):
 
 
 def test_innings_given_as_text_are_read(spark, tables):
-    as_text = frame(spark, "deliveries", DELIVERIES).withColumn("innings", F.replace(F.col("innings").cast("string"), F.lit("0"), F.lit("x")))
+    as_text = frame(spark, "deliveries", DELIVERIES).withColumn(
+        "innings", F.replace(F.col("innings").cast("string"), F.lit("0"), F.lit("x"))
+    )
     assert_same_rows(core.innings_features(as_text), tables["innings_features"])
 
 
@@ -113,7 +117,8 @@ def test_all_errors_are_reported_in_order(tables):
 
 def test_column_order_and_types_do_not_matter(tables):
     innings = tables["innings_features"]
-    assert errors(validation.validate_innings_features(innings.select(*(F.col(c).cast("string") for c in innings.columns[::-1])))) == []
+    as_text = innings.select(*(F.col(name).cast("string") for name in reversed(innings.columns)))
+    assert errors(validation.validate_innings_features(as_text)) == []
 
 
 @pytest.mark.parametrize("number", [0, -1, None])
@@ -122,11 +127,16 @@ def test_innings_must_be_positive(tables, number):
     assert errors(validation.validate_innings_features(damaged)) == ["innings_contains_non_positive"]
 
 
-@pytest.mark.parametrize("name, expected", [("\t ", ["player_contains_blank"]), ("", ["player_contains_blank"]), (None, [])])
+@pytest.mark.parametrize(
+    "name, expected", [("\t ", ["player_contains_blank"]), ("", ["player_contains_blank"]), (None, [])]
+)
 def test_players_must_not_be_blank_but_may_be_null(tables, name, expected):
     assert errors(validation.validate_player_features(tables["player_features"].replace({"Bo": name}))) == expected
 
 
 def test_row_rules_are_skipped_without_their_column(tables):
-    assert errors(validation.validate_innings_features(tables["innings_features"].drop("innings"))) == ["missing_columns=['innings']"]
-    assert errors(validation.validate_player_features(tables["player_features"].drop("player"))) == ["missing_columns=['player']"]
+    assert errors(validation.validate_innings_features(tables["innings_features"].drop("innings"))) == [
+        "missing_columns=['innings']"
+    ]
+    nameless = tables["player_features"].drop("player")
+    assert errors(validation.validate_player_features(nameless)) == ["missing_columns=['player']"]

@@ -39,7 +39,9 @@ def test_numbers_truncate_toward_zero(check):
 
 
 def test_unreadable_numbers_are_zero(check):
-    junk = [None, "", " ", "x", "nan", "inf", "1d", "1_000", "0x10", "1 2", "-", ".", str(2**63), "1e30", "1e-999999999"]
+    junk = [
+        None, "", " ", "x", "nan", "inf", "1d", "1_000", "0x10", "1 2", "-", ".", str(2**63), "1e30", "1e-999999999"
+    ]
     check(coerce.to_whole_number, dict.fromkeys(junk, 0))
 
 
@@ -50,13 +52,17 @@ def test_over_and_ball_split_at_the_first_dot(check):
 
 def test_dates(check):
     good = dict.fromkeys(["2017/04/05", "2017/4/5", "2017-04-05"], datetime.date(2017, 4, 5))
-    bad = ["junk", "2017/02/30", "2017", "2017-04", "17/04/05", "2017/04-05", "2017-04-05T10:00", "0000/01/01", "", None]
+    bad = [
+        "junk", "2017/02/30", "2017", "2017-04", "17/04/05", "2017/04-05", "2017-04-05T10:00", "0000/01/01", "", None
+    ]
     check(coerce.to_date, good | dict.fromkeys(bad))
 
 
 def test_the_rain_rule_is_a_whole_word(check):
     hits = dict.fromkeys(["D/L", "dls", "E Lewis", "Duckworth-Lewis-Stern", "(DLS)"], True)
-    check(cricket.mentions_rain_rule, hits | dict.fromkeys(["Western Oval", "Lewisé", "DLS_2", "2DLS", "", None], False))
+    check(
+        cricket.mentions_rain_rule, hits | dict.fromkeys(["Western Oval", "Lewisé", "DLS_2", "2DLS", "", None], False)
+    )
 
 
 def test_fields_survive_a_round_trip_through_csv(check):

@@ -14,9 +14,15 @@ from tests.helpers import assert_matches_sql, ball_line, match_file, rows_of
 
 APRIL_5 = datetime.date(2017, 4, 5)
 FILES = {
-    "plain.csv": match_file("version,1.6.0", "info,date,2017/04/05", 'info,venue,"Park, East"', "info,method,DLS", ball_line()),
-    "moved.csv": match_file(ball_line(), "info,venue,Z", ball_line(runs=2), "info,venue,A", ball_line(runs=3), "info,method,D/L"),
-    "header.csv": match_file("info,date,2017/04/04", "info,date,2017-4-5", "info,venue,A, B", "info,venue,", ball_line()),
+    "plain.csv": match_file(
+        "version,1.6.0", "info,date,2017/04/05", 'info,venue,"Park, East"', "info,method,DLS", ball_line()
+    ),
+    "moved.csv": match_file(
+        ball_line(), "info,venue,Z", ball_line(runs=2), "info,venue,A", ball_line(runs=3), "info,method,D/L"
+    ),
+    "header.csv": match_file(
+        "info,date,2017/04/04", "info,date,2017-4-5", "info,venue,A, B", "info,venue,", ball_line()
+    ),
     "wickets.csv": match_file(
         "info,player,Reds,E Lewis",
         ball_line(runs=0, ending='1,,,,,"",""'),
@@ -139,7 +145,8 @@ def test_exported_files_in_name_order_hold_the_rows_by_position(spark, odd_dir,
 def test_loosely_typed_deliveries_are_brought_into_the_schema(spark):
     loose = spark.createDataFrame(
         [(7, "x", 3.9, None, "A", "B", None, 2, " ", "Oval", "2017/04/05", None, True, None)],
-        "match_id int, innings string, over double, ball int, batsman string, bowler string, runs_off_bat int, extras int, "
+        "match_id int, innings string, over double, ball int, batsman string, bowler string, "
+        "runs_off_bat int, extras int, "
         "dismissal_kind string, venue string, date string, is_dls boolean, is_super_over boolean, is_abandoned boolean",
     )
     normalized = normalize_deliveries(loose)
@@ -148,5 +155,11 @@ def test_loosely_typed_deliveries_are_brought_into_the_schema(spark):
 
 
 def test_matches_from_deliveries_without_line_numbers_skip_blank_venues(spark):
-    rows = [("1", " ", None, False, False, False), ("1", "Oval", None, True, False, False), ("1", None, APRIL_5, False, False, False)]
-    assert rows_of(matches_table(spark.createDataFrame(rows, schemas.MATCHES))) == [("1", "Oval", APRIL_5, True, False, False)]
+    rows = [
+        ("1", " ", None, False, False, False),
+        ("1", "Oval", None, True, False, False),
+        ("1", None, APRIL_5, False, False, False),
+    ]
+    assert rows_of(matches_table(spark.createDataFrame(rows, schemas.MATCHES))) == [
+        ("1", "Oval", APRIL_5, True, False, False)
+    ]

@@ -16,7 +16,8 @@ DECIDED = """(SELECT *, winner = team1 AS team1_won FROM match_sheets
     WHERE team1 <> team2 AND winner IN (team1, team2) AND match_date IS NOT NULL)"""
 CHASES = f"(FROM ({CHASE_STATES}) JOIN match_sheets USING (match_id) WHERE chaser_won IS NOT NULL)"
 OUTCOMES = f"""({WITH_FEED} SELECT *,
-    CASE WHEN is_out THEN 'wicket' WHEN hit IN (4, 6) THEN 'boundary' WHEN runs = 0 THEN 'dot' ELSE 'other' END AS actual
+    CASE WHEN is_out THEN 'wicket' WHEN hit IN (4, 6) THEN 'boundary' WHEN runs = 0 THEN 'dot'
+        ELSE 'other' END AS actual
     FROM play JOIN match_sheets USING (match_id) WHERE innings <= 2)"""
 FIRST_INNINGS = """(SELECT match_id, m.date AS match_date, (sum(runs) FILTER ("over" < 10))::BIGINT AS halfway_runs,
     sum(runs)::BIGINT AS final_runs FROM stored_matches m JOIN stored_deliveries USING (match_id)
@@ -52,7 +53,9 @@ def log_loss(happened, chance):
 
 
 def test_winner_model(spark, folder, has_signal, tmp_path):
-    rows = held_out(queries.train_match_winner_model(spark, folder, tmp_path), DECIDED, ["match_id", "team1_won"], folder)
+    rows = held_out(
+        queries.train_match_winner_model(spark, folder, tmp_path), DECIDED, ["match_id", "team1_won"], folder
+    )
     assert rows.team1_win_probability.between(0, 1, inclusive="neither").all()
     loss = log_loss(rows.team1_won, rows.team1_win_probability)
     past = training(DECIDED, "team1_won", folder)
@@ -87,8 +90,11 @@ def test_backtest(spark, folder, has_signal, tmp_path):
     rows = scored.toPandas()
     assert (rows.team1_win_probability[rows.training_matches == 0] == 0.5).all()
     summary = spark.read.parquet(f"{tmp_path}/backtest_summary.parquet").toPandas()
-    loss, baseline = (log_loss(rows.team1_won, chance) for chance in (rows.team1_win_probability, rows.baseline_probability))
-    assert np.average(summary[["log_loss", "baseline_log_loss"]], 0, summary.fixtures) == pytest.approx([loss, baseline])
+    loss, baseline = (
+        log_loss(rows.team1_won, chance) for chance in (rows.team1_win_probability, rows.baseline_probability)
+    )
+    pooled = np.average(summary[["log_loss", "baseline_log_loss"]], axis=0, weights=summary.fixtures)
+    assert pooled == pytest.approx([loss, baseline])
     if has_signal:
         assert loss <= 0.95 * baseline
 
@@ -103,7 +109,12 @@ def test_chase_model(spark, folder, has_signal):
 
 
 def test_projection(spark, folder, has_signal):
-    rows = held_out(queries.first_innings_projection(spark, folder), FIRST_INNINGS, ["match_id", "halfway_runs", "final_runs"], folder)
+    rows = held_out(
+        queries.first_innings_projection(spark, folder),
+        FIRST_INNINGS,
+        ["match_id", "halfway_runs", "final_runs"],
+        folder,
+    )
     assert np.isfinite(rows.projected_runs).all() and (rows.projected_runs >= rows.halfway_runs).all()
 
     def error(estimate):
@@ -115,7 +126,9 @@ def test_projection(spark, folder, has_signal):
 
 
 def test_next_ball_model(spark, folder, has_signal):
-    rows = held_out(queries.next_ball_outcome_model(spark, folder), OUTCOMES, ["match_id", "ball_seq", "actual"], folder)
+    rows = held_out(
+        queries.next_ball_outcome_model(spark, folder), OUTCOMES, ["match_id", "ball_seq", "actual"], folder
+    )
     chances = rows.filter(like="p_")
     assert (chances > 0).all(axis=None) and np.allclose(chances.sum(axis=1), 1)
     if has_signal:
@@ -138,7 +151,8 @@ def test_styles(spark, folder, has_signal):
 
 def test_batters_who_are_all_alike_share_a_style(spark):
     balls = [{"innings": 1, "over": 3, "batsman": name, "runs": runs} for name in "ABC" for runs in (0, 1, 1)]
-    assert len({row.cluster for row in styles.batting_styles(frame(spark, "deliveries", balls), min_balls=3).collect()}) == 1
+    styled = styles.batting_styles(frame(spark, "deliveries", balls), min_balls=3)
+    assert len({row.cluster for row in styled.collect()}) == 1
 
 
 def test_winner_features_know_nothing_of_the_match_day_or_later(spark, data_dir):
@@ -147,7 +161,9 @@ def test_winner_features_know_nothing_of_the_match_day_or_later(spark, data_dir)
     is_later = F.col("match_id").isin([row.match_id for row in sheets.where(F.col("match_date") >= day).collect()])
     other_sheets = sheets.withColumn("winner", F.when(is_later, F.col("team2")).otherwise(F.col("winner")))
     other_feed = BallFeed(feed.records.withColumn("extras", F.when(is_later, 9).otherwise(F.col("extras"))))
-    real, altered = (winner.winner_features(*tables).drop("team1_won") for tables in ((feed, sheets), (other_feed, other_sheets)))
+    real, altered = (
+        winner.winner_features(*tables).drop("team1_won") for tables in ((feed, sheets), (other_feed, other_sheets))
+    )
     assert_same_rows(*(features.where(F.col("match_date") <= day) for features in (real, altered)))
     assert rows_of(real) != rows_of(altered)
 
@@ -157,8 +173,11 @@ def test_next_ball_features_know_nothing_of_the_ball_itself_or_later_ones(spark,
     last = sheets.join(feed.records, "match_id", "left_semi").agg(F.max_by("match_id", "match_date")).first()[0]
     in_last = F.col("match_id") == last
     sixes = F.when(in_last & (F.col("ball_seq") >= 40), 6).otherwise(F.col("runs_off_bat"))
-    real, altered = (next_ball.next_ball_features(f, sheets) for f in (feed, BallFeed(feed.records.withColumn("runs_off_bat", sixes))))
-    assert_same_rows(*(features.where(~in_last | (F.col("ball_seq") <= 40)).drop("outcome") for features in (real, altered)))
+    other_feed = BallFeed(feed.records.withColumn("runs_off_bat", sixes))
+    real, altered = (next_ball.next_ball_features(balls, sheets) for balls in (feed, other_feed))
+    assert_same_rows(
+        *(features.where(~in_last | (F.col("ball_seq") <= 40)).drop("outcome") for features in (real, altered))
+    )
 
 
 def test_swings_lead_to_the_result_and_are_shared_out_in_full(spark, data_dir, tmp_path):
@@ -170,8 +189,12 @@ def test_swings_lead_to_the_result_and_are_shared_out_in_full(spark, data_dir, t
     opening_odds = [results[match_id] - gains[match_id] for match_id in results]
     assert opening_odds == pytest.approx([opening_odds[0]] * len(gains)) and 0.3 < opening_odds[0] < 0.7
 
-    events = swings.join(feed.records.select("match_id", "ball_seq", "runs_off_bat", "wicket_type"), ["match_id", "ball_seq"])
-    six, bowled = (events.where(event).agg(F.avg("swing")).first()[0] for event in ("runs_off_bat = 6", "wicket_type = 'bowled'"))
+    events = swings.join(
+        feed.records.select("match_id", "ball_seq", "runs_off_bat", "wicket_type"), ["match_id", "ball_seq"]
+    )
+    six, bowled = (
+        events.where(event).agg(F.avg("swing")).first()[0] for event in ("runs_off_bat = 6", "wicket_type = 'bowled'")
+    )
     assert bowled < 0 < six
 
     balls = swings.toPandas().fillna({"season": "?", "striker": "", "bowler": ""})
@@ -196,16 +219,25 @@ def test_a_rain_rule_calibrated_on_early_matches_holds_for_later_ones(spark, lar
 def test_a_shorter_chase_has_a_lower_target_but_a_higher_rate(spark):
     lengths = {1: 120, 2: 60, 3: 28}
     records = [
-        {"match_id": match_id, "ball_seq": seq, "innings": 1 + (seq > 120), "batting_team": "AB"[seq > 120], "runs_off_bat": 1}
+        {
+            "match_id": match_id,
+            "ball_seq": seq,
+            "innings": 1 + (seq > 120),
+            "batting_team": "AB"[seq > 120],
+            "runs_off_bat": 1,
+        }
         for match_id, length in lengths.items()
         for seq in range(1, 121 + length)
     ]
     feed = BallFeed(frame(spark, "ball_records", [{**record, "received_at": NOON} for record in records * 2]))
-    sheets = frame(spark, "match_sheets", [{"match_id": n, "method": "D/L", "winner": "AAAB"[n]} for n in (0, *lengths)])
+    sheets = frame(
+        spark, "match_sheets", [{"match_id": n, "method": "D/L", "winner": "AAAB"[n]} for n in (0, *lengths)]
+    )
     full, half, short = sorted(rain.revised_targets(rain.rain_chases(feed, sheets), decay=0.01).collect())
     assert (full.par_score, full.revised_target, full.par_winner) == (120, 121, None)
     assert (half.par_score, half.par_winner, half.agrees_with_sheet, half.allotment_is_certain) == (77, "A", True, True)
-    assert (short.balls_allotted, short.par_score, short.agrees_with_sheet, short.allotment_is_certain) == (30, 44, False, False)
+    assert (short.balls_allotted, short.par_score) == (30, 44)
+    assert not short.agrees_with_sheet and not short.allotment_is_certain
 
 
 def test_models_are_versioned_and_score_the_same_when_loaded(spark, tmp_path):
@@ -218,7 +250,9 @@ def test_models_are_versioned_and_score_the_same_when_loaded(spark, tmp_path):
     assert first.training_hash != second.training_hash == load_model(spark, task, tmp_path).training_hash
     loaded = load_model(spark, task, tmp_path, version=1)
     chances = [row[0] for row in rows.select(loaded.chances()[1]).collect()]
-    assert chances == pytest.approx(1 / (1 + np.exp(-first.fitted.intercept - first.fitted.coefficients[0] * np.arange(40))))
+    assert chances == pytest.approx(
+        1 / (1 + np.exp(-first.fitted.intercept - first.fitted.coefficients[0] * np.arange(40)))
+    )
     with pytest.raises(ValueError):
         load_model(spark, Task("trial", ("other",), "label", classes=2), tmp_path)
     with pytest.raises(FileNotFoundError):

@@ -24,7 +24,9 @@ def test_rows_are_numbered_without_gaps(spark, as_if_huge):
 def test_steps_along_groups_of_very_different_sizes(spark, configure, limit):
     configure(ordered.GROUP_LIMIT_SETTING, str(limit))
     rng = random.Random(limit)
-    groups = {key: [rng.choice([None, -2, 0, 5]) for _ in range(size)] for key, size in enumerate([1, 400, 2, 30, 1, 90])}
+    groups = {
+        key: [rng.choice([None, -2, 0, 5]) for _ in range(size)] for key, size in enumerate([1, 400, 2, 30, 1, 90])
+    }
     rows = [(key, at, value) for key, values in groups.items() for at, value in enumerate(values)]
     table = spark.createDataFrame(rng.sample(rows, len(rows)), "key int, at int, value int")
 
@@ -51,7 +53,9 @@ def test_steps_along_groups_of_very_different_sizes(spark, configure, limit):
 
 @pytest.mark.parametrize("how", ["inner", "left"])
 def test_a_salted_join_spreads_a_hot_key_and_changes_no_row(spark, as_if_huge, how):
-    rows = spark.range(3000).withColumn("key", F.when(F.col("id") % 3 > 0, F.nullif(F.col("id") % 900, F.lit(5))).otherwise(0))
+    rows = spark.range(3000).withColumn(
+        "key", F.when(F.col("id") % 3 > 0, F.nullif(F.col("id") % 900, F.lit(5))).otherwise(0)
+    )
     lookup = rows.where("key % 2 = 0").groupBy("key").agg(F.count("*").alias("size"))
     joined = salted_join(rows, lookup, ["key"], how)
     assert_same_rows(joined, rows.join(lookup, "key", how))
@@ -95,7 +99,9 @@ def test_the_solver_gives_up_on_nonsense(spark):
 
 def true_neighbours(points, count):
     for name, point in points.items():
-        others = sorted((math.dist(point, other), other_name) for other_name, other in points.items() if other_name != name)
+        others = sorted(
+            (math.dist(point, other), other_name) for other_name, other in points.items() if other_name != name
+        )
         yield from ((name, place, other, distance) for place, (distance, other) in enumerate(others[:count], 1))
 
 

@@ -35,7 +35,9 @@ def test_features_read_only_what_they_need(plan_of):
     assert "ReadSchema: struct<match_id:string,innings:bigint,runs:bigint,wicket:bigint>" in plan
 
 
-@pytest.mark.parametrize("name", ["batting_scorecards", "bowling_figures", "partnerships", "wicket_streaks", "feed_gaps"])
+@pytest.mark.parametrize(
+    "name", ["batting_scorecards", "bowling_figures", "partnerships", "wicket_streaks", "feed_gaps"]
+)
 def test_work_within_a_match_shares_the_shuffle_that_removes_copies(plan_of, name):
     assert plan_of(name).count("Exchange") == 1
 

@@ -23,7 +23,9 @@ def folder(request):
 
 def assert_within(result, expected, tolerance):
     """Rows agree exactly but for their last value, which is within a relative tolerance."""
-    assert {row[:-1]: row[-1] for row in rows_of(result)} == pytest.approx({row[:-1]: row[-1] for row in expected}, rel=tolerance)
+    assert {row[:-1]: row[-1] for row in rows_of(result)} == pytest.approx(
+        {row[:-1]: row[-1] for row in expected}, rel=tolerance
+    )
 
 
 def played_through(folder):
@@ -62,13 +64,16 @@ def newton_strengths(results):
 
 
 def test_strengths(spark, folder):
-    sql = "SELECT winner, if(winner = team1, team2, team1) FROM match_sheets WHERE team1 <> team2 AND winner IN (team1, team2)"
+    sql = """SELECT winner, if(winner = team1, team2, team1) FROM match_sheets
+        WHERE team1 <> team2 AND winner IN (team1, team2)"""
     assert_within(queries.team_strengths(spark, folder), newton_strengths(rows_of(run_sql(sql, folder))), 0.01)
 
 
 def test_strengths_with_an_unbeaten_team_and_a_pair_that_plays_most_games(spark):
     results = [("A", "B")] * 3000 + [("B", "A")] * 1000 + [("B", "C")] * 2 + [("D", "C")] * 300 + [("E", "F")]
-    sheets = [{"match_id": n, "team1": winner, "team2": loser, "winner": winner} for n, (winner, loser) in enumerate(results)]
+    sheets = [
+        {"match_id": n, "team1": winner, "team2": loser, "winner": winner} for n, (winner, loser) in enumerate(results)
+    ]
     assert_within(team_strengths(frame(spark, "match_sheets", sheets)), newton_strengths(results), 0.01)
 
 
@@ -98,13 +103,19 @@ def test_opponent_adjusted_ratings(spark, folder):
     columns = pd.concat({role: pd.get_dummies(pairs[role], dtype=float) for role in ("bat", "bowl")}, axis=1)
     design, balls, runs = columns.to_numpy(), pairs["balls"].to_numpy(), pairs["runs"].to_numpy()
     mean = runs.sum() / balls.sum()
-    effects = np.linalg.solve(design.T * balls @ design + 120 * np.eye(design.shape[1]), design.T @ (runs - mean * balls))
-    expected = [(name, role, *rest) for (role, name), *rest in zip(columns, balls @ design, runs @ design, mean + effects)]
+    effects = np.linalg.solve(
+        design.T * balls @ design + 120 * np.eye(design.shape[1]), design.T @ (runs - mean * balls)
+    )
+    expected = [
+        (name, role, *rest) for (role, name), *rest in zip(columns, balls @ design, runs @ design, mean + effects)
+    ]
     assert_within(queries.opponent_adjusted_ratings(spark, folder), expected, 0.005)
 
 
 def test_expected_runs(spark, folder):
-    balls = run_sql(f"{WITH_FEED} SELECT match_id, runs, legal, is_out FROM play WHERE innings = 1 ORDER BY ball_seq", folder)
+    balls = run_sql(
+        f"{WITH_FEED} SELECT match_id, runs, legal, is_out FROM play WHERE innings = 1 ORDER BY ball_seq", folder
+    )
     position, moves = collections.defaultdict(lambda: (0, 0)), collections.defaultdict(list)
     for match_id, runs, legal, is_out in (ball.values() for ball in balls.to_pylist()):
         state = position[match_id]

@@ -28,7 +28,9 @@ def raw_dir(tmp_path):
 
 
 def match_totals(spark, folder):
-    return sorted(map(tuple, load(spark, folder, "match_features").select("match_id", "total_runs", "total_wickets").collect()))
+    return sorted(
+        map(tuple, load(spark, folder, "match_features").select("match_id", "total_runs", "total_wickets").collect())
+    )
 
 
 def test_a_chain_stopped_in_the_feature_stage_keeps_its_ingest(spark, raw_dir, tmp_path):

@@ -1,5 +1,6 @@
 """Streams that get their rows out of order in several batches, fail in the middle of one, and are resumed."""
 
+import os
 import random
 
 import pyarrow.parquet as pq
@@ -37,7 +38,9 @@ def after_the_second_batch_is_written():
 
 
 @pytest.mark.parametrize(
-    "kind", ["live_scoreboard", "player_features", "scoring_windows", "play_sessions", "batting_milestones", "feed_lateness"]
+    "kind", [
+        "live_scoreboard", "player_features", "scoring_windows", "play_sessions", "batting_milestones", "feed_lateness"
+    ]
 )
 def test_live_tables(spark, odd_dir, tmp_path, kind):
     sheets = load(spark, odd_dir, "match_sheets")
@@ -48,7 +51,9 @@ def test_live_tables(spark, odd_dir, tmp_path, kind):
 
 
 def test_match_features_follow_the_latest_issue(spark, odd_dir, tmp_path):
-    drops = stream_table(spark, land_in_parts(odd_dir, "match_file_drops", tmp_path / "in"), schemas.MATCH_FILE_DROPS, 1)
+    drops = stream_table(
+        spark, land_in_parts(odd_dir, "match_file_drops", tmp_path / "in"), schemas.MATCH_FILE_DROPS, 1
+    )
     fail_then_resume(lambda: files.start_match_features(drops, tmp_path), after_the_second_batch_is_written())
     assert_matches_sql(files.read_match_features(spark, tmp_path), "stream_upsert_match_features", odd_dir)
 
@@ -62,12 +67,14 @@ def test_the_streamed_ingest_equals_the_batch_ingest(spark, odd_dir, tmp_path):
     assert_matches_sql(deliveries, "ingest_deliveries", odd_dir)
 
 
-def test_files_that_land_in_a_folder_are_ingested_once(spark, tmp_path):
+def test_files_that_land_in_a_folder_are_ingested_once_whatever_their_age(spark, tmp_path):
     (tmp_path / "raw").mkdir()
-    for name in ("1.csv", "2 b.csv"):
+    for name, written_at in {"1.csv": 1_700_000_000, "2 b.csv": 1_000_000_000}.items():
         (tmp_path / "raw" / name).write_bytes(match_file(ball_line()))
+        os.utime(tmp_path / "raw" / name, (written_at, written_at))
         files.start_ingest(stream_match_files(spark, tmp_path / "raw"), tmp_path).awaitTermination()
-    assert [rows_of(table.select("match_id")) for table in files.read_ingested(spark, tmp_path)] == [[("1",), ("2 b",)]] * 2
+    for table in files.read_ingested(spark, tmp_path):
+        assert rows_of(table.select("match_id")) == [("1",), ("2 b",)]
 
 
 def follow(spark, table, folder, *arrivals):
@@ -90,4 +97,6 @@ def test_a_late_record_moves_an_announcement_or_takes_it_back(spark, tmp_path):
 def test_a_late_record_joins_two_sessions(spark, tmp_path):
     first, second, third = ({"ball_seq": minute, "bowled_at": NOON.replace(minute=minute)} for minute in (1, 11, 21))
     sessions = follow(spark, live.play_sessions(), tmp_path, [first, third], [second, first])
-    assert [{(row.balls, row.break_seconds) for row in rows} for rows in sessions] == [{(1, None), (1, 1200)}, {(3, None)}]
+    assert [{(row.balls, row.break_seconds) for row in rows} for rows in sessions] == [
+        {(1, None), (1, 1200)}, {(3, None)}
+    ]
