@@ -87,16 +87,19 @@ class BallFeed:
         is_copy = F.lag("ball_seq").over(order).eqNullSafe(F.col("ball_seq"))
         return narrow.repartition("match_id").withColumn("_is_copy", is_copy).where("NOT _is_copy").drop("_is_copy")
 
-    def join_matches(self, balls: DataFrame, per_match: DataFrame, how: str = "inner") -> DataFrame:
-        """Join balls of this feed to a table with one row per match."""
+    def join_matches(self, balls: DataFrame, per_match: DataFrame) -> DataFrame:
+        """Join rows made from ``balls`` to a table with one row per match."""
         if self._has_outsize_match():
-            return salted_join(balls, per_match, ["match_id"], how, sized_by=self.records)
-        return balls.join(per_match, "match_id", how)
+            return salted_join(balls, per_match, ["match_id"], sized_by=self.records)
+        # The balls are already grouped and sorted by match, so a merge join moves only the other side.
+        return balls.join(per_match.hint("merge"), "match_id")
 
     def joined(self, per_match: DataFrame, how: str) -> BallFeed:
         """This feed with the columns of a table that has one row per match, or narrowed to its matches."""
-        records = self.records.distinct() if self._has_outsize_match() else self.records
-        feed = BallFeed(self.join_matches(records, per_match, how))
+        if self._has_outsize_match():
+            feed = BallFeed(salted_join(self.records.distinct(), per_match, ["match_id"], how, sized_by=self.records))
+        else:
+            feed = BallFeed(self.records.join(per_match, "match_id", how))
         feed.longest_match = self.longest_match
         return feed
 

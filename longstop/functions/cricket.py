@@ -14,6 +14,9 @@ REGULAR_INNINGS = 2
 # Overs count from 0.
 LAST_POWERPLAY_OVER = 5
 FIRST_DEATH_OVER = 15
+# Rough rates of the twenty-over game. Models only centre features and shrink short records with them.
+TYPICAL_RUNS_PER_BALL = 1.3
+TYPICAL_WICKETS_PER_BALL = 0.05
 
 # The outcomes that a match sheet gives for a match without a winner.
 TIE, NO_RESULT = "tie", "no result"

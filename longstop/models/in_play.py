@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from longstop.feed.balls import RECORD_KEY, BallFeed, is_regular
 from longstop.feed.chases import balls_left, chase_states, chases, runs_needed, wickets_left
-from longstop.functions.cricket import BALLS_PER_INNINGS, WICKETS_PER_INNINGS
+from longstop.functions.cricket import BALLS_PER_INNINGS, TYPICAL_RUNS_PER_BALL, WICKETS_PER_INNINGS
 from longstop.functions.text import has_text
 from longstop.models.learning import HOLDOUT_FROM, Task, clamp, fit, fit_and_store, store
 from longstop.operators.ordered import following
@@ -17,7 +17,7 @@ from longstop.sources.storage import materialize
 from longstop.teams.fixtures import dated
 
 _CHASE_FEATURES = ("log_required_rate", "runs_to_get", "time_to_bat", "depth", "log_wickets", "conditions")
-_SETTING_FEATURES = ("is_setting", "runs_banked", "balls_in_hand", "depth_in_hand")
+_SETTING_FEATURES = ("is_setting", "runs_ahead", "balls_in_hand", "depth_lost")
 
 CHASE = Task("chase_win", _CHASE_FEATURES, label="chaser_won", classes=2, discrete=True)
 WHOLE_MATCH = Task("in_play_win", _CHASE_FEATURES + _SETTING_FEATURES, label="chaser_won", classes=2, discrete=True)
@@ -87,14 +87,26 @@ def _chase_features() -> dict[str, Column]:
     """The spread of the runs to come grows with the root of the balls left, so most terms are scaled by it."""
     needed = clamp(F.col("runs_needed"), 0.5, _MOST_RUNS)
     balls = clamp(F.col("balls_left"), 0.5, BALLS_PER_INNINGS)
+    spread, typical = F.sqrt(balls), balls * TYPICAL_RUNS_PER_BALL
     log_wickets = F.log(clamp(F.col("wickets_left"), 0.5, WICKETS_PER_INNINGS) / WICKETS_PER_INNINGS)
     pace_set = clamp(F.col("target"), 0, _MOST_RUNS) / BALLS_PER_INNINGS
-    spread = F.sqrt(balls)
-    values = F.log(needed / balls), needed / spread, spread, spread * log_wickets, log_wickets, spread * pace_set
-    return dict(zip(_CHASE_FEATURES, values))
+    return {
+        "log_required_rate": F.log(needed / typical),
+        "runs_to_get": (needed - typical) / spread,
+        "time_to_bat": spread,
+        "depth": spread * log_wickets,
+        "log_wickets": log_wickets,
+        "conditions": spread * (pace_set - TYPICAL_RUNS_PER_BALL),
+    }
 
 
 def _setting_features() -> dict[str, Column]:
+    """A first innings against a typical one at the same stage."""
     balls = clamp(F.col("balls_left"), 0, BALLS_PER_INNINGS)
-    depth = balls * F.sqrt(clamp(F.col("wickets_left"), 0, WICKETS_PER_INNINGS) / WICKETS_PER_INNINGS)
-    return dict(zip(_SETTING_FEATURES, (F.lit(1.0), clamp(F.col("runs_before"), 0, _MOST_RUNS), balls, depth)))
+    wickets = clamp(F.col("wickets_left"), 0, WICKETS_PER_INNINGS)
+    return {
+        "is_setting": F.lit(1.0),
+        "runs_ahead": clamp(F.col("runs_before"), 0, _MOST_RUNS) - (BALLS_PER_INNINGS - balls) * TYPICAL_RUNS_PER_BALL,
+        "balls_in_hand": balls,
+        "depth_lost": balls * (1 - F.sqrt(wickets / WICKETS_PER_INNINGS)),
+    }

@@ -53,7 +53,7 @@ def next_ball_features(feed: BallFeed, sheets: DataFrame) -> DataFrame:
         clamp(F.col("wickets_before") / WICKETS_PER_INNINGS, 0, 1),
     )
     grounds = dated(sheets).select("match_id", "match_date", fold("pitch_type").alias("pitch"))
-    states = feed.states("over", "striker", "bowler", "runs_off_bat", where=is_regular()).join(grounds, "match_id")
+    states = feed.join_matches(feed.states("over", "striker", "bowler", "runs_off_bat", where=is_regular()), grounds)
     described = (value.cast("double").alias(name) for name, value in zip(_SITUATION, situation))
     balls = materialize(
         states.select(*RECORD_KEY, "match_date", *_ACTORS, outcome.alias("outcome"), *described), "balls"

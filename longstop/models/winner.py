@@ -10,6 +10,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from longstop.feed.balls import BallFeed
+from longstop.functions.cricket import TYPICAL_RUNS_PER_BALL, TYPICAL_WICKETS_PER_BALL
 from longstop.models.learning import HOLDOUT_FROM, Model, Task, class_metrics, fit, fit_and_store, store
 from longstop.operators.actions import concurrently, union_all
 from longstop.operators.history import TWO_YEARS
@@ -22,7 +23,7 @@ _MEASURES = ("win_odds", "net_runs", "net_wickets")
 # balls at typical rates of runs and wickets.
 _PRIOR_RESULTS = 4
 _PRIOR_BALLS = 600
-_TYPICAL_PER_BALL = {"runs": 1.3, "wickets": 0.05}
+_TYPICAL_PER_BALL = {"runs": TYPICAL_RUNS_PER_BALL, "wickets": TYPICAL_WICKETS_PER_BALL}
 
 WINNER = Task(
     "match_winner",

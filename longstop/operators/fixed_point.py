@@ -26,26 +26,24 @@ def solve(start: DataFrame, improve: Callable[[DataFrame], DataFrame], tolerance
     acceleration), which takes a fraction of the passes of plain repetition. The blend is worked out
     from a few dot products. Everything else stays in Spark, with one checkpoint per pass.
     """
-    proposals = [f"_proposal_{age}" for age in range(MEMORY)]
-    residuals = [f"_residual_{age}" for age in range(MEMORY)]
-    remembered = {
-        **dict(zip(proposals, [F.col("proposal"), *map(F.col, proposals)])),
-        **dict(zip(residuals, [F.col("proposal") - F.col("value"), *map(F.col, residuals)])),
+    checkpoints = Checkpoints(start.sparkSession, "fixed-point")
+    no_history = dict.fromkeys(["_proposals", "_residuals"], F.array_repeat(F.lit(0.0), MEMORY))
+    history = {
+        "_proposals": F.slice(F.array_prepend("_proposals", F.col("proposal")), 1, MEMORY),
+        "_residuals": F.slice(F.array_prepend("_residuals", F.col("proposal") - F.col("value")), 1, MEMORY),
     }
-    measures = {name: F.sum(F.col(residuals[0]) * F.col(name)) for name in residuals}
+    dot_products = {f"with_{age}": F.expr(f"sum(_residuals[0] * _residuals[{age}])") for age in range(MEMORY)}
 
-    checkpoints = Checkpoints(start.sparkSession, "fixed-point")
-    guess = checkpoints.save(start.withColumns(dict.fromkeys(remembered, F.lit(0.0))))
-    products = np.zeros((0, 0))
+    guess, products = checkpoints.save(start.withColumns(no_history)), np.zeros((0, 0))
     for _ in range(MAX_PASSES):
-        improved = improve(guess).withColumns(remembered)
-        state, measured = checkpoints.save_and_measure(improved, error=F.max("error"), **measures)
+        improved = improve(guess).withColumns(history)
+        state, measured = checkpoints.save_and_measure(improved, error=F.max("error"), **dot_products)
         if measured["error"] is None or measured["error"] <= tolerance:
             return state.select(*start.columns)
         if not np.isfinite(measured["error"]):
             break
-        products = _with_newest(products, [measured[name] for name in residuals])
-        blend = " + ".join(f"{weight:.17e} * {name}" for weight, name in zip(_blend_weights(products), proposals))
+        products = _with_newest(products, [measured[name] for name in dot_products])
+        blend = " + ".join(f"{weight:.17e} * _proposals[{age}]" for age, weight in enumerate(_blend_weights(products)))
         guess = state.withColumn("value", F.expr(blend)).select(*guess.columns)
     raise ArithmeticError(f"Found no solution within {tolerance}; the last error was {measured['error']}")
 

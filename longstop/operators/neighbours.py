@@ -36,6 +36,8 @@ def nearest_neighbours(points: DataFrame, count: int, lines: int = 6, block_rows
     found = (
         number_rows(keyed, ["line", "key", "point"], "position")
         .select("line", F.floor(position / max(site_count, 1) * block_count).alias("block"), "point", "ids")
+        # The search is heavy for its bytes, so the number of tasks is not left to shrink with them.
+        .repartition(int(points.sparkSession.conf.get("spark.sql.shuffle.partitions")), "line", "block")
         .groupBy("line", "block")
         .applyInPandas(_block_search(wanted), "point array<long>, distances array<double>, neighbours array<string>")
     )

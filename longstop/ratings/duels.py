@@ -45,15 +45,15 @@ def duel_rank(feed: BallFeed, tolerance: float = 0.008) -> DataFrame:
     solution, so it is left out of the passes and made up for by the scaling at the end.
     """
     links = materialize(duel_links(feed), "duel-links")
+    passing = F.col("player").alias("giver"), F.try_divide("value", "conceded").alias("rate")
+    received = F.sum(F.col("weight") * F.col("rate")).alias("received")
+    proposal = (1 - DAMPING) + DAMPING * F.coalesce("received", F.lit(0.0))
+    # If no score moves by more than a share of the base score, none is off by more than that share of itself.
+    error = F.abs(proposal - F.col("value")) / (1 - DAMPING)
 
     def improve(players: DataFrame) -> DataFrame:
-        givers = players.select(F.col("player").alias("giver"), F.try_divide("value", "conceded").alias("rate"))
-        passed_on = links.where(F.col("weight") > 0).join(givers, "giver")
-        received = passed_on.groupBy("player").agg(F.sum(F.col("weight") * F.col("rate")).alias("received"))
-        proposal = (1 - DAMPING) + DAMPING * F.coalesce("received", F.lit(0.0))
-        # If no score moves by more than a share of the base score, none is off by more than that share of itself.
-        error = F.abs(proposal - F.col("value")) / (1 - DAMPING)
-        return players.join(received, "player", "left").withColumns({"proposal": proposal, "error": error})
+        income = links.where("weight > 0").join(players.select(*passing), "giver").groupBy("player").agg(received)
+        return players.join(income, "player", "left").withColumns({"proposal": proposal, "error": error})
 
     start = links.groupBy(F.col("giver").alias("player")).agg(
         F.count("*").alias("opponents"), F.sum("weight").alias("conceded"), F.lit(1.0).alias("value")

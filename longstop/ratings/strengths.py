@@ -28,26 +28,20 @@ def team_strengths(sheets: DataFrame, tolerance: float = 0.005) -> DataFrame:
         records.agg(F.count_if("won").alias("wins"), F.count_if(~F.col("won")).alias("losses")), "records"
     )
 
+    chance, prior_chance = 1 / (1 + F.exp(F.col("rival") - F.col("value"))), 1 / (1 + F.exp(-F.col("value")))
+    surprises = F.sum(F.col("wins") * (1 - chance)).alias("upward"), F.sum(F.col("losses") * chance).alias("downward")
+    upward = F.col("upward") + PRIOR_RESULTS * (1 - prior_chance)
+    downward = F.col("downward") + PRIOR_RESULTS * prior_chance
+    proposal = F.col("value") + _STEP * F.log(upward / downward)
+    # The added results alone bend the likelihood this much, which bounds how far its peak can be.
+    least_curvature = 2 * PRIOR_RESULTS * prior_chance * (1 - prior_chance)
+    error = F.abs(upward - downward) / least_curvature
+
     def improve(teams: DataFrame) -> DataFrame:
         values = teams.select("team", "value")
-        chance = 1 / (1 + F.exp(F.col("rival") - F.col("value")))
-        surprises = (
-            records.join(values.toDF("opponent", "rival"), "opponent")
-            .join(values, "team")
-            .groupBy("team")
-            .agg(F.sum(F.col("wins") * (1 - chance)).alias("upward"), F.sum(F.col("losses") * chance).alias("downward"))
-        )
-        prior_chance = 1 / (1 + F.exp(-F.col("value")))
-        upward = F.col("upward") + PRIOR_RESULTS * (1 - prior_chance)
-        downward = F.col("downward") + PRIOR_RESULTS * prior_chance
-        # The added results alone bend the likelihood this much, which bounds how far its peak can be.
-        least_curvature = 2 * PRIOR_RESULTS * prior_chance * (1 - prior_chance)
-        return teams.join(surprises, "team").withColumns(
-            {
-                "proposal": F.col("value") + _STEP * F.log(upward / downward),
-                "error": F.abs(upward - downward) / least_curvature,
-            }
-        )
+        contests = records.join(values.toDF("opponent", "rival"), "opponent").join(values, "team")
+        surprised = teams.join(contests.groupBy("team").agg(*surprises), "team")
+        return surprised.withColumns({"proposal": proposal, "error": error})
 
     start = records.groupBy("team").agg(
         F.sum(F.col("wins") + F.col("losses")).alias("played"), F.sum("wins").alias("won"), F.lit(0.0).alias("value")
