@@ -17,6 +17,8 @@ from longstop.sources.tables import read_table, table_path
 MATCH_SUFFIX = ".csv"
 # A recursive listing stops Spark from taking subfolders such as year=2020 for the table's partitions.
 FOLDER_OPTIONS = {"pathGlobFilter": f"*{MATCH_SUFFIX}", "recursiveFileLookup": "true"}
+# Left alone, Spark starts a task, and so writes a tiny Parquet file, for every 32 match files.
+_FILES_PER_TASK = 5000
 
 
 def read_match_files(spark: SparkSession, source: str) -> DataFrame:
@@ -29,7 +31,9 @@ def read_match_files(spark: SparkSession, source: str) -> DataFrame:
     if not storage.exists(spark, source):
         raise FileNotFoundError(f"No match files at {source}")
     scan = spark.read.format("binaryFile").load(str(source), **FOLDER_OPTIONS)
-    return files_directly_in(scan, source).unionByName(_zero_byte_files(scan, source))
+    urls, files = scan.inputFiles(), files_directly_in(scan, source)
+    tasks = max(spark.sparkContext.defaultParallelism, len(urls) // _FILES_PER_TASK)
+    return files.unionByName(_zero_byte_files(files.coalesce(tasks), urls, source)).coalesce(tasks)
 
 
 def load_match_files(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -39,7 +43,8 @@ def load_match_files(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def open_matches(spark: SparkSession, source: str) -> DataFrame:
     """The matches in ``source`` as ``(match_id, content)``, ready to be parsed on every core."""
-    return use_all_cores(with_match_id(read_match_files(spark, source)))
+    matches = with_match_id(read_match_files(spark, source))
+    return use_all_cores(matches) if is_file_table(source) else matches
 
 
 def open_drops(spark: SparkSession, path: str) -> DataFrame:
@@ -79,13 +84,12 @@ def files_directly_in(scan: DataFrame, source: str) -> DataFrame:
     return scan.where(_is_directly_in(scan.sparkSession, url, source)).select(_name_in(url), "content")
 
 
-def _zero_byte_files(scan: DataFrame, source: str) -> DataFrame:
+def _zero_byte_files(files: DataFrame, urls: list[str], source: str) -> DataFrame:
     """Spark lists empty files but gives no row for them, and an empty file is still a match."""
-    spark, url = scan.sparkSession, F.col("url")
-    listed = spark.createDataFrame(pa.table({"url": pa.array(scan.inputFiles(), pa.string())}))
+    spark, url = files.sparkSession, F.col("url")
+    listed = spark.createDataFrame(pa.table({"url": pa.array(urls, pa.string())}))
     names = listed.where(_is_directly_in(spark, url, source)).select(_name_in(url))
-    with_content = files_directly_in(scan, source).select("file_name")
-    return names.join(with_content, "file_name", "left_anti").withColumn("content", F.lit(b""))
+    return names.join(files, "file_name", "left_anti").withColumn("content", F.lit(b""))
 
 
 def _is_directly_in(spark: SparkSession, url: Column, source: str) -> Column:

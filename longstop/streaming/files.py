@@ -26,7 +26,9 @@ def start_ingest(
     """Append each arriving match file to the ``deliveries`` and ``matches`` tables, exactly once."""
 
     def append(batch: DataFrame, number: int) -> None:
-        parsed = raw_deliveries(use_all_cores(with_match_id(batch)), corrected)
+        # A batch is sized by the number of cores, so more tasks than that would only make small files.
+        arrived = with_match_id(batch).coalesce(batch.sparkSession.sparkContext.defaultParallelism)
+        parsed = raw_deliveries(use_all_cores(arrived), corrected)
         with cached(normalize_deliveries(parsed, "line_no")) as deliveries:
             write_table(deliveries.drop("line_no"), _batch_folder(output_dir, "deliveries", number))
             write_table(matches_table(deliveries), _batch_folder(output_dir, "matches", number))
