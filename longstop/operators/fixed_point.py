@@ -8,6 +8,7 @@ import numpy as np
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from longstop.session import SPLIT_SKEWED_JOINS, defaults
 from longstop.sources.storage import Checkpoints
 
 # How many of the latest passes are blended into the next guess.
@@ -37,7 +38,8 @@ def solve(start: DataFrame, improve: Callable[[DataFrame], DataFrame], tolerance
     guess, products = checkpoints.save(start.withColumns(no_history)), np.zeros((0, 0))
     for _ in range(MAX_PASSES):
         improved = improve(guess).withColumns(history)
-        state, measured = checkpoints.save_and_measure(improved, error=F.max("error"), **dot_products)
+        with defaults(start.sparkSession, SPLIT_SKEWED_JOINS):
+            state, measured = checkpoints.save_and_measure(improved, error=F.max("error"), **dot_products)
         if measured["error"] is None or measured["error"] <= tolerance:
             return state.select(*start.columns)
         if not np.isfinite(measured["error"]):

@@ -12,7 +12,7 @@ from pyspark.sql.types import StructType
 from longstop import schemas
 from longstop.features.core import innings_features
 from longstop.functions.cricket import match_year
-from longstop.operators.actions import cached, concurrently
+from longstop.operators.actions import concurrently
 from longstop.sources import storage
 from longstop.sources.tables import empty_table, load_archive, write_table
 
@@ -41,16 +41,15 @@ def run_backfill(
     dated = innings_features(deliveries).join(matches.select("match_id", "date"), "match_id", "left")
     due = dated.withColumn("match_year", match_year("date")).where(is_due)
 
-    # The sort lets each year's write skip the cached batches of the others.
-    with cached(due.select(*_SCHEMA.names).sortWithinPartitions(year)) as innings:
-        if chosen is None:
-            chosen = sorted(row.match_year for row in innings.select(year).distinct().collect())
-        chosen = chosen[:stop_after]
+    # The sort lets each year's write skip the stored rows of the others.
+    by_year = due.select(*_SCHEMA.names).sortWithinPartitions(year)
+    innings, found = storage.Checkpoints(spark, "backfill").save_and_measure(by_year, years=F.collect_set(year))
+    chosen = (sorted(found["years"]) if chosen is None else chosen)[:stop_after]
 
-        def write_year(value: int) -> None:
-            write_table(innings.where(year == value).drop("match_year"), _folder(path, value))
+    def write_year(value: int) -> None:
+        write_table(innings.where(year == value).drop("match_year"), _folder(path, value))
 
-        concurrently(spark, *(partial(write_year, value) for value in chosen))
+    concurrently(spark, *(partial(write_year, value) for value in chosen))
     return chosen
 
 

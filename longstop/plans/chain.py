@@ -32,9 +32,12 @@ def run_chain(spark: SparkSession, source: str, output_dir: str, corrected: bool
     def is_current(table: str) -> bool:
         return storage.is_complete(spark, table) and storage.exists(spark, storage.join(table, stamp))
 
-    while stages and all(map(is_current, stages[0][0])):
-        log.info("Up to date: %s", ", ".join(stages.pop(0)[0]))
+    is_rebuilding = False
     for tables, run in stages:
+        is_rebuilding = is_rebuilding or not all(map(is_current, tables))
+        if not is_rebuilding:
+            log.info("Up to date: %s", ", ".join(tables))
+            continue
         run()
         for table in tables:
             storage.write_text(spark, storage.join(table, stamp), "")

@@ -35,10 +35,11 @@ def elo_ratings(sheets: DataFrame, slice_rows: int = 1_000_000) -> DataFrame:
         .where(F.col("competition").isNotNull() & (F.col("team1_won").isNotNull() | (F.col("outcome") == TIE)))
         .withColumn("result", F.coalesce(F.col("team1_won").cast("double"), F.lit(0.5)))
         .select("match_id", "competition", "match_date", *_SIDES, "result")
+        .withColumns(dict.fromkeys(_RATINGS, F.lit(START_RATING)))
     )
     schedule = Ordering.measured(games, ["competition"], ["match_date", "match_id"])
     if schedule.largest <= slice_rows:
-        rated = _play(games, None)
+        rated = _play(games)
     else:
         rated = _play_in_slices(schedule.annotate(games, turn=place()), schedule.largest, slice_rows)
     return rated.select("match_id", "competition", *_RATINGS)
@@ -50,20 +51,29 @@ def _play_in_slices(games: DataFrame, turns: int, slice_rows: int) -> DataFrame:
     checkpoints = Checkpoints(games.sparkSession, "elo-ratings")
     slices, ratings = [], None
     for first in range(1, turns + 1, slice_rows):
-        played = materialize(
-            _play(games.where(F.col("turn").between(first, first + slice_rows - 1)), ratings), "elo-slice"
-        )
+        due = games.where(F.col("turn").between(first, first + slice_rows - 1))
+        played = materialize(_play(due if ratings is None else _starting_from(ratings, due)), "elo-slice")
+        ratings = checkpoints.save(_latest_ratings(played, ratings))
         slices.append(played)
-        moves = [
-            played.selectExpr("competition", f"{side} AS team", "turn", f"{side}_after AS rating") for side in _SIDES
-        ]
-        by_team = union_all(moves if ratings is None else [ratings, *moves]).groupBy("competition", "team")
-        ratings = checkpoints.save(by_team.agg(F.max("turn").alias("turn"), F.max_by("rating", "turn").alias("rating")))
     return union_all(slices)
 
 
-def _play(games: DataFrame, ratings: DataFrame | None) -> DataFrame:
-    """Play each competition's games from the given ratings, with new teams at the start rating."""
+def _starting_from(ratings: DataFrame, games: DataFrame) -> DataFrame:
+    for side in _SIDES:
+        known = ratings.select("competition", F.col("team").alias(side), "rating")
+        games = games.join(known, ["competition", side], "left")
+        games = games.withColumn(f"{side}_before", F.coalesce("rating", f"{side}_before")).drop("rating")
+    return games
+
+
+def _latest_ratings(played: DataFrame, earlier: DataFrame | None) -> DataFrame:
+    moves = [played.selectExpr("competition", f"{side} AS team", "turn", f"{side}_after AS rating") for side in _SIDES]
+    by_team = union_all(moves if earlier is None else [earlier, *moves]).groupBy("competition", "team")
+    return by_team.agg(F.max("turn").alias("turn"), F.max_by("rating", "turn").alias("rating"))
+
+
+def _play(games: DataFrame) -> DataFrame:
+    """Play each competition's games in order. The ``*_before`` columns come in holding the teams' first ratings."""
 
     def play(matches: pd.DataFrame) -> pd.DataFrame:
         matches = matches.sort_values(["match_date", "match_id"])
@@ -78,9 +88,4 @@ def _play(games: DataFrame, ratings: DataFrame | None) -> DataFrame:
         matches[_RATINGS] = history
         return matches
 
-    games = games.withColumns(dict.fromkeys(_RATINGS, F.lit(START_RATING)))
-    for side in _SIDES if ratings is not None else ():
-        known = ratings.select("competition", F.col("team").alias(side), "rating")
-        games = games.join(known, ["competition", side], "left")
-        games = games.withColumn(f"{side}_before", F.coalesce("rating", F.lit(START_RATING))).drop("rating")
     return games.groupBy("competition").applyInPandas(play, games.schema)

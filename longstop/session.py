@@ -7,13 +7,15 @@ from contextlib import contextmanager
 
 from pyspark.sql import SparkSession
 
+# Split a hot join key even where that costs the next step a shuffle of its own.
+SPLIT_SKEWED_JOINS = {"spark.sql.adaptive.forceOptimizeSkewedJoin": "true"}
+
 SETTINGS = {
     "spark.ui.enabled": "false",
     "spark.sql.session.timeZone": "UTC",
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
-    # Split a hot join key even where that costs the next step a shuffle of its own.
-    "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
+    **SPLIT_SKEWED_JOINS,
     "spark.sql.parquet.compression.codec": "zstd",
     # Streams and iterative jobs run the same generated code again and again.
     "spark.sql.codegen.cache.maxEntries": "2000",

@@ -44,6 +44,8 @@ class RevisedTable:
 
         Keys that are in ``replaced`` but have no new rows are deleted. Returns the rows as written.
         """
+        if storage.exists(self.spark, self._folder(_REVISION, revision + 1)):
+            raise ValueError(f"{self.path} is already past revision {revision}. Was a stream's checkpoint lost?")
         if revision > 0:
             self._roll_up(revision - 1)
         entries = conform(rows, self.schema).withColumn("_is_row", F.lit(True))

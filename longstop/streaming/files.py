@@ -24,6 +24,8 @@ def start_ingest(
     files: DataFrame, output_dir: str, every: str | None = None, corrected: bool = False
 ) -> StreamingQuery:
     """Append each arriving match file to the ``deliveries`` and ``matches`` tables, exactly once."""
+    if storage.is_complete(files.sparkSession, table_path(output_dir, "deliveries")):
+        raise ValueError(f"{output_dir} holds the output of a batch ingest, which a stream can't append to.")
 
     def append(batch: DataFrame, number: int) -> None:
         # A batch is sized by the number of cores, so more tasks than that would only make small files.

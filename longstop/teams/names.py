@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from longstop.operators.graphs import follow_links
+from longstop.operators.joins import salted_join
 
 
 def renamed(rows: DataFrame, name_map: DataFrame, *columns: str) -> DataFrame:
@@ -32,10 +33,6 @@ def final_names(name_map: DataFrame, sheets: DataFrame) -> DataFrame:
     )
     mapped = ends.select(F.col("node").alias("team"), "end", "in_loop")
     playing = pairings.select(F.explode(F.array("team1", "team2")).alias("team")).dropna().distinct()
-    return (
-        mapped.join(playing, "team", "full")
-        .withColumn("final_team", F.coalesce("end", "team"))
-        .join(sheet_counts, "final_team", "left")
-        .fillna({"in_loop": False, "sheets": 0})
-        .select("team", "final_team", "in_loop", "sheets")
-    )
+    teams = mapped.join(playing, "team", "full").withColumn("final_team", F.coalesce("end", "team"))
+    counted = salted_join(teams, sheet_counts, ["final_team"], "left", sized_by=final_map.toDF("team", "final_team"))
+    return counted.fillna({"in_loop": False, "sheets": 0}).select("team", "final_team", "in_loop", "sheets")

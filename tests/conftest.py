@@ -14,7 +14,9 @@ from tests.odd_tables import odd_tables
 @pytest.fixture(scope="session")
 def spark():
     settings = {
-        "spark.sql.shuffle.partitions": "8", "spark.driver.memory": "8g", "spark.ui.showConsoleProgress": "false"
+        "spark.sql.shuffle.partitions": "8",
+        "spark.driver.memory": "8g",
+        "spark.ui.showConsoleProgress": "false",
     }
     session = get_session("local[*]", settings)
     session.sparkContext.setLogLevel("OFF")

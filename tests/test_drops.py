@@ -65,4 +65,6 @@ def test_a_revised_table_replaces_and_deletes_by_key_across_rollups(spark, tmp_p
     assert {name.split("/")[-2] for name in table.read().inputFiles()} == {"rollup=3", "revision=4"}
     assert rows_of(table.lookup(spark.createDataFrame([(1,), (2,)], "key int"), as_of=3)) == [(1, 3)]
     assert rows_of(table.read()) == history[-1]
+    with pytest.raises(ValueError, match="already past"):
+        table.commit(0, table.read())
     assert [rows_of(table.read(as_of)) for as_of in range(5)] == history

@@ -9,7 +9,7 @@ from pyspark.errors import StreamingQueryException
 
 from longstop import schemas
 from longstop.sources.revisions import RevisedTable
-from longstop.sources.tables import load
+from longstop.sources.tables import load, save
 from longstop.streaming import files, live
 from longstop.streaming.runtime import stream_match_files, stream_table
 from tests.helpers import NOON, arrow_table, assert_matches_sql, ball_line, match_file, rows_of, stop_at
@@ -77,6 +77,26 @@ def test_files_that_land_in_a_folder_are_ingested_once_whatever_their_age(spark,
         assert rows_of(table.select("match_id")) == [("1",), ("2 b",)]
 
 
+def test_a_stream_does_not_write_into_the_tables_of_a_batch_ingest(spark, empty_dir, tmp_path):
+    save(load(spark, empty_dir, "stored_deliveries"), tmp_path, "deliveries")
+    with pytest.raises(ValueError, match="batch ingest"):
+        files.start_ingest(stream_match_files(spark, f"{empty_dir}/match_files.parquet"), tmp_path)
+
+
+def test_a_running_stream_takes_in_repeats_and_useless_batches(spark, tmp_path):
+    (tmp_path / "in").mkdir()
+    table, ball = live.player_features(), {"match_id": 1, "ball_seq": 63, "innings": 1, "striker": "Asha", "extras": 2}
+    running = table.start(stream_table(spark, tmp_path / "in", schemas.BALL_RECORDS), tmp_path, every="1 second")
+    try:
+        for number, rows in enumerate([[ball], [ball], [], [{**ball, "ball_seq": -1}, ball]]):
+            pq.write_table(arrow_table("ball_records", rows), tmp_path / "next.parquet")
+            (tmp_path / "next.parquet").rename(tmp_path / "in" / f"{number}.parquet")
+            running.processAllAvailable()
+    finally:
+        running.stop()
+    assert rows_of(table.read(spark, tmp_path)) == [("Asha", 4, 2, 0, 0)]
+
+
 def follow(spark, table, folder, *arrivals):
     """The table's rows after each list of records has arrived."""
     (folder / "in").mkdir()
