@@ -51,7 +51,7 @@ def chain(spark: SparkSession, args: argparse.Namespace) -> None:
 
 
 def pack(spark: SparkSession, args: argparse.Namespace) -> None:
-    """Store a folder of match files as one table, which the audits read and a large ingest should."""
+    """Store a folder of match files as one table, which is far cheaper to list and read."""
     pack_files(spark, args.raw, args.output_dir)
 
 

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from longstop.features import core, innings, players, sampling, sketches, venues
-from longstop.sources.storage import fresh_folder, materialize
+from longstop.sources.storage import fresh_folder, materialize, require_different
 from longstop.sources.tables import load_archive, load_deliveries, save
 
 
@@ -89,6 +89,7 @@ def approx_busiest_players(spark: SparkSession, data_dir: str) -> DataFrame:
 def sample_matches_by_year(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Write a repeatable, balanced tenth of the archive as base tables, and list the matches chosen."""
     output_dir = output_dir or fresh_folder(spark, "sample")
+    require_different(spark, data_dir, output_dir)
     matches, deliveries = load_archive(spark, data_dir)
     chosen = materialize(sampling.stratified_matches(matches), "chosen")
     save(chosen, output_dir, "matches")

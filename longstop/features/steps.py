@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from longstop.features import core
+from longstop.sources.storage import require_different
 from longstop.sources.tables import load_archive, load_deliveries, save
 
 
@@ -15,6 +16,8 @@ def scan_parquet(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def sink_parquet(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Copy the stored deliveries into another folder, and return the copy."""
+    if output_dir:
+        require_different(spark, data_dir, output_dir)
     return save(load_deliveries(spark, data_dir), output_dir, "deliveries")
 
 

@@ -1,4 +1,4 @@
-"""Reports on the raw files in a data folder's ``match_files`` table."""
+"""Reports on raw files: those in a data folder's ``match_files`` table, a flat folder of them, or just one."""
 
 from __future__ import annotations
 

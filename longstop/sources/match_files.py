@@ -37,8 +37,12 @@ def read_match_files(spark: SparkSession, source: str) -> DataFrame:
 
 
 def load_match_files(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The matches in the ``match_files`` table of ``data_dir``, as ``(match_id, content)``."""
-    return open_matches(spark, table_path(data_dir, "match_files"))
+    """The matches in the ``match_files`` table of ``data_dir``, which may also be a raw folder or one raw file."""
+    table = table_path(data_dir, "match_files")
+    is_raw = not storage.exists(spark, table) and (
+        storage.is_file(spark, data_dir) or storage.any_exists(spark, storage.join(data_dir, f"*{MATCH_SUFFIX}"))
+    )
+    return open_matches(spark, data_dir if is_raw else table)
 
 
 def open_matches(spark: SparkSession, source: str) -> DataFrame:

@@ -33,6 +33,12 @@ def is_file(spark: SparkSession, path: str) -> bool:
     return file_system.exists(location) and file_system.getFileStatus(location).isFile()
 
 
+def any_exists(spark: SparkSession, pattern: str) -> bool:
+    """Whether any path fits a pattern with wildcards."""
+    file_system, location = _locate(spark, pattern)
+    return bool(file_system.globStatus(location))
+
+
 def is_complete(spark: SparkSession, path: str) -> bool:
     """Whether Spark finished writing the table at ``path``."""
     return exists(spark, join(path, SUCCESS_MARKER))

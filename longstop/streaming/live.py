@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from longstop.features.core import PLAYER_TOTALS, SCORING, by_role, named_players, sums
@@ -12,7 +12,7 @@ from longstop.functions.coerce import zero_if_null
 from longstop.functions.cricket import is_boundary, run_rate
 from longstop.functions.text import has_text
 from longstop.functions.times import MICROS_PER_SECOND, micros_between, utc_date, whole_seconds
-from longstop.operators.ordered import Ordering, total_through
+from longstop.operators.ordered import Ordering, previous, total_through
 from longstop.streaming.totals import LiveTable, Measures
 
 SESSION_GAP_SECONDS = 600
@@ -104,8 +104,7 @@ def feed_lateness() -> LiveTable:
 def play_sessions() -> LiveTable:
     """Each match's unbroken periods of play. A late record can join two of them into one.
 
-    Balls are summed in time slots as long as the gap that ends a session. No session can then end
-    within a slot, and the clock bounds how many slots a match has.
+    Balls are summed in time slots as long as the gap that ends a session, so none can end within a slot.
     """
 
     def contribute(balls: DataFrame) -> DataFrame:
@@ -117,11 +116,13 @@ def play_sessions() -> LiveTable:
         )
 
     def finish(slots: DataFrame) -> DataFrame:
-        in_order = Window.partitionBy("match_id").orderBy("slot")
-        pause = micros_between(F.lag("last").over(in_order), "first")
+        in_order = Ordering.measured(slots, ["match_id"], ["slot"])
+        pause = micros_between("last_before", "first")
+        paused = in_order.annotate(slots, last_before=previous("last")).withColumn(
+            "break", F.when(pause > SESSION_GAP_SECONDS * MICROS_PER_SECOND, pause)
+        )
         return (
-            slots.withColumn("break", F.when(pause > SESSION_GAP_SECONDS * MICROS_PER_SECOND, pause))
-            .withColumn("session", F.count("break").over(in_order))
+            in_order.annotate(paused, session=total_through(F.col("break").isNotNull()))
             .groupBy("match_id", "session")
             .agg(
                 F.min("first").alias("session_start"),

@@ -27,6 +27,10 @@ SPLITTING = [
     "team_rolling_form",
     "lineup_experience",
     "player_team_spells",
+    "resolve_team_renames",
+    "file_drop_changes",
+    "stream_play_sessions",
+    "stream_batting_milestones",
 ]
 
 

@@ -114,6 +114,11 @@ def test_the_sample_does_not_depend_on_how_the_table_is_split(spark, data_dir, r
     assert rows_of(stratified_matches(matches.repartition(5))) == usual != rows_of(stratified_matches(matches, seed=1))
 
 
+def test_the_sample_never_replaces_the_archive(spark, tmp_path):
+    with pytest.raises(ValueError, match="another folder"):
+        queries.sample_matches_by_year(spark, tmp_path, tmp_path)
+
+
 def test_similar_innings(spark, folder):
     curve = ", ".join(f'sum(if("over" < {mark}, runs, 0))::BIGINT' for mark in [*range(2, 20, 2), 2**62])
     curves = dict(

@@ -8,6 +8,7 @@ import pytest
 
 from longstop import schemas
 from longstop.ingest.deliveries import matches_table, normalize_deliveries
+from longstop.ingest.queries import scan_match_records
 from longstop.plans.ingest import export_in_order, run_ingest
 from longstop.sources.tables import load
 from tests.helpers import assert_matches_sql, ball_line, match_file, rows_of
@@ -116,6 +117,14 @@ def test_damage_is_reported_and_does_not_stop_the_job(ingested):
     assert ingested("deliveries", "huge", "runs") == [(0,)]
 
 
+def test_reports_read_a_raw_folder_or_a_single_file_too(spark, raw_dir, tmp_path):
+    one_file = scan_match_records(spark, f"{raw_dir}/short.csv")
+    assert rows_of(one_file.select("line_no")) == [(1,), (3,), (4,)]
+    assert rows_of(scan_match_records(spark, raw_dir).where("match_id = 'short'")) == rows_of(one_file)
+    with pytest.raises(FileNotFoundError, match="match_files"):
+        scan_match_records(spark, tmp_path)
+
+
 def test_a_missing_folder_is_an_error(spark, tmp_path):
     with pytest.raises(FileNotFoundError):
         run_ingest(spark, tmp_path / "nowhere", tmp_path / "out")

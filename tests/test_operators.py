@@ -7,11 +7,12 @@ import pytest
 from pyspark.sql import functions as F
 
 from longstop.operators import ordered
+from longstop.operators.actions import cached
 from longstop.operators.fixed_point import solve
 from longstop.operators.graphs import connected_components, follow_links
 from longstop.operators.joins import salted_join
 from longstop.operators.neighbours import nearest_neighbours
-from longstop.operators.numbering import number_rows
+from longstop.operators.numbering import close_gaps, mark_order, number_rows
 from tests.helpers import assert_same_rows, rows_of
 
 
@@ -20,6 +21,14 @@ def test_rows_are_numbered_without_gaps(spark, as_if_huge):
     assert_same_rows(numbered, [(value, n) for n, value in enumerate(range(2997, -1, -3), 1)])
 
 
+def test_row_numbers_hold_when_cached_partitions_are_lost(spark, as_if_huge):
+    with cached(mark_order(spark.range(0, 3000, 1, 5).orderBy(F.desc("id")))) as marked:
+        numbered = close_gaps(marked, "n")
+        for held in spark.sparkContext._jsc.getPersistentRDDs().values():
+            held.unpersist(True)
+        assert_same_rows(numbered, [(value, 3000 - value) for value in range(3000)])
+
+
 @pytest.mark.parametrize("limit", [1, 40, 10_000])
 def test_steps_along_groups_of_very_different_sizes(spark, configure, limit):
     configure(ordered.GROUP_LIMIT_SETTING, str(limit))
