@@ -18,7 +18,7 @@ QUANTILES = {"p10": 0.1, "p50": 0.5, "p90": 0.9}
 QUANTILE_ACCURACY = 1000
 # A frequent-items summary of this size miscounts by at most 0.022% of the rows.
 TRACKED_NAMES = 10_000
-# Summaries of the whole table are merged in two steps, this many at the second.
+# Summaries of the whole table are merged in two steps, so that the last task gets only this many.
 MERGE_FAN_IN = 256
 
 
@@ -89,9 +89,8 @@ def busiest_players(deliveries: DataFrame, share: float = 0.0015) -> DataFrame:
     )
     # No more names than this can each have the share.
     leaders = F.expr(f"approx_top_k_estimate(summary, {min(ceil(2 / share), TRACKED_NAMES)})")
-    return merged.select("role", F.inline(leaders).alias("player", "estimated_balls"), "total_balls").where(
-        has_text("player") & (F.col("estimated_balls") >= share * F.col("total_balls"))
-    )
+    estimates = merged.select("role", F.inline(leaders).alias("player", "estimated_balls"), "total_balls")
+    return estimates.where(has_text("player") & (F.col("estimated_balls") >= share * F.col("total_balls")))
 
 
 def _unless_blank(name: str) -> Column:

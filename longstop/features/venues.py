@@ -90,6 +90,7 @@ def scoring_cube(deliveries: DataFrame) -> DataFrame:
     """
     cell = ["match_year", "venue", "is_dls"]
     balls = in_play(deliveries).withColumn("match_year", F.year("date"))
+    # A member of a cell is a match or a batter: its row has one of the two, and null for the other.
     by_member = balls.groupingSets([[*cell, "match_id"], [*cell, "batsman"]], *cell, "match_id", "batsman")
     members = by_member.agg(*scoring())
     subsets = [[name for bit, name in zip((4, 2, 1), cell) if not level & bit] for level in range(8)]
@@ -98,6 +99,7 @@ def scoring_cube(deliveries: DataFrame) -> DataFrame:
         .groupingSets([["match_id", "batsman", *subset] for subset in subsets], "match_id", "batsman", *cell)
         .agg(F.grouping_id().cast("int").alias("level"), *sums(SCORING))
     )
+    # Every ball is in one match's row and one batter's, so only the former are summed.
     of_matches = (F.sum(F.when(F.col("match_id").isNotNull(), F.col(name))).alias(name) for name in SCORING)
     return (
         per_level.groupBy("level", *cell)

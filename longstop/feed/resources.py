@@ -4,9 +4,13 @@ from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import ArrayType
 
 from longstop.feed.balls import BallFeed
 from longstop.functions.cricket import BALLS_PER_INNINGS, WICKETS_PER_INNINGS
+from longstop.schemas import DOUBLE, INT, LONG, table
+
+_STATE_VALUE = table(legal_balls=INT, wickets=INT, observations=LONG, expected_runs=DOUBLE)
 
 
 def expected_runs(feed: BallFeed) -> DataFrame:
@@ -34,9 +38,7 @@ def expected_runs(feed: BallFeed) -> DataFrame:
         .where(F.col("exits") > 0)
     )
     last_first = F.sort_array(F.collect_list(F.struct(*counts.columns)), asc=False)
-    nothing_solved = F.array().cast(
-        "array<struct<legal_balls: int, wickets: int, observations: long, expected_runs: double>>"
-    )
+    nothing_solved = F.array().cast(ArrayType(_STATE_VALUE))
     return counts.agg(F.aggregate(last_first, nothing_solved, _solve_state).alias("solved")).select(F.inline("solved"))
 
 
@@ -44,13 +46,10 @@ def _solve_state(solved: Column, state: Column) -> Column:
     """Put a state's value in front of those of all later states. Balls that stay in the state cancel out."""
 
     def value_after(balls: int, wickets: int) -> Column:
-        def is_it(other: Column) -> Column:
-            return (other["legal_balls"] == state["legal_balls"] + balls) & (
-                other["wickets"] == state["wickets"] + wickets
-            )
-
+        to_balls, to_wickets = state["legal_balls"] + balls, state["wickets"] + wickets
         within_reach = F.slice(solved, 1, WICKETS_PER_INNINGS + 1)
-        return F.coalesce(F.get(F.filter(within_reach, is_it), 0)["expected_runs"], F.lit(0.0))
+        found = F.filter(within_reach, lambda it: (it["legal_balls"] == to_balls) & (it["wickets"] == to_wickets))
+        return F.coalesce(F.get(found, 0)["expected_runs"], F.lit(0.0))
 
     ahead = (
         state["ball_only"] * value_after(1, 0)

@@ -28,9 +28,8 @@ def coercions(files: DataFrame) -> DataFrame:
 
     as_written = F.concat_ws("\n", *(fields[POSITION[name]] for name in _PLAIN_FORMS))
     all_plain = as_written.rlike("^" + "\n".join(_PLAIN_FORMS.values()) + r"\z")
-    read_as = F.when(F.col("field_name") == "over_ball", F.concat_ws(".", *to_over_and_ball(raw_text))).otherwise(
-        to_whole_number(raw_text).cast("string")
-    )
+    as_position, as_number = F.concat_ws(".", *to_over_and_ball(raw_text)), to_whole_number(raw_text).cast("string")
+    read_as = F.when(F.col("field_name") == "over_ball", as_position).otherwise(as_number)
     return (
         accepted_records(files, BALL)
         .where(~all_plain)

@@ -3,6 +3,8 @@
 from __future__ import annotations
 
 from collections.abc import Mapping
+from functools import reduce
+from operator import or_
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -104,9 +106,7 @@ def reconcile(matches: DataFrame, deliveries: DataFrame) -> DataFrame:
         stated, seen = F.col(f"listed.{name}"), F.col(name)
         return F.when(F.count(stated) > 0, F.count_if(stated == seen) == 0).otherwise(F.count(seen) > 0)
 
-    flags_differ = F.array(*(F.bool_or(f"listed.{flag}") for flag in schemas.FLAGS)) != F.array(
-        *map(F.bool_or, schemas.FLAGS)
-    )
+    flags_differ = reduce(or_, (F.bool_or(f"listed.{flag}") != F.bool_or(flag) for flag in schemas.FLAGS))
     mismatches = F.array(
         F.when(differs("venue"), "venue_differs"),
         F.when(differs("date"), "date_differs"),

@@ -94,7 +94,8 @@ class LiveTable:
         if self.regroup:
             finished = self.finish(written)
             table = RevisedTable(totals.spark, storage.join(output_dir, "finished"), finished.schema, self.regroup)
-            table.commit(number, finished, replaced=written.select(*self.regroup).distinct())
+            touched = written.select(*self.regroup).distinct()
+            table.commit(number, finished, replaced=touched if number > 0 else None)
 
     def _totals(self, spark: SparkSession, output_dir: str) -> RevisedTable:
         schema = _merge(self.contribute(empty_table(spark, schemas.BALL_RECORDS)), self.key, self.measures).schema

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Mapping
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from longstop.feed.balls import RECORD_KEY, BallFeed, ball_runs, is_in_play, is_wicket
@@ -36,12 +36,12 @@ def with_team_histories(feed: BallFeed, sheets: DataFrame, spans: Mapping[str, i
             *(F.sum(F.when(won.isNotNull(), F.col(name))).alias(name) for name in SIDE_TOTALS),
         )
     )
-    totals = []
-    for span, length in spans.items():
+
+    def looking_back(length: int | None) -> Column:
         window = earlier_days(["team"], "match_date", length)
-        totals.append(
-            F.struct(*(zero_if_null(F.sum(name).over(window)).alias(name) for name in HISTORY_TOTALS)).alias(span)
-        )
+        return F.struct(*(zero_if_null(F.sum(name).over(window)).alias(name) for name in HISTORY_TOTALS))
+
+    totals = (looking_back(length).alias(span) for span, length in spans.items())
     histories = materialize(days.select("team", "match_date", *totals), "histories")
     for side in ("team1", "team2"):
         history = histories.withColumnsRenamed({"team": side, **{span: f"{side}_{span}" for span in spans}})
@@ -93,7 +93,5 @@ def rolling_form(feed: BallFeed, span: int = 600) -> DataFrame:
         recent_runs=total_of_last(span, "runs"),
         recent_wickets=total_of_last(span, "wicket"),
     )
-    recent_balls = F.least(F.col("team_ball_no") - 1, F.lit(span))
-    return form.withColumn("recent_run_rate", six_ball_rate(F.col("recent_runs"), recent_balls)).drop(
-        "bowled_at", "runs", "wicket"
-    )
+    rate = six_ball_rate(F.col("recent_runs"), F.least(F.col("team_ball_no") - 1, F.lit(span)))
+    return form.withColumn("recent_run_rate", rate).drop("bowled_at", "runs", "wicket")

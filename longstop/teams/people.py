@@ -24,7 +24,7 @@ def appearances(squads: DataFrame, sheets: DataFrame) -> DataFrame:
 
 def lineup_experience(squads: DataFrame, sheets: DataFrame) -> DataFrame:
     """Each line-up's earlier appearances, its debutants, and how many it kept from the team's last one."""
-    played = appearances(squads, sheets)
+    played = materialize(appearances(squads, sheets), "appearances")
     caps = (
         played.groupBy("person_id", "match_date")
         .agg(F.count_distinct("match_id").alias("caps"))
