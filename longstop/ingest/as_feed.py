@@ -52,9 +52,8 @@ def match_sheets(files: DataFrame) -> DataFrame:
 
 def ball_records(files: DataFrame) -> DataFrame:
     """Every accepted ball as a feed record. Files tell no times, so those are null."""
-    numbered = files.select(
-        feed_id().alias("match_id"), F.posexplode(accepted_in(F.col("content"), BALL)).alias("index", "fields")
-    )
+    balls = F.posexplode(accepted_in(F.col("content"), BALL)).alias("index", "fields")
+    numbered = files.withColumn("match_id", feed_id()).select("match_id", balls)
     typed = numbered.select("match_id", "index", *ball_values(F.col("fields"), *BALL_COLUMNS))
     no_times = dict.fromkeys(["bowled_at", "received_at"], F.lit(None))
     records = typed.withColumns({"ball_seq": F.col("index") + 1, "striker": F.col("batsman"), **no_times})
