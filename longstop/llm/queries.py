@@ -8,16 +8,17 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from longstop.llm import token_files
+from longstop.llm import classifier, quality_rules, token_files
 from longstop.llm.batches import Derived, derive, per_text
 from longstop.llm.bpe import BytePairCodec
-from longstop.llm.corpus import load_documents, tokenizer_file
+from longstop.llm.corpus import load_documents, load_labels, tokenizer_file
 from longstop.llm.exact_dedup import mark_exact_duplicates
 from longstop.llm.expressions import whole_text
 from longstop.llm.license_templates import MENTION
 from longstop.llm.licenses import scan_licenses
 from longstop.llm.mixing import Mix, plan_mix, repeating_weights
 from longstop.llm.sharding import assign_shards
+from longstop.llm.simhash import near_duplicate_groups
 from longstop.sources import storage
 
 BYTE_RANKS = "byte_bpe_50k.tiktoken"
@@ -42,6 +43,19 @@ def license_scan(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def quality_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document's counts and verdict, with the documents that are labelled good as the trusted corpus."""
+    docs = load_documents(spark, data_dir)
+    trusted = quality_rules.trusted_documents(docs, load_labels(spark, data_dir))
+    return quality_rules.apply_quality_rules(docs, quality_rules.fit_ratio_model(trusted, docs))
+
+
+def near_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document's SimHash fingerprint in hexadecimal, and the least id that close fingerprints lead to."""
+    in_hex = F.lower(F.lpad(F.hex("fingerprint"), 16, "0")).alias("fingerprint")
+    return near_duplicate_groups(load_documents(spark, data_dir)).select("doc_id", in_hex, "component_id", "kept")
+
+
 def token_file_round_trip(spark: SparkSession, data_dir: str) -> DataFrame:
     """Write the corpus as token files, and report every document's place, length and checksum as read back."""
     folder = storage.fresh_folder(spark, "tokens")
@@ -78,6 +92,19 @@ def hilbert_shards(spark: SparkSession, data_dir: str) -> DataFrame:
     return sharded.select("doc_id", "size", "text_crc32", law, "shard", "slot", grown, "curve_index")
 
 
+def quality_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document's chance of being good, from a classifier that never saw the labels of the held-out quarter."""
+    measured = classifier.measure_documents(load_documents(spark, data_dir))
+    scored = classifier.fit_quality_model(measured, training_labels(spark, data_dir)).score(measured)
+    predicted = (F.col("score") >= classifier.ACCEPT_SCORE).cast("int")
+    return scored.select("doc_id", _is_held_out().alias("held_out"), "score", predicted.alias("predicted"))
+
+
+def training_labels(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The labels that the classifier may learn from: all but a fixed quarter, which is kept for judging it."""
+    return load_labels(spark, data_dir).where(~_is_held_out())
+
+
 def production_mix(docs: DataFrame) -> Mix:
     """Half as many words again as the corpus has, from sources weighted 5, 2 and 1 in turn and used twice at most."""
     return plan_mix(docs, repeating_weights(5, 2, 1), budget=1.5, max_passes=2)
@@ -97,6 +124,10 @@ def encode_and_verify(docs: DataFrame, with_ids: bool = True) -> DataFrame:
     )
 
 
+def _is_held_out() -> Column:
+    return (F.crc32(F.col("doc_id").cast("string").cast("binary")) % 4).eqNullSafe(2)
+
+
 def _id_digests(lists: pa.ListArray) -> pa.Array:
     return pa.array(hashlib.sha256(ids.values.to_numpy().astype("<u4")).hexdigest() for ids in lists)
 
