@@ -44,16 +44,19 @@ def per_text(name: str, kind: str, function: Callable[[bytes], Any], source: str
 def derive(rows: DataFrame, *columns: Derived, drop: Sequence[str] = ()) -> DataFrame:
     """Add columns, each of which may read the ones before it. Those named in ``drop`` aren't sent back to the JVM."""
     left_out = {name.lower() for name in (*drop, *(column.name for column in columns))}
-    carried = [field for field in rows.schema if field.name.lower() not in left_out]
-    added = [StructField(column.name, DataType.fromDDL(column.kind)) for column in columns if column.name not in drop]
-    names = [field.name for field in carried + added]
+    sources = {column.source for column in columns}
+    # Columns that are only carried along travel under plain names, since their own may need quoting.
+    plain = rows.toDF(*(name if name in sources else f"_{place}" for place, name in enumerate(rows.columns)))
+    fields = {name: field for name, field in zip(rows.columns, plain.schema) if name.lower() not in left_out}
+    fields |= {new.name: StructField(new.name, DataType.fromDDL(new.kind)) for new in columns if new.name not in drop}
+    names = [field.name for field in fields.values()]
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for column in columns:
             batches = column.added_to(batches)
         return (batch.select(names) for batch in batches)
 
-    return rows.mapInArrow(run, StructType(carried + added))
+    return plain.mapInArrow(run, StructType(list(fields.values()))).toDF(*fields)
 
 
 def pieces(batch: pa.RecordBatch, column: str, most_bytes: int = PIECE_BYTES) -> Iterator[pa.RecordBatch]:
