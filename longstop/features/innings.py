@@ -36,8 +36,7 @@ def phase_features(deliveries: DataFrame) -> DataFrame:
 def over_progression(deliveries: DataFrame) -> DataFrame:
     """One row per over, with the score so far and the runs of the last five over numbers."""
     balls, over = in_play(deliveries), F.col("over")
-    first, last = balls.agg(F.min(over), F.max(over)).first()
-    by_over = Ordering(["match_id", "innings"], ["over"], largest=0 if first is None else last - first + 1)
+    by_over = Ordering.measured(balls, ["match_id", "innings"], ["over"])
     lags = {f"back_{n}": previous(F.struct("over", "runs"), n) for n in range(1, MOMENTUM_OVERS)}
     traced = by_over.annotate(
         balls.groupBy("match_id", "innings", "over").agg(*scoring()),

@@ -50,9 +50,9 @@ def recent_form(matches: DataFrame, deliveries: DataFrame, span: int = 5) -> Dat
     """Each player's totals over their previous ``span`` dated matches, going into each match."""
     dates = matches.select("match_id", "date").dropna()
     shares = by_role(in_play(deliveries), "match_id").groupBy("player", "match_id").agg(*sums(PLAYER_TOTALS))
-    career = Ordering(["player"], ["date", "match_id"], largest=matches.count())
-    form = career.annotate(
-        named_players(shares).join(dates, "match_id").select("player", "match_id", "date", *PLAYER_TOTALS),
+    played = named_players(shares).join(dates, "match_id").select("player", "match_id", "date", *PLAYER_TOTALS)
+    form = Ordering.measured(played, ["player"], ["date", "match_id"], at_most=matches.count()).annotate(
+        played,
         form_matches=total_of_last(span, F.lit(1)),
         form_runs=total_of_last(span, "runs_scored"),
         form_balls_faced=total_of_last(span, "balls_faced"),

@@ -14,8 +14,9 @@ from pyspark.sql import functions as F
 from longstop.functions.coerce import zero_if_null
 from longstop.functions.cricket import BOWLER_DISMISSALS, REGULAR_INNINGS
 from longstop.functions.text import fold, has_text
+from longstop.operators.groups import LargeGroups, large_groups
 from longstop.operators.joins import salted_join
-from longstop.operators.ordered import Ordering, Step, group_limit, largest_group, total_before
+from longstop.operators.ordered import Ordering, Step, total_before
 from longstop.sources.tables import load
 
 RECORD_KEY = ["match_id", "ball_seq"]
@@ -68,44 +69,50 @@ class BallFeed:
         self.records = records
 
     @cached_property
-    def longest_match(self) -> int:
-        """The most rows that any one match has, copies included."""
-        return largest_group(self.records, "match_id")
+    def outsize_matches(self) -> LargeGroups:
+        """The matches with too many rows for one task, copies included."""
+        return large_groups(self.records, "match_id")
+
+    def unordered(self, *columns: str, where: Column | None = None, **derived: Column) -> DataFrame:
+        """The key, the named columns and the derived ones of every ball that meets ``where``, for plain sums.
+
+        Copies are merged before a shuffle that spreads all balls, so no match needs measuring.
+        """
+        return self._narrowed(columns, where, derived).distinct()
 
     def balls(self, *columns: str, where: Column | None = None, **derived: Column) -> DataFrame:
-        """The key, the named columns and the derived ones of every ball that meets ``where``.
+        """The same rows as ``unordered``, for work in the order of play.
 
         If no match is unduly large, the one shuffle is by match, and later steps within a match
-        need none of their own. Otherwise copies are merged before a shuffle that spreads all balls.
+        need none of their own.
         """
-        records = self.records if where is None else self.records.where(where)
-        narrow = records.select(*RECORD_KEY, *columns, *(value.alias(name) for name, value in derived.items()))
-        if self._has_outsize_match():
+        narrow = self._narrowed(columns, where, derived)
+        if self.outsize_matches:
             return narrow.distinct()
         # In the order of play copies are neighbours, and running totals can use the same sort.
         order = Window.partitionBy("match_id", *({"innings"} & set(columns))).orderBy("ball_seq")
         is_copy = F.lag("ball_seq").over(order).eqNullSafe(F.col("ball_seq"))
         return narrow.repartition("match_id").withColumn("_is_copy", is_copy).where("NOT _is_copy").drop("_is_copy")
 
-    def join_matches(self, balls: DataFrame, per_match: DataFrame) -> DataFrame:
+    def join_matches(self, balls: DataFrame, per_match: DataFrame, how: str = "inner") -> DataFrame:
         """Join rows made from ``balls`` to a table with one row per match."""
-        if self._has_outsize_match():
-            return salted_join(balls, per_match, ["match_id"], sized_by=self.records)
+        if self.outsize_matches:
+            return salted_join(balls, per_match, ["match_id"], how, sized_by=self.records)
         # The balls are already grouped and sorted by match, so a merge join moves only the other side.
-        return balls.join(per_match.hint("merge"), "match_id")
+        return balls.join(per_match.hint("merge"), "match_id", how)
 
     def joined(self, per_match: DataFrame, how: str) -> BallFeed:
         """This feed with the columns of a table that has one row per match, or narrowed to its matches."""
-        if self._has_outsize_match():
+        if self.outsize_matches:
             feed = BallFeed(salted_join(self.records.distinct(), per_match, ["match_id"], how, sized_by=self.records))
         else:
             feed = BallFeed(self.records.join(per_match, "match_id", how))
-        feed.longest_match = self.longest_match
+        feed.outsize_matches = self.outsize_matches
         return feed
 
     def in_order(self, *within: str) -> Ordering:
         """The order of play in each match, or in each part of it with equal ``within`` columns."""
-        return Ordering(["match_id", *within], ["ball_seq"], self.longest_match)
+        return Ordering(["match_id", *within], ["ball_seq"], self.outsize_matches)
 
     def states(self, *columns: str, where: Column, **steps: Step) -> DataFrame:
         """Each ball's ``runs``, ``is_legal`` and ``is_wicket``, and its innings' totals of them before it."""
@@ -122,7 +129,7 @@ class BallFeed:
 
     def innings_scores(self, where: Column) -> DataFrame:
         """Each innings' batting ``team``, ``runs``, ``legal_balls`` and ``wickets``."""
-        balls = self.balls(
+        balls = self.unordered(
             "innings", "batting_team", where=where, runs=ball_runs(), legal=is_legal(), wicket=is_wicket()
         )
         # Picking a text needs a sort, so the balls are first summed by hash to about one row per innings.
@@ -135,8 +142,9 @@ class BallFeed:
         totals = (F.sum(name).alias(name) for name in ("runs", "legal_balls", "wickets"))
         return by_name.groupBy("match_id", "innings").agg(first_named_team().alias("team"), *totals)
 
-    def _has_outsize_match(self) -> bool:
-        return self.longest_match > group_limit(self.records.sparkSession)
+    def _narrowed(self, columns: tuple[str, ...], where: Column | None, derived: dict[str, Column]) -> DataFrame:
+        records = self.records if where is None else self.records.where(where)
+        return records.select(*RECORD_KEY, *columns, *(value.alias(name) for name, value in derived.items()))
 
 
 def load_feed(spark: SparkSession, data_dir: str) -> BallFeed:

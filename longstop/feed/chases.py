@@ -5,10 +5,10 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from longstop.feed.balls import RECORD_KEY, BallFeed, ball_runs, first_named_team
+from longstop.feed.balls import RECORD_KEY, BallFeed, is_regular
 from longstop.functions.cricket import BALLS_PER_INNINGS, BALLS_PER_OVER, WICKETS_PER_INNINGS
 from longstop.functions.text import is_blank
-from longstop.operators.ordered import total_of_last
+from longstop.operators.ordered import Ordering, Step, of_group, total_of_last
 
 RECENT_BALLS = 12
 
@@ -28,27 +28,32 @@ def wickets_left() -> Column:
     return (WICKETS_PER_INNINGS - F.col("wickets_before")).cast("int")
 
 
-def chases(feed: BallFeed, sheets: DataFrame) -> DataFrame:
-    """The sheets of matches with two innings and no rain rule, with the ``target`` and ``chaser_won``."""
-    first_innings = feed.balls(where=F.col("innings") == 1, runs=ball_runs())
-    targets = first_innings.groupBy("match_id").agg((F.sum("runs") + 1).alias("target"))
-    chasers = (
-        feed.records.where(F.col("innings") == 2)
-        .groupBy("match_id", "batting_team")
-        .agg(F.min("ball_seq").alias("ball_seq"))
-        .groupBy("match_id")
-        .agg(first_named_team().alias("chaser"))
-    )
+def chaser_won() -> Column:
+    """On a row that has a ``chaser`` and a sheet, whether the chaser won. Null unless one of the two teams did."""
     winner = F.col("winner")
-    chaser_won = F.when((winner == F.col("team1")) | (winner == F.col("team2")), winner == F.col("chaser"))
-    complete = sheets.where(is_blank("method")).join(targets, "match_id").join(chasers, "match_id")
-    return complete.withColumn("chaser_won", chaser_won)
+    return F.when((winner == F.col("team1")) | (winner == F.col("team2")), winner == F.col("chaser"))
+
+
+def match_states(feed: BallFeed, *columns: str, **steps: Step) -> DataFrame:
+    """The ``BallFeed.states`` of both innings with their match's ``target`` and ``chaser``, from one scan and shuffle.
+
+    The target is null without a first innings, and the chaser if no ball of the second names its team.
+    """
+    innings = F.col("innings")
+    named = F.when((innings == 2) & F.col("batting_team").isNotNull(), F.struct("ball_seq", "batting_team"))
+    states = Ordering(["match_id"], ["innings", "ball_seq"], feed.outsize_matches).annotate(
+        feed.states("batting_team", *columns, where=is_regular(), **steps),
+        target=of_group(F.sum, F.when(innings == 1, F.col("runs"))),
+        chaser=of_group(F.min, named),
+    )
+    return states.withColumns({"target": F.col("target") + 1, "chaser": F.col("chaser.batting_team")})
 
 
 def chase_states(feed: BallFeed, sheets: DataFrame, *sheet_columns: str) -> DataFrame:
-    """What the chasing side needs and has left before every ball, with the outcome as a label."""
-    states = feed.states(where=F.col("innings") == 2, recent_runs=total_of_last(RECENT_BALLS, "runs"))
-    return feed.join_matches(states, chases(feed, sheets)).select(
+    """What the chasing side needs and has left before every ball of a dry match, with the outcome as a label."""
+    states = match_states(feed, recent_runs=total_of_last(RECENT_BALLS, "runs"))
+    chasing = states.where((F.col("innings") == 2) & F.col("target").isNotNull())
+    return feed.join_matches(chasing, sheets.where(is_blank("method"))).select(
         *RECORD_KEY,
         "target",
         runs_needed().alias("runs_needed"),
@@ -56,6 +61,6 @@ def chase_states(feed: BallFeed, sheets: DataFrame, *sheet_columns: str) -> Data
         wickets_left().alias("wickets_left"),
         "recent_runs",
         F.when(balls_left() > 0, BALLS_PER_OVER * runs_needed() / balls_left()).alias("required_rate"),
-        "chaser_won",
+        chaser_won().alias("chaser_won"),
         *sheet_columns,
     )

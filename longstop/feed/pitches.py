@@ -19,7 +19,7 @@ def scoring_by_pitch(feed: BallFeed, sheets: DataFrame, pitch_types: DataFrame)
     """Scoring and dismissals for every listed pitch type, and together for matches on any other."""
     how = F.col("how")
     per_match = (
-        feed.balls(where=is_regular(), runs=ball_runs(), how=F.when(is_wicket(), fold("wicket_type")))
+        feed.unordered(where=is_regular(), runs=ball_runs(), how=F.when(is_wicket(), fold("wicket_type")))
         .groupBy("match_id")
         .agg(
             F.count("*").alias("balls"),

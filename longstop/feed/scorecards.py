@@ -34,7 +34,7 @@ _INNINGS = ["match_id", "innings"]
 
 def batting_cards(feed: BallFeed) -> DataFrame:
     """One row per batter and innings: place in the order, runs, balls, boundaries and how it ended."""
-    batting_order = Ordering(_INNINGS, ["first_seen"], 2 * feed.longest_match)
+    batting_order = Ordering(_INNINGS, ["first_seen"], feed.outsize_matches)
     return batting_order.annotate(_batting_lines(feed, is_in_play()), position=place()).select(
         *_INNINGS,
         "player",
@@ -147,7 +147,7 @@ def super_overs(feed: BallFeed) -> DataFrame:
     """Both sides' runs and the winner of each super over. A tied one is followed by another."""
     number = F.expr(f"(innings - 1) div {REGULAR_INNINGS}").cast("int").alias("round_no")
     contests = side_by_side(feed.innings_scores(F.col("innings") > REGULAR_INNINGS), number)
-    contests = Ordering(["match_id"], ["round_no"], feed.longest_match).annotate(contests, then=following("round_no"))
+    contests = Ordering.measured(contests, ["match_id"], ["round_no"]).annotate(contests, then=following("round_no"))
     is_last = F.col("then").isNull()
     sides = ["first_team", "first_runs", "second_team", "second_runs"]
     return contests.select("match_id", "round_no", *sides, higher_scorer().alias("winner"), is_last.alias("is_last"))

@@ -1,4 +1,4 @@
-"""A many-to-one join that spreads its hot keys over many tasks.
+"""Joins that hold up under hot keys and wide rows.
 
 Adaptive execution splits a skewed join only if both sides come straight from a shuffle. It leaves
 alone the common case of joining rows to a summary of themselves, which is already grouped by the key.
@@ -9,34 +9,42 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from longstop.operators.ordered import group_limit
+from longstop.operators.groups import group_limit, large_groups
 
-# Only the largest keys are spread, which bounds what is collected and broadcast. Any other key has
-# at most this fraction of the rows, and is joined like all the rest.
-_MOST_HOT_KEYS = 1000
 _MOST_SALTS = 10_000
+_BITMAP_WORDS = 1 << 22
 
 
 def salted_join(
     rows: DataFrame, lookup: DataFrame, keys: list[str], how: str = "inner", sized_by: DataFrame | None = None
 ) -> DataFrame:
-    """An inner, left or semi join of ``rows`` to a ``lookup`` that has few rows per key.
+    """An inner, left, semi or anti join of ``rows`` to a ``lookup`` that has few rows per key.
 
     The hot keys are found by counting ``sized_by``, a cheaper table with like shares of them, or
     else ``rows``. Without any, this is a plain join. The salt is a hash of the row, so a task that
     is retried sends every row the same way.
     """
-    limit = group_limit(rows.sparkSession)
-    sizes = (rows if sized_by is None else sized_by).groupBy(*keys).agg(F.count("*").alias("_size"))
-    salts = F.least(F.ceil(F.col("_size") / limit), F.lit(_MOST_SALTS)).alias("_salts")
-    hot = sizes.where(F.col("_size") > limit).orderBy(F.desc("_size")).limit(_MOST_HOT_KEYS)
-    hot_keys = hot.select(*keys, salts).toArrow()
-    if not hot_keys.num_rows:
+    hot = large_groups(rows if sized_by is None else sized_by, *keys)
+    if not hot:
         return rows.join(lookup, keys, how)
+    salts = F.least(F.ceil(F.col("_size") / group_limit(rows.sparkSession)), F.lit(_MOST_SALTS)).alias("_salts")
 
     def with_salts(side: DataFrame) -> DataFrame:
-        return side.join(F.broadcast(rows.sparkSession.createDataFrame(hot_keys)), keys, "left").fillna(1, ["_salts"])
+        return side.join(hot.sizes.select(*keys, salts), keys, "left").fillna(1, ["_salts"])
 
     spread = with_salts(rows).withColumn("_salt", F.pmod(F.xxhash64(*rows.columns), "_salts"))
     copied = with_salts(lookup).withColumn("_salt", F.explode(F.sequence(F.lit(0), F.col("_salts") - 1)))
     return spread.join(copied.drop("_salts"), [*keys, "_salt"], how).drop("_salt", "_salts")
+
+
+def with_ids(rows: DataFrame, wanted: DataFrame, column: str) -> DataFrame:
+    """The wide ``rows`` whose serial number in ``column`` is among the ``wanted``.
+
+    A bitmap of at most ``_BITMAP_WORDS`` words is broadcast to drop the other rows where they are
+    read. Numbers 268 million apart share a bit, so an exact join follows on what is left.
+    """
+    word = F.pmod(F.shiftright(column, 6), F.lit(_BITMAP_WORDS))
+    bit = F.expr(f"shiftleft(1L, int({column} & 63))")
+    bitmap = wanted.groupBy(word.alias("_word")).agg(F.bit_or(bit).alias("_bits"))
+    is_marked = (word == F.col("_word")) & (bit.bitwiseAND(F.col("_bits")) != 0)
+    return rows.join(F.broadcast(bitmap), is_marked, "left_semi").join(wanted, column, "left_semi")

@@ -30,7 +30,7 @@ def nearest_neighbours(points: DataFrame, count: int, lines: int = 6, block_rows
     sites = materialize(_sites(points, wanted), "sites")
     site_count = sites.count()
     block_count = max(1, site_count // max(block_rows, wanted))
-    lined_up = sites.withColumn("line", F.explode(F.sequence(F.lit(1), F.lit(lines if block_count > 1 else 1))))
+    lined_up = sites.withColumn("line", F.explode(F.sequence(F.lit(1), F.lit(lines))))
     keyed = lined_up.withColumn("key", _z_order_key("line", "point"))
     position = (F.col("position") - 1) % max(site_count, 1)
     found = (

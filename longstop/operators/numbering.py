@@ -12,20 +12,13 @@ from longstop.sources.storage import materialize
 
 
 def number_rows(rows: DataFrame, order: list[Column | str], name: str) -> DataFrame:
-    """Number all rows from 1 in the given order, which must not have ties."""
-    return close_gaps(materialize(mark_order(rows.orderBy(*order)), "sorted"), name)
+    """Number all rows from 1 in the given order, which must not have ties.
 
-
-def mark_order(sorted_rows: DataFrame) -> DataFrame:
-    """Note each row's partition and its place there. Cache or write the result before ``close_gaps``."""
-    return sorted_rows.withColumns({"_partition": F.spark_partition_id(), "_id": F.monotonically_increasing_id()})
-
-
-def close_gaps(marked: DataFrame, name: str) -> DataFrame:
-    """Turn the marks of ``mark_order`` into consecutive numbers from 1.
-
-    Only one summary per shuffle partition is collected and broadcast, however many rows there are.
+    The sorted rows are stored with their partition and their place there. Only one summary per
+    shuffle partition is collected and broadcast, however many rows there are.
     """
+    marks = {"_partition": F.spark_partition_id(), "_id": F.monotonically_increasing_id()}
+    marked = materialize(rows.orderBy(*order).withColumns(marks), "sorted")
     spans = sorted(marked.groupBy("_partition").agg(F.min("_id").alias("least"), F.count("*").alias("size")).collect())
     firsts = accumulate((span.size for span in spans), initial=1)
     shifts = pa.table(

@@ -1,8 +1,8 @@
 """Running totals and neighbouring values within ordered groups of any size.
 
 A window function gives each group to one task, which fails once a team or a player holds a good
-share of a large table. ``Ordering`` uses a plain window only when it knows that every group is
-small. Otherwise it sorts the table across the cluster and cuts it into blocks of equal size. Each
+share of a large table. ``Ordering`` uses a plain window for the groups that it knows to be small.
+It sorts the rows of the others across the cluster and cuts them into blocks of equal size. Each
 block is then worked on alone, helped by copies of the few rows next to it and by the totals of
 the blocks before it. Both ways give the same rows.
 """
@@ -13,26 +13,14 @@ from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 from math import isqrt
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window, WindowSpec
+from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from longstop.functions.coerce import zero_if_null
+from longstop.operators.groups import LargeGroups, group_limit, large_groups
+from longstop.operators.joins import salted_join
 from longstop.operators.numbering import number_rows
 
-GROUP_LIMIT_SETTING = "spark.longstop.maxRowsPerGroup"
-DEFAULT_GROUP_LIMIT = 100_000
-
-
-def group_limit(spark: SparkSession) -> int:
-    """The most rows of one group that a single task is given."""
-    return int(spark.conf.get(GROUP_LIMIT_SETTING, str(DEFAULT_GROUP_LIMIT)))
-
-
-def largest_group(rows: DataFrame, *keys: str) -> int:
-    """The number of rows that share the most frequent value of ``keys``."""
-    largest = rows.groupBy(*keys).count().select("count").orderBy(F.desc("count")).first()
-    return largest[0] if largest else 0
-
 
 @dataclass(frozen=True)
 class Step:
@@ -43,6 +31,7 @@ class Step:
     looks_back: int = 0
     looks_ahead: int = 0
     is_cumulative: bool = False
+    whole_group: Callable[[Column], Column] | None = None
 
 
 def total_through(value: Column | str) -> Step:
@@ -80,28 +69,42 @@ def following(value: Column | str) -> Step:
     return Step(_column(value), lambda v, window: F.lead(v).over(window), looks_ahead=1)
 
 
+def of_group(aggregate: Callable[[Column], Column], value: Column | str) -> Step:
+    """An aggregate, such as a sum or a minimum, over all rows of the group."""
+    all_rows = Window.unboundedPreceding, Window.unboundedFollowing
+    return Step(_column(value), lambda v, window: aggregate(v).over(window.rowsBetween(*all_rows)), whole_group=aggregate)
+
+
 @dataclass(frozen=True)
 class Ordering:
     """Groups of rows with equal non-null ``keys``, each sorted by ``order``, which must not have ties.
 
-    ``largest`` is any upper bound on the number of rows in a group.
+    ``large`` tells, by some or all of the keys, which groups may be too large for one task.
     """
 
     keys: Sequence[str]
     order: Sequence[Column | str]
-    largest: int
+    large: LargeGroups
 
     @classmethod
-    def measured(cls, rows: DataFrame, keys: Sequence[str], order: Sequence[Column | str]) -> Ordering:
-        """An ordering for ``rows``, or for any table with no more rows per key."""
-        return cls(keys, order, largest_group(rows, *keys))
+    def measured(
+        cls, rows: DataFrame, keys: Sequence[str], order: Sequence[Column | str], at_most: int | None = None
+    ) -> Ordering:
+        """An ordering for ``rows``, or for any table with no more rows per key.
+
+        Nothing is counted if groups are known to have ``at_most`` a number of rows that a task can take.
+        """
+        is_plainly_small = at_most is not None and at_most <= group_limit(rows.sparkSession)
+        return cls(keys, order, LargeGroups(at_most) if is_plainly_small else large_groups(rows, *keys))
 
     def annotate(self, rows: DataFrame, **steps: Step) -> DataFrame:
         """Add one column for each step."""
-        if self.largest > group_limit(rows.sparkSession):
-            return self._annotate_in_blocks(rows, steps)
         window = Window.partitionBy(*self.keys).orderBy(*self.order)
-        return rows.withColumns({name: step.evaluate(step.value, window) for name, step in steps.items()})
+        by_window = {name: step.evaluate(step.value, window) for name, step in steps.items()}
+        if not self.large:
+            return rows.withColumns(by_window)
+        ordinary, large = self.large.split(rows)
+        return ordinary.withColumns(by_window).unionByName(self._annotate_in_blocks(large, steps))
 
     def number_stretches(self, rows: DataFrame, value: str, name: str, **steps: Step) -> DataFrame:
         """Number each group's unbroken stretches of equal ``value`` from 1, and add any other steps."""
@@ -114,7 +117,7 @@ class Ordering:
         back = max(step.looks_back for step in steps.values())
         ahead = max(step.looks_ahead for step in steps.values())
         # The square root keeps a group's list of blocks as short as a block.
-        block_rows = max(group_limit(rows.sparkSession), isqrt(self.largest), back, ahead)
+        block_rows = max(group_limit(rows.sparkSession), isqrt(self.large.largest), back, ahead)
 
         def block_at(offset: int) -> Column:
             return F.expr(f"(_position + {offset}) div {block_rows}")
@@ -138,6 +141,10 @@ class Ordering:
             result = result.join(carried, [*self.keys, "_block"], "left").withColumns(
                 {name: F.col(name) + zero_if_null(F.col("_carried")[name]) for name in cumulative}
             )
+        wholes = {name: step.whole_group(F.col(name)).alias(name) for name, step in steps.items() if step.whole_group}
+        if wholes:
+            summaries = numbered.groupBy(*self.keys).agg(*wholes.values())
+            result = salted_join(result.drop(*wholes), summaries, list(self.keys), sized_by=numbered)
         return result.select(*inputs.columns)
 
     def _carried(self, blocked: DataFrame, names: list[str]) -> DataFrame:

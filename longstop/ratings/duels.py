@@ -21,7 +21,7 @@ def duel_links(feed: BallFeed) -> DataFrame:
     """
     striker, bowler = F.col("striker"), F.col("bowler")
     duels = (
-        feed.balls(
+        feed.unordered(
             "striker",
             "bowler",
             where=is_in_play() & (striker != bowler),

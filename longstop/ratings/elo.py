@@ -38,10 +38,11 @@ def elo_ratings(sheets: DataFrame, slice_rows: int = 1_000_000) -> DataFrame:
         .withColumns(dict.fromkeys(_RATINGS, F.lit(START_RATING)))
     )
     schedule = Ordering.measured(games, ["competition"], ["match_date", "match_id"])
-    if schedule.largest <= slice_rows:
+    turns = schedule.large.largest
+    if turns <= slice_rows:
         rated = _play(games)
     else:
-        rated = _play_in_slices(schedule.annotate(games, turn=place()), schedule.largest, slice_rows)
+        rated = _play_in_slices(schedule.annotate(games, turn=place()), turns, slice_rows)
     return rated.select("match_id", "competition", *_RATINGS)
 
 

@@ -37,7 +37,7 @@ def sides(contests: DataFrame) -> DataFrame:
 def scored_sides(contests: DataFrame, feed: BallFeed) -> DataFrame:
     """The ``sides`` with ``SIDE_TOTALS``: the team's batting (for) and its opponent's (against), super overs aside."""
     batting = (
-        feed.balls("batting_team", where=is_regular(), runs=ball_runs(), wicket=is_wicket())
+        feed.unordered("batting_team", where=is_regular(), runs=ball_runs(), wicket=is_wicket())
         .groupBy("match_id", "batting_team")
         .agg(F.sum("runs").alias("runs"), F.count("*").alias("balls"), F.count_if("wicket").alias("wickets"))
     )

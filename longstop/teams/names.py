@@ -6,15 +6,31 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from longstop.operators.graphs import follow_links
+from longstop.operators.groups import group_limit
 from longstop.operators.joins import salted_join
 
 
 def renamed(rows: DataFrame, name_map: DataFrame, *columns: str) -> DataFrame:
-    """Replace the names in ``columns`` by their entry in the map, once. Names without an entry stay."""
+    """Replace the names in ``columns`` by their entry in the map, once. Names without an entry stay.
+
+    One team can have a large share of the rows. So a map that fits a task is broadcast, and a larger one is salted.
+    """
+    is_small = name_map.count() <= group_limit(rows.sparkSession)
+    result = rows
     for column in columns:
         entries = name_map.select(F.col("raw_team").alias(column), F.col("canonical_team").alias("_new_name"))
-        rows = rows.join(entries, column, "left").withColumn(column, F.coalesce("_new_name", column)).drop("_new_name")
-    return rows
+        if is_small:
+            result = result.join(F.broadcast(entries), column, "left")
+        else:
+            result = salted_join(result, entries, [column], "left", sized_by=rows)
+        result = result.withColumn(column, F.coalesce("_new_name", column)).drop("_new_name")
+    return result
+
+
+def final_name_map(name_map: DataFrame) -> DataFrame:
+    """A name map that leads in one step to where any chain of renames ends, and tells if that is ``in_loop``."""
+    ends = follow_links(name_map.select("raw_team", "canonical_team").toDF("node", "next"))
+    return ends.toDF("raw_team", "canonical_team", "in_loop")
 
 
 def final_names(name_map: DataFrame, sheets: DataFrame) -> DataFrame:
@@ -22,8 +38,8 @@ def final_names(name_map: DataFrame, sheets: DataFrame) -> DataFrame:
 
     Where entries go in a circle, its least name is taken and ``in_loop`` is true.
     """
-    ends = follow_links(name_map.select("raw_team", "canonical_team").toDF("node", "next"))
-    final_map = ends.select("node", "end").toDF("raw_team", "canonical_team")
+    ends = final_name_map(name_map)
+    final_map = ends.drop("in_loop")
     pairings = sheets.groupBy("team1", "team2").count()
     sheet_counts = (
         renamed(pairings, final_map, "team1", "team2")
@@ -31,7 +47,7 @@ def final_names(name_map: DataFrame, sheets: DataFrame) -> DataFrame:
         .groupBy("final_team")
         .agg(F.sum("count").alias("sheets"))
     )
-    mapped = ends.select(F.col("node").alias("team"), "end", "in_loop")
+    mapped = ends.toDF("team", "end", "in_loop")
     playing = pairings.select(F.explode(F.array("team1", "team2")).alias("team")).dropna().distinct()
     teams = mapped.join(playing, "team", "full").withColumn("final_team", F.coalesce("end", "team"))
     counted = salted_join(teams, sheet_counts, ["final_team"], "left", sized_by=final_map.toDF("team", "final_team"))

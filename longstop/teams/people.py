@@ -30,9 +30,9 @@ def lineup_experience(squads: DataFrame, sheets: DataFrame) -> DataFrame:
         .agg(F.count_distinct("match_id").alias("caps"))
         .withColumn("caps", zero_if_null(F.sum("caps").over(earlier_days(["person_id"], "match_date", None))))
     )
-    lineups = Ordering(["team"], ["match_date", "match_id"], largest=sheets.count()).annotate(
-        played.select("match_id", "team", "match_date").distinct(), last_match=previous("match_id")
-    )
+    fielded = played.select("match_id", "team", "match_date").distinct()
+    by_date = Ordering.measured(fielded, ["team"], ["match_date", "match_id"])
+    lineups = by_date.annotate(fielded, last_match=previous("match_id"))
     last_time = played.select(F.col("match_id").alias("last_match"), "team", "person_id", F.lit(True).alias("kept"))
     return (
         played.join(caps, ["person_id", "match_date"])
@@ -64,27 +64,30 @@ def team_spells(squads: DataFrame, sheets: DataFrame, name_map: DataFrame) -> Da
     )
 
 
-def identities(squads: DataFrame) -> DataFrame:
-    """Each registry id with its identity: all ids that any chain of shared names within a team joins to it.
+def identity_roots(squads: DataFrame) -> DataFrame:
+    """``(person_id, root)`` for each registry id that a chain of shared names within a team joins to a lesser one.
 
     The ids under one name are linked to the least of them and not to each other, so a common name
     costs as many links as it has ids.
     """
-    registered = squads.where(F.col("person_id").isNotNull())
-    name = F.when(has_text("player"), fold("player")).alias("name")
-    spellings = registered.select("team", "player", "person_id").distinct()
-    listings = materialize(spellings.select("team", name, "person_id"), "listings")
-    named = listings.dropna()
+    spellings = squads.select("team", "player", "person_id").distinct().where(has_text("player"))
+    named = materialize(spellings.select("team", fold("player").alias("name"), "person_id").dropna(), "listings")
     hubs = named.groupBy("team", "name").agg(F.min("person_id").alias("hub"))
     links = salted_join(named, hubs, ["team", "name"]).select("person_id", "hub")
-    roots = connected_components(links).toDF("person_id", "root")
+    return connected_components(links).toDF("person_id", "root")
+
 
-    def identified(rows: DataFrame) -> DataFrame:
-        return rows.join(roots, "person_id", "left").withColumn("identity_id", F.coalesce("root", "person_id"))
+def identified(rows: DataFrame, roots: DataFrame) -> DataFrame:
+    """Add to each ``person_id`` its ``identity_id``: the least id of the same person, by ``identity_roots``."""
+    return rows.join(roots, "person_id", "left").withColumn("identity_id", F.coalesce("root", "person_id")).drop("root")
 
-    people = identified(listings.select("person_id").distinct())
+
+def identities(squads: DataFrame) -> DataFrame:
+    """Each registry id with its identity, and how many ids and matches that identity has."""
+    registered, roots = squads.where(F.col("person_id").isNotNull()), identity_roots(squads)
+    people = identified(registered.select("person_id").distinct(), roots)
     id_counts = people.groupBy("identity_id").agg(F.count("*").alias("id_count"))
-    match_counts = identified(registered).groupBy("identity_id").agg(F.count_distinct("match_id").alias("match_count"))
-    counts = id_counts.join(match_counts, "identity_id")
+    by_identity = identified(registered, roots).groupBy("identity_id")
+    counts = id_counts.join(by_identity.agg(F.count_distinct("match_id").alias("match_count")), "identity_id")
     counted = salted_join(people, counts, ["identity_id"], sized_by=roots.toDF("person_id", "identity_id"))
     return counted.select("person_id", "identity_id", "id_count", "match_count")

@@ -5,7 +5,7 @@ from pathlib import Path
 
 import pytest
 
-from longstop.operators.ordered import GROUP_LIMIT_SETTING
+from longstop.operators.groups import GROUP_LIMIT_SETTING
 from longstop.session import get_session
 from tests.helpers import write_tables
 from tests.odd_tables import odd_tables
@@ -25,6 +25,8 @@ def spark():
 
 @pytest.fixture(scope="session")
 def data_root():
+    if "TEST_DATA_DIR" not in os.environ:
+        pytest.fail("Set TEST_DATA_DIR to the folder that holds sf0.001, sf0.01 and sf0.1.", pytrace=False)
     return Path(os.environ["TEST_DATA_DIR"])
 
 

@@ -2,17 +2,17 @@
 
 import math
 import random
+from unittest import mock
 
 import pytest
 from pyspark.sql import functions as F
 
-from longstop.operators import ordered
-from longstop.operators.actions import cached
+from longstop.operators import groups, ordered
 from longstop.operators.fixed_point import solve
 from longstop.operators.graphs import connected_components, follow_links
-from longstop.operators.joins import salted_join
+from longstop.operators.joins import salted_join, with_ids
 from longstop.operators.neighbours import nearest_neighbours
-from longstop.operators.numbering import close_gaps, mark_order, number_rows
+from longstop.operators.numbering import number_rows
 from tests.helpers import assert_same_rows, rows_of
 
 
@@ -21,17 +21,26 @@ def test_rows_are_numbered_without_gaps(spark, as_if_huge):
     assert_same_rows(numbered, [(value, n) for n, value in enumerate(range(2997, -1, -3), 1)])
 
 
-def test_row_numbers_hold_when_cached_partitions_are_lost(spark, as_if_huge):
-    with cached(mark_order(spark.range(0, 3000, 1, 5).orderBy(F.desc("id")))) as marked:
-        numbered = close_gaps(marked, "n")
-        for held in spark.sparkContext._jsc.getPersistentRDDs().values():
-            held.unpersist(True)
-        assert_same_rows(numbered, [(value, 3000 - value) for value in range(3000)])
+@pytest.mark.parametrize("most_broadcast", [1, 1000])
+def test_only_the_large_groups_are_sorted_across_the_cluster(spark, configure, monkeypatch, most_broadcast):
+    configure(groups.GROUP_LIMIT_SETTING, "10")
+    monkeypatch.setattr(groups, "_MOST_BROADCAST_GROUPS", most_broadcast)
+    rows = spark.range(100).withColumn("key", F.when(F.col("id") < 40, F.col("id") % 2).otherwise(F.col("id")))
+    with mock.patch.object(ordered, "number_rows", wraps=number_rows) as sorting:
+        placed = ordered.Ordering.measured(rows, ["key"], ["id"]).annotate(rows, place=ordered.place())
+    assert sorting.call_args.args[0].count() == 40
+    assert_same_rows(placed.drop("key"), [(value, value // 2 + 1 if value < 40 else 1) for value in range(100)])
+
+
+def test_ids_that_share_a_bit_are_still_told_apart(spark, as_if_huge):
+    ids = [-1, 0, 63, 64, 1 << 28, (1 << 28) + 63, -(1 << 63)]
+    rows, wanted = (spark.createDataFrame(zip(values), "id long") for values in (ids, ids[::2]))
+    assert_same_rows(with_ids(rows, wanted, "id"), list(zip(ids[::2])))
 
 
 @pytest.mark.parametrize("limit", [1, 40, 10_000])
 def test_steps_along_groups_of_very_different_sizes(spark, configure, limit):
-    configure(ordered.GROUP_LIMIT_SETTING, str(limit))
+    configure(groups.GROUP_LIMIT_SETTING, str(limit))
     rng = random.Random(limit)
     groups = {
         key: [rng.choice([None, -2, 0, 5]) for _ in range(size)] for key, size in enumerate([1, 400, 2, 30, 1, 90])
@@ -49,13 +58,15 @@ def test_steps_along_groups_of_very_different_sizes(spark, configure, limit):
         last_25=ordered.total_of_last(25, "value"),
         two_back=ordered.previous("value", 2),
         ahead=ordered.following("value"),
+        last=ordered.of_group(F.max, "at"),
     )
 
     def expected(key, at, value):
         values = groups[key]
         totals = (sum(filter(None, part)) for part in (values[: at + 1], values[:at], values[max(at - 25, 0) : at]))
         stretch = 1 + sum(values[i] != values[i + 1] for i in range(at))
-        return key, at, value, at + 1, *totals, [None, None, *values][at], [*values, None][at + 1], stretch
+        neighbours = [None, None, *values][at], [*values, None][at + 1]
+        return key, at, value, at + 1, *totals, *neighbours, len(values) - 1, stretch
 
     assert_same_rows(result, [expected(*row) for row in rows])
 
@@ -72,7 +83,7 @@ def test_a_salted_join_spreads_a_hot_key_and_changes_no_row(spark, as_if_huge, h
 
 
 def test_components_of_long_chains_hubs_and_cycles(spark, configure):
-    configure(ordered.GROUP_LIMIT_SETTING, "50")
+    configure(groups.GROUP_LIMIT_SETTING, "50")
     nodes = random.Random(0).sample(range(1000), 260)
     chain, hub, ring = nodes[:150], nodes[150:250], nodes[250:]
     links = [*zip(chain, chain[1:]), *((hub[0], node) for node in hub), *zip(ring, ring[1:] + ring[:1]), (5000, 5000)]
