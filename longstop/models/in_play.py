@@ -7,12 +7,12 @@ import datetime
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from longstop.feed.balls import RECORD_KEY, BallFeed, is_regular
-from longstop.feed.chases import balls_left, chase_states, chases, runs_needed, wickets_left
-from longstop.functions.cricket import BALLS_PER_INNINGS, TYPICAL_RUNS_PER_BALL, WICKETS_PER_INNINGS
-from longstop.functions.text import has_text
+from longstop.feed.balls import RECORD_KEY, BallFeed
+from longstop.feed.chases import chase_states, chaser_won, match_states
+from longstop.functions.cricket import BALLS_PER_INNINGS, TIE, TYPICAL_RUNS_PER_BALL, WICKETS_PER_INNINGS
+from longstop.functions.text import has_text, is_blank
 from longstop.models.learning import HOLDOUT_FROM, Task, clamp, fit, fit_and_store, store
-from longstop.operators.ordered import following
+from longstop.operators.ordered import Ordering, following
 from longstop.sources.storage import materialize
 from longstop.teams.fixtures import dated
 
@@ -24,6 +24,9 @@ WHOLE_MATCH = Task("in_play_win", _CHASE_FEATURES + _SETTING_FEATURES, label="ch
 
 # Scores beyond this come from faulty records, and tell no more than this does.
 _MOST_RUNS = 400
+_TYPICAL_TARGET = round(BALLS_PER_INNINGS * TYPICAL_RUNS_PER_BALL) + 1
+# An innings' totals before a ball, and what that ball adds to each.
+_BEFORE = {"runs_before": "runs", "balls_before": "is_legal", "wickets_before": "is_wicket"}
 
 
 def chase_win_probability(
@@ -37,31 +40,48 @@ def chase_win_probability(
     return held_out.select(*shown, model.chances()[1].alias("win_probability"))
 
 
-def ball_swings(feed: BallFeed, sheets: DataFrame, models_dir: str) -> DataFrame:
-    """Every ball of the decided matches without rain, with the ``swing`` in the batting side's chance of winning.
+def ball_swings(feed: BallFeed, sheets: DataFrame, rain_targets: DataFrame, models_dir: str) -> DataFrame:
+    """Every ball of innings 1 and 2, with the ``swing`` in the batting side's chance of winning.
 
-    The chance after a ball is the chance before the next, and after the last it is the result. So
-    a match's swings add up to the way from the opening odds to the outcome. The model describes
-    the past and forecasts nothing, so it is fitted to all these matches.
+    The chance after a ball is the chance before the next. After the last it is the result, one half
+    for a tie, and for a match without a known result the chance in the state where it stopped. So a
+    match's swings add up to the way from the opening odds to its end.
+
+    The model describes the past and forecasts nothing, so it is fitted to all decided dry matches.
+    A rain chase is scored against its row of ``rain.revised_targets``, and as a full chase if that
+    has no target. A chase whose first innings is missing is scored against a typical total.
     """
-    is_chase = F.col("innings") == 2
-    decided = chases(feed, sheets).where(F.col("chaser_won").isNotNull())
-    states = feed.join_matches(feed.states("striker", "bowler", where=is_regular()), decided).withColumns(
-        {"runs_needed": runs_needed(), "balls_left": balls_left(), "wickets_left": wickets_left()}
+    revised = rain_targets.where("allotment_is_certain").select(
+        "match_id", "revised_target", "first_allotted", "balls_allotted"
     )
-    features = [
-        F.when(applies, value).otherwise(0.0).alias(name)
-        for applies, of_innings in ((is_chase, _chase_features()), (~is_chase, _setting_features()))
-        for name, value in of_innings.items()
-    ]
+    states = feed.join_matches(match_states(feed, "striker", "bowler"), sheets.join(revised, "match_id", "left"), "left")
+    is_chase = F.col("innings") == 2
+    allotted = F.when(is_chase, F.col("balls_allotted")).otherwise(F.col("first_allotted"))
     kept = [*RECORD_KEY, "innings", "season", "striker", "bowler"]
-    rows = materialize(states.select(*kept, "chaser_won", *features), WHOLE_MATCH.name)
-    model = fit(WHOLE_MATCH, rows)
-    store(rows.sparkSession, model, models_dir, {"training": model.metrics(rows)})
+    balls = materialize(
+        states.select(
+            *kept,
+            *_BEFORE,
+            *_BEFORE.values(),
+            F.coalesce("revised_target", "target", F.lit(_TYPICAL_TARGET)).alias("target"),
+            F.coalesce(allotted, F.lit(BALLS_PER_INNINGS)).alias("allotted"),
+            F.when(F.col("outcome") == TIE, 0.5).otherwise(chaser_won().cast("double")).alias("result"),
+            F.when(is_blank("method") & F.col("target").isNotNull(), chaser_won()).alias("chaser_won"),
+        ),
+        WHOLE_MATCH.name,
+    )
+    before = _with_features(balls)
+    training = before.where(F.col("chaser_won").isNotNull())
+    model = fit(WHOLE_MATCH, training)
+    store(balls.sparkSession, model, models_dir, {"training": model.metrics(training)})
 
-    scored = rows.select(*kept, "chaser_won", model.chances()[1].alias("before"))
-    traced = feed.in_order().annotate(scored, after=following("before"))
-    chasers_gain = F.coalesce("after", F.col("chaser_won").cast("double")) - F.col("before")
+    bowled = before.withColumn("before", model.chances()[1]).withColumns(
+        {total: F.col(total) + F.col(of_ball).cast("long") for total, of_ball in _BEFORE.items()}
+    )
+    scored = _with_features(bowled).select(*kept, "before", F.coalesce("result", model.chances()[1]).alias("if_last"))
+    in_order = Ordering(["match_id"], ["innings", "ball_seq"], feed.outsize_matches)
+    chasers_gain = F.coalesce("after", "if_last") - F.col("before")
+    traced = in_order.annotate(scored, after=following("before"))
     return traced.select(*kept, F.when(is_chase, chasers_gain).otherwise(-chasers_gain).alias("swing"))
 
 
@@ -83,6 +103,23 @@ def win_contributions(swings: DataFrame) -> DataFrame:
     )
 
 
+def _with_features(balls: DataFrame) -> DataFrame:
+    """Add the features of both innings. Those of the innings that a ball isn't in are 0."""
+    is_chase = F.col("innings") == 2
+    remaining = {
+        "runs_needed": F.col("target") - F.col("runs_before"),
+        "balls_left": F.col("allotted") - F.col("balls_before"),
+        "wickets_left": WICKETS_PER_INNINGS - F.col("wickets_before"),
+    }
+    return balls.withColumns(remaining).withColumns(
+        {
+            name: F.when(applies, value).otherwise(0.0)
+            for applies, of_innings in ((is_chase, _chase_features()), (~is_chase, _setting_features()))
+            for name, value in of_innings.items()
+        }
+    )
+
+
 def _chase_features() -> dict[str, Column]:
     """The spread of the runs to come grows with the root of the balls left, so most terms are scaled by it."""
     needed = clamp(F.col("runs_needed"), 0.5, _MOST_RUNS)
@@ -106,7 +143,7 @@ def _setting_features() -> dict[str, Column]:
     wickets = clamp(F.col("wickets_left"), 0, WICKETS_PER_INNINGS)
     return {
         "is_setting": F.lit(1.0),
-        "runs_ahead": clamp(F.col("runs_before"), 0, _MOST_RUNS) - (BALLS_PER_INNINGS - balls) * TYPICAL_RUNS_PER_BALL,
+        "runs_ahead": clamp(F.col("runs_before"), 0, _MOST_RUNS) - (F.col("allotted") - balls) * TYPICAL_RUNS_PER_BALL,
         "balls_in_hand": balls,
         "depth_lost": balls * (1 - F.sqrt(wickets / WICKETS_PER_INNINGS)),
     }

@@ -8,7 +8,7 @@ from longstop.feed.balls import load_feed_and_sheets
 from longstop.models import in_play, next_ball, projection, rain, styles, winner
 from longstop.models.learning import load_model
 from longstop.sources import storage
-from longstop.sources.tables import load_archive, load_deliveries, save
+from longstop.sources.tables import load_archive, load_deliveries, load_if_present, save
 
 
 def train_match_winner_model(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
@@ -41,8 +41,9 @@ def chase_win_probability(spark: SparkSession, data_dir: str, output_dir: str |
 
 def player_win_contribution(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """The chance of winning that each batter and bowler added over their balls, summed by season."""
-    swings = in_play.ball_swings(*load_feed_and_sheets(spark, data_dir), _models_dir(spark, output_dir))
-    return in_play.win_contributions(swings)
+    feed, sheets = load_feed_and_sheets(spark, data_dir)
+    targets = rain.calibrated_targets(feed, sheets, load_if_present(spark, data_dir, "match_allotments"))
+    return in_play.win_contributions(in_play.ball_swings(feed, sheets, targets, _models_dir(spark, output_dir)))
 
 
 def first_innings_projection(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
@@ -62,8 +63,9 @@ def player_style_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def rain_revised_targets(spark: SparkSession, data_dir: str) -> DataFrame:
     """The par score and revised target of every rain-affected chase."""
-    chases = storage.materialize(rain.rain_chases(*load_feed_and_sheets(spark, data_dir)), "rain-chases")
-    return rain.revised_targets(chases, rain.calibrate_decay(chases))
+    feed, sheets = load_feed_and_sheets(spark, data_dir)
+    allotments = load_if_present(spark, data_dir, "match_allotments")
+    return rain.calibrated_targets(feed, sheets, allotments, rain.fit_depths(feed, sheets))
 
 
 def _models_dir(spark: SparkSession, output_dir: str | None) -> str:

@@ -1,87 +1,201 @@
-"""Targets for chases that rain cut short.
+"""Targets and par scores for chases that rain cut short.
 
-The method is that of Duckworth and Lewis (1998). A side with half the balls and all its wickets
-can take more risks, so it is expected to make more than half the runs. The worth of further balls
-decays exponentially, and the target is scaled by the worth of the balls that each side had.
+The method is that of Duckworth and Lewis (1998). A side has two resources, balls and wickets. The
+worth of further balls decays exponentially, and the faster the more wickets are down. The target is
+the first innings' score, scaled by the resources that each side was allowed. Par is that score,
+scaled by the resources that the chasing side has used up.
+
+A target rests only on the overs that the umpires allotted, never on how the chase went.
 """
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+from dataclasses import dataclass
+
+import numpy as np
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from longstop.feed.balls import BallFeed, is_regular, side_by_side
-from longstop.functions.cricket import BALLS_PER_INNINGS, BALLS_PER_OVER, TIE, WICKETS_PER_INNINGS
-from longstop.functions.text import has_text
+from longstop.functions.cricket import BALLS_PER_INNINGS, BALLS_PER_OVER, OVERS_PER_INNINGS, TIE, WICKETS_PER_INNINGS
+from longstop.functions.text import has_text, is_blank
+from longstop.operators.ordered import of_group
+from longstop.sources.storage import materialize
 
 # The decay per ball at which ten overs are worth 57% of twenty, as in the method's standard table.
 STANDARD_DECAY = 0.0045
-_DECAY_GRID = [step / 2000 for step in range(1, 31)]
+# Without innings to learn from, every wicket is taken to be worth the same.
+EVEN_DEPTHS = tuple(1 - lost / WICKETS_PER_INNINGS for lost in range(WICKETS_PER_INNINGS))
+FOLDS = 5
 
+_DECAY_GRID = [step / 10_000 for step in range(1, 151)]
+_DEPTH_GRID = np.linspace(0.01, 1, 100)
 
-def rain_chases(feed: BallFeed, sheets: DataFrame) -> DataFrame:
-    """Both innings' scores in every match that was settled by the rain rule, with the balls allotted to each.
 
-    The feed doesn't say how many overs a side was allowed, so that is taken to be the overs that it
-    began, or all of them for a first innings that was bowled out.
+@dataclass(frozen=True)
+class Resources:
+    """What balls and wickets in hand are worth.
+
+    ``depths[w]`` is the share of its runs that a side with ``w`` wickets down could still make,
+    given all the balls that it wants. A match is judged with the one of ``decays`` for its fold.
     """
-    rainy = sheets.where(has_text("method")).select("match_id", "match_date", "winner", "outcome")
-    scores = feed.joined(rainy, "left_semi").innings_scores(is_regular())
 
-    def balls_begun(side: str) -> Column:
-        overs_begun = F.greatest(F.ceil(F.col(f"{side}_legal_balls") / BALLS_PER_OVER), F.lit(1))
-        return F.least(overs_begun * BALLS_PER_OVER, F.lit(BALLS_PER_INNINGS)).cast("int")
+    decays: Sequence[float] = (STANDARD_DECAY,)
+    depths: Sequence[float] = EVEN_DEPTHS
 
-    bowled_out = F.col("first_wickets") >= WICKETS_PER_INNINGS
+    def worth(self, balls_left: Column, wickets_lost: Column) -> Column:
+        """The resources of a side in the given state, on a row that has a ``match_id``."""
+        decay = F.lit(list(self.decays))[_fold(len(self.decays))]
+        depth = F.get(F.lit(list(self.depths)), wickets_lost.cast("int"))
+        is_over = (wickets_lost >= WICKETS_PER_INNINGS) | (balls_left <= 0)
+        return F.when(is_over, 0.0).otherwise(-depth * F.expm1(-decay * balls_left / depth))
+
+
+def rain_chases(feed: BallFeed, sheets: DataFrame, allotments: DataFrame) -> DataFrame:
+    """Both innings' scores in every match that was settled by the rain rule, with the balls allotted to each.
+
+    An allotment is null if it is unknown. A first innings that began its last possible over had them all.
+    """
+    rainy = sheets.where(has_text("method")).select("match_id", "match_date", "winner", "outcome")
+    scores = side_by_side(feed.joined(rainy, "left_semi").innings_scores(is_regular()))
+    went_the_distance = F.when(_balls_begun("first") == BALLS_PER_INNINGS, BALLS_PER_INNINGS)
     return (
-        side_by_side(scores)
-        .dropna(subset=["first_runs", "second_runs"])
+        scores.dropna(subset=["first_runs", "second_runs"])
         .join(rainy, "match_id")
-        .withColumn("first_allotted", F.when(bowled_out, BALLS_PER_INNINGS).otherwise(balls_begun("first")))
-        .withColumn("balls_allotted", balls_begun("second"))
+        .join(allotments, "match_id", "left")
+        .withColumn("first_allotted", F.coalesce(_balls_allotted("first_overs"), went_the_distance))
+        .withColumn("balls_allotted", _balls_allotted("second_overs"))
     )
 
 
-def calibrate_decay(chases: DataFrame) -> float:
-    """The decay that bears out most declared results, and so is closest to the table that the officials use.
+def fit_depths(feed: BallFeed, sheets: DataFrame) -> Sequence[float]:
+    """The ``depths`` that best explain, by least squares, the runs still to come in dry and finished first innings.
 
-    Among equally good ones, or without any matches, it is the one nearest to ``STANDARD_DECAY``.
-    Fitting it to full innings would mislead: sides with wickets in hand tend to be the better sides.
+    All balls are first reduced to a mean for each count of balls and wickets used: 1,200 rows at most.
     """
-    trials = _with_par(chases.withColumn("decay", F.explode(F.lit(_DECAY_GRID))), F.col("decay"))
-    scored = trials.groupBy("decay").agg(F.count_if("agrees_with_sheet").alias("agreements"))
-    merit = F.struct("agreements", -F.abs(F.col("decay") - STANDARD_DECAY))
-    return scored.agg(F.max_by("decay", merit)).first()[0] or STANDARD_DECAY
+    dry = feed.joined(sheets.where(is_blank("method")), "left_semi")
+    totals = {f"all_{name}": of_group(F.sum, F.col(name).cast("long")) for name in ("runs", "is_legal", "is_wicket")}
+    balls_left = BALLS_PER_INNINGS - F.col("balls_before")
+    reached_last_over = F.col("all_is_legal") > BALLS_PER_INNINGS - BALLS_PER_OVER
+    states = (
+        dry.states(where=F.col("innings") == 1, **totals)
+        .where(reached_last_over | (F.col("all_is_wicket") >= WICKETS_PER_INNINGS))
+        .where((balls_left > 0) & (F.col("wickets_before") < WICKETS_PER_INNINGS))
+        .groupBy(balls_left, "wickets_before")
+        .agg(F.count("*"), F.avg(F.col("all_runs") - F.col("runs_before")))
+        .collect()
+    )
+    if not states:
+        return EVEN_DEPTHS
+    columns = np.array(states).T
+    _, depths = min(_depths_for(decay, *columns) for decay in _DECAY_GRID)
+    return depths
+
+
+def calibrate_decays(chases: DataFrame, folds: int = FOLDS) -> list[float]:
+    """For each fold of the matches, the decay that bears out most declared results in all other folds.
+
+    That brings it closest to the table that the officials use, while no match has a say in its own
+    target. Chases with an unknown allotment count for no decay. Among equally good decays, or
+    without any matches, it is the one nearest to ``STANDARD_DECAY``.
+    """
+    decay = F.col("decay")
+    share = F.expm1(-decay * F.col("balls_allotted")) / F.expm1(-decay * F.col("first_allotted"))
+    agrees = _agrees_with_sheet(F.floor(F.col("first_runs") * share))
+    trials = chases.withColumn("decay", F.explode(F.lit(_DECAY_GRID)))
+    agreements = {(fold, decay): n for fold, decay, n in trials.groupBy(_fold(folds), decay).agg(F.count_if(agrees)).collect()}
+
+    def merit(decay: float, left_out: int) -> tuple[int, float]:
+        borne_out = sum(agreements.get((fold, decay), 0) for fold in range(folds) if fold != left_out)
+        return borne_out, -abs(decay - STANDARD_DECAY)
+
+    return [max(_DECAY_GRID, key=lambda decay: merit(decay, fold)) for fold in range(folds)]
 
 
-def revised_targets(chases: DataFrame, decay: float = STANDARD_DECAY) -> DataFrame:
-    """Each of the ``rain_chases`` with its par score and revised target, and whether they bear out its sheet.
+def revised_targets(chases: DataFrame, resources: Resources = Resources()) -> DataFrame:
+    """Each of the ``rain_chases`` with its revised target, its par after the last ball, and who was ahead of par.
 
-    ``allotment_is_certain`` is false where a chase was won or bowled out and may have had more
-    balls to come. Its target is then a lower bound.
+    Where an allotment is unknown, these are null. The target is then only known to lie between
+    ``target_at_least`` and ``target_at_most``, from the overs that were begun and the most possible.
     """
-    could_go_on = (F.col("second_wickets") < WICKETS_PER_INNINGS) & ~F.col("winner").eqNullSafe(F.col("second_team"))
-    return _with_par(chases, F.lit(decay)).select(
+
+    def fresh(balls: Column) -> Column:
+        return resources.worth(balls, F.lit(0))
+
+    def scaled(chasers: Column, first_allotted: Column) -> Column:
+        return F.floor(F.col("first_runs") * (chasers / fresh(first_allotted)))
+
+    first, second, full = F.col("first_allotted"), F.col("balls_allotted"), F.lit(BALLS_PER_INNINGS)
+    unused = resources.worth(second - F.col("second_legal_balls"), F.col("second_wickets"))
+    extremes = (
+        scaled(fresh(F.coalesce(second, _balls_begun("second"))), F.coalesce(first, full)) + 1,
+        scaled(fresh(F.coalesce(second, full)), F.coalesce(first, _balls_begun("first"))) + 1,
+    )
+    scored = chases.withColumns({"to_tie": scaled(fresh(second), first), "par_score": scaled(fresh(second) - unused, first)})
+    return scored.select(
         "match_id",
         "first_runs",
         "second_runs",
+        "second_wickets",
+        "first_allotted",
         "balls_allotted",
-        (could_go_on | (F.col("balls_allotted") == BALLS_PER_INNINGS)).alias("allotment_is_certain"),
-        "resource_share",
+        F.col("to_tie").isNotNull().alias("allotment_is_certain"),
+        (fresh(second) / fresh(first)).alias("resource_share"),
+        (F.col("to_tie") + 1).alias("revised_target"),
+        F.least(*extremes).alias("target_at_least"),
+        F.greatest(*extremes).alias("target_at_most"),
         "par_score",
-        (F.col("par_score") + 1).alias("revised_target"),
-        "par_winner",
-        "agrees_with_sheet",
+        _leader(F.col("par_score")).alias("par_winner"),
+        _agrees_with_sheet(F.col("to_tie")).alias("agrees_with_sheet"),
     )
 
 
-def _with_par(chases: DataFrame, decay: Column) -> DataFrame:
-    margin = F.col("second_runs") - F.col("par_score")
-    par_winner = F.when(margin > 0, F.col("second_team")).when(margin < 0, F.col("first_team"))
-    agrees = F.when(margin == 0, F.col("outcome") == TIE).otherwise(par_winner == F.col("winner"))
-    share = F.expm1(-decay * F.col("balls_allotted")) / F.expm1(-decay * F.col("first_allotted"))
-    return (
-        chases.withColumn("resource_share", share)
-        .withColumn("par_score", F.floor(F.col("first_runs") * F.col("resource_share")))
-        .withColumns({"par_winner": par_winner, "agrees_with_sheet": F.coalesce(agrees, F.lit(False))})
-    )
+def calibrated_targets(
+    feed: BallFeed, sheets: DataFrame, allotments: DataFrame, depths: Sequence[float] = EVEN_DEPTHS
+) -> DataFrame:
+    """The ``revised_targets`` of a feed, each by a decay from the other matches. ``depths`` bear on par alone."""
+    chases = materialize(rain_chases(feed, sheets, allotments), "rain-chases")
+    return revised_targets(chases, Resources(calibrate_decays(chases), depths))
+
+
+def _depths_for(
+    decay: float, balls_left: np.ndarray, wickets: np.ndarray, counts: np.ndarray, runs: np.ndarray
+) -> tuple[float, list[float]]:
+    """The squared error and the best depths for one decay. Each wicket leaves less depth than the one before."""
+    worth = -_DEPTH_GRID[:, None] * np.expm1(-decay * balls_left / _DEPTH_GRID[:, None])
+    opening = counts * (wickets == wickets.min()) * worth[-1]
+    scale = (opening * runs).sum() / (opening * worth[-1]).sum()
+    errors = counts * (scale * worth - runs) ** 2
+    error, depths = errors[-1, wickets == 0].sum(), [1.0]
+    for lost in range(1, WICKETS_PER_INNINGS):
+        by_depth = errors[:, wickets == lost].sum(axis=1)
+        error += by_depth.min()
+        depths.append(min(_DEPTH_GRID[by_depth.argmin()].item(), 0.99 * depths[-1]))
+    return error, depths
+
+
+def _fold(folds: int) -> Column:
+    return F.pmod(F.xxhash64("match_id"), F.lit(folds)).cast("int")
+
+
+def _balls_allotted(overs: str) -> Column:
+    """Scorers sometimes enter the balls in place of the overs. Any other impossible entry is unknown."""
+    entry = F.col(overs)
+    is_in_balls = entry.between(OVERS_PER_INNINGS + 1, BALLS_PER_INNINGS) & (entry % BALLS_PER_OVER == 0)
+    return F.when(entry.between(1, OVERS_PER_INNINGS), entry * BALLS_PER_OVER).when(is_in_balls, entry)
+
+
+def _balls_begun(side: str) -> Column:
+    overs_begun = F.greatest(F.ceil(F.col(f"{side}_legal_balls") / BALLS_PER_OVER), F.lit(1))
+    return F.least(overs_begun * BALLS_PER_OVER, F.lit(BALLS_PER_INNINGS)).cast("int")
+
+
+def _leader(to_tie: Column) -> Column:
+    margin = F.col("second_runs") - to_tie
+    return F.when(margin > 0, F.col("second_team")).when(margin < 0, F.col("first_team"))
+
+
+def _agrees_with_sheet(to_tie: Column) -> Column:
+    agrees = F.when(F.col("second_runs") == to_tie, F.col("outcome") == TIE).otherwise(_leader(to_tie) == F.col("winner"))
+    return F.when(to_tie.isNotNull(), F.coalesce(agrees, F.lit(False)))

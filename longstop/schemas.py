@@ -31,6 +31,7 @@ _MATCH_FACTS = {"venue": STRING, "date": DATE, **dict.fromkeys(FLAGS, BOOLEAN)}
 _PACE = {"balls": LONG, "overs": DOUBLE, "run_rate": DOUBLE}
 
 MATCH_FILES = table(file_name=STRING, content=BINARY)
+MANIFEST = table(folder=STRING, file_name=STRING, bytes=LONG, modified_ns=LONG)
 MATCH_FILE_DROPS = table(drop_id=LONG, file_name=STRING, issued_at=TIMESTAMP, content=BINARY)
 ISSUES = table(match_id=STRING, issued_at=TIMESTAMP, drop_id=LONG)
 
@@ -86,6 +87,7 @@ MATCH_SHEETS = table(
     method=STRING,
 )
 SQUAD_RECORDS = table(match_id=LONG, team=STRING, player=STRING, person_id=STRING)
+MATCH_ALLOTMENTS = table(match_id=LONG, first_overs=INT, second_overs=INT)
 TEAM_NAME_MAP = table(raw_team=STRING, canonical_team=STRING)
 PITCH_TYPES = table(pitch_type=STRING, description=STRING)
 
@@ -104,6 +106,7 @@ TABLES = {
     "ball_records": BALL_RECORDS,
     "match_sheets": MATCH_SHEETS,
     "squad_records": SQUAD_RECORDS,
+    "match_allotments": MATCH_ALLOTMENTS,
     "team_name_map": TEAM_NAME_MAP,
     "pitch_types": PITCH_TYPES,
 }

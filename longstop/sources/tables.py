@@ -20,6 +20,12 @@ def load(spark: SparkSession, folder: str, name: str) -> DataFrame:
     return read_table(spark, table_path(folder, name), schemas.TABLES[name])
 
 
+def load_if_present(spark: SparkSession, folder: str, name: str) -> DataFrame:
+    """Like ``load``, for a table that a folder may lack. It then has no rows."""
+    is_present = storage.exists(spark, table_path(folder, name))
+    return load(spark, folder, name) if is_present else empty_table(spark, schemas.TABLES[name])
+
+
 def archive_path(spark: SparkSession, folder: str, name: str) -> str:
     """Where a base table lies: under the name that the ingest gives it, or else with ``stored_`` in front."""
     paths = table_path(folder, name), table_path(folder, f"stored_{name}")
@@ -56,11 +62,11 @@ def read_table(spark: SparkSession, path: str, schema: StructType | None = None)
     return spark.read.parquet(path) if schema is None else spark.read.schema(schema).parquet(path).select(*schema.names)
 
 
-def write_table(rows: DataFrame, path: str) -> DataFrame:
-    """Write a Parquet folder in place of any earlier one, and return it as written."""
+def write_table(rows: DataFrame, path: str, *folder_columns: str) -> DataFrame:
+    """Write a Parquet folder in place of any earlier one, split by ``folder_columns``, and return it as written."""
     # Restarts tell finished tables by their marker, which some clusters turn off by default.
     writer = rows.write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "true")
-    writer.mode("overwrite").parquet(path)
+    writer.option("partitionOverwriteMode", "static").parquet(path, "overwrite", list(folder_columns) or None)
     return rows.sparkSession.read.schema(rows.schema).parquet(path)
 
 

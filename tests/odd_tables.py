@@ -17,7 +17,7 @@ NUMBER_TEXTS = ["0", "1", "4", "6"] * 6 + ["", "x", "3.9", "-2.5", "1e1", "nan",
 
 
 def odd_tables(seed):
-    """All nine tables, as lists of dictionaries."""
+    """All ten tables, as lists of dictionaries."""
     rng = random.Random(seed)
     return {
         "match_files": _match_files(rng),
@@ -41,6 +41,10 @@ def odd_tables(seed):
         "pitch_types": [
             {"pitch_type": name, "description": text} for name, text in [("dry", "Dusty"), ("green", None), ("mat", "")]
         ],
+        "match_allotments": [
+            {"match_id": number, **{name: _or_null(rng, [20, 20, 8, 60, 0, -3, 2**31 - 1]) for name in ("first_overs", "second_overs")}}
+            for number in range(0, 90, 2)
+        ],
     }
 
 

@@ -8,8 +8,10 @@ from pyspark.sql import functions as F
 
 from longstop.feed.balls import BallFeed, load_feed_and_sheets
 from longstop.feed.sql import CHASE_STATES, WITH_FEED
+from longstop.functions.text import has_text
 from longstop.models import in_play, next_ball, queries, rain, styles, winner
 from longstop.models.learning import Task, fit, load_model, store
+from longstop.sources.tables import load
 from tests.helpers import NOON, assert_same_rows, frame, rows_of, run_sql
 
 DECIDED = """(SELECT *, winner = team1 AS team1_won FROM match_sheets
@@ -180,14 +182,65 @@ def test_next_ball_features_know_nothing_of_the_ball_itself_or_later_ones(spark,
     )
 
 
-def test_swings_lead_to_the_result_and_are_shared_out_in_full(spark, data_dir, tmp_path):
+def test_a_chases_chance_knows_nothing_of_the_ball_itself_later_ones_or_the_result(spark, data_dir, tmp_path):
     feed, sheets = load_feed_and_sheets(spark, data_dir)
-    swings = in_play.ball_swings(feed, sheets, tmp_path)
+    real = in_play.chase_win_probability(feed, sheets, tmp_path).drop("chaser_won")
+    match_id, ball_seq = real.where("balls_left = 90").select("match_id", "ball_seq").first()
+    in_match = F.col("match_id") == match_id
+    sixes = F.when(in_match & (F.col("ball_seq") >= ball_seq), 6).otherwise(F.col("runs_off_bat"))
+    loser = F.when(F.col("winner") == F.col("team1"), F.col("team2")).otherwise(F.col("team1"))
+    other_feed = BallFeed(feed.records.withColumn("runs_off_bat", sixes))
+    other_sheets = sheets.withColumn("winner", F.when(in_match, loser).otherwise(F.col("winner")))
+    altered = in_play.chase_win_probability(other_feed, other_sheets, tmp_path).drop("chaser_won")
+    assert_same_rows(*(chances.where(~in_match | (F.col("ball_seq") <= ball_seq)) for chances in (real, altered)))
+    assert rows_of(real) != rows_of(altered)
+
+
+def played(match_id, first, second, wickets=0):
+    """The records of a made-up match in which A and then B score the given runs, and B's first balls take wickets."""
+    return [
+        {
+            "match_id": match_id,
+            "ball_seq": ball_seq,
+            "innings": 1 + (ball_seq >= len(first)),
+            "batting_team": "AB"[ball_seq >= len(first)],
+            "striker": f"batter {match_id}",
+            "bowler": f"bowler {match_id}",
+            "runs_off_bat": runs,
+            "wicket_type": "bowled" if 0 <= ball_seq - len(first) < wickets else None,
+            "received_at": NOON,
+        }
+        for ball_seq, runs in enumerate(first + second)
+    ]
+
+
+def test_swings_cover_every_ball_lead_to_the_result_and_are_shared_out_in_full(spark, data_dir, tmp_path):
+    # A tie, a washout with the chase far ahead, a rain match won on a lower score, and a match without a sheet.
+    extra = {-1: [1] * 120, -2: [3] * 35, -3: [2] * 40, -4: [1] * 6}
+    endings = {-1: {"outcome": "tie"}, -2: {"outcome": "no result"}, -3: {"method": "DLS", "winner": "B"}}
+    feed, sheets = load_feed_and_sheets(spark, data_dir)
+    records = [record for match_id, chase in extra.items() for record in played(match_id, [1] * 120, chase)]
+    feed = BallFeed(feed.records.union(frame(spark, "ball_records", records)))
+    sheets = sheets.union(
+        frame(spark, "match_sheets", [{"match_id": n, "team1": "A", "team2": "B", **end} for n, end in endings.items()])
+    )
+    allotments = frame(spark, "match_allotments", [{"match_id": -3, "first_overs": 20, "second_overs": 10}])
+    swings = in_play.ball_swings(feed, sheets, rain.calibrated_targets(feed, sheets, allotments), tmp_path)
+
     chasers_gain = F.sum(F.when(F.col("innings") == 2, 1).otherwise(-1) * F.col("swing"))
     gains = dict(swings.groupBy("match_id").agg(chasers_gain).collect())
-    results = dict(rows_of(run_sql(f"SELECT DISTINCT match_id, chaser_won FROM {CHASES}", data_dir)))
+    results = dict(rows_of(run_sql(f"SELECT DISTINCT match_id, chaser_won FROM {CHASES}", data_dir))) | {-1: 0.5, -3: 1}
     opening_odds = [results[match_id] - gains[match_id] for match_id in results]
-    assert opening_odds == pytest.approx([opening_odds[0]] * len(gains)) and 0.3 < opening_odds[0] < 0.7
+    assert opening_odds == pytest.approx([opening_odds[0]] * len(results)) and 0.3 < opening_odds[0] < 0.7
+    assert 0.9 < opening_odds[0] + gains[-2] < 1
+    # Against the full target, the last ball would have turned a lost cause into a win.
+    assert abs(swings.where("match_id = -3 AND ball_seq = 159").first().swing) < 0.1
+
+    contributions = in_play.win_contributions(swings)
+    named = feed.records.where("innings IN (1, 2)").where(has_text("striker")).distinct()
+    assert contributions.agg(F.sum("balls_faced")).first()[0] == named.count()
+    credits = dict(contributions.where("player LIKE '% -%'").select("player", "total_contribution").collect())
+    assert all(credits[f"batter {n}"] == pytest.approx(-credits[f"bowler {n}"]) != 0 for n in extra)
 
     events = swings.join(
         feed.records.select("match_id", "ball_seq", "runs_off_bat", "wicket_type"), ["match_id", "ball_seq"]
@@ -198,46 +251,63 @@ def test_swings_lead_to_the_result_and_are_shared_out_in_full(spark, data_dir, t
     assert bowled < 0 < six
 
     balls = swings.toPandas().fillna({"season": "?", "striker": "", "bowler": ""})
-    credited = in_play.win_contributions(swings).toPandas().fillna({"season": "?"}).set_index(["season", "player"])
+    credited = contributions.toPandas().fillna({"season": "?"}).set_index(["season", "player"])
     for role, column, sign in (("striker", "batting_contribution", 1), ("bowler", "bowling_contribution", -1)):
         expected = balls[balls[role].str.strip() != ""].groupby(["season", role]).swing.sum()
         assert np.allclose(credited[column][expected.index], sign * expected)
 
 
+def rain_chases_of(spark, folder):
+    return rain.rain_chases(*load_feed_and_sheets(spark, folder), load(spark, folder, "match_allotments"))
+
+
 def test_rain_targets_mostly_bear_out_the_declared_winners(spark, large_dir):
     rows = queries.rain_revised_targets(spark, large_dir).toPandas()
-    assert rows.match_id.is_unique and len(rows) > 100 and rows.agrees_with_sheet.mean() >= 0.8
+    assert rows.match_id.is_unique and rows.allotment_is_certain.sum() > 100 and rows.agrees_with_sheet.mean() >= 0.85
 
 
 def test_a_rain_rule_calibrated_on_early_matches_holds_for_later_ones(spark, large_dir):
-    chases = rain.rain_chases(*load_feed_and_sheets(spark, large_dir))
-    decay = rain.calibrate_decay(chases.where("match_date < '2019-01-01'"))
-    later = rain.revised_targets(chases.where("match_date >= '2019-01-01'"), decay).toPandas()
+    chases = rain_chases_of(spark, large_dir)
+    resources = rain.Resources(rain.calibrate_decays(chases.where("match_date < '2019-01-01'")))
+    later = rain.revised_targets(chases.where("match_date >= '2019-01-01'"), resources).toPandas()
     assert len(later) > 50 and later.agrees_with_sheet.mean() >= 0.8
 
 
-def test_a_shorter_chase_has_a_lower_target_but_a_higher_rate(spark):
-    lengths = {1: 120, 2: 60, 3: 28}
-    records = [
-        {
-            "match_id": match_id,
-            "ball_seq": seq,
-            "innings": 1 + (seq > 120),
-            "batting_team": "AB"[seq > 120],
-            "runs_off_bat": 1,
-        }
-        for match_id, length in lengths.items()
-        for seq in range(1, 121 + length)
-    ]
-    feed = BallFeed(frame(spark, "ball_records", [{**record, "received_at": NOON} for record in records * 2]))
-    sheets = frame(
-        spark, "match_sheets", [{"match_id": n, "method": "D/L", "winner": "AAAB"[n]} for n in (0, *lengths)]
+def test_no_match_has_a_say_in_the_decay_that_judges_it(spark, large_dir):
+    chases = rain_chases_of(spark, large_dir).where(f"pmod(xxhash64(match_id), {rain.FOLDS}) = 0")
+    own, *others = rain.calibrate_decays(chases)
+    assert own == rain.STANDARD_DECAY and rain.STANDARD_DECAY not in others
+
+
+def test_every_wicket_costs_a_side_some_of_its_depth(spark, data_dir):
+    depths = rain.fit_depths(*load_feed_and_sheets(spark, data_dir))
+    assert depths[0] == 1 and (np.diff(depths) < 0).all() and 0 < depths[9] < 0.2 < depths[4] < 0.6
+
+
+def test_a_target_follows_the_allotment_and_par_follows_the_wickets(spark):
+    # Each chase of 120 as its runs, its wickets, and the entry for its overs.
+    chases = {
+        1: ([1] * 120, 0, 20),
+        2: ([6] * 30, 0, 15),
+        3: ([2] * 90, 0, 90),
+        4: ([1] * 60, 0, 15),
+        5: ([1] * 60, 9, 15),
+        6: ([1] * 28, 0, 0),
+    }
+    records = [record for n, (runs, wickets, _) in chases.items() for record in played(n, [1] * 120, runs, wickets)]
+    found = rain.rain_chases(
+        BallFeed(frame(spark, "ball_records", records * 2)),
+        frame(spark, "match_sheets", [{"match_id": n, "method": "D/L", "winner": "B"} for n in (0, *chases)]),
+        frame(spark, "match_allotments", [{"match_id": n, "second_overs": chase[2]} for n, chase in chases.items()]),
     )
-    full, half, short = sorted(rain.revised_targets(rain.rain_chases(feed, sheets), decay=0.01).collect())
+    full, quick, slow, sound, collapsed, unknown = sorted(rain.revised_targets(found, rain.Resources([0.01])).collect())
     assert (full.par_score, full.revised_target, full.par_winner) == (120, 121, None)
-    assert (half.par_score, half.par_winner, half.agrees_with_sheet, half.allotment_is_certain) == (77, "A", True, True)
-    assert (short.balls_allotted, short.par_score) == (30, 44)
-    assert not short.agrees_with_sheet and not short.allotment_is_certain
+    # Fifteen overs are worth (1 - e^-0.9) / (1 - e^-1.2) of twenty, which is 101.9 runs.
+    assert {row.revised_target for row in (quick, slow, sound, collapsed)} == {102}
+    assert (quick.agrees_with_sheet, sound.agrees_with_sheet) == (True, False)
+    assert (sound.par_score, sound.par_winner, collapsed.par_score, collapsed.par_winner) == (57, "B", 85, "A")
+    assert (unknown.revised_target, unknown.par_score, unknown.agrees_with_sheet) == (None, None, None)
+    assert (unknown.allotment_is_certain, unknown.target_at_least, unknown.target_at_most) == (False, 45, 121)
 
 
 def test_models_are_versioned_and_score_the_same_when_loaded(spark, tmp_path):
