@@ -5,7 +5,8 @@ They describe the deliveries as stored, which is not how a scorecard counts:
 * every row is a ball, wides and no-balls too, and super overs count toward all totals;
 * ``overs`` is a true fraction, so 31 balls are 5.1667 overs and not "5.1";
 * a batter is credited with the extras of the balls faced, and a bowler with every wicket that
-  falls, run-outs too.
+  falls, run-outs too;
+* a total that goes beyond 64 bits is 0, so that one absurd file doesn't stop the job for all others.
 
 ``longstop.feed.scorecards`` has the figures by scorers' rules.
 """
@@ -17,6 +18,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import IntegralType
 
 from longstop import schemas
+from longstop.functions.coerce import whole_sum
 from longstop.functions.cricket import overs, run_rate
 from longstop.functions.text import has_text
 from longstop.ingest.deliveries import stabilize_types
@@ -34,12 +36,12 @@ def in_play(deliveries: DataFrame) -> DataFrame:
 
 def scoring() -> list[Column]:
     """Aggregates of deliveries: ``runs``, ``wickets`` and ``balls``."""
-    return [F.sum("runs").alias("runs"), F.sum("wicket").alias("wickets"), F.count("*").alias("balls")]
+    return [whole_sum("runs").alias("runs"), F.sum("wicket").alias("wickets"), F.count("*").alias("balls")]
 
 
 def sums(names: list[str]) -> list[Column]:
     """The sum of each named column, under the same name."""
-    return [F.sum(name).alias(name) for name in names]
+    return [whole_sum(name).alias(name) for name in names]
 
 
 def with_pace(totals: DataFrame) -> DataFrame:
@@ -60,7 +62,7 @@ def innings_totals(deliveries: DataFrame) -> DataFrame:
 def batting_totals(deliveries: DataFrame) -> DataFrame:
     """Runs scored and balls faced under each batter's name."""
     by_batter = in_play(deliveries).groupBy(F.col("batsman").alias("player"))
-    return by_batter.agg(F.sum("runs").alias("runs_scored"), F.count("*").alias("balls_faced"))
+    return by_batter.agg(whole_sum("runs").alias("runs_scored"), F.count("*").alias("balls_faced"))
 
 
 def bowling_totals(deliveries: DataFrame) -> DataFrame:

@@ -2,10 +2,14 @@
 
 from __future__ import annotations
 
+import string
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 _DECIMAL_NUMBER = r"(?U)^\s*([+-]?(?:[0-9]++\.?[0-9]*+|\.[0-9]++)(?:[eE][+-]?0*[0-9]{1,4})?)\s*\z"
+# A long has 19 digits. With a zero for the twentieth, no rounding further on can carry into them.
+_TWENTIETH_DIGIT = r"(?<=[1-9][0-9]{18}|[1-9][0-9.]{19})[0-9]"
 _YEAR_MONTH_DAY = r"^(?!0000)[0-9]{4}([/-])[0-9]{1,2}\1[0-9]{1,2}\z"
 
 
@@ -14,9 +18,10 @@ def to_whole_number(text: Column) -> Column:
 
     Sign, fraction and exponent are allowed. Anything else is 0, as are values beyond 64 bits.
     """
-    as_decimal = F.regexp_extract(text, _DECIMAL_NUMBER, 1).try_cast("decimal(38, 18)")
-    number = F.coalesce(text.try_cast("long"), as_decimal.try_cast("long"))
-    # A failed cast is slow, and empty fields are common, so they skip the attempts.
+    unrounded = F.regexp_replace(F.regexp_extract(text, _DECIMAL_NUMBER, 1), _TWENTIETH_DIGIT, "0")
+    is_plain = F.ltrim(text, F.lit(string.digits)) == ""
+    number = F.when(is_plain, text.try_cast("long")).otherwise(unrounded.try_cast("decimal(38, 19)").try_cast("long"))
+    # A failed cast is slow, and empty fields are common, so they skip the attempt.
     return F.coalesce(F.when(text != "", number), F.lit(0))
 
 
@@ -33,6 +38,11 @@ def to_date(text: Column) -> Column:
     return F.when(text.rlike(_YEAR_MONTH_DAY), F.replace(text, F.lit("/"), F.lit("-")).try_cast("date"))
 
 
+def whole_sum(number: Column | str) -> Column:
+    """An aggregate: the sum of longs. Like any other number it is 0 if it goes beyond 64 bits, and fails no job."""
+    return F.coalesce(F.try_sum(number), F.lit(0))
+
+
 def zero_if_null(number: Column | str) -> Column:
     """The number as a long, with null as 0."""
     return F.coalesce(number, F.lit(0)).cast("long")

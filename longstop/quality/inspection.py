@@ -10,7 +10,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from longstop import schemas
-from longstop.functions.coerce import zero_if_null
+from longstop.functions.coerce import whole_sum, zero_if_null
 from longstop.functions.text import strip
 from longstop.operators.actions import union_all
 
@@ -38,7 +38,7 @@ def control_totals(tables: Mapping[str, DataFrame]) -> DataFrame:
     """Each feature table's rows and its sums of runs, wickets and balls, which should nearly agree."""
 
     def totals(name: str, table: DataFrame) -> DataFrame:
-        summed = (zero_if_null(F.sum(column)).alias(total) for total, column in CONTROL_COLUMNS[name].items())
+        summed = (whole_sum(column).alias(total) for total, column in CONTROL_COLUMNS[name].items())
         return table.agg(_named(name), F.count("*").alias("row_count"), *summed)
 
     return union_all(totals(name, table) for name, table in tables.items())

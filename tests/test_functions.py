@@ -38,9 +38,16 @@ def test_numbers_truncate_toward_zero(check):
     check(coerce.to_whole_number, cases | {str(2**63 - 1): 2**63 - 1, "9007199254740993.5": 9007199254740993})
 
 
+def test_long_fractions_are_cut_and_never_rounded(check):
+    nines = "9" * 30
+    cases = {f"3.{nines}": 3, "-3.9999999999999999999": -3, f"0.{nines}": 0, f"3{nines}e-30": 3, f".000{nines}e5": 99}
+    check(coerce.to_whole_number, cases | {f"{2**63 - 1}.{nines}": 2**63 - 1, "0" * 40 + "7": 7, f"1{'0' * 25}e-24": 10})
+
+
 def test_unreadable_numbers_are_zero(check):
     junk = [
-        None, "", " ", "x", "nan", "inf", "1d", "1_000", "0x10", "1 2", "-", ".", str(2**63), "1e30", "1e-999999999"
+        None, "", " ", "x", "nan", "inf", "1d", "1_000", "0x10", "1 2", "-", ".", str(2**63), "1e30", "1e-999999999",
+        "4\x00", "\x7f4", "\x1f4", "1" + "0" * 19,
     ]
     check(coerce.to_whole_number, dict.fromkeys(junk, 0))
 
