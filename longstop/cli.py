@@ -24,8 +24,7 @@ from longstop.session import get_session
 from longstop.sources.match_files import open_drops
 from longstop.sources.storage import materialize, scratch_scope
 from longstop.sources.tables import read_table, save
-from longstop.streaming.files import start_ingest
-from longstop.streaming.runtime import stream_match_files
+from longstop.streaming.files import ingest_arrivals
 
 _RAW_HELP = "a flat folder of *.csv match files, or a *.parquet table of such files"
 
@@ -67,7 +66,7 @@ def adopt(spark: SparkSession, args: argparse.Namespace) -> None:
 
 def watch(spark: SparkSession, args: argparse.Namespace) -> None:
     """Ingest the match files that have landed since the last run, or keep doing so."""
-    start_ingest(stream_match_files(spark, args.raw), args.output_dir, args.every, args.corrected).awaitTermination()
+    ingest_arrivals(spark, args.raw, args.output_dir, args.every, args.corrected)
 
 
 def merge(spark: SparkSession, args: argparse.Namespace) -> None:

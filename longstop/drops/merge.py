@@ -6,10 +6,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from longstop import schemas
-from longstop.drops.versions import current_issues, issued_deliveries, newer_issues
+from longstop.drops.versions import current_issues, issued_files, newer_issues
 from longstop.features.core import PLAYER_TOTALS, by_role, in_play, named_players, sums
-from longstop.ingest.deliveries import matches_table
-from longstop.operators.actions import cached, concurrently
+from longstop.ingest.deliveries import deliveries_of
+from longstop.ingest.parser import summarize_files
+from longstop.operators.actions import concurrently
 from longstop.sources import storage
 from longstop.sources.revisions import RevisedTable
 from longstop.sources.tables import empty_table, load_archive, read_table, save, write_table
@@ -37,7 +38,7 @@ class Amendments:
     def __init__(self, spark: SparkSession, folder: str):
         self._spark = spark
         self._tables = {
-            name: RevisedTable(spark, storage.join(folder, name), schema, ["match_id"])
+            name: RevisedTable(spark, storage.join(folder, name), schema, ["match_id"], first_revision=ORIGINAL + 1)
             for name, schema in _TABLES.items()
         }
 
@@ -55,9 +56,13 @@ class Amendments:
         if issues.isEmpty():
             return before
         revision = before + 1
-        with cached(issued_deliveries(drops, issues, corrected)) as deliveries:
-            self._tables["deliveries"].commit(revision, deliveries, replaced=issues)
-            self._tables["matches"].commit(revision, matches_table(deliveries), replaced=issues)
+        files = issued_files(drops, issues)
+        deliveries = deliveries_of(files, corrected)
+        concurrently(
+            self._spark,
+            lambda: self._tables["deliveries"].commit(revision, deliveries, replaced=issues),
+            lambda: self._tables["matches"].commit(revision, summarize_files(files, corrected), replaced=issues),
+        )
         self._tables["issues"].commit(revision, issues.withColumn("merged_in", F.lit(revision)))
         return revision
 

@@ -10,10 +10,10 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from longstop import schemas
-from longstop.functions.coerce import zero_if_null
+from longstop.functions.coerce import whole_sum, zero_if_null
 from longstop.ingest.balls import parse_balls
-from longstop.ingest.deliveries import normalize_deliveries, raw_deliveries
-from longstop.operators.joins import salted_join
+from longstop.ingest.deliveries import deliveries_of, delivery_runs
+from longstop.operators.joins import salted_join, with_ids
 from longstop.operators.ordered import Ordering, following
 
 ISSUE = ["issued_at", "drop_id"]
@@ -35,17 +35,16 @@ def newer_issues(offered: DataFrame, known: DataFrame) -> DataFrame:
     return offered.join(held, "match_id", "left").where(F.col("held").isNull() | (issue() > F.col("held"))).drop("held")
 
 
-def issued_deliveries(drops: DataFrame, issues: DataFrame, corrected: bool = False) -> DataFrame:
-    """The deliveries, with their ``line_no``, of the given issues. Superseded files are not parsed."""
-    files = drops.where(F.col("content").isNotNull()).join(issues, "drop_id", "left_semi")
-    return normalize_deliveries(raw_deliveries(files, corrected), "line_no")
+def issued_files(drops: DataFrame, issues: DataFrame) -> DataFrame:
+    """The files of the given issues. Superseded ones are dropped where they are read, before any content moves."""
+    return with_ids(drops.where(F.col("content").isNotNull()), issues, "drop_id")
 
 
 def preview_changes(stored: DataFrame, drops: DataFrame, corrected: bool = False) -> DataFrame:
     """For each match with a drop, how many deliveries a merge would add and remove. Repeated rows count."""
     issues = current_issues(drops)
     old = salted_join(stored, issues, ["match_id"], "left_semi").withColumn("change", F.lit(-1))
-    new = issued_deliveries(drops, issues, corrected).drop("line_no").withColumn("change", F.lit(1))
+    new = deliveries_of(issued_files(drops, issues), corrected).withColumn("change", F.lit(1))
     change = F.col("change")
     per_row = (
         old.unionByName(new)
@@ -73,7 +72,7 @@ def version_history(drops: DataFrame) -> DataFrame:
         parse_balls(drops.select("drop_id", "content"))
         .where(F.col("innings") > 0)
         .groupBy("drop_id")
-        .agg(F.count("*").alias("balls"), F.sum(F.col("runs_off_bat") + F.col("extras")).alias("total_runs"))
+        .agg(F.count("*").alias("balls"), whole_sum(delivery_runs()).alias("total_runs"))
     )
     sendings = drops.select("match_id", *ISSUE, F.sha2("content", 256).alias("digest"))
     by_issue = Ordering.measured(drops, ["match_id"], ISSUE)

@@ -10,12 +10,14 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from longstop import schemas
-from longstop.functions.coerce import to_date
-from longstop.ingest.balls import BALL_COLUMNS, ball_values
-from longstop.ingest.headers import info_key, info_value
-from longstop.ingest.records import BALL, INFO, accepted_in
+from longstop.functions.coerce import to_date, zero_if_null
+from longstop.ingest.balls import BALL_COLUMNS, POSITION, ball_values
+from longstop.ingest.headers import final_header, info_key, info_value
+from longstop.ingest.records import BALL, INFO, accepted_in, text_field
 from longstop.ingest.squads import squads
 
+_SECONDS_PER_DAY = 24 * 60 * 60
+
 
 def feed_id() -> Column:
     """A file's match id as a number. An id that isn't a plain number gets a negative one from its hash."""
@@ -51,12 +53,19 @@ def match_sheets(files: DataFrame) -> DataFrame:
 
 
 def ball_records(files: DataFrame) -> DataFrame:
-    """Every accepted ball as a feed record. Files tell no times, so those are null."""
+    """Every accepted ball as a feed record. As in the feed, a kind of extra that a ball doesn't have is null.
+
+    Files tell no times. A record counts as received when its match's day began, in UTC, or in 1970
+    if that is unknown. ``bowled_at`` is null, so the jobs that go by playing time leave these balls out.
+    """
+    fields, day = F.col("fields"), F.unix_date(to_date(final_header(F.col("content"))["date"]))
+    received = F.timestamp_seconds(zero_if_null(day) * _SECONDS_PER_DAY)
     balls = F.posexplode(accepted_in(F.col("content"), BALL)).alias("index", "fields")
-    numbered = files.withColumn("match_id", feed_id()).select("match_id", balls)
-    typed = numbered.select("match_id", "index", *ball_values(F.col("fields"), *BALL_COLUMNS))
-    no_times = dict.fromkeys(["bowled_at", "received_at"], F.lit(None))
-    records = typed.withColumns({"ball_seq": F.col("index") + 1, "striker": F.col("batsman"), **no_times})
+    numbered = files.withColumns({"match_id": feed_id(), "received_at": received}).select("match_id", "received_at", balls)
+    extras = {kind: F.when(text_field(fields, POSITION[kind]) != "", F.col(kind)) for kind in schemas.EXTRA_KINDS}
+    records = numbered.select("*", *ball_values(fields, *BALL_COLUMNS)).withColumns(
+        {"ball_seq": F.col("index") + 1, "striker": F.col("batsman"), "bowled_at": F.lit(None), **extras}
+    )
     return records.select(*(F.col(field.name).try_cast(field.dataType) for field in schemas.BALL_RECORDS))
 
 

@@ -10,32 +10,16 @@ from longstop import schemas
 from longstop.functions.coerce import to_date, to_whole_number, zero_if_null
 from longstop.functions.text import has_text
 from longstop.ingest.parser import parse_files
-from longstop.ingest.records import BALL, MIN_FIELDS
 
 
-def accepted(parsed: DataFrame) -> DataFrame:
-    """The accepted balls and placeholders among the rows of ``parse_files``."""
-    return parsed.where(F.col("field_count") >= MIN_FIELDS[BALL]).drop("field_count", "is_utf8")
+def rejects(summaries: DataFrame) -> DataFrame:
+    """What the rows of ``summarize_files`` show to have been skipped or repaired."""
+    return summaries.select("match_id", F.inline_outer("rejects")).where(F.col("reason").isNotNull())
 
 
-def rejects(parsed: DataFrame) -> DataFrame:
-    """What the rows of ``parse_files`` show to have been skipped or repaired."""
-    is_short, is_garbled = F.col("field_count") < MIN_FIELDS[BALL], ~F.col("is_utf8")
-
-    def finding(applies: Column, line_no: Column, reason: str, field_count: Column) -> Column:
-        details = F.struct(line_no.alias("line_no"), F.lit(reason).alias("reason"), field_count.alias("field_count"))
-        return F.when(applies, details)
-
-    findings = F.array(
-        finding(is_short, F.col("line_no"), "short_ball_row", F.col("field_count")),
-        finding(is_garbled, F.lit(0), "invalid_utf8", F.lit(None).cast("int")),
-    )
-    return parsed.where(is_short | is_garbled).select("match_id", F.inline(F.array_compact(findings))).distinct()
-
-
-def raw_deliveries(files: DataFrame, corrected: bool = False) -> DataFrame:
-    """Each accepted ball with its runs, extras and dismissal kind, or one placeholder for a file without any."""
-    return accepted(parse_files(files, corrected))
+def deliveries_of(files: DataFrame, corrected: bool = False) -> DataFrame:
+    """The rows that match files give in the deliveries table."""
+    return normalize_deliveries(parse_files(files, corrected))
 
 
 def delivery_runs() -> Column:

@@ -29,22 +29,19 @@ from longstop.ingest.records import BALL, MIN_FIELDS, has_tag, is_accepted, line
 _PLACEHOLDER_LINE = BALL + "," * (MIN_FIELDS[BALL] - 1)
 
 
-def parse_files(files: DataFrame, corrected: bool = False) -> DataFrame:
-    """One row per ball record, accepted or not, with the header as it stood at that line.
+def parse_files(files: DataFrame, corrected: bool = False, *kept: str) -> DataFrame:
+    """One row per accepted ball record, with the header as it stood at that line and the file's ``kept`` columns.
 
-    A file without an accepted ball also gives a placeholder at line 0, so that no match is lost.
-    ``field_count`` and ``is_utf8`` tell which rows are to be reported as rejects.
+    A file without an accepted ball gives a placeholder at line 0, so that no match is lost.
     """
-    is_utf8 = F.is_valid_utf8(F.col("content").cast("string"))
     passages = (
-        files.select("match_id", is_utf8.alias("is_utf8"), _relevant_lines().alias("lines"))
-        .withColumns(_match_flags())
-        .withColumns(_lines_and_cuts())
+        _with_cuts(files, *kept)
         .select("*", F.inline(_passages(corrected)))
         .withColumn("date", to_date(F.col("header.date")))
     )
     # No passage is empty. The outer form just keeps Spark from adding a filter to make sure.
-    return with_fields(passages.select("*", F.inline_outer("balls"))).select(
+    records = with_fields(passages.select("*", F.inline_outer("balls")))
+    return records.where(is_accepted(F.col("fields"), BALL)).select(
         "match_id",
         "line_no",
         *_ball_columns(corrected),
@@ -54,11 +51,31 @@ def parse_files(files: DataFrame, corrected: bool = False) -> DataFrame:
         "header.is_dls",
         "is_super_over",
         "is_abandoned",
-        F.size("fields").alias("field_count"),
-        "is_utf8",
+        *kept,
     )
 
 
+def summarize_files(files: DataFrame, corrected: bool = False) -> DataFrame:
+    """Each file's row of the matches table, its number of ``delivery_rows``, and its ``rejects`` as an array.
+
+    This tells what the rows of ``parse_files`` would add up to, without making or typing them.
+    """
+    is_utf8 = F.is_valid_utf8(F.col("content").cast("string"))
+    # A generator keeps Spark from copying the passages' expression into each of its uses.
+    passages = F.explode_outer(F.array(_passages(corrected))).alias("passages")
+    return _with_cuts(files, is_utf8.alias("is_utf8")).select("*", passages).select("match_id", *_summary_columns())
+
+
+def _with_cuts(files: DataFrame, *kept: Column | str) -> DataFrame:
+    relevant = files.select("match_id", *kept, _relevant_lines().alias("lines"))
+    return relevant.withColumns(_match_flags()).withColumns(_lines_and_cuts())
+
+
+def _is_long_enough(line: Column) -> Column:
+    # Nearly every ball record shows by its unquoted commas that it need not be split.
+    return line.rlike(f'^(?:[^,"]*+,){{{MIN_FIELDS[BALL] - 1}}}') | is_accepted(split_fields(line), BALL)
+
+
 def _numbered(line: Column, line_no: Column) -> Column:
     return F.struct(line_no.alias("line_no"), line.alias("line"))
 
@@ -114,6 +131,31 @@ def _passages(corrected: bool) -> Column:
     return F.array_compact(F.transform(headers, passage))
 
 
+@cache
+def _summary_columns() -> tuple[Column, ...]:
+    def reject(line_no: Column, reason: str, field_count: Column) -> Column:
+        return F.struct(line_no.alias("line_no"), F.lit(reason).alias("reason"), field_count.alias("field_count"))
+
+    def is_played(passage: Column) -> Column:
+        return F.exists(passage["balls"]["line"], _is_long_enough)
+
+    def as_short(ball: Column) -> Column:
+        return reject(ball["line_no"], "short_ball_row", F.size(split_fields(ball["line"])))
+
+    headers, balls = F.filter("passages", is_played)["header"], F.flatten("passages.balls")
+    short = F.filter(balls, lambda ball: ~_is_long_enough(ball["line"]))
+    garbled = F.when(~F.col("is_utf8"), reject(F.lit(0), "invalid_utf8", F.lit(None).cast("int")))
+    return (
+        F.get(F.array_compact(headers["venue"]), 0).alias("venue"),
+        F.get(F.array_compact(F.transform(headers["date"], to_date)), 0).alias("date"),
+        F.array_max(headers["is_dls"]).alias("is_dls"),
+        F.col("is_super_over"),
+        F.col("is_abandoned"),
+        (F.size(balls) - F.size(short)).alias("delivery_rows"),
+        F.array_compact(F.array_append(F.transform(short, as_short), garbled)).alias("rejects"),
+    )
+
+
 @cache
 def _ball_columns(corrected: bool) -> tuple[Column, ...]:
     fields = F.col("fields")

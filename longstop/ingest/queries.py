@@ -31,12 +31,12 @@ def match_info_multimap(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def parse_raw_deliveries(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each ball with its dismissal kind and the header known at its line, and placeholders for empty matches."""
-    return deliveries.raw_deliveries(load_match_files(spark, data_dir))
+    return parser.parse_files(load_match_files(spark, data_dir))
 
 
 def ingest_rejects(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Write the short ball rows that an ingest skips and the undecodable files that it repairs."""
-    return save(deliveries.rejects(parser.parse_files(load_match_files(spark, data_dir))), output_dir, "rejects")
+    return save(deliveries.rejects(parser.summarize_files(load_match_files(spark, data_dir))), output_dir, "rejects")
 
 
 def coercion_audit(spark: SparkSession, data_dir: str) -> DataFrame:

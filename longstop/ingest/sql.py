@@ -177,12 +177,17 @@ SELECT {_FEED_ID}, {_values("event")}[-1] AS competition, {_values("season")}[-1
 FROM files LEFT JOIN infos USING (match_id) GROUP BY files.match_id
 """
 
+_ITEMISED = ", ".join(
+    f"if(f[{place}] <> '', try_cast({kind} AS INT), NULL) AS {kind}"
+    for place, kind in enumerate(["wides", "noballs", "byes", "legbyes", "penalty"], 10)
+)
+
 BALL_RECORDS_FROM_MATCH_FILES = f"""{PARSED}
 SELECT {_FEED_ID}, (row_number() OVER (PARTITION BY balls.match_id ORDER BY line_no))::INT AS ball_seq,
     try_cast(COLUMNS('^(innings|over|ball)$') AS INT), batting_team, batsman AS striker, non_striker, bowler,
-    try_cast(COLUMNS('^(runs_off_bat|extras|wides|noballs|byes|legbyes|penalty)$') AS INT),
-    wicket_type, player_dismissed, NULL::TIMESTAMPTZ AS bowled_at, NULL::TIMESTAMPTZ AS received_at
-FROM balls
+    try_cast(COLUMNS('^(runs_off_bat|extras)$') AS INT), {_ITEMISED}, wicket_type, player_dismissed,
+    NULL::TIMESTAMPTZ AS bowled_at, to_timestamp(coalesce(epoch(date), 0)) AS received_at
+FROM balls JOIN headers USING (match_id)
 """
 
 SCAN_MATCH_FILES = """

@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 
 from longstop.functions.coerce import to_date
 from longstop.ingest import balls, deliveries, headers, records
+from longstop.ingest.parser import parse_files
 from longstop.ingest.records import BALL, INFO
 from longstop.sources.match_files import file_name, load_match_files
 from longstop.sources.tables import load
@@ -131,7 +132,7 @@ def stabilize_types(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _raw(spark: SparkSession, data_dir: str) -> DataFrame:
-    return deliveries.raw_deliveries(load_match_files(spark, data_dir))
+    return parse_files(load_match_files(spark, data_dir))
 
 
 def _of_balls(spark: SparkSession, data_dir: str, *columns: Column) -> DataFrame:

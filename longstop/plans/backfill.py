@@ -16,6 +16,7 @@ from longstop.operators.actions import concurrently
 from longstop.sources import storage
 from longstop.sources.tables import empty_table, load_archive, write_table
 
+_UNDATED = 0
 _YEAR_FOLDER = "match_year="
 _SCHEMA = StructType([*schemas.table(match_year=schemas.INT), *schemas.INNINGS_FEATURES])
 
@@ -35,16 +36,16 @@ def run_backfill(
     date go to year 0. The deliveries are read once, however many years are due.
     """
     matches, deliveries = load_archive(spark, input_dir)
+    known = {_UNDATED, *(row[0] for row in matches.select(match_year("date")).distinct().collect())}
+    chosen = sorted(known - set(finished_years(spark, path)) if years is None else set(years))[:stop_after]
+    if not chosen:
+        return []
+    due = deliveries if known <= set(chosen) else deliveries_of_years(matches, deliveries, chosen)
+    dated = innings_features(due).join(matches.select("match_id", "date"), "match_id", "left")
     year = F.col("match_year")
-    chosen = None if years is None else sorted(set(years))
-    is_due = ~year.isin(finished_years(spark, path)) if chosen is None else year.isin(chosen)
-    dated = innings_features(deliveries).join(matches.select("match_id", "date"), "match_id", "left")
-    due = dated.withColumn("match_year", match_year("date")).where(is_due)
-
     # The sort lets each year's write skip the stored rows of the others.
-    by_year = due.select(*_SCHEMA.names).sortWithinPartitions(year)
-    innings, found = storage.Checkpoints(spark, "backfill").save_and_measure(by_year, years=F.collect_set(year))
-    chosen = (sorted(found["years"]) if chosen is None else chosen)[:stop_after]
+    by_year = dated.withColumn("match_year", match_year("date")).select(*_SCHEMA.names).sortWithinPartitions(year)
+    innings = storage.materialize(by_year, "backfill")
 
     def write_year(value: int) -> None:
         write_table(innings.where(year == value).drop("match_year"), _folder(path, value))
@@ -53,6 +54,14 @@ def run_backfill(
     return chosen
 
 
+def deliveries_of_years(matches: DataFrame, deliveries: DataFrame, years: list[int]) -> DataFrame:
+    """The deliveries of the matches in the given years. Those of unknown matches are in year 0."""
+    is_due = match_year("date").isin(years)
+    if _UNDATED in years:
+        return deliveries.join(matches.where(~is_due), "match_id", "left_anti")
+    return deliveries.join(matches.where(is_due), "match_id", "left_semi")
+
+
 def finished_years(spark: SparkSession, path: str) -> list[int]:
     """The years whose folders were written to the end."""
     started = storage.numbered_folders(spark, path, _YEAR_FOLDER)

@@ -9,8 +9,9 @@ from pyspark.sql import functions as F
 
 from longstop.functions.digest import table_digest
 from longstop.plans.features import FeaturePaths, run_features, run_validation
-from longstop.plans.ingest import IngestPaths, run_ingest
+from longstop.plans.ingest import IngestPaths, ingest_files
 from longstop.sources import storage
+from longstop.sources.match_files import is_file_table, list_match_files, open_matches
 
 log = logging.getLogger(__name__)
 
@@ -22,10 +23,13 @@ def run_chain(spark: SparkSession, source: str, output_dir: str, corrected: bool
     and times. A later run skips the leading stages whose tables all bear the current stamp.
     Rewriting a table removes its stamp, so half-written or outdated output is never built upon.
     """
-    stamp = f"_BUILT_FROM_{_listing_digest(spark, source)}{'_corrected' if corrected else ''}"
-    features = FeaturePaths.under(output_dir)
+    manifest = None if is_file_table(source) else storage.materialize(list_match_files(spark, source), "manifest")
+    listing = _table_parts(spark, source) if manifest is None else manifest
+    digest = listing.agg(table_digest(*listing.columns)).first()[0]
+    stamp = f"_BUILT_FROM_{digest}{'_corrected' if corrected else ''}"
+    base, features = IngestPaths.under(output_dir), FeaturePaths.under(output_dir)
     stages = [
-        (IngestPaths.under(output_dir), lambda: run_ingest(spark, source, output_dir, corrected)),
+        (base, lambda: ingest_files(open_matches(spark, source, manifest), output_dir, corrected)),
         (features, lambda: run_features(spark, output_dir)),
     ]
 
@@ -44,10 +48,8 @@ def run_chain(spark: SparkSession, source: str, output_dir: str, corrected: bool
     return run_validation(spark, features)
 
 
-def _listing_digest(spark: SparkSession, source: str) -> str:
-    if not storage.exists(spark, source):
-        raise FileNotFoundError(f"No match files at {source}")
-    listing = spark.read.format("binaryFile").load(str(source), recursiveFileLookup="true")
-    digest = listing.agg(table_digest("path", "length", F.unix_micros("modificationTime"))).first()[0]
-    # Empty files give no row, but they are matches too.
-    return f"{digest}_{storage.modified_at(spark, source)}"
+def _table_parts(spark: SparkSession, table: str) -> DataFrame:
+    if not storage.exists(spark, table):
+        raise FileNotFoundError(f"No match files at {table}")
+    parts = spark.read.format("binaryFile").load(str(table), recursiveFileLookup="true")
+    return parts.select("path", "length", F.unix_micros("modificationTime").alias("modified"))

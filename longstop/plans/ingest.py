@@ -5,16 +5,17 @@ from __future__ import annotations
 import logging
 from typing import NamedTuple
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import functions as F
 
 from longstop import schemas
 from longstop.ingest import as_feed
-from longstop.ingest.deliveries import accepted, matches_table, normalize_deliveries, raw_deliveries, rejects
-from longstop.ingest.parser import parse_files
-from longstop.operators.actions import cached, concurrently
-from longstop.operators.numbering import close_gaps, mark_order
+from longstop.ingest.deliveries import deliveries_of, normalize_deliveries, rejects
+from longstop.ingest.parser import parse_files, summarize_files
+from longstop.operators.actions import concurrently
+from longstop.operators.ordered import Ordering, total_before
 from longstop.sources import storage
-from longstop.sources.match_files import file_name, open_matches, read_match_files, with_match_id
+from longstop.sources.match_files import file_name, open_matches, read_match_files
 from longstop.sources.tables import save, table_path, write_table
 
 log = logging.getLogger(__name__)
@@ -37,16 +38,25 @@ def run_ingest(spark: SparkSession, source: str, output_dir: str, corrected: boo
 
     ``source`` is a flat folder of ``*.csv`` files, one such file, or a Parquet table of files.
     With ``corrected``, extras don't count as wickets and only a method record sets the rain flag.
-    Each file is read and parsed once for all three tables.
     """
-    with cached(parse_files(open_matches(spark, source), corrected)) as parsed:
-        deliveries = normalize_deliveries(accepted(parsed), "line_no")
-        save(deliveries, output_dir, "deliveries")
-        _, rejected = concurrently(
-            spark,
-            lambda: save(matches_table(deliveries), output_dir, "matches"),
-            lambda: save(rejects(parsed), output_dir, "rejects").count(),
-        )
+    return ingest_files(open_matches(spark, source), output_dir, corrected)
+
+
+def ingest_files(files: DataFrame, output_dir: str, corrected: bool = False) -> IngestPaths:
+    """Like ``run_ingest``, for matches that are already open.
+
+    The balls go straight from the parser into their table. The two small tables come from a
+    lighter pass that keeps each file as one row, so nothing is cached and nothing is shuffled.
+    """
+
+    def save_per_file_tables() -> int:
+        summaries = storage.materialize(summarize_files(files, corrected).drop("delivery_rows"), "file-summaries")
+        save(summaries, output_dir, "matches")
+        return save(rejects(summaries), output_dir, "rejects").count()
+
+    _, rejected = concurrently(
+        files.sparkSession, lambda: save(deliveries_of(files, corrected), output_dir, "deliveries"), save_per_file_tables
+    )
     paths = IngestPaths.under(output_dir)
     if rejected:
         log.warning("Skipped or repaired %d lines and files; they are listed in %s", rejected, paths.rejects)
@@ -62,6 +72,7 @@ def run_feed_ingest(spark: SparkSession, source: str, output_dir: str) -> None:
         lambda: save(as_feed.match_sheets(files), output_dir, "match_sheets"),
         lambda: save(as_feed.squad_records(files), output_dir, "squad_records"),
     )
+    log.warning("Match files don't tell when a ball was bowled: rolling form, scoring windows and sessions need that.")
 
 
 def pack_files(spark: SparkSession, source: str, output_dir: str) -> None:
@@ -73,12 +84,17 @@ def pack_files(spark: SparkSession, source: str, output_dir: str) -> None:
 def export_in_order(spark: SparkSession, source: str, path: str, corrected: bool = False) -> DataFrame:
     """Write the deliveries by file name and line, with a running ``position`` from 1.
 
-    The Parquet files, taken in the order of their part numbers, hold the rows in that order. The
-    one shuffle moves whole files into ranges of names before they are parsed.
+    The Parquet files, taken in the order of their part numbers, hold the rows in that order. Each
+    file's first position is worked out from the files' row counts, and whole files are moved into
+    ranges of positions before they are parsed. So no ball is shuffled or cached.
     """
-    name = file_name("match_id")
-    files = with_match_id(read_match_files(spark, source)).repartitionByRange(name)
-    deliveries = normalize_deliveries(raw_deliveries(files, corrected), "line_no")
-    with cached(mark_order(deliveries.sortWithinPartitions(name, "line_no"))) as marked:
-        numbered = close_gaps(marked, "position")
-        return write_table(numbered.select("position", "match_id", "line_no", *schemas.DELIVERIES.names[1:]), path)
+    files = open_matches(spark, source)
+    sizes = summarize_files(files).select("match_id", "delivery_rows", F.lit(0).alias("archive"))
+    sizes = storage.materialize(sizes, "file-sizes")
+    by_name = Ordering.measured(sizes, ["archive"], [file_name("match_id")])
+    starts = by_name.annotate(sizes, start=total_before("delivery_rows")).select("match_id", "start")
+    ranged = files.join(starts, "match_id").repartitionByRange("start")
+    deliveries = normalize_deliveries(parse_files(ranged, corrected, "start"), "line_no", "start")
+    position = F.col("start") + F.row_number().over(Window.partitionBy("start").orderBy("line_no"))
+    columns = position.alias("position"), "match_id", "line_no", *schemas.DELIVERIES.names[1:]
+    return write_table(deliveries.select(*columns), path)

@@ -13,11 +13,10 @@ from longstop.plans.chain import run_chain
 from longstop.plans.features import run_features, run_validation
 from longstop.plans.ingest import export_in_order, run_ingest
 from longstop.quality.inspection import control_totals
+from longstop.sources.match_files import match_source
 from longstop.sources.storage import fresh_folder
 from longstop.sources.tables import load, table_path
 
-_FIRST_SITTING_YEARS = 3
-
 
 def ingest_deliveries(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Ingest the raw files and return the deliveries table."""
@@ -37,7 +36,7 @@ def ingest_corrected(spark: SparkSession, data_dir: str, output_dir: str | None
 def export_ordered_deliveries(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Write the deliveries in the order of their files and lines, with a running position."""
     path = table_path(output_dir or fresh_folder(spark, "export"), "ordered_deliveries")
-    return export_in_order(spark, table_path(data_dir, "match_files"), path)
+    return export_in_order(spark, match_source(spark, data_dir), path)
 
 
 def build_all_features(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
@@ -53,19 +52,18 @@ def validate_feature_tables(spark: SparkSession, data_dir: str, output_dir: str
 def raw_files_to_validated_features(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Run the whole chain, and return the match features with whether all feature tables passed."""
     output_dir = output_dir or fresh_folder(spark, "chain")
-    all_valid = run_chain(spark, table_path(data_dir, "match_files"), output_dir).agg(F.bool_and("ok")).first()[0]
+    all_valid = run_chain(spark, match_source(spark, data_dir), output_dir).agg(F.bool_and("ok")).first()[0]
     return load(spark, output_dir, "match_features").withColumn("all_valid", F.lit(all_valid))
 
 
 def backfill_innings_by_year(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
-    """Backfill the innings features in two sittings: the earliest years first, then whatever is left."""
+    """Backfill the years of innings features that the output folder lacks, and return the whole table."""
     path = table_path(output_dir or fresh_folder(spark, "backfill"), "innings_by_year")
-    run_backfill(spark, data_dir, path, stop_after=_FIRST_SITTING_YEARS)
     run_backfill(spark, data_dir, path)
     return read_backfill(spark, path)
 
 
 def _ingested(spark: SparkSession, data_dir: str, output_dir: str | None, corrected: bool = False) -> str:
     output_dir = output_dir or fresh_folder(spark, "ingest")
-    run_ingest(spark, table_path(data_dir, "match_files"), output_dir, corrected)
+    run_ingest(spark, match_source(spark, data_dir), output_dir, corrected)
     return output_dir

@@ -2,52 +2,104 @@
 
 Either way a file is one row, ``(file_name, content)``. That keeps its lines together and in order,
 so that parsing needs no shuffle.
+
+Spark's file sources pass over empty files and over names that start with ``_`` or ``.``, and all
+of these are matches. So a folder is listed once, by a task, into a stored manifest, and tasks read
+the files that the manifest names.
 """
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+from concurrent.futures import ThreadPoolExecutor
+from itertools import batched
+
 import pyarrow as pa
+from pyarrow.fs import FileSelector
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from longstop import schemas
 from longstop.sources import storage
 from longstop.sources.tables import read_table, table_path
+from longstop.sources.task_files import locate
 
 MATCH_SUFFIX = ".csv"
-# A recursive listing stops Spark from taking subfolders such as year=2020 for the table's partitions.
-FOLDER_OPTIONS = {"pathGlobFilter": f"*{MATCH_SUFFIX}", "recursiveFileLookup": "true"}
-# Left alone, Spark starts a task, and so writes a tiny Parquet file, for every 32 match files.
+# Fewer files to a task would make the Parquet files that it writes tiny.
 _FILES_PER_TASK = 5000
+_FILES_PER_BATCH = 256
+# Opening a file in an object store is mostly waiting.
+_OPEN_FILES = 8
 
 
-def read_match_files(spark: SparkSession, source: str) -> DataFrame:
+def read_match_files(spark: SparkSession, source: str, manifest: DataFrame | None = None) -> DataFrame:
     """Read one ``*.csv`` file, those of one flat folder, or a ``*.parquet`` table of files.
 
-    A missing source is an error. An empty folder gives no rows.
+    A missing source is an error. An empty folder gives no rows. A folder whose ``manifest`` is at
+    hand isn't listed again.
     """
     if is_file_table(source):
         return read_table(spark, str(source), schemas.MATCH_FILES)
+    if manifest is None:
+        manifest = storage.materialize(list_match_files(spark, source), "manifest")
+    tasks = max(spark.sparkContext.defaultParallelism, manifest.count() // _FILES_PER_TASK)
+    return with_contents(manifest.repartition(tasks, "file_name"))
+
+
+def list_match_files(spark: SparkSession, source: str) -> DataFrame:
+    """The manifest of the ``*.csv`` files directly in a folder, or of one such file. Each use lists anew."""
     if not storage.exists(spark, source):
         raise FileNotFoundError(f"No match files at {source}")
-    scan = spark.read.format("binaryFile").load(str(source), **FOLDER_OPTIONS)
-    urls, files = scan.inputFiles(), files_directly_in(scan, source)
-    tasks = max(spark.sparkContext.defaultParallelism, len(urls) // _FILES_PER_TASK)
-    return files.unionByName(_zero_byte_files(files.coalesce(tasks), urls, source)).coalesce(tasks)
+    location, is_single = storage.qualified(spark, source), storage.is_file(spark, source)
+    folder = location.rpartition("/")[0] if is_single else location
+    columns = schemas.MANIFEST.names
 
+    def listed(_: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        file_system, path = locate(location)
+        entries = file_system.get_file_info([path] if is_single else FileSelector(path))
+        files = (entry for entry in entries if entry.is_file and entry.base_name.endswith(MATCH_SUFFIX))
+        for rows in batched(((folder, file.base_name, file.size, file.mtime_ns) for file in files), _FILES_PER_TASK):
+            yield pa.record_batch(list(map(list, zip(*rows))), columns)
 
-def load_match_files(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The matches in the ``match_files`` table of ``data_dir``, which may also be a raw folder or one raw file."""
+    return spark.range(1, numPartitions=1).mapInArrow(listed, schemas.MANIFEST)
+
+
+def with_contents(manifest: DataFrame) -> DataFrame:
+    """Read the files of a manifest, which may be a stream, as ``(file_name, content)``."""
+
+    def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        located = {}
+
+        def content(entry: dict) -> bytes:
+            if entry["folder"] not in located:
+                located[entry["folder"]] = locate(entry["folder"])
+            file_system, path = located[entry["folder"]]
+            with file_system.open_input_stream(f"{path}/{entry['file_name']}") as stream:
+                return stream.read()
+
+        with ThreadPoolExecutor(_OPEN_FILES) as pool:
+            for entries in batched((entry for batch in batches for entry in batch.to_pylist()), _FILES_PER_BATCH):
+                names = [entry["file_name"] for entry in entries]
+                yield pa.record_batch({"file_name": names, "content": list(pool.map(content, entries))})
+
+    return manifest.select("folder", "file_name").mapInArrow(read, schemas.MATCH_FILES)
+
+
+def match_source(spark: SparkSession, data_dir: str) -> str:
+    """Where the raw files of ``data_dir`` lie: in its ``match_files`` table, or else in the folder or file itself."""
     table = table_path(data_dir, "match_files")
-    is_raw = not storage.exists(spark, table) and (
-        storage.is_file(spark, data_dir) or storage.any_exists(spark, storage.join(data_dir, f"*{MATCH_SUFFIX}"))
-    )
-    return open_matches(spark, data_dir if is_raw else table)
+    is_raw = not storage.exists(spark, table) and storage.has_entry(spark, data_dir, MATCH_SUFFIX)
+    return data_dir if is_raw else table
+
+
+def load_match_files(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The matches in the ``match_source`` of ``data_dir``."""
+    return open_matches(spark, match_source(spark, data_dir))
 
 
-def open_matches(spark: SparkSession, source: str) -> DataFrame:
+def open_matches(spark: SparkSession, source: str, manifest: DataFrame | None = None) -> DataFrame:
     """The matches in ``source`` as ``(match_id, content)``, ready to be parsed on every core."""
-    matches = with_match_id(read_match_files(spark, source))
+    matches = with_match_id(read_match_files(spark, source, manifest))
     return use_all_cores(matches) if is_file_table(source) else matches
 
 
@@ -80,28 +132,3 @@ def use_all_cores(scan: DataFrame) -> DataFrame:
 def is_file_table(source: str) -> bool:
     """Whether ``source`` names a Parquet table of files instead of the files themselves."""
     return str(source).rstrip("/").endswith(".parquet")
-
-
-def files_directly_in(scan: DataFrame, source: str) -> DataFrame:
-    """Turn a ``binaryFile`` scan of ``source`` into ``(file_name, content)``, leaving out subfolders."""
-    url = F.col("_metadata.file_path")
-    return scan.where(_is_directly_in(scan.sparkSession, url, source)).select(_name_in(url), "content")
-
-
-def _zero_byte_files(files: DataFrame, urls: list[str], source: str) -> DataFrame:
-    """Spark lists empty files but gives no row for them, and an empty file is still a match."""
-    spark, url = files.sparkSession, F.col("url")
-    listed = spark.createDataFrame(pa.table({"url": pa.array(urls, pa.string())}))
-    names = listed.where(_is_directly_in(spark, url, source)).select(_name_in(url))
-    return names.join(files, "file_name", "left_anti").withColumn("content", F.lit(b""))
-
-
-def _is_directly_in(spark: SparkSession, url: Column, source: str) -> Column:
-    depth = len([part for part in storage.qualified(spark, source).split("/") if part])
-    return F.size(F.split(url, "/+")) <= depth + 1
-
-
-def _name_in(url: Column) -> Column:
-    # In a file URL, unlike a web form, a plus sign stands for itself.
-    encoded = F.replace(F.substring_index(url, "/", -1), F.lit("+"), F.lit("%2B"))
-    return F.url_decode(encoded).alias("file_name")

@@ -5,15 +5,15 @@ mentions it. A revision counts once its folder is complete, and writing the same
 replaces it. So readers never see half a change, and a writer that is retried doubles nothing.
 
 To keep reading cheap, every 16 revisions are merged into a ``rollup=N``, every 16 of those into a
-larger one, and so on. Nothing is removed; the folders that a rollup covers still give past states.
+larger one, and so on.
 """
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Collection, Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -21,18 +21,28 @@ from longstop import schemas
 from longstop.sources import storage
 from longstop.sources.tables import conform, empty_table, write_table
 
-_REVISION, _ROLLUP = "revision=", "rollup="
+_REVISION, _ROLLUP, _BUCKET = "revision=", "rollup=", "bucket"
 
 
 @dataclass(frozen=True)
 class RevisedTable:
-    """The table at ``path``, for one writer at a time. Rows are replaced by their non-null ``key`` columns."""
+    """The table at ``path``, for one writer at a time. Rows are replaced by their ``key`` columns.
+
+    A null key fails the commit, and a missing revision fails the read. Keys that have no useful
+    order, such as names, should be hashed into ``buckets``, so that a lookup can skip most of them.
+
+    Without ``keeps_history``, a writer removes the folders that it made once a rollup covers them.
+    It waits one further rollup, so that readers who have begun can finish.
+    """
 
     spark: SparkSession
     path: str
     schema: StructType
     key: Sequence[str]
     rollup_every: int = 16
+    first_revision: int = 0
+    buckets: int = 0
+    keeps_history: bool = True
 
     def last_revision(self) -> int:
         """The number of the last complete revision, or -1 if there is none."""
@@ -44,15 +54,16 @@ class RevisedTable:
 
         Keys that are in ``replaced`` but have no new rows are deleted. Returns the rows as written.
         """
-        if storage.exists(self.spark, self._folder(_REVISION, revision + 1)):
+        if self.last_revision() > revision:
             raise ValueError(f"{self.path} is already past revision {revision}. Was a stream's checkpoint lost?")
-        if revision > 0:
+        if revision > 0 and revision % self.rollup_every == 0:
             self._roll_up(revision - 1)
         entries = conform(rows, self.schema).withColumn("_is_row", F.lit(True))
         if replaced is not None:
             markers = replaced.select(*self.key, F.lit(False).alias("_is_row"))
             entries = entries.unionByName(markers, allowMissingColumns=True)
-        stamped = entries.withColumn("_revision", F.lit(revision).cast("long"))
+        checked = {name: F.coalesce(name, F.raise_error(f"Null {name} in the key of {self.path}")) for name in self.key}
+        stamped = entries.withColumns({**checked, "_revision": F.lit(revision).cast("long")})
         return self._rows(self._write(stamped, _REVISION, revision))
 
     def read(self, as_of: int | None = None) -> DataFrame:
@@ -62,25 +73,37 @@ class RevisedTable:
         return self._rows(self._latest(entries) if len(folders) > 1 else entries)
 
     def lookup(self, keys: DataFrame, as_of: int) -> DataFrame:
-        """The rows after revision ``as_of`` that match ``keys``, a table of some or all of the key columns.
+        """The rows after revision ``as_of`` that match ``keys``, a table of the first or of more key columns.
 
-        Only the range of those keys is read. Matches under way have ids and times close together,
-        so for a live feed that skips nearly all of the table.
+        Only the buckets of those keys are read, or else their range. Matches under way have ids and
+        times close together, so for a live feed that skips nearly all of the table.
         """
         folders = self._folders(as_of)
-        entries = self._entries(folders)
-        if folders:
+        if not folders:
+            return empty_table(self.spark, self.schema)
+        if self.buckets:
+            entries = self._entries(folders, {row[0] for row in keys.select(self._bucket()).distinct().collect()})
+        else:
+            entries = self._entries(folders)
             ranges = keys.agg(*(F.array(F.min(name), F.max(name)).alias(name) for name in keys.columns))
             # Through Arrow, times keep their zone and can't shift when the clocks change.
             for name, (least, greatest) in ranges.toArrow().to_pylist()[0].items():
                 entries = entries.where(F.col(name).between(least, greatest))
-            entries = self._latest(entries.join(keys, keys.columns, "left_semi"))
-        return self._rows(entries)
+        return self._rows(self._latest(entries.join(keys, keys.columns, "left_semi")))
 
     def _roll_up(self, last: int) -> None:
         folders = self._folders(last, first=last - self._span(last) + 1)
         if len(folders) > 1:
             self._write(self._latest(self._entries(folders)), _ROLLUP, last)
+        if not self.keeps_history:
+            self._expire(last - self.rollup_every)
+
+    def _expire(self, last: int) -> None:
+        needed = self._folders(last)
+        for kind in (_REVISION, _ROLLUP):
+            for number in storage.numbered_folders(self.spark, self.path, kind):
+                if number <= last and self._folder(kind, number) not in needed:
+                    storage.discard(self.spark, self._folder(kind, number))
 
     def _span(self, last: int) -> int:
         """How many revisions a rollup that ends with ``last`` covers."""
@@ -92,13 +115,22 @@ class RevisedTable:
     def _folders(self, last: int, first: int = 0) -> list[str]:
         """The fewest complete folders that cover the revisions from ``first`` to ``last``."""
         folders = []
-        while last >= first:
+        while last >= max(first, self.first_revision):
             is_rolled_up = self._span(last) > 1 and storage.is_complete(self.spark, self._folder(_ROLLUP, last))
             folders.append(self._folder(_ROLLUP if is_rolled_up else _REVISION, last))
+            if not storage.is_complete(self.spark, folders[-1]):
+                raise FileNotFoundError(f"Revision {last} of {self.path} is missing or was not written to the end")
             last -= self._span(last) if is_rolled_up else 1
-        return [folder for folder in folders if storage.is_complete(self.spark, folder)]
-
-    def _entries(self, folders: list[str]) -> DataFrame:
+        return folders
+
+    def _entries(self, folders: list[str], wanted_buckets: Collection[int] | None = None) -> DataFrame:
+        if self.buckets:
+            folders = [
+                storage.join(folder, f"{_BUCKET}={number}")
+                for folder in folders
+                for number in storage.numbered_folders(self.spark, folder, f"{_BUCKET}=")
+                if wanted_buckets is None or number in wanted_buckets
+            ]
         schema = schemas.extend(self.schema, _is_row=schemas.BOOLEAN, _revision=schemas.LONG)
         return self.spark.read.schema(schema).parquet(*folders) if folders else empty_table(self.spark, schema)
 
@@ -110,7 +142,18 @@ class RevisedTable:
         return entries.where("_is_row").select(*self.schema.names)
 
     def _write(self, entries: DataFrame, kind: str, number: int) -> DataFrame:
-        return write_table(entries.sortWithinPartitions(*self.key), self._folder(kind, number))
+        folder = self._folder(kind, number)
+        if not self.keeps_history:
+            storage.claim(self.spark, folder)
+        if self.buckets:
+            bucketed = entries.withColumn(_BUCKET, self._bucket()).hint("rebalance", _BUCKET)
+            write_table(bucketed.sortWithinPartitions(_BUCKET, *self.key), folder, _BUCKET)
+        else:
+            write_table(entries.sortWithinPartitions(*self.key), folder)
+        return self._entries([folder])
+
+    def _bucket(self) -> Column:
+        return F.pmod(F.xxhash64(self.key[0]), F.lit(self.buckets))
 
     def _folder(self, kind: str, number: int) -> str:
         return storage.join(self.path, f"{kind}{number}")

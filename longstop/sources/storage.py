@@ -14,6 +14,7 @@ SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 SUCCESS_MARKER = "_SUCCESS"
 
 _open_scopes: list[list[str]] = []
+_own_folders: set[str] = set()
 
 
 def join(folder: str, *names: str) -> str:
@@ -33,10 +34,16 @@ def is_file(spark: SparkSession, path: str) -> bool:
     return file_system.exists(location) and file_system.getFileStatus(location).isFile()
 
 
-def any_exists(spark: SparkSession, pattern: str) -> bool:
-    """Whether any path fits a pattern with wildcards."""
-    file_system, location = _locate(spark, pattern)
-    return bool(file_system.globStatus(location))
+def has_entry(spark: SparkSession, path: str, suffix: str) -> bool:
+    """Whether a file's name, or any name in a folder, ends in ``suffix``. The listing stops at the first."""
+    file_system, location = _locate(spark, path)
+    if not file_system.exists(location):
+        return False
+    entries = file_system.listStatusIterator(location)
+    while entries.hasNext():
+        if entries.next().getPath().getName().endswith(suffix):
+            return True
+    return False
 
 
 def is_complete(spark: SparkSession, path: str) -> bool:
@@ -56,12 +63,6 @@ def require_different(spark: SparkSession, input_dir: str, output_dir: str) -> N
         raise ValueError(f"The tables in {input_dir} can't be replaced while they are read. Choose another folder.")
 
 
-def modified_at(spark: SparkSession, path: str) -> int:
-    """When a file was last written, or a folder last gained or lost an entry, in milliseconds."""
-    file_system, location = _locate(spark, path)
-    return file_system.getFileStatus(location).getModificationTime()
-
-
 def write_text(spark: SparkSession, path: str, text: str) -> None:
     """Write a small UTF-8 file."""
     file_system, location = _locate(spark, path)
@@ -164,8 +165,21 @@ def materialize(rows: DataFrame, label: str) -> DataFrame:
     return Checkpoints(rows.sparkSession, label).save(rows)
 
 
+def claim(spark: SparkSession, path: str) -> None:
+    """Note that this run is about to make a folder, so that it may ``discard`` it. One that exists isn't its own."""
+    if not exists(spark, path):
+        _own_folders.add(path)
+
+
+def discard(spark: SparkSession, path: str) -> None:
+    """Remove a folder if this run made it after a ``claim``. Any other is left alone."""
+    if path in _own_folders:
+        _own_folders.remove(path)
+        _remove_own(spark, path)
+
+
 def _remove_own(spark: SparkSession, path: str) -> None:
-    """Remove a folder that this run made, under a name from ``fresh_folder``."""
+    """Remove a folder that this run made."""
     file_system, location = _locate(spark, path)
     file_system.delete(location, True)
 

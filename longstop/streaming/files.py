@@ -6,34 +6,58 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
 from longstop import schemas
-from longstop.drops.versions import current_issues, issued_deliveries, newer_issues
+from longstop.drops.versions import current_issues, issued_files, newer_issues
 from longstop.features.core import match_features
-from longstop.ingest.deliveries import matches_table, normalize_deliveries, raw_deliveries
-from longstop.operators.actions import cached
+from longstop.ingest.deliveries import deliveries_of
+from longstop.ingest.parser import summarize_files
 from longstop.sources import storage
-from longstop.sources.match_files import use_all_cores, with_match_id
+from longstop.sources.match_files import is_file_table, list_match_files, use_all_cores, with_contents, with_match_id
 from longstop.sources.revisions import RevisedTable
 from longstop.sources.tables import empty_table, table_path, write_table
-from longstop.streaming.runtime import start
+from longstop.streaming.runtime import start, stream_table
 
 _BATCH = "batch="
+# A backlog in a folder is worked off in batches of this many files per core.
+_FILES_PER_CORE = 5000
 LIVE_MATCH_FEATURES = schemas.extend(schemas.MATCH_FEATURES, drop_id=schemas.LONG)
 
 
+def ingest_arrivals(
+    spark: SparkSession, source: str, output_dir: str, every: str | None = None, corrected: bool = False
+) -> None:
+    """Ingest the match files that have landed in a folder or a ``*.parquet`` table, and with ``every`` keep doing so.
+
+    A folder's new names are appended to the table ``arrivals``, and the stream follows that table.
+    So empty files and those that Spark takes for hidden are ingested too, whatever their age.
+    """
+    if is_file_table(source):
+        start_ingest(stream_table(spark, source, schemas.MATCH_FILES), output_dir, every, corrected).awaitTermination()
+        return
+    cores, arrivals = spark.sparkContext.defaultParallelism, table_path(output_dir, "arrivals")
+    _note_arrivals(spark, source, arrivals)
+    names = stream_table(spark, arrivals, schemas.MANIFEST, files_per_batch=cores)
+    running = start_ingest(with_contents(names.repartition(cores, "file_name")), output_dir, every, corrected)
+    try:
+        while every and not running.awaitTermination(_whole_seconds(spark, every)):
+            _note_arrivals(spark, source, arrivals)
+        running.awaitTermination()
+    finally:
+        running.stop()
+
+
 def start_ingest(
     files: DataFrame, output_dir: str, every: str | None = None, corrected: bool = False
 ) -> StreamingQuery:
-    """Append each arriving match file to the ``deliveries`` and ``matches`` tables, exactly once."""
+    """Append each match file of a stream to the ``deliveries`` and ``matches`` tables, exactly once."""
     if storage.is_complete(files.sparkSession, table_path(output_dir, "deliveries")):
         raise ValueError(f"{output_dir} holds the output of a batch ingest, which a stream can't append to.")
 
     def append(batch: DataFrame, number: int) -> None:
         # A batch is sized by the number of cores, so more tasks than that would only make small files.
-        arrived = with_match_id(batch).coalesce(batch.sparkSession.sparkContext.defaultParallelism)
-        parsed = raw_deliveries(use_all_cores(arrived), corrected)
-        with cached(normalize_deliveries(parsed, "line_no")) as deliveries:
-            write_table(deliveries.drop("line_no"), _batch_folder(output_dir, "deliveries", number))
-            write_table(matches_table(deliveries), _batch_folder(output_dir, "matches", number))
+        arrived = use_all_cores(with_match_id(batch).coalesce(batch.sparkSession.sparkContext.defaultParallelism))
+        matches = summarize_files(arrived, corrected).select(*schemas.MATCHES.names)
+        write_table(deliveries_of(arrived, corrected), _batch_folder(output_dir, "deliveries", number))
+        write_table(matches, _batch_folder(output_dir, "matches", number))
 
     return start(files, output_dir, append, every)
 
@@ -65,13 +89,10 @@ def start_match_features(
         features, known = _feature_tables(batch.sparkSession, output_dir)
         arrived = use_all_cores(with_match_id(batch))
         offered = current_issues(arrived)
-        with (
-            cached(newer_issues(offered, known.lookup(offered.select("match_id"), number - 1))) as issues,
-            cached(issued_deliveries(arrived, issues, corrected)) as deliveries,
-        ):
-            rows = match_features(matches_table(deliveries), deliveries).join(issues, "match_id")
-            features.commit(number, rows, replaced=issues)
-            known.commit(number, issues)
+        issues = known.commit(number, newer_issues(offered, known.lookup(offered.select("match_id"), number - 1)))
+        files = issued_files(arrived, issues)
+        rows = match_features(summarize_files(files, corrected), deliveries_of(files, corrected))
+        features.commit(number, rows.join(issues, "match_id"), replaced=issues)
 
     return start(drops, output_dir, upsert, every)
 
@@ -83,11 +104,25 @@ def read_match_features(spark: SparkSession, output_dir: str) -> DataFrame:
 
 
 def _feature_tables(spark: SparkSession, output_dir: str) -> tuple[RevisedTable, RevisedTable]:
-    return (
-        RevisedTable(spark, storage.join(output_dir, "match_features"), LIVE_MATCH_FEATURES, ["match_id"]),
-        RevisedTable(spark, storage.join(output_dir, "issues"), schemas.ISSUES, ["match_id"]),
+    return tuple(
+        RevisedTable(spark, storage.join(output_dir, name), schema, ["match_id"], keeps_history=False)
+        for name, schema in (("match_features", LIVE_MATCH_FEATURES), ("issues", schemas.ISSUES))
     )
 
 
+def _note_arrivals(spark: SparkSession, source: str, arrivals: str) -> None:
+    """Append the names that the table lacks. After a write that was cut off, the next one adds the rest."""
+    new = list_match_files(spark, source)
+    if storage.exists(spark, arrivals):
+        new = new.join(spark.read.schema(schemas.MANIFEST).parquet(arrivals), "file_name", "left_anti")
+        if new.isEmpty():
+            return
+    new.write.option("maxRecordsPerFile", _FILES_PER_CORE).parquet(arrivals, "append")
+
+
+def _whole_seconds(spark: SparkSession, interval: str) -> int:
+    return max(1, round(spark.sql(f"SELECT INTERVAL '{interval}'").first()[0].total_seconds()))
+
+
 def _batch_folder(output_dir: str, name: str, number: int) -> str:
     return storage.join(table_path(output_dir, name), f"{_BATCH}{number}")

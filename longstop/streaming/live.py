@@ -17,6 +17,7 @@ from longstop.streaming.totals import LiveTable, Measures
 
 SESSION_GAP_SECONDS = 600
 LATE_SECONDS, VERY_LATE_SECONDS = 60, 3600
+PLAYER_BUCKETS = 64
 
 _BATTER = ("match_id", "innings", "striker")
 _OUTCOME = ("innings", "runs_off_bat", "extras", "wicket_type")
@@ -40,6 +41,7 @@ def scoreboard(sheets: DataFrame) -> LiveTable:
         measures={**_summed(*SCORING), "latest": F.max},
         contribute=contribute,
         finish=finish,
+        regroup=("match_id", "innings"),
     )
 
 
@@ -47,14 +49,14 @@ def player_features() -> LiveTable:
     """Career batting and bowling totals of every named player."""
 
     def contribute(balls: DataFrame) -> DataFrame:
-        return by_role(_scored(balls).withColumnsRenamed({"striker": "batsman", "wickets": "wicket"})).dropna()
+        return named_players(by_role(_scored(balls).withColumnsRenamed({"striker": "batsman", "wickets": "wicket"})))
 
     return LiveTable(
         columns=(*_OUTCOME, "striker", "bowler"),
         key=("player",),
         measures=_summed(*PLAYER_TOTALS),
         contribute=contribute,
-        finish=named_players,
+        buckets=PLAYER_BUCKETS,
     )
 
 

@@ -10,10 +10,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from longstop import schemas
+from longstop.functions.coerce import whole_sum
+from longstop.sources.match_files import match_source
 from longstop.sources.storage import fresh_folder
 from longstop.sources.tables import load, table_path
 from longstop.streaming import files, live
-from longstop.streaming.runtime import stream_backlog, stream_table
+from longstop.streaming.runtime import stream_table
 
 
 def stream_ingest_match_files(
@@ -21,10 +23,9 @@ def stream_ingest_match_files(
 ) -> DataFrame:
     """Ingest match files as they land, and return each match with the totals of its stored deliveries."""
     output_dir = output_dir or fresh_folder(spark, "stream")
-    arriving = stream_backlog(spark, table_path(data_dir, "match_files"), table_path(output_dir, "backlog"))
-    files.start_ingest(arriving, output_dir, every).awaitTermination()
+    files.ingest_arrivals(spark, match_source(spark, data_dir), output_dir, every)
     matches, deliveries = files.read_ingested(spark, output_dir)
-    totals = F.count("*").alias("delivery_rows"), F.sum("runs").alias("runs"), F.sum("wicket").alias("wickets")
+    totals = F.count("*").alias("delivery_rows"), whole_sum("runs").alias("runs"), F.sum("wicket").alias("wickets")
     return matches.join(deliveries.groupBy("match_id").agg(*totals), "match_id")
 
 

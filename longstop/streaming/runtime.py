@@ -8,14 +8,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import StructType
 
-from longstop import schemas
 from longstop.sources import storage
-from longstop.sources.match_files import FOLDER_OPTIONS, files_directly_in, is_file_table, read_match_files
-from longstop.sources.tables import write_table
 
 # A backlog is worked off in batches of this much input per core, each committed on its own.
 _BATCH_BYTES_PER_CORE = 128 * 2**20
-_BINARY_FILE_SCHEMA = "path string, modificationTime timestamp, length long, content binary"
 
 
 def stream_table(spark: SparkSession, path: str, schema: StructType, files_per_batch: int | None = None) -> DataFrame:
@@ -28,31 +24,6 @@ def stream_table(spark: SparkSession, path: str, schema: StructType, files_per_b
     return reader.parquet(f"{folder}/{{{name}}}")
 
 
-def stream_match_files(spark: SparkSession, source: str, files_per_batch: int | None = None) -> DataFrame:
-    """Read the match files that land in a folder, or in a ``*.parquet`` table, as ``(file_name, content)``.
-
-    Spark gives no row for a file of zero bytes in a folder. In a table such a file is kept.
-    """
-    if is_file_table(source):
-        return stream_table(spark, source, schemas.MATCH_FILES, files_per_batch)
-    reader = spark.readStream.options(**FOLDER_OPTIONS, **_source_options(spark, files_per_batch))
-    return files_directly_in(reader.load(str(source), "binaryFile", _BINARY_FILE_SCHEMA), source)
-
-
-def stream_backlog(spark: SparkSession, path: str, parts_path: str, batches: int = 2) -> DataFrame:
-    """Like ``stream_match_files`` for a table, but in several batches even if the table is a single file.
-
-    A stream takes whole files, so it could save no progress within one. Such a table is therefore
-    dealt out into ``parts_path`` first, once, with one part per core and batch.
-    """
-    if not storage.is_file(spark, path):
-        return stream_match_files(spark, path)
-    cores = spark.sparkContext.defaultParallelism
-    if not storage.is_complete(spark, parts_path):
-        write_table(read_match_files(spark, path).repartition(batches * cores, "file_name"), parts_path)
-    return stream_match_files(spark, parts_path, files_per_batch=cores)
-
-
 def start(
     rows: DataFrame, output_dir: str, write_batch: Callable[[DataFrame, int], None], every: str | None = None
 ) -> StreamingQuery:

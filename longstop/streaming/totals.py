@@ -14,6 +14,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
+from pyspark.sql.types import StructType
 
 from longstop import schemas
 from longstop.feed.balls import RECORD_KEY, BallFeed
@@ -38,9 +39,9 @@ class LiveTable:
     ``key`` and ``measures``. Each measure names the aggregate that merges its values, such as a sum
     or a maximum. ``contribute_sent`` may add rows from all records of the batch, copies included.
 
-    ``finish`` turns totals into the table's rows. Usually it works row by row, as the table is
-    read. If it needs whole groups of totals, as a running score does, ``regroup`` names their
-    columns. Each batch then stores the finished rows of the groups that it touched.
+    The totals are the table, unless ``finish`` turns them into other rows. ``regroup`` then names
+    the columns of the groups that it works on, and each batch stores the finished rows of the groups
+    that it touched. Totals are hashed into ``buckets`` if a batch's keys lie all over the table.
     """
 
     columns: tuple[str, ...]
@@ -48,8 +49,9 @@ class LiveTable:
     measures: Measures
     contribute: Transform
     contribute_sent: Transform | None = None
-    finish: Transform = lambda totals: totals
+    finish: Transform | None = None
     regroup: tuple[str, ...] = ()
+    buckets: int = 0
 
     def start(self, records: DataFrame, output_dir: str, every: str | None = None) -> StreamingQuery:
         """Keep the table in ``output_dir`` current. A stream that was stopped there is resumed."""
@@ -59,16 +61,16 @@ class LiveTable:
     def read(self, spark: SparkSession, output_dir: str) -> DataFrame:
         """The table as of the last finished batch."""
         totals = self._totals(spark, output_dir)
-        if not self.regroup:
-            return self.finish(totals.read())
+        if not self.finish:
+            return totals.read()
         schema = self.finish(empty_table(spark, totals.schema)).schema
-        return RevisedTable(spark, storage.join(output_dir, "finished"), schema, self.regroup).read()
+        return _stored(spark, output_dir, "finished", schema, self.regroup).read()
 
     def _take_in(self, batch: DataFrame, number: int, output_dir: str) -> None:
         """Every table is read as the batch before left it, so a repeated batch writes the same again."""
         spark = batch.sparkSession
-        counted = RevisedTable(spark, storage.join(output_dir, "counted"), _COUNTED, _WORD_KEY)
-        words, new_balls = _with_bit(batch).select(*_COUNTED.names), BallFeed(batch).balls(*self.columns)
+        counted = _stored(spark, output_dir, "counted", _COUNTED, _WORD_KEY)
+        words, new_balls = _with_bit(batch).select(*_COUNTED.names), BallFeed(batch).unordered(*self.columns)
         if number > 0:
             earlier = counted.lookup(words.select(*_WORD_KEY).distinct(), number - 1)
             words = words.unionByName(earlier)
@@ -91,15 +93,21 @@ class LiveTable:
             with cached(added):
                 earlier = totals.lookup(added.select(*(self.regroup or self.key)).distinct(), number - 1)
                 written = totals.commit(number, _merge(earlier.unionByName(added), self.key, self.measures))
-        if self.regroup:
+        if self.finish:
             finished = self.finish(written)
-            table = RevisedTable(totals.spark, storage.join(output_dir, "finished"), finished.schema, self.regroup)
+            table = _stored(totals.spark, output_dir, "finished", finished.schema, self.regroup)
             touched = written.select(*self.regroup).distinct()
             table.commit(number, finished, replaced=touched if number > 0 else None)
 
     def _totals(self, spark: SparkSession, output_dir: str) -> RevisedTable:
         schema = _merge(self.contribute(empty_table(spark, schemas.BALL_RECORDS)), self.key, self.measures).schema
-        return RevisedTable(spark, storage.join(output_dir, "totals"), schema, self.key)
+        return _stored(spark, output_dir, "totals", schema, self.key, self.buckets)
+
+
+def _stored(
+    spark: SparkSession, output_dir: str, name: str, schema: StructType, key: Sequence[str], buckets: int = 0
+) -> RevisedTable:
+    return RevisedTable(spark, storage.join(output_dir, name), schema, key, buckets=buckets, keeps_history=False)
 
 
 def _with_bit(records: DataFrame) -> DataFrame:

@@ -68,3 +68,28 @@ def test_a_revised_table_replaces_and_deletes_by_key_across_rollups(spark, tmp_p
     with pytest.raises(ValueError, match="already past"):
         table.commit(0, table.read())
     assert [rows_of(table.read(as_of)) for as_of in range(5)] == history
+
+
+def test_a_null_key_or_a_missing_revision_is_an_error(spark, tmp_path):
+    schema = schemas.table(key=schemas.INT)
+    table = RevisedTable(spark, str(tmp_path), schema, ["key"])
+    with pytest.raises(Exception, match="Null key"):
+        table.commit(0, spark.createDataFrame([(None,)], schema))
+    table.commit(1, spark.createDataFrame([(1,)], schema))
+    with pytest.raises(FileNotFoundError, match="Revision 0"):
+        table.read()
+
+
+def test_lookups_read_only_their_buckets_and_covered_revisions_expire(spark, tmp_path):
+    schema = schemas.table(name=schemas.STRING, value=schemas.INT)
+    table = RevisedTable(spark, str(tmp_path), schema, ["name"], rollup_every=2, buckets=8, keeps_history=False)
+    # As if an earlier run had begun this revision.
+    (tmp_path / "revision=0").mkdir()
+    for revision in range(7):
+        table.commit(revision, spark.createDataFrame([("all", revision), (f"only {revision}", revision)], schema))
+
+    left = {"revision=0", "rollup=3", "revision=4", "revision=5", "rollup=5", "revision=6"}
+    assert {path.name for path in tmp_path.iterdir()} == left
+    assert table.read().count() == 8
+    found = table.lookup(spark.createDataFrame([("all",)], "name string"), as_of=6)
+    assert rows_of(found) == [("all", 6)] and len({name.split("/")[-2] for name in found.inputFiles()}) == 1

@@ -8,8 +8,9 @@ import pytest
 
 from longstop import schemas
 from longstop.ingest.deliveries import matches_table, normalize_deliveries
-from longstop.ingest.queries import scan_match_records
-from longstop.plans.ingest import export_in_order, run_ingest
+from longstop.ingest.queries import ball_records_from_match_files, scan_match_records
+from longstop.plans.chain import run_chain
+from longstop.plans.ingest import export_in_order, pack_files, run_ingest
 from longstop.sources.tables import load
 from tests.helpers import assert_matches_sql, ball_line, match_file, rows_of
 
@@ -36,6 +37,8 @@ FILES = {
     "latin.csv": ball_line(batter="René").encode("latin-1"),
     "huge.csv": match_file(ball_line(runs=2**63 - 1, extras=1)),
     "empty 1+1%.v2.csv": b"",
+    "_underscored.csv": match_file(ball_line(runs=2)),
+    ".dotted.csv": match_file(ball_line(runs=3)),
     "a b+c%20.csv": match_file(ball_line()),
     "plain.csv.bak": match_file(ball_line()),
     "upper.CSV": match_file(ball_line()),
@@ -81,6 +84,27 @@ def test_only_the_folders_own_csv_files_are_matches(ingested):
     assert ingested("matches", None, "match_id") == expected
 
 
+def test_files_that_spark_takes_for_hidden_are_read_and_packed(spark, raw_dir, ingested, tmp_path):
+    assert ingested("deliveries", "_underscored", "runs") + ingested("deliveries", ".dotted", "runs") == [(2,), (3,)]
+    pack_files(spark, raw_dir, tmp_path)
+    own = {name: content for name, content in FILES.items() if name.endswith(".csv") and "/" not in name}
+    assert dict(rows_of(load(spark, tmp_path, "match_files"))) == own
+
+
+def test_a_total_beyond_64_bits_is_zero_and_spares_the_other_matches(spark, tmp_path):
+    absurd = match_file(*[ball_line(batter="Cyr", runs="9e18")] * 2)
+    raw = write_files(tmp_path / "raw", {"absurd.csv": absurd, "plain.csv": FILES["plain.csv"]})
+    assert all(row.ok for row in run_chain(spark, raw, tmp_path).collect())
+    totals = load(spark, tmp_path, "match_features").select("match_id", "total_runs", "balls")
+    assert rows_of(totals) == [("absurd", 0, 2), ("plain", 1, 1)]
+
+
+def test_feed_records_from_files_are_received_on_the_match_day_and_lack_absent_extras(spark, raw_dir):
+    records = ball_records_from_match_files(spark, raw_dir).toArrow().to_pydict()
+    assert {moment.date() for moment in records["received_at"]} == {APRIL_5, datetime.date(1970, 1, 1)}
+    assert (set(records["wides"]), set(records["byes"])) == ({1, None}, {None})
+
+
 def test_a_ball_has_the_header_above_it_and_the_match_the_first_one(ingested):
     assert ingested("deliveries", "moved", "runs", "venue") == [(1, None), (2, "Z"), (3, "A")]
     assert ingested("matches", "moved", "venue", "is_dls") == [("Z", False)]

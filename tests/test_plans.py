@@ -2,11 +2,16 @@
 
 import re
 from types import SimpleNamespace
+from unittest import mock
 
 import pytest
 
 from longstop.catalog import QUERIES
+from longstop.operators import ordered
+from longstop.plans.backfill import run_backfill
 from longstop.sources import storage
+from tests.helpers import write_tables
+from tests.odd_tables import odd_tables
 
 
 @pytest.fixture
@@ -42,6 +47,37 @@ def test_work_within_a_match_shares_the_shuffle_that_removes_copies(plan_of, nam
     assert plan_of(name).count("Exchange") == 1
 
 
+def test_chase_states_scan_and_shuffle_the_balls_once(plan_of):
+    plan = plan_of("chase_states")
+    assert (plan.count("ball_records.parquet"), plan.count("Exchange")) == (1, 2)
+
+
+@pytest.mark.parametrize("years, join", [([2020], "LeftSemi"), ([0, 2020], "LeftAnti")])
+def test_a_backfill_picks_its_years_before_it_adds_up(spark, odd_dir, tmp_path, years, join):
+    with mock.patch.object(storage, "materialize", wraps=storage.materialize) as storing:
+        run_backfill(spark, odd_dir, tmp_path, years)
+    plan = storing.call_args.args[0]._jdf.queryExecution().optimizedPlan().toString()
+    assert plan.index("Aggregate") < plan.index(f"Join {join}") < plan.rindex("year(")
+
+
+@pytest.mark.parametrize("name", ["ingest_deliveries", "export_ordered_deliveries", "merge_file_drops"])
+def test_no_balls_are_cached(spark, odd_dir, name):
+    with mock.patch.object(type(spark.range(0)), "persist") as caching:
+        QUERIES[name](spark, odd_dir)
+    caching.assert_not_called()
+
+
+@pytest.mark.parametrize("name", ["over_progression", "player_recent_form", "lineup_experience"])
+def test_a_stray_over_or_many_empty_matches_cause_no_global_sort(spark, tmp_path, name):
+    tables = odd_tables(seed=1)
+    tables["stored_deliveries"][0] = {**tables["stored_deliveries"][0], "innings": 1, "over": 200_000}
+    tables["stored_matches"] += [{"match_id": f"empty {number}"} for number in range(100_001)]
+    tables["match_sheets"] += [{"match_id": 1000 + number} for number in range(100_001)]
+    with mock.patch.object(ordered, "number_rows") as sorting:
+        QUERIES[name](spark, write_tables(tmp_path, **tables))
+    sorting.assert_not_called()
+
+
 def test_leaderboards_are_cut_before_they_are_shuffled(plan_of):
     assert re.search(r"WindowGroupLimit.*Partial", plan_of("season_leaderboards"))
 

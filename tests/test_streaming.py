@@ -2,16 +2,19 @@
 
 import os
 import random
+import time
+from concurrent.futures import ThreadPoolExecutor
 
 import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import StreamingQueryException
 
 from longstop import schemas
+from longstop.ingest.queries import ball_records_from_match_files
 from longstop.sources.revisions import RevisedTable
-from longstop.sources.tables import load, save
+from longstop.sources.tables import empty_table, load, save
 from longstop.streaming import files, live
-from longstop.streaming.runtime import stream_match_files, stream_table
+from longstop.streaming.runtime import stream_table
 from tests.helpers import NOON, arrow_table, assert_matches_sql, ball_line, match_file, rows_of, stop_at
 
 
@@ -59,7 +62,7 @@ def test_match_features_follow_the_latest_issue(spark, odd_dir, tmp_path):
 
 
 def test_the_streamed_ingest_equals_the_batch_ingest(spark, odd_dir, tmp_path):
-    arriving = stream_match_files(spark, land_in_parts(odd_dir, "match_files", tmp_path / "in.parquet"), 1)
+    arriving = stream_table(spark, land_in_parts(odd_dir, "match_files", tmp_path / "in"), schemas.MATCH_FILES, 1)
     between_the_tables = stop_at(files, "write_table", when=lambda rows, path: path.endswith("matches.parquet/batch=1"))
     fail_then_resume(lambda: files.start_ingest(arriving, tmp_path), between_the_tables)
     matches, deliveries = files.read_ingested(spark, tmp_path)
@@ -67,20 +70,59 @@ def test_the_streamed_ingest_equals_the_batch_ingest(spark, odd_dir, tmp_path):
     assert_matches_sql(deliveries, "ingest_deliveries", odd_dir)
 
 
-def test_files_that_land_in_a_folder_are_ingested_once_whatever_their_age(spark, tmp_path):
+def test_files_that_land_in_a_folder_are_ingested_once_whatever_their_age_name_or_size(spark, tmp_path):
     (tmp_path / "raw").mkdir()
-    for name, written_at in {"1.csv": 1_700_000_000, "2 b.csv": 1_000_000_000}.items():
-        (tmp_path / "raw" / name).write_bytes(match_file(ball_line()))
-        os.utime(tmp_path / "raw" / name, (written_at, written_at))
-        files.start_ingest(stream_match_files(spark, tmp_path / "raw"), tmp_path).awaitTermination()
+    lots = {1_600_000_000: [], 1_700_000_000: ["1", "_2"], 1_000_000_000: [".3", "4", "5 b"], 0: []}
+    for written_at, match_ids in lots.items():
+        for path in (tmp_path / "raw" / f"{match_id}.csv" for match_id in match_ids):
+            path.write_bytes(b"" if path.stem == "4" else match_file(ball_line()))
+            os.utime(path, (written_at, written_at))
+        files.ingest_arrivals(spark, tmp_path / "raw", tmp_path)
     for table in files.read_ingested(spark, tmp_path):
-        assert rows_of(table.select("match_id")) == [("1",), ("2 b",)]
+        assert rows_of(table.select("match_id")) == [(".3",), ("1",), ("4",), ("5 b",), ("_2",)]
+
+
+def test_a_folder_is_watched_until_its_stream_is_stopped(spark, tmp_path):
+    (tmp_path / "raw").mkdir()
+    with ThreadPoolExecutor() as pool:
+        watching = pool.submit(files.ingest_arrivals, spark, tmp_path / "raw", tmp_path, "1 second")
+        try:
+            for count, name in enumerate(["1.csv", "_2.csv"], 1):
+                (tmp_path / "raw" / name).touch()
+                deadline = time.monotonic() + 120
+                while files.read_ingested(spark, tmp_path)[0].count() < count:
+                    assert time.monotonic() < deadline and not watching.done()
+                    time.sleep(0.5)
+        finally:
+            for running in spark.streams.active:
+                running.stop()
+        watching.result()
+
+
+def test_the_finished_scoreboard_is_stored_through_a_rollup_and_a_restart(spark, odd_dir, tmp_path):
+    table = live.scoreboard(load(spark, odd_dir, "match_sheets"))
+    records = stream_table(spark, land_in_parts(odd_dir, "ball_records", tmp_path / "in", 18), schemas.BALL_RECORDS, 1)
+    in_the_rollup = stop_at(RevisedTable, "commit", when=lambda table, revision, *_, **__: revision == 16, after=True)
+    with in_the_rollup, pytest.raises(StreamingQueryException, match="Stopped"):
+        table.start(records, tmp_path).awaitTermination()
+    table.start(records, tmp_path).awaitTermination()
+
+    without_sheets = live.scoreboard(empty_table(spark, schemas.MATCH_SHEETS)).read(spark, tmp_path)
+    assert_matches_sql(without_sheets, "stream_live_scoreboard", odd_dir)
+    assert spark.read.parquet(f"{tmp_path}/finished/rollup=15").columns[:10] == without_sheets.columns
+
+
+def test_records_made_from_match_files_are_all_counted_by_the_feed_monitor(spark, odd_dir, tmp_path):
+    made = save(ball_records_from_match_files(spark, odd_dir), tmp_path, "ball_records")
+    records = stream_table(spark, land_in_parts(tmp_path, "ball_records", tmp_path / "in"), schemas.BALL_RECORDS, 1)
+    live.feed_lateness().start(records, tmp_path).awaitTermination()
+    assert sum(day.records + day.repeats for day in live.feed_lateness().read(spark, tmp_path).collect()) == made.count()
 
 
 def test_a_stream_does_not_write_into_the_tables_of_a_batch_ingest(spark, empty_dir, tmp_path):
     save(load(spark, empty_dir, "stored_deliveries"), tmp_path, "deliveries")
     with pytest.raises(ValueError, match="batch ingest"):
-        files.start_ingest(stream_match_files(spark, f"{empty_dir}/match_files.parquet"), tmp_path)
+        files.ingest_arrivals(spark, f"{empty_dir}/match_files.parquet", tmp_path)
 
 
 def test_a_running_stream_takes_in_repeats_and_useless_batches(spark, tmp_path):
