@@ -4,9 +4,11 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from longstop.feed import chases, checks, deliveries, pitches, resources, scorecards
+from longstop.feed import as_files, chases, checks, deliveries, pitches, resources, scorecards
 from longstop.feed.balls import RECORD_KEY, load_feed, load_feed_and_sheets
+from longstop.ingest.records import scan_records
 from longstop.operators.actions import concurrently
+from longstop.sources.match_files import use_all_cores, with_match_id
 from longstop.sources.storage import fresh_folder
 from longstop.sources.tables import load, save
 
@@ -28,6 +30,12 @@ def quarantine_ball_records(spark: SparkSession, data_dir: str, output_dir: str
     return quarantined.select(*RECORD_KEY, "reasons")
 
 
+def export_feed_as_match_files(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+    """Write the feed as a table of raw match files, and return their records as the ingest would read them."""
+    files = as_files.match_files(*load_feed_and_sheets(spark, data_dir), load(spark, data_dir, "squad_records"))
+    return scan_records(use_all_cores(with_match_id(save(files, output_dir, "feed_match_files"))))
+
+
 def feed_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
     """The stretches of records that never arrived, so that they can be requested again."""
     return checks.gaps(load_feed(spark, data_dir))

@@ -157,3 +157,29 @@ FROM play p JOIN match_sheets USING (match_id) JOIN (FROM scores WHERE innings =
     JOIN (FROM scores WHERE innings = 2) b USING (match_id)
 WHERE p.innings = 2 AND NOT {filled("method")} WINDOW so_far AS (PARTITION BY match_id ORDER BY ball_seq)
 """
+
+EXPORT_FEED_AS_MATCH_FILES = f"""{WITH_FEED},
+exported AS (SELECT match_id FROM feed UNION SELECT match_id FROM match_sheets),
+facts AS (
+    SELECT match_id, unnest(range(11)) AS place,
+        unnest(['team', 'team', 'season', 'date', 'event', 'venue', 'toss_winner', 'toss_decision', 'winner', 'outcome',
+            'method']) AS info_key,
+        unnest([team1, team2, season, strftime(match_date, '%Y/%m/%d'), competition, venue, toss_winner, toss_decision,
+            winner, outcome, method]) AS info_value
+    FROM match_sheets),
+records(match_id, part, place, fields) AS (
+    SELECT match_id, 1, 0, ['version', '1.7.0'] FROM exported
+    UNION SELECT match_id, 2, place, ['info', info_key, info_value] FROM facts WHERE {filled("info_value")}
+    UNION SELECT match_id, 3, 0, ['info', 'player', team, player] FROM squad_records
+        WHERE {filled("team")} AND {filled("player")}
+    UNION SELECT match_id, 4, 0, ['info', 'registry', 'people', player, person_id] FROM squad_records
+        WHERE {filled("player")} AND {filled("person_id")}
+    UNION SELECT match_id, 5, ball_seq,
+        ['ball', innings::TEXT, concat("over", '.', ball), batting_team, striker, non_striker, bowler]
+        || [runs_off_bat, extras, wides, noballs, byes, legbyes, penalty]::TEXT[] || [wicket_type, player_dismissed]
+        FROM feed)
+SELECT match_id::TEXT AS match_id,
+    (row_number() OVER (PARTITION BY match_id ORDER BY part, place, records.fields))::INT AS line_no,
+    [translate(coalesce(field, ''), chr(13) || chr(10), '  ') FOR field IN records.fields] AS fields
+FROM records SEMI JOIN exported USING (match_id)
+"""

@@ -4,8 +4,8 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from longstop.features.core import feature_tables
-from longstop.quality import inspection
+from longstop.features.core import feature_tables, match_features
+from longstop.quality import drift, inspection
 from longstop.sources.tables import load_archive, load_deliveries
 
 
@@ -26,6 +26,11 @@ def reconcile_stored_tables(spark: SparkSession, data_dir: str) -> DataFrame:
     return inspection.reconcile(*load_archive(spark, data_dir))
 
 
+def match_feature_drift(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each year's match features against all earlier years, with the shifts that call for a look or for retraining."""
+    return drift.feature_drift(match_features(*load_archive(spark, data_dir)))
+
+
 def profile_stored_deliveries(spark: SparkSession, data_dir: str) -> DataFrame:
     """Nulls, blanks, different values and range of every column of the deliveries."""
     return inspection.profile(load_deliveries(spark, data_dir))

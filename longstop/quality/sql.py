@@ -76,3 +76,22 @@ findings AS (
     FROM stored_matches FULL JOIN seen USING (match_id))
 FROM findings WHERE problem IS NOT NULL
 """
+
+MATCH_FEATURE_DRIFT = f"""
+WITH observed AS (
+    SELECT year(date)::INT AS played_in, unnest(['total_runs', 'total_wickets', 'balls', 'run_rate']) AS feature,
+        unnest([total_runs, total_wickets, balls, 6 * total_runs / balls]) AS x
+    FROM ({BUILD_MATCH_FEATURES}) WHERE date IS NOT NULL AND balls > 0),
+compared AS (
+    SELECT *, played_in = match_year AS own
+    FROM observed JOIN (SELECT DISTINCT played_in AS match_year FROM observed) ON played_in <= match_year),
+gaps AS (
+    SELECT *, abs(count(*) FILTER (own) OVER up_to / count(*) FILTER (own) OVER whole
+        - count(*) FILTER (NOT own) OVER up_to / nullif(count(*) FILTER (NOT own) OVER whole, 0)) AS gap
+    FROM compared
+    WINDOW whole AS (PARTITION BY match_year, feature), up_to AS (PARTITION BY match_year, feature ORDER BY x))
+SELECT match_year, feature, count(*) FILTER (own) AS matches, count(*) FILTER (NOT own) AS baseline_matches,
+    avg(x) FILTER (own) AS mean, avg(x) FILTER (NOT own) AS baseline_mean, max(gap) AS distance,
+    coalesce(distance > 1.63 * sqrt(1 / matches + 1 / nullif(baseline_matches, 0)), false) AS drifted
+FROM gaps GROUP BY 1, 2
+"""

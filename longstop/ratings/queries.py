@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from longstop.feed.balls import load_feed
-from longstop.ratings import adjusted, duels, elo, strengths
+from longstop.ratings import adjusted, duels, elo, strengths, titles
 from longstop.sources.tables import load, load_deliveries
 
 
@@ -19,6 +19,12 @@ def team_strengths(spark: SparkSession, data_dir: str) -> DataFrame:
     return strengths.team_strengths(load(spark, data_dir, "match_sheets"))
 
 
+def season_title_odds(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each team's expected points and its chance of finishing first, given the fixtures still to be played."""
+    sheets = load(spark, data_dir, "match_sheets")
+    return titles.title_odds(sheets, strengths.team_strengths(sheets))
+
+
 def player_duel_rank(spark: SparkSession, data_dir: str) -> DataFrame:
     """All players ranked by their batter-bowler duels."""
     return duels.duel_rank(load_feed(spark, data_dir))

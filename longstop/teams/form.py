@@ -52,7 +52,7 @@ def with_team_histories(feed: BallFeed, sheets: DataFrame, spans: Mapping[str, i
 def prematch_features(feed: BallFeed, sheets: DataFrame) -> DataFrame:
     """Both teams' record and run rate over the two years before each fixture, and their meetings in that time.
 
-    ``team1_won`` is the label: whether team1 won this fixture. ``team2_won`` counts past wins.
+    ``team1_wins`` and ``team2_won`` count past wins. ``team1_won`` is the label: whether team1 won this fixture.
     """
     pair = ["team", "opponent"]
     window = earlier_days(pair, "match_date")
@@ -71,13 +71,14 @@ def prematch_features(feed: BallFeed, sheets: DataFrame) -> DataFrame:
             "match_id",
             "match_date",
             home["played"].alias("team1_played"),
-            "team1_won",
+            home["won"].alias("team1_wins"),
             six_ball_rate(home["runs_for"], home["balls_for"]).alias("team1_run_rate"),
             away["played"].alias("team2_played"),
             away["won"].alias("team2_won"),
             six_ball_rate(away["runs_for"], away["balls_for"]).alias("team2_run_rate"),
             "meetings",
             "meetings_won",
+            "team1_won",
         )
     )
 
@@ -85,7 +86,7 @@ def prematch_features(feed: BallFeed, sheets: DataFrame) -> DataFrame:
 def rolling_form(feed: BallFeed, span: int = 600) -> DataFrame:
     """Every ball with its batting team's all-time runs and its scoring over the previous ``span`` balls."""
     is_timed = is_in_play() & has_text("batting_team") & F.col("bowled_at").isNotNull()
-    balls = feed.balls("batting_team", "bowled_at", where=is_timed, runs=ball_runs(), wicket=is_wicket())
+    balls = feed.unordered("batting_team", "bowled_at", where=is_timed, runs=ball_runs(), wicket=is_wicket())
     form = Ordering.measured(feed.records, ["batting_team"], ["bowled_at", *RECORD_KEY]).annotate(
         balls,
         team_ball_no=place(),

@@ -5,8 +5,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from longstop.feed.balls import load_feed, load_feed_and_sheets
+from longstop.sources.storage import fresh_folder
 from longstop.sources.tables import load, save
-from longstop.teams import form, names, people, results
+from longstop.teams import facts, form, names, people, results
 
 
 def league_standings(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -59,3 +60,10 @@ def resolve_player_identities(spark: SparkSession, data_dir: str) -> DataFrame:
 def resolve_team_renames(spark: SparkSession, data_dir: str) -> DataFrame:
     """The one name under which each team's whole history falls."""
     return names.final_names(load(spark, data_dir, "team_name_map"), load(spark, data_dir, "match_sheets"))
+
+
+def publish_ball_facts(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+    """Write the feed as a fact table of balls with player, team and match tables, and return the facts."""
+    squads, name_map = (load(spark, data_dir, name) for name in ("squad_records", "team_name_map"))
+    output_dir = output_dir or fresh_folder(spark, "facts")
+    return facts.publish_facts(*load_feed_and_sheets(spark, data_dir), squads, name_map, output_dir)

@@ -13,26 +13,29 @@ from longstop.teams.fixtures import dated, decided_fixtures, fixtures, scored_si
 from longstop.teams.names import renamed
 
 POINTS_FOR_WIN, POINTS_IF_UNDECIDED = 2, 1
+LEAGUE = ["competition", "season"]
 TOSS_DECISIONS = ("bat", "field")
 # The normal quantile of a 95% confidence interval.
 Z_95 = 1.96
 
 
+def is_counted() -> Column:
+    """Whether a fixture gives points: it was won, tied or washed out."""
+    return F.col("team1_won").isNotNull() | F.col("outcome").isin(TIE, NO_RESULT)
+
+
 def league_standings(feed: BallFeed, sheets: DataFrame) -> DataFrame:
     """The points table of every competition and season. Net run rate separates teams that are level."""
-    league = ["competition", "season"]
     won, outcome = F.col("won"), F.col("outcome")
-    counted = fixtures(sheets).dropna(subset=league).where(
-        F.col("team1_won").isNotNull() | outcome.isin(TIE, NO_RESULT)
-    )
+    counted = fixtures(sheets).dropna(subset=LEAGUE).where(is_counted())
     is_washout = won.isNull() & (outcome == NO_RESULT)
 
     def rate(view: str) -> Column:
         return six_ball_rate(*(F.sum(F.when(~is_washout, F.col(f"{name}_{view}"))) for name in ("runs", "balls")))
 
     table = (
-        scored_sides(counted.select("match_id", *league, "team1", "team2", "team1_won", "outcome"), feed)
-        .groupBy(*league, "team")
+        scored_sides(counted.select("match_id", *LEAGUE, "team1", "team2", "team1_won", "outcome"), feed)
+        .groupBy(*LEAGUE, "team")
         .agg(
             F.count("*").alias("played"),
             F.count_if(won).alias("won"),
@@ -43,7 +46,7 @@ def league_standings(feed: BallFeed, sheets: DataFrame) -> DataFrame:
             (rate("for") - rate("against")).alias("net_run_rate"),
         )
     )
-    ranking = Ordering.measured(sides(counted), league, [F.desc("points"), F.desc("net_run_rate"), "team"])
+    ranking = Ordering.measured(sides(counted), LEAGUE, [F.desc("points"), F.desc("net_run_rate"), "team"])
     return ranking.annotate(table, place=place()).withColumn("place", F.col("place").cast("int"))
 
 

@@ -82,9 +82,9 @@ histories AS (
         {per_over("sum(runs)", "sum(n)")} AS rate, count(*) FILTER (h.opponent = s.opponent) AS met,
         count(*) FILTER (h.opponent = s.opponent AND h.winner = s.team) AS beat
     FROM sides s LEFT JOIN past h ON h.team = s.team AND s.match_date - h.match_date BETWEEN 1 AND 730 GROUP BY 1, 2)
-SELECT f.match_id, match_date, a.played AS team1_played, if(decided, winner = team1, NULL) AS team1_won,
+SELECT f.match_id, match_date, a.played AS team1_played, a.won AS team1_wins,
     a.rate AS team1_run_rate, b.played AS team2_played, b.won AS team2_won, b.rate AS team2_run_rate,
-    a.met AS meetings, a.beat AS meetings_won
+    a.met AS meetings, a.beat AS meetings_won, if(decided, winner = team1, NULL) AS team1_won
 FROM fixtures f JOIN histories a ON a.match_id = f.match_id AND a.team = team1
     JOIN histories b ON b.match_id = f.match_id AND b.team = team2
 WHERE match_date IS NOT NULL
@@ -164,3 +164,28 @@ tallies AS (
     FROM (SELECT match_id, unnest([team1, team2]) AS team FROM match_sheets) JOIN finals USING (team) GROUP BY 1)
 SELECT finals.*, coalesce(n, 0) AS sheets FROM finals LEFT JOIN tallies USING (final_team)
 """
+
+
+def _final(team: str) -> str:
+    return f"coalesce((SELECT final_team FROM renames WHERE team = {team}), {team})"
+
+
+def _identity(name: str) -> str:
+    return f"(SELECT id FROM known k WHERE k.match_id = b.match_id AND spelling = lower({stripped(name)}))"
+
+
+PUBLISH_BALL_FACTS = f"""{WITH_FEED},
+renames AS MATERIALIZED ({RESOLVE_TEAM_RENAMES}),
+known AS MATERIALIZED (
+    SELECT match_id, lower({stripped("player")}) AS spelling, min(identity_id) AS id
+    FROM squad_records JOIN ({RESOLVE_PLAYER_IDENTITIES}) USING (person_id)
+    WHERE {filled("player")} GROUP BY 1, 2 HAVING count(DISTINCT identity_id) = 1),
+named AS (
+    SELECT *, {_final("batting_team")} AS batting, {_final("team1")} AS home, {_final("team2")} AS away
+    FROM feed LEFT JOIN match_sheets USING (match_id))
+SELECT match_id, ball_seq, match_date, innings, batting AS batting_team,
+    CASE WHEN home = away THEN NULL WHEN batting = home THEN away WHEN batting = away THEN home END AS bowling_team,
+    {_identity("striker")} AS striker_id, {_identity("non_striker")} AS non_striker_id,
+    {_identity("bowler")} AS bowler_id, {_identity("player_dismissed")} AS dismissed_id, runs, wicket_type
+FROM named b
+"""

@@ -29,6 +29,8 @@ SPLITTING = [
     "player_team_spells",
     "resolve_team_renames",
     "file_drop_changes",
+    "match_feature_drift",
+    "export_ordered_deliveries",
     "stream_play_sessions",
     "stream_batting_milestones",
 ]

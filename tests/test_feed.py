@@ -4,7 +4,9 @@ from longstop.features.core import innings_features
 from longstop.feed.queries import normalize_ball_records, quarantine_ball_records
 from longstop.feed.sql import WITH_FEED
 from longstop.sources.tables import load
-from tests.helpers import assert_same_rows, run_sql
+from longstop.teams import facts
+from longstop.teams.queries import publish_ball_facts
+from tests.helpers import assert_matches_sql, assert_same_rows, rows_of, run_sql
 
 
 def test_clean_and_quarantined_records_are_the_whole_feed_once(spark, odd_dir, tmp_path):
@@ -17,3 +19,20 @@ def test_clean_and_quarantined_records_are_the_whole_feed_once(spark, odd_dir, t
 def test_the_feature_job_can_read_the_normalized_feed(spark, odd_dir):
     totals = innings_features(normalize_ball_records(spark, odd_dir)).select("match_id", "innings", "runs")
     assert_same_rows(totals, run_sql(WITH_FEED + "SELECT match_id::TEXT, innings, runs FROM scores", odd_dir))
+
+
+def test_the_facts_tables_hold_each_player_team_and_match_once_even_for_long_squads(spark, odd_dir, tmp_path, monkeypatch):
+    monkeypatch.setattr(facts, "_MOST_NAMES_IN_A_MAP", 9)
+    published = publish_ball_facts(spark, odd_dir, tmp_path)
+    assert_matches_sql(published, "publish_ball_facts", odd_dir)
+    columns = published.toArrow().to_pydict()
+    keys = {"players": facts.ROLES.values(), "teams": ["batting_team", "bowling_team"], "matches": ["match_id"]}
+    for name, referring in keys.items():
+        held = [row[0] for row in rows_of(spark.read.parquet(f"{tmp_path}/fact_{name}.parquet"))]
+        assert sorted(held) == sorted({value for column in referring for value in columns[column]} - {None})
+
+    unidentified = set(rows_of(spark.read.parquet(f"{tmp_path}/unidentified_names.parquet")))
+    strikers = load(spark, odd_dir, "ball_records").join(published, ["match_id", "ball_seq"]).where("striker = 'Asha'")
+    assert {((row.match_id, "asha") in unidentified, row.striker_id is None) for row in strikers.collect()} == {
+        (True, True), (False, False)
+    }

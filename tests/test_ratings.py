@@ -1,6 +1,7 @@
 """Ratings and the resource table against direct solutions of their equations."""
 
 import collections
+import itertools
 
 import numpy as np
 import pandas as pd
@@ -131,3 +132,39 @@ def test_expected_runs(spark, folder):
     values = np.linalg.solve(system, [np.mean([runs for runs, _ in moves[state]]) for state in states])
     expected = [(*state, len(moves[state]), value) for state, value in zip(states, values)]
     assert_same_rows(expected_runs_table(spark, folder), expected)
+
+
+@pytest.mark.parametrize("tables", ["data_dir", "odd_dir"])
+def test_title_odds_agree_with_playing_out_every_ending(spark, request, tables):
+    folder = request.getfixturevalue(tables)
+    strength = {row.team: row.strength for row in queries.team_strengths(spark, folder).collect()}
+    points, pending = collections.defaultdict(collections.Counter), collections.defaultdict(list)
+    sheets = "FROM match_sheets WHERE team1 <> team2 AND competition IS NOT NULL AND season IS NOT NULL"
+    for sheet in run_sql(sheets, folder).to_pylist():
+        season, teams = (sheet["competition"], sheet["season"]), (sheet["team1"], sheet["team2"])
+        if sheet["winner"] in teams:
+            points[season].update({team: 2 * (team == sheet["winner"]) for team in teams})
+        elif sheet["outcome"] in ("tie", "no result"):
+            points[season].update(teams)
+        elif sheet["winner"] is None and sheet["outcome"] is None:
+            points[season].update(dict.fromkeys(teams, 0))
+            pending[season].append(teams)
+
+    found = {row[:3]: row[3:] for row in queries.season_title_odds(spark, folder).collect()}
+    assert pending and len(found) == sum(map(len, points.values()))
+    for season, table in points.items():
+        endings = {tuple(table.values()): 1.0}
+        for teams in pending[season]:
+            earlier, endings = endings, collections.Counter()
+            for (ending, chance), winner in itertools.product(earlier.items(), teams):
+                share = strength.get(winner, 1) / sum(strength.get(team, 1) for team in teams)
+                endings[tuple(total + 2 * (team == winner) for team, total in zip(table, ending))] += chance * share
+        for at, team in enumerate(table):
+            title = sum(chance / ending.count(ending[at]) for ending, chance in endings.items() if ending[at] == max(ending))
+            assert found[*season, team] == (
+                table[team],
+                sum(team in teams for teams in pending[season]),
+                pytest.approx(sum(chance * ending[at] for ending, chance in endings.items())),
+                pytest.approx(title, abs=0.02 if pending[season] else 1e-9),
+            )
+        assert sum(found[*season, team][3] for team in table) == pytest.approx(1)
