@@ -64,7 +64,8 @@ _CREATIVE_COMMONS = {
 
 def _gnu_notice(variant: str, version: str) -> str:
     publisher = _optional("as published by the Free Software Foundation,")
-    return f"GNU {variant} General Public License {publisher} {_optional('either')} {_one_of(f'version {version}', f'v{version}')}"
+    numbered = _one_of(f"version {version}", f"either version {version}", f"v{version}")
+    return f"GNU {variant} General Public License {publisher} {numbered}"
 
 
 TEMPLATES = (

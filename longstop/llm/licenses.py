@@ -41,8 +41,12 @@ def scan_licenses(docs: DataFrame, templates: Sequence[Template] = TEMPLATES) ->
         if anchors.isdisjoint(words):
             return len(words), []
         present = set(words)
-        possible = (entry for entry in automata if entry[2].mandatory <= present)
-        return len(words), [(label, kind, *span) for label, kind, automaton in possible for span in automaton.find(words)]
+        return len(words), [
+            (label, kind, *span)
+            for label, kind, automaton in automata
+            if automaton.mandatory <= present
+            for span in automaton.find(words)
+        ]
 
     scanned = derive(docs.select("doc_id", "text"), per_text("scan", _SCAN, scan), drop=["text"])
     strongest = F.coalesce(F.array_max("scan.matches.fixed_words"), F.lit(0))

@@ -43,7 +43,7 @@ class Mix:
     spans: DataFrame
 
     def usage(self) -> DataFrame:
-        """For each document: ``size``, its ``source_size`` and ``target``, the words ``taken`` and in how many passes."""
+        """Each document's ``size``, ``source_size`` and ``target``, and the words ``taken`` in its ``passes``."""
         taken = self.spans.groupBy("key").agg(F.sum("n_words").alias("taken"), (F.max("epoch") + 1).alias("passes"))
         return (
             _with_source(self.sizes, self.sources.select("source", "source_size", "target"))
@@ -53,7 +53,7 @@ class Mix:
         )
 
     def documents(self, docs: DataFrame) -> DataFrame:
-        """The rows of ``docs``, once for each pass that takes them. Where a target ends inside a text, it stays whole."""
+        """The rows of ``docs``, once for each pass that takes them. A text in which a target ends stays whole."""
         plan = self.usage().select("key", "found", F.col("passes").alias("wanted"))
         return repeat_documents(docs, document_key("source"), plan)
 

@@ -79,12 +79,12 @@ def apply_quality_rules(docs: DataFrame, model: RatioModel, min_log_ratio: float
     threshold, ties included. A text without words has ratio 0. Null ids and repeated rows pass through.
     """
     measured = docs.select(document_key().alias("key"), text_statistics(whole_text()).alias("counts"))
-    judged = measured.join(model.score(docs), "key", "left").select("key.doc_id", "counts.*", "log_ratio")
-    words, repeated = F.col("n_words"), F.col("n_repeat_words")
+    judged = measured.join(model.score(docs), "key", "left")
+    words, repeated = F.col("counts.n_words"), F.col("counts.n_repeat_words")
     failed = (words < MIN_WORDS) | (100 * repeated > MAX_REPEATED_PERCENT * words)
     log_ratio = F.coalesce("log_ratio", F.lit(0.0))
-    kept = ~failed & (log_ratio >= min_log_ratio)
-    return judged.select(*judged.columns[:-1], failed.alias("base_failed"), kept.alias("kept"), log_ratio.alias("log_ratio"))
+    verdict = failed.alias("base_failed"), (~failed & (log_ratio >= min_log_ratio)).alias("kept")
+    return judged.select("key.doc_id", "counts.*", *verdict, log_ratio.alias("log_ratio"))
 
 
 def text_statistics(text: Column) -> Column:
@@ -130,7 +130,10 @@ def _sharing_a_key(entries: Column, key: Callable[[Column], Column]) -> Column:
     """The entries whose key another one has too. Entries must sort by their keys."""
 
     def with_equal_neighbour(ordered: Column) -> Column:
-        return F.filter(ordered, lambda e, i: (key(F.get(ordered, i - 1)) == key(e)) | (key(F.get(ordered, i + 1)) == key(e)))
+        def is_shared(entry: Column, place: Column) -> Column:
+            return (key(entry) == key(F.get(ordered, place - 1))) | (key(entry) == key(F.get(ordered, place + 1)))
+
+        return F.filter(ordered, is_shared)
 
     return let(F.sort_array(entries), with_equal_neighbour)
 

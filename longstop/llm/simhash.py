@@ -144,11 +144,12 @@ def _in_tiles(points: DataFrame, max_distance: int, tile_points: int) -> DataFra
         sizes.where("tiles > 1"), rows=F.count("*")
     )
     own, other = F.pmod(F.xxhash64("fingerprint"), "tiles"), F.col("other")
+    tile_pair = F.least(own, other) * F.col("tiles") + F.greatest(own, other)
     return (
         cells.join(broadcast_if_small(crowded, counted["rows"]), "cell", "left")
         .fillna(1, ["tiles"])
         .withColumn("other", F.explode(F.sequence(F.lit(0), F.col("tiles") - 1)))
-        .select("cell", (F.least(own, other) * F.col("tiles") + F.greatest(own, other)).alias("tile_pair"), "fingerprint")
+        .select("cell", tile_pair.alias("tile_pair"), "fingerprint")
     )
 
 

@@ -13,7 +13,8 @@ FROM (SELECT doc_id, {_LOWERED} AS lowered FROM documents) WINDOW copies AS (PAR
 """
 
 LICENSE_MENTIONS = rf"""
-WITH split AS (SELECT doc_id, regexp_extract_all({_LOWERED}, '[^\x00-\x2F\x3A-\x60\x7B-\x7F]+') AS words FROM documents),
+WITH split AS (
+    SELECT doc_id, regexp_extract_all({_LOWERED}, '[^\x00-\x2F\x3A-\x60\x7B-\x7F]+') AS words FROM documents),
 places AS (
     SELECT doc_id, place, string_agg(word, ' ') OVER (
         PARTITION BY doc_id ORDER BY place ROWS BETWEEN CURRENT ROW AND 3 FOLLOWING) || ' ' AS ahead

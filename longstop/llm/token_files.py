@@ -10,8 +10,8 @@ of a file is one sequence:
 No document spans two files. A Parquet manifest lists the files in order. It is written last, and a file gets its
 name only when whole, so a retried task just writes the same file again.
 
-Null ids come first, rows with equal ids follow in a fixed order, and repeated rows are each written. A null or empty text
-is its end id alone.
+Null ids come first, rows with equal ids follow in a fixed order, and repeated rows are each written. A null or
+empty text is its end id alone.
 """
 
 from __future__ import annotations

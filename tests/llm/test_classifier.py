@@ -6,7 +6,16 @@ import pytest
 from longstop.llm import classifier, queries
 from longstop.llm.corpus import load_documents, load_labels
 from tests.helpers import assert_same_rows
-from tests.llm.corpora import assert_carried, frame, is_held_out, read_rows, read_texts, unruly_documents, words_of, write_corpus
+from tests.llm.corpora import (
+    assert_carried,
+    frame,
+    is_held_out,
+    read_rows,
+    read_texts,
+    unruly_documents,
+    words_of,
+    write_corpus,
+)
 
 
 def test_every_document_gets_a_score(spark, corpus_dir):

@@ -67,7 +67,8 @@ def test_blocks_are_full_and_do_not_depend_on_how_the_rows_lie(spark, as_if_huge
     for slot, block_offset, source, doc_id, epoch, first_word, n_words in sorted(spans):
         blocks[slot, source].append((block_offset, n_words))
         words.update((doc_id, epoch, word) for word in range(first_word, first_word + n_words))
-    assert [slot for slot, _ in blocks] == list(range(len(blocks))) and {source for _, source in blocks} == {"web", None}
+    assert [slot for slot, _ in blocks] == list(range(len(blocks)))
+    assert {source for _, source in blocks} == {"web", None}
     assert set(words.values()) == {1}
     ends = [list(accumulate((size for _, size in block), initial=0)) for block in blocks.values()]
     assert [end[:-1] for end in ends] == [[offset for offset, _ in block] for block in blocks.values()]

@@ -79,7 +79,8 @@ def test_odd_and_very_long_texts_are_scanned_to_their_end(spark, model):
 
 
 def test_the_sql_of_a_forest_gives_the_forests_own_chances(spark):
-    rows = spark.range(300).selectExpr("sin(id) AS x", "id % 7 AS y", "double(sin(id) + cos(id * 3) > id % 7 / 9) AS label")
+    label = "double(sin(id) + cos(id * 3) > id % 7 / 9) AS label"
+    rows = spark.range(300).selectExpr("sin(id) AS x", "id % 7 AS y", label)
     rows = VectorAssembler(inputCols=["x", "y"], outputCol="features").transform(rows)
     forest = RandomForestClassifier(numTrees=5, maxDepth=3, seed=0).fit(rows)
     total = F.expr(" + ".join(secrets.forest_as_sql(spark, forest, ["x", "y"])))

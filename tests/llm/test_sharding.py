@@ -37,13 +37,15 @@ def test_every_document_gets_a_slot_in_even_shards(spark, corpus_dir):
 @pytest.mark.parametrize("axes, bits", [(1, 4), (2, 1), (2, 5), (3, 3), (4, 2)])
 def test_the_curve_visits_every_cell_once_in_single_steps(spark, axes, bits):
     coordinates = [F.shiftright("id", axis * bits) % (1 << bits) for axis in range(axes)]
-    cells = sorted(spark.range(1 << axes * bits).select(sharding.hilbert_index(coordinates, bits), *coordinates).collect())
+    grid = spark.range(1 << axes * bits)
+    cells = sorted(grid.select(sharding.hilbert_index(coordinates, bits), *coordinates).collect())
     assert [cell[0] for cell in cells] == list(range(len(cells)))
     assert all(math.dist(one[1:], other[1:]) == 1 for one, other in pairwise(cells))
 
 
 def test_a_filter_on_either_dimension_skips_most_written_shards(spark, tmp_path, as_if_huge):
-    rows = spark.range(4096).selectExpr("id AS doc_id", "exp(id % 64) AS skewed", "date_add('2020-01-01', int(id / 64)) AS day")
+    day = "date_add('2020-01-01', int(id / 64)) AS day"
+    rows = spark.range(4096).selectExpr("id AS doc_id", "exp(id % 64) AS skewed", day)
     sharding.write_shards(sharding.assign_shards(rows, ["skewed", "day"], 16), str(tmp_path / "shards"))
     bounds = sharding.shard_bounds(spark.read.parquet(str(tmp_path / "shards")), ["skewed", "day"])
     assert bounds.where("rows = 256 AND exp(20) BETWEEN min_skewed AND max_skewed").count() == 4

@@ -8,7 +8,16 @@ from xxhash import xxh64_intdigest
 
 from longstop.llm import corpus, queries, simhash
 from tests.helpers import assert_same_rows
-from tests.llm.corpora import ascii_lower, assert_carried, document, frame, prose, read_texts, unruly_documents, words_of
+from tests.llm.corpora import (
+    ascii_lower,
+    assert_carried,
+    document,
+    frame,
+    prose,
+    read_texts,
+    unruly_documents,
+    words_of,
+)
 
 
 def plain_fingerprint(text):
