@@ -21,9 +21,15 @@ _INFO_KEYS = {
     **{name: name for name in ("venue", "toss_winner", "toss_decision", "winner", "outcome", "method")},
 }
 _AFTER_POSITION = (
-    *("batting_team", "striker", "non_striker", "bowler", "runs_off_bat", "extras"),
+    "batting_team",
+    "striker",
+    "non_striker",
+    "bowler",
+    "runs_off_bat",
+    "extras",
     *EXTRA_KINDS,
-    *("wicket_type", "player_dismissed"),
+    "wicket_type",
+    "player_dismissed",
 )
 
 
@@ -41,10 +47,9 @@ def match_files(feed: BallFeed, sheets: DataFrame, squads: DataFrame) -> DataFra
     ball_line = _line("ball", F.col("innings"), position, *map(F.col, _AFTER_POSITION))
     balls = feed.balls("innings", "over", "ball", *_AFTER_POSITION).withColumn("line", ball_line)
 
-    def listing(start: str, name: str, *fields: str) -> DataFrame:
-        first, second = fields
-        pairs = squads.where(has_text(first) & has_text(second)).select("match_id", *fields).distinct()
-        return _in_order(pairs.withColumn("line", _line(start, *map(F.col, fields))), name, *fields)
+    def listing(start: str, name: str, first: str, second: str) -> DataFrame:
+        pairs = squads.where(has_text(first) & has_text(second)).select("match_id", first, second).distinct()
+        return _in_order(pairs.withColumn("line", _line(start, F.col(first), F.col(second))), name, first, second)
 
     parts = (
         _in_order(balls, "balls", "ball_seq")
@@ -53,7 +58,8 @@ def match_files(feed: BallFeed, sheets: DataFrame, squads: DataFrame) -> DataFra
         .join(listing("info,registry,people", "registry", "player", "person_id"), "match_id", "left")
     )
     content = F.concat_ws("", F.lit(f"version,{FORMAT_VERSION}\n"), "header", "players", "registry", "balls")
-    return parts.select(file_name(F.col("match_id").cast("string")), content.cast("binary")).toDF("file_name", "content")
+    name = file_name(F.col("match_id").cast("string"))
+    return parts.select(name.alias("file_name"), content.cast("binary").alias("content"))
 
 
 def _in_order(lines: DataFrame, name: str, *order: str) -> DataFrame:

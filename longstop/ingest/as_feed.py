@@ -61,7 +61,8 @@ def ball_records(files: DataFrame) -> DataFrame:
     fields, day = F.col("fields"), F.unix_date(to_date(final_header(F.col("content"))["date"]))
     received = F.timestamp_seconds(zero_if_null(day) * _SECONDS_PER_DAY)
     balls = F.posexplode(accepted_in(F.col("content"), BALL)).alias("index", "fields")
-    numbered = files.withColumns({"match_id": feed_id(), "received_at": received}).select("match_id", "received_at", balls)
+    dated = files.withColumns({"match_id": feed_id(), "received_at": received})
+    numbered = dated.select("match_id", "received_at", balls)
     extras = {kind: F.when(text_field(fields, POSITION[kind]) != "", F.col(kind)) for kind in schemas.EXTRA_KINDS}
     records = numbered.select("*", *ball_values(fields, *BALL_COLUMNS)).withColumns(
         {"ball_seq": F.col("index") + 1, "striker": F.col("batsman"), "bowled_at": F.lit(None), **extras}

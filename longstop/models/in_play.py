@@ -54,7 +54,8 @@ def ball_swings(feed: BallFeed, sheets: DataFrame, rain_targets: DataFrame, mode
     revised = rain_targets.where("allotment_is_certain").select(
         "match_id", "revised_target", "first_allotted", "balls_allotted"
     )
-    states = feed.join_matches(match_states(feed, "striker", "bowler"), sheets.join(revised, "match_id", "left"), "left")
+    per_match = sheets.join(revised, "match_id", "left")
+    states = feed.join_matches(match_states(feed, "striker", "bowler"), per_match, "left")
     is_chase = F.col("innings") == 2
     allotted = F.when(is_chase, F.col("balls_allotted")).otherwise(F.col("first_allotted"))
     kept = [*RECORD_KEY, "innings", "season", "striker", "bowler"]

@@ -104,7 +104,8 @@ def calibrate_decays(chases: DataFrame, folds: int = FOLDS) -> list[float]:
     share = F.expm1(-decay * F.col("balls_allotted")) / F.expm1(-decay * F.col("first_allotted"))
     agrees = _agrees_with_sheet(F.floor(F.col("first_runs") * share))
     trials = chases.withColumn("decay", F.explode(F.lit(_DECAY_GRID)))
-    agreements = {(fold, decay): n for fold, decay, n in trials.groupBy(_fold(folds), decay).agg(F.count_if(agrees)).collect()}
+    counted = trials.groupBy(_fold(folds), decay).agg(F.count_if(agrees))
+    agreements = {(fold, decay): count for fold, decay, count in counted.collect()}
 
     def merit(decay: float, left_out: int) -> tuple[int, float]:
         borne_out = sum(agreements.get((fold, decay), 0) for fold in range(folds) if fold != left_out)
@@ -132,7 +133,9 @@ def revised_targets(chases: DataFrame, resources: Resources = Resources()) -> Da
         scaled(fresh(F.coalesce(second, _balls_begun("second"))), F.coalesce(first, full)) + 1,
         scaled(fresh(F.coalesce(second, full)), F.coalesce(first, _balls_begun("first"))) + 1,
     )
-    scored = chases.withColumns({"to_tie": scaled(fresh(second), first), "par_score": scaled(fresh(second) - unused, first)})
+    scored = chases.withColumns(
+        {"to_tie": scaled(fresh(second), first), "par_score": scaled(fresh(second) - unused, first)}
+    )
     return scored.select(
         "match_id",
         "first_runs",
@@ -197,5 +200,6 @@ def _leader(to_tie: Column) -> Column:
 
 
 def _agrees_with_sheet(to_tie: Column) -> Column:
-    agrees = F.when(F.col("second_runs") == to_tie, F.col("outcome") == TIE).otherwise(_leader(to_tie) == F.col("winner"))
+    is_level = F.col("second_runs") == to_tie
+    agrees = F.when(is_level, F.col("outcome") == TIE).otherwise(_leader(to_tie) == F.col("winner"))
     return F.when(to_tie.isNotNull(), F.coalesce(agrees, F.lit(False)))

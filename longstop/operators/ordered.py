@@ -71,8 +71,11 @@ def following(value: Column | str) -> Step:
 
 def of_group(aggregate: Callable[[Column], Column], value: Column | str) -> Step:
     """An aggregate, such as a sum or a minimum, over all rows of the group."""
-    all_rows = Window.unboundedPreceding, Window.unboundedFollowing
-    return Step(_column(value), lambda v, window: aggregate(v).over(window.rowsBetween(*all_rows)), whole_group=aggregate)
+
+    def evaluate(v: Column, window: WindowSpec) -> Column:
+        return aggregate(v).over(window.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing))
+
+    return Step(_column(value), evaluate, whole_group=aggregate)
 
 
 @dataclass(frozen=True)

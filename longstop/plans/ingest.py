@@ -55,7 +55,9 @@ def ingest_files(files: DataFrame, output_dir: str, corrected: bool = False) ->
         return save(rejects(summaries), output_dir, "rejects").count()
 
     _, rejected = concurrently(
-        files.sparkSession, lambda: save(deliveries_of(files, corrected), output_dir, "deliveries"), save_per_file_tables
+        files.sparkSession,
+        lambda: save(deliveries_of(files, corrected), output_dir, "deliveries"),
+        save_per_file_tables,
     )
     paths = IngestPaths.under(output_dir)
     if rejected:

@@ -26,19 +26,21 @@ def feature_drift(match_features: DataFrame) -> DataFrame:
     # With the division first, rates that are equal as fractions are equal as doubles.
     features["run_rate"] = F.col("total_runs") / F.col("balls") * BALLS_PER_OVER
     played = match_features.where(F.col("date").isNotNull() & (F.col("balls") > 0))
-    values = played.select(F.year("date").alias("year"), *(v.cast("double").alias(name) for name, v in features.items()))
+    as_doubles = (value.cast("double").alias(name) for name, value in features.items())
+    values = played.select(F.year("date").alias("year"), *as_doubles)
     counts, found = Checkpoints(played.sparkSession, "drift").save_and_measure(
         values.unpivot("year", None, "feature", "value").groupBy("year", "feature", "value").count(),
         years=F.collect_set("year"),
         rows=F.count("*"),
     )
 
-    is_own = F.col("year") == F.col("match_year")
+    own, baseline = _SIDES
+    in_own_year = F.sum(F.when(F.col("year") == F.col("match_year"), F.col("count")).otherwise(0))
     steps = (
         counts.withColumn("match_year", F.explode(F.lit(sorted(found["years"])).cast("array<int>")))
         .where(F.col("year") <= F.col("match_year"))
         .groupBy(*_COMPARISON, "value")
-        .agg(*(F.sum(F.when(on, F.col("count")).otherwise(0)).alias(side) for side, on in zip(_SIDES, (is_own, ~is_own))))
+        .agg(in_own_year.alias(own), (F.sum("count") - in_own_year).alias(baseline))
     )
     cumulated = Ordering.measured(steps, _COMPARISON, ["value"], at_most=found["rows"]).annotate(
         steps,
@@ -52,7 +54,6 @@ def feature_drift(match_features: DataFrame) -> DataFrame:
     def mean(side: str) -> Column:
         return F.try_divide(F.sum(F.col("value") * F.col(side)), F.sum(side))
 
-    own, baseline = _SIDES
     compared = cumulated.groupBy(*_COMPARISON).agg(
         *(F.sum(side).alias(side) for side in _SIDES),
         mean(own).alias("mean"),

@@ -50,7 +50,8 @@ def _with_chances(pending: DataFrame, strengths: DataFrame) -> DataFrame:
     for side in ("team1", "team2"):
         pending = pending.join(strengths.select("team", "strength").toDF(side, f"{side}_strength"), side, "left")
     home, away = (F.coalesce(f"{side}_strength", F.lit(1.0)) for side in ("team1", "team2"))
-    return pending.select("match_id", *LEAGUE, "team1", "team2", "team1_won", (home / (home + away)).alias("team1_chance"))
+    chance = (home / (home + away)).alias("team1_chance")
+    return pending.select("match_id", *LEAGUE, "team1", "team2", "team1_won", chance)
 
 
 def _title_chances(table: DataFrame, pending: DataFrame, trials: int) -> DataFrame:

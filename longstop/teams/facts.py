@@ -105,5 +105,6 @@ def _comparable(name: str) -> Column:
 
 def _usual_names(listed: DataFrame) -> DataFrame:
     """The spelling under which each identity is listed for the most matches."""
-    spellings = listed.groupBy("identity_id", strip("player").alias("name")).agg(F.count_distinct("match_id").alias("n"))
-    return spellings.groupBy("identity_id").agg(F.min(F.struct(-F.col("n"), "name"))["name"].alias("name"))
+    by_spelling = listed.groupBy("identity_id", strip("player").alias("name"))
+    spellings = by_spelling.agg(F.count_distinct("match_id").alias("matches"))
+    return spellings.groupBy("identity_id").agg(F.min(F.struct(-F.col("matches"), "name"))["name"].alias("name"))

@@ -13,6 +13,7 @@ VENUES = ["Oval", "Oval", "Oval", "Park, East", "oval", " Oval", *BLANKS, None]
 DISMISSALS = ["caught", "bowled", " LBW ", "stumped", "run out", "retired hurt", "not out", *BLANKS]
 DAY_NUMBERS = (0, 0, 1, 2, 365, 729, 730, 731, 732, 1200, 1200, 1461)
 DAYS = [datetime.date(2020, 1, 1) + datetime.timedelta(days) for days in DAY_NUMBERS]
+OVERS = [20, 20, 8, 60, 0, -3, 2**31 - 1]
 NUMBER_TEXTS = ["0", "1", "4", "6"] * 6 + ["", "x", "3.9", "-2.5", "1e1", "nan", "inf", " 2 ", "+3", "1e30", ".5", "1d"]
 
 
@@ -42,7 +43,7 @@ def odd_tables(seed):
             {"pitch_type": name, "description": text} for name, text in [("dry", "Dusty"), ("green", None), ("mat", "")]
         ],
         "match_allotments": [
-            {"match_id": number, **{name: _or_null(rng, [20, 20, 8, 60, 0, -3, 2**31 - 1]) for name in ("first_overs", "second_overs")}}
+            {"match_id": number, "first_overs": _or_null(rng, OVERS), "second_overs": _or_null(rng, OVERS)}
             for number in range(0, 90, 2)
         ],
     }

@@ -21,7 +21,8 @@ def test_the_feature_job_can_read_the_normalized_feed(spark, odd_dir):
     assert_same_rows(totals, run_sql(WITH_FEED + "SELECT match_id::TEXT, innings, runs FROM scores", odd_dir))
 
 
-def test_the_facts_tables_hold_each_player_team_and_match_once_even_for_long_squads(spark, odd_dir, tmp_path, monkeypatch):
+def test_the_facts_tables_hold_each_player_team_and_match_once(spark, odd_dir, tmp_path, monkeypatch):
+    # Some of the squads are then too long for a map.
     monkeypatch.setattr(facts, "_MOST_NAMES_IN_A_MAP", 9)
     published = publish_ball_facts(spark, odd_dir, tmp_path)
     assert_matches_sql(published, "publish_ball_facts", odd_dir)

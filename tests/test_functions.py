@@ -41,7 +41,8 @@ def test_numbers_truncate_toward_zero(check):
 def test_long_fractions_are_cut_and_never_rounded(check):
     nines = "9" * 30
     cases = {f"3.{nines}": 3, "-3.9999999999999999999": -3, f"0.{nines}": 0, f"3{nines}e-30": 3, f".000{nines}e5": 99}
-    check(coerce.to_whole_number, cases | {f"{2**63 - 1}.{nines}": 2**63 - 1, "0" * 40 + "7": 7, f"1{'0' * 25}e-24": 10})
+    cases |= {f"{2**63 - 1}.{nines}": 2**63 - 1, "0" * 40 + "7": 7, f"1{'0' * 25}e-24": 10}
+    check(coerce.to_whole_number, cases)
 
 
 def test_unreadable_numbers_are_zero(check):

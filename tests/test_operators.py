@@ -42,10 +42,10 @@ def test_ids_that_share_a_bit_are_still_told_apart(spark, as_if_huge):
 def test_steps_along_groups_of_very_different_sizes(spark, configure, limit):
     configure(groups.GROUP_LIMIT_SETTING, str(limit))
     rng = random.Random(limit)
-    groups = {
+    series = {
         key: [rng.choice([None, -2, 0, 5]) for _ in range(size)] for key, size in enumerate([1, 400, 2, 30, 1, 90])
     }
-    rows = [(key, at, value) for key, values in groups.items() for at, value in enumerate(values)]
+    rows = [(key, at, value) for key, values in series.items() for at, value in enumerate(values)]
     table = spark.createDataFrame(rng.sample(rows, len(rows)), "key int, at int, value int")
 
     result = ordered.Ordering.measured(table, ["key"], ["at"]).number_stretches(
@@ -62,7 +62,7 @@ def test_steps_along_groups_of_very_different_sizes(spark, configure, limit):
     )
 
     def expected(key, at, value):
-        values = groups[key]
+        values = series[key]
         totals = (sum(filter(None, part)) for part in (values[: at + 1], values[:at], values[max(at - 25, 0) : at]))
         stretch = 1 + sum(values[i] != values[i + 1] for i in range(at))
         neighbours = [None, None, *values][at], [*values, None][at + 1]

@@ -160,7 +160,8 @@ def test_title_odds_agree_with_playing_out_every_ending(spark, request, tables):
                 share = strength.get(winner, 1) / sum(strength.get(team, 1) for team in teams)
                 endings[tuple(total + 2 * (team == winner) for team, total in zip(table, ending))] += chance * share
         for at, team in enumerate(table):
-            title = sum(chance / ending.count(ending[at]) for ending, chance in endings.items() if ending[at] == max(ending))
+            on_top = (ending for ending in endings if ending[at] == max(ending))
+            title = sum(endings[ending] / ending.count(ending[at]) for ending in on_top)
             assert found[*season, team] == (
                 table[team],
                 sum(team in teams for teams in pending[season]),

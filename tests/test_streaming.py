@@ -116,7 +116,8 @@ def test_records_made_from_match_files_are_all_counted_by_the_feed_monitor(spark
     made = save(ball_records_from_match_files(spark, odd_dir), tmp_path, "ball_records")
     records = stream_table(spark, land_in_parts(tmp_path, "ball_records", tmp_path / "in"), schemas.BALL_RECORDS, 1)
     live.feed_lateness().start(records, tmp_path).awaitTermination()
-    assert sum(day.records + day.repeats for day in live.feed_lateness().read(spark, tmp_path).collect()) == made.count()
+    days = live.feed_lateness().read(spark, tmp_path).collect()
+    assert sum(day.records + day.repeats for day in days) == made.count()
 
 
 def test_a_stream_does_not_write_into_the_tables_of_a_batch_ingest(spark, empty_dir, tmp_path):

@@ -99,7 +99,8 @@ EXPECTED = {
 @pytest.fixture(scope="module")
 def folder(tmp_path_factory):
     def facts(match_id):
-        return {"match_id": match_id, "venue": "Oval", "date": DATES.get(match_id), **dict.fromkeys(schemas.FLAGS, False)}
+        flags = dict.fromkeys(schemas.FLAGS, False)
+        return {"match_id": match_id, "venue": "Oval", "date": DATES.get(match_id), **flags}
 
     columns = ("match_id", "innings", "over", "batsman", "bowler", "runs", "wicket")
     return write_tables(

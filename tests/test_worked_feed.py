@@ -146,9 +146,15 @@ def folder(tmp_path_factory):
     return write_tables(
         tmp_path_factory.mktemp("feed"),
         ball_records=BALLS,
-        match_sheets=[{**SHEET, "outcome": "tie"}, {"match_id": 2, "competition": '"Cup",\r\nfinal', "outcome": "no result"}],
+        match_sheets=[
+            {**SHEET, "outcome": "tie"},
+            {"match_id": 2, "competition": '"Cup",\r\nfinal', "outcome": "no result"},
+        ],
         squad_records=[{"match_id": 1, "team": team, "player": name, "person_id": id_} for team, name, id_ in SQUADS],
-        team_name_map=[{"raw_team": "Reds", "canonical_team": "Roses"}, {"raw_team": "Roses", "canonical_team": "Rubies"}],
+        team_name_map=[
+            {"raw_team": "Reds", "canonical_team": "Roses"},
+            {"raw_team": "Roses", "canonical_team": "Rubies"},
+        ],
         pitch_types=[{"pitch_type": "dry", "description": "Dusty"}, {"pitch_type": "mat"}],
     )
 

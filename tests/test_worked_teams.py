@@ -42,11 +42,21 @@ EXPECTED = {
     ),
     "lineup_experience": (
         "true",
-        [(1, "A", 2, 0, 2, None), (1, "B", 1, 0, 1, None), (2, "A", 2, 1, 1, 1), (2, "B", 1, 1, 0, 0), (4, "C", 2, 3, 0, None)],
+        [
+            (1, "A", 2, 0, 2, None),
+            (1, "B", 1, 0, 1, None),
+            (2, "A", 2, 1, 1, 1),
+            (2, "B", 1, 1, 0, 0),
+            (4, "C", 2, 3, 0, None),
+        ],
     ),
     "player_team_spells": (
         "person_id IN ('q', 'r')",
-        [("q", 1, "A", may(1), may(1), 1, "B"), ("q", 2, "B", may(2), may(4), 2, None), ("r", 1, "B", may(1), may(4), 2, None)],
+        [
+            ("q", 1, "A", may(1), may(1), 1, "B"),
+            ("q", 2, "B", may(2), may(4), 2, None),
+            ("r", 1, "B", may(1), may(4), 2, None),
+        ],
     ),
     # The ids p and s stand under one name in one team. So does r, but in another.
     "resolve_player_identities": ("true", [("p", "p", 2, 2), ("s", "p", 2, 2), ("q", "q", 1, 3), ("r", "r", 1, 2)]),
