@@ -136,7 +136,7 @@ class RevisedTable:
 
     def _latest(self, entries: DataFrame) -> DataFrame:
         latest = entries.groupBy(*self.key).agg(F.max("_revision").alias("_revision"))
-        return entries.join(latest, [*self.key, "_revision"], "left_semi")
+        return entries.join(latest, [*self.key, "_revision"], "left_semi").select(*entries.columns)
 
     def _rows(self, entries: DataFrame) -> DataFrame:
         return entries.where("_is_row").select(*self.schema.names)

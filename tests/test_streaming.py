@@ -24,7 +24,7 @@ def land_in_parts(data_dir, name, folder, parts=3):
     order = random.Random(0).sample(range(table.num_rows), table.num_rows)
     folder.mkdir()
     for part in range(parts):
-        pq.write_table(table.take(order[part::parts]), folder / f"{part}.parquet")
+        pq.write_table(table.take(order[part::parts]), folder / f"{part}.parquet", coerce_timestamps="us")
     return str(folder)
 
 
