@@ -18,7 +18,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from longstop.llm.batches import Derived, derive, list_array, text_bytes
-from longstop.llm.corpus import broadcast_if_small, document_key
+from longstop.llm.corpus import boxed, broadcast_if_small, document_key
 from longstop.sources.storage import Checkpoints, materialize
 
 FOURIER_FEATURES = 256
@@ -170,8 +170,8 @@ def drop_low_quality(docs: DataFrame, labels: DataFrame, accept_score: float = A
     rejected, counted = Checkpoints(docs.sparkSession, "rejected").save_and_measure(
         scored.where(F.col("score") < accept_score).select("key").distinct(), rows=F.count("*")
     )
-    boxed = docs.select(document_key().alias("key"), F.struct("*").alias("row"))
-    return boxed.join(broadcast_if_small(rejected, counted["rows"]), "key", "left_anti").select("row.*")
+    unwanted = broadcast_if_small(rejected, counted["rows"])
+    return boxed(docs, document_key()).join(unwanted, "key", "left_anti").select("row.*")
 
 
 def isotonic_fit(sums: np.ndarray, counts: np.ndarray) -> np.ndarray:

@@ -33,25 +33,27 @@ def document_key(*more: str) -> Column:
     return F.struct(F.col("doc_id").alias("doc_id"), F.xxhash64("text", *more).alias("content"))
 
 
+def boxed(docs: DataFrame, key: Column) -> DataFrame:
+    """Each row as ``(key, row)``, so that none of its columns can clash with what is joined to it."""
+    return docs.select(key.alias("key"), F.struct("*").alias("row"))
+
+
 def broadcast_if_small(narrow: DataFrame, row_count: int) -> DataFrame:
     """Mark a table of a few numbers per row for broadcast, if its counted rows allow."""
     return F.broadcast(narrow) if row_count <= BROADCAST_ROWS else narrow
 
 
-def repeat_documents(docs: DataFrame, key: Column, plan: DataFrame) -> DataFrame:
-    """Every document as often as ``plan`` wants it, with all its columns.
+def keep_once(docs: DataFrame, key: Column, verdicts: DataFrame) -> DataFrame:
+    """One row, with all its columns, of every document that is to be kept.
 
-    ``plan`` has a row for each ``key``, with the number of rows ``found`` and the number ``wanted``. Only the
+    ``verdicts`` has a row for each ``key``, with the number of rows ``found`` and whether it is ``kept``. Only the
     keys for which something changes are joined, and while those are few the texts stay where they are.
     """
-    is_repeated = F.coalesce(F.col("found") > 1, F.lit(False))
     changes, counts = storage.Checkpoints(docs.sparkSession, "changes").save_and_measure(
-        plan.where("found != 1 OR wanted != 1"), rows=F.count("*"), repeated=F.count_if(is_repeated)
+        verdicts.where("found > 1 OR NOT kept").select("key", "kept"), rows=F.count("*"), repeated=F.count_if("kept")
     )
-    boxed = docs.select(key.alias("key"), F.struct("*").alias("row"))
-    planned = boxed.join(broadcast_if_small(changes, counts["rows"]), "key", "left").fillna(1, ["wanted"])
-    once_each = planned.where(~is_repeated).select("row", "wanted")
+    judged = boxed(docs, key).join(broadcast_if_small(changes, counts["rows"]), "key", "left")
+    rows = judged.where("kept IS NULL").select("key", "row")
     if counts["repeated"]:
-        merged = planned.where(is_repeated).groupBy("key", "wanted").agg(F.min_by("row", F.to_json("row")).alias("row"))
-        once_each = once_each.unionByName(merged.drop("key"))
-    return once_each.select("row", F.explode(F.array_repeat(F.lit(0), F.col("wanted").cast("int")))).select("row.*")
+        rows = rows.union(judged.where("kept").groupBy("key").agg(F.min_by("row", F.to_json("row"))))
+    return rows.select("row.*")

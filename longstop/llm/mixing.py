@@ -18,7 +18,7 @@ from itertools import accumulate, cycle
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from longstop.llm.corpus import document_key, repeat_documents
+from longstop.llm.corpus import boxed, document_key, keep_once
 from longstop.llm.expressions import count_at_most, whole_text, words_of
 from longstop.llm.offsets import with_offsets
 from longstop.sources.storage import materialize
@@ -53,9 +53,14 @@ class Mix:
         )
 
     def documents(self, docs: DataFrame) -> DataFrame:
-        """The rows of ``docs``, once for each pass that takes them. A text in which a target ends stays whole."""
-        plan = self.usage().select("key", "found", F.col("passes").alias("wanted"))
-        return repeat_documents(docs, document_key("source"), plan)
+        """The rows of ``docs`` in the order of the schedule, once for each pass that takes them.
+
+        Texts stay whole. Each stands where its first word does, also the one in which a source's target ends.
+        """
+        key = document_key("source")
+        distinct = keep_once(docs, key, self.sizes.withColumn("kept", F.lit(True)))
+        beginnings = self.spans.where("first_word = 0").select("key", "slot", "block_offset")
+        return boxed(distinct, key).join(beginnings, "key").orderBy("slot", "block_offset").select("row.*")
 
 
 def plan_mix(

@@ -8,7 +8,7 @@ import pytest
 
 from longstop.llm import corpus, mixing, queries
 from tests.helpers import assert_same_rows, rows_of
-from tests.llm.corpora import assert_carried, frame, odd_documents, read_rows, unruly_documents, words_of
+from tests.llm.corpora import assert_carried, document, frame, odd_documents, read_rows, unruly_documents, words_of
 
 
 def plain_targets(sizes):
@@ -82,3 +82,10 @@ def test_documents_come_once_per_pass_and_repeated_rows_count_once(spark, monkey
     mixed = mixing.plan_mix(docs, {"web": 1}, budget=5, max_passes=3).documents(docs)
     assert_carried(mixed)
     assert Counter(row.doc_id for row in mixed.collect()) == {1: 3, 2: 6, None: 6}
+
+
+def test_every_stretch_of_the_mixed_documents_has_the_shares_of_the_whole(spark):
+    docs = frame(spark, [document(number, "four words in all", "ab"[number // 100]) for number in range(200)])
+    mixed = mixing.plan_mix(docs, {"a": 3, "b": 1}, budget=0.64, block_words=4).documents(docs)
+    sources = "".join(row.source for row in mixed.collect())
+    assert len(sources) == 128 and {sources[start : start + 8].count("b") for start in range(120)} == {2}
