@@ -38,7 +38,7 @@ def remove_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Dat
 
 
 def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Every document as often as the mix takes it: not at all, once or twice."""
+    """The documents in the order of the mix, each as often as it is taken: not at all, once or twice."""
     return production_mix(docs).documents(docs)
 
 
