@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import atexit
 import tempfile
 import uuid
 from collections.abc import Iterator
@@ -96,7 +97,7 @@ def last_complete(spark: SparkSession, folder: str, prefix: str) -> int | None:
 def shared_folder(spark: SparkSession) -> str:
     """The working folder that the cluster names in ``spark.checkpoint.dir``.
 
-    Only a local session may leave it unset. It then gets a temporary folder.
+    Only a local session may leave it unset. It then gets a temporary folder, which goes when the process ends.
     """
     context = spark.sparkContext
     folder = spark.conf.get(SHARED_FOLDER_SETTING, None) or context.getCheckpointDir()
@@ -104,7 +105,9 @@ def shared_folder(spark: SparkSession) -> str:
         return folder
     if context.master.split("[")[0] != "local":
         raise RuntimeError(f"Set {SHARED_FOLDER_SETTING} to a folder that every executor can reach.")
-    context.setCheckpointDir(tempfile.mkdtemp(prefix="longstop-"))
+    temporary = tempfile.TemporaryDirectory(prefix="longstop-", ignore_cleanup_errors=True)
+    atexit.register(temporary.cleanup)
+    context.setCheckpointDir(temporary.name)
     return context.getCheckpointDir()
 
 
