@@ -24,11 +24,11 @@ ODD_TEXTS = [
     "One two",
     "ONE TWO",
     "one two three",
-    "É é İ ß ΟΔΟΣ K ǅ é ́",
-    "é é İ ß ΟΔΟΣ K ǅ é ́",
-    "no break   em  space  line\x85 next \x1c\x1f \x00 end ",
+    "É é İ ß ΟΔΟΣ K ǅ e\u0301 \u0301",
+    "é é İ ß ΟΔΟΣ K ǅ e\u0301 \u0301",
+    "no\u00a0break \u00a0 em\u2003 space\u2028 line\x85 next \x1c\x1f \x00 end ",
     "it's  we'll   they'RE 's\n\n\n x\n y \n\tz  ",
-    "😀 👩‍👩‍👧 日本語の 文章 ١٢٣ 12345 ½",
+    "😀 👩\u200d👩\u200d👧 日本語の 文章 ١٢٣ 12345 ½",
     "a b c a b c a b c d\nsame\nsame\n \n \nsame \n#*$%&|<> <|endoftext|>",
     "x x x x x x",
     "Under the MIT-License; cc by, CC-BY and the GNU\nGeneral Public\tLicense. éapache license, Apache License",
@@ -59,7 +59,7 @@ def odd_documents():
     ordinary = [prose(rng, rng.choice([3, 49, 50, 400])) for _ in range(40)] + [junk(rng, 80) for _ in range(10)]
     long = prose(rng, 70_000)
     texts = [*ODD_TEXTS, *ordinary, *[ordinary[0]] * 30, long, long + " more", None]
-    sources = ["web"] * 5 + ["Web", "é", "😀", "￿", None]
+    sources = ["web"] * 5 + ["Web", "é", "😀", "\uffff", None]
     ids = rng.sample(range(-50, 10_000), len(texts))
     return [document(i, text, rng.choice(sources), rng.choice(["en", "de", None])) for i, text in zip(ids, texts)]
 

@@ -42,7 +42,7 @@ def test_ids_are_the_librarys_and_decode_to_the_text(spark, corpus_dir, library)
 
 
 @settings(deadline=None, derandomize=True, database=None)
-@given(st.lists(st.text(" \n\t\r\x1c\x85  'stlaé×1.語") | st.text(st.characters(max_codepoint=0x52F))))
+@given(st.lists(st.text(" \n\t\r\x1c\x85\u00a0\u2003'stlaé×1.語") | st.text(st.characters(max_codepoint=0x52F))))
 def test_any_text_is_encoded_as_the_library_would(vocabulary, library, texts):
     assert vocabulary.encode(pa.array(texts, pa.string())).to_pylist() == list(map(library.encode_ordinary, texts))
 
