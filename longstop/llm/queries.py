@@ -17,7 +17,7 @@ from longstop.llm.expressions import whole_text
 from longstop.llm.license_templates import MENTION
 from longstop.llm.licenses import scan_licenses
 from longstop.llm.mixing import Mix, plan_mix, repeating_weights
-from longstop.llm.sharding import assign_shards
+from longstop.llm.sharding import assign_shards, write_shards
 from longstop.llm.simhash import near_duplicate_groups
 from longstop.sources import storage
 
@@ -81,15 +81,19 @@ def exact_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def hilbert_shards(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every document's shard and slot, along a curve through source, language and size."""
+    """Write the corpus as shards along a curve through source, language and length, and report what they hold."""
+    sharded = assign_shards(load_documents(spark, data_dir), ["source", "lang", "n_chars"], SHARDS)
     content = whole_text().cast("binary")
-    size = (F.length(content).cast("long") + ROW_OVERHEAD_BYTES).alias("size")
-    described = load_documents(spark, data_dir).select(
-        "doc_id", "source", "lang", size, F.crc32(content).alias("text_crc32")
+    return write_shards(sharded, storage.fresh_folder(spark, "shards")).select(
+        "doc_id",
+        (F.length(content).cast("long") + ROW_OVERHEAD_BYTES).alias("size"),
+        F.crc32(content).alias("text_crc32"),
+        F.lit("rows").alias("law"),
+        "shard",
+        "slot",
+        F.lit(None).cast("int").alias("grown_shard"),
+        "curve_index",
     )
-    sharded = assign_shards(storage.materialize(described, "described"), ["source", "lang", "size"], SHARDS)
-    law, grown = F.lit("rows").alias("law"), F.lit(None).cast("int").alias("grown_shard")
-    return sharded.select("doc_id", "size", "text_crc32", law, "shard", "slot", grown, "curve_index")
 
 
 def quality_scores(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -10,63 +10,74 @@ from __future__ import annotations
 from collections.abc import Sequence
 from functools import partial
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Row, Window
 from pyspark.sql import functions as F
 
+from longstop.llm.corpus import boxed
 from longstop.llm.expressions import count_at_most, let
 from longstop.llm.offsets import with_offsets
 from longstop.operators.actions import concurrently
-from longstop.sources.storage import materialize
+from longstop.sources.storage import Checkpoints
 
 LEVEL_BITS = 8
 
+_ADDED = ("curve_index", "shard", "slot")
+
 
 def assign_shards(rows: DataFrame, dimensions: Sequence[str], shards: int, bits: int = LEVEL_BITS) -> DataFrame:
     """Add ``curve_index``, ``shard`` and ``slot``, the row's place in its shard from 0.
 
     Row counts of shards are at most one apart, however many rows share a cell. Dimensions may be text, numbers or
-    times, and null lies below every value. Rows of one cell follow by ``doc_id``, nulls first, and repeated rows
-    get a slot each. All columns travel through the sort, so leave out any that aren't needed.
+    times, and null lies below every value. Rows of one cell follow in a fixed order, by a hash of ``doc_id``, which
+    may be null, and repeated rows get a slot each.
+
+    The id and the dimensions alone are read to cut the curve into one stretch per task and to count the rows before
+    each. Whole rows are then shuffled just once, into their stretch.
     """
     if shards < 1 or not 0 < bits * len(dimensions) < 64:
         raise ValueError("Sharding needs at least one shard, and a curve index of 1 to 63 bits.")
-    levels = concurrently(rows.sparkSession, *(partial(quantised, rows, name, bits) for name in dimensions))
-    indexed = materialize(
-        rows.select(hilbert_index(levels, bits).alias("curve_index"), "doc_id", F.struct("*").alias("row")).withColumn(
-            "content", F.xxhash64(F.to_json("row"))
-        ),
-        "curve",
-    )
-    total = max(indexed.count(), 1)
-    cut = with_offsets(indexed, ["curve_index", "doc_id", "content"], F.lit(1)).withColumn(
-        "shard", F.expr(f"int(offset * {shards} div {total})")
+    spark = rows.sparkSession
+    levels = concurrently(spark, *(partial(quantised, rows, name, bits) for name in dimensions))
+    key = F.array(hilbert_index(levels, bits), F.xxhash64("doc_id"))
+    tasks = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    stretches = _equal_parts(rows, key, tasks)
+    total = sum(stretch.rows for stretch in stretches) or 1
+
+    in_order = Window.partitionBy("stretch").orderBy("key", F.xxhash64(F.to_json("row")))
+    rows_before = F.get(F.lit([0, *(stretch.offset for stretch in stretches[1:])]), "stretch").cast("long")
+    cut = (
+        boxed(rows, key)
+        .withColumn("stretch", count_at_most([stretch.least for stretch in stretches[1:]], F.col("key")))
+        .repartitionById(tasks, "stretch")
+        .withColumn("place", rows_before + F.row_number().over(in_order) - 1)
+        .withColumn("shard", F.expr(f"int(place * {shards} div {total})"))
     )
-    slot = F.expr(f"offset - (shard * {total}L + {shards - 1}) div {shards}").alias("slot")
-    carried = [name for name in rows.columns if name.lower() not in ("curve_index", "shard", "slot")]
-    return cut.select(*(F.col("row")[name].alias(name) for name in carried), "curve_index", "shard", slot)
+    slot = F.expr(f"place - (shard * {total}L + {shards - 1}) div {shards}").alias("slot")
+    carried = (F.col("row")[name].alias(name) for name in rows.columns if name.lower() not in _ADDED)
+    return cut.select(*carried, F.col("key")[0].alias("curve_index"), "shard", slot)
 
 
-def write_shards(sharded: DataFrame, path: str) -> None:
-    """Write a new folder per shard, in curve order. A large shard is written by many tasks, as many files."""
-    in_order = sharded.repartitionByRange("shard", "slot").sortWithinPartitions("shard", "slot")
-    in_order.write.partitionBy("shard").parquet(path)
+def write_shards(sharded: DataFrame, path: str) -> DataFrame:
+    """Write the result of ``assign_shards`` as a new folder per shard, and return it as written.
+
+    Every task writes the stretch that it holds, so a large shard becomes many files, each a run of the curve.
+    """
+    sharded.sortWithinPartitions("shard", "slot").write.partitionBy("shard").parquet(path)
+    return sharded.sparkSession.read.schema(sharded.schema).parquet(path)
 
 
 def shard_bounds(sharded: DataFrame, dimensions: Sequence[str]) -> DataFrame:
     """Each shard's row count, and the least and greatest value of every dimension: what a reader prunes by."""
-    bounds = (bound(name).alias(f"{bound.__name__}_{name}") for name in dimensions for bound in (F.min, F.max))
+    ends = {"min": F.min, "max": F.max}
+    bounds = (bound(name).alias(f"{end}_{name}") for name in dimensions for end, bound in ends.items())
     return sharded.groupBy("shard").agg(F.count("*").alias("rows"), *bounds)
 
 
 def quantised(rows: DataFrame, dimension: str, bits: int) -> Column:
     """A value's level below ``2 ** bits``: the exact share of all rows that lie below the middle of its own."""
-    counts = materialize(rows.groupBy(F.col(dimension).alias("value")).count(), "values")
-    total = counts.agg(F.sum("count")).first()[0] or 1
-    level = F.expr(f"(offset + count div 2) * {1 << bits} div {total}").alias("level")
-    ranked = with_offsets(counts, ["value"], F.col("count")).where(F.col("value").isNotNull())
-    steps = sorted(ranked.groupBy(level).agg(F.min("value").alias("least")).collect())
+    steps = [step for step in _equal_parts(rows, F.col(dimension), 1 << bits) if step.least is not None]
     reached = count_at_most([step.least for step in steps], F.col(dimension))
-    return F.get(F.lit([0, *(step.level for step in steps)]), reached)
+    return F.get(F.lit([0, *(step.part for step in steps)]), reached)
 
 
 def hilbert_index(coordinates: Sequence[Column], bits: int) -> Column:
@@ -96,3 +107,16 @@ def hilbert_index(coordinates: Sequence[Column], bits: int) -> Column:
         return F.aggregate(coarse_to_fine, F.lit(0).cast("long"), append_bit)
 
     return let(F.aggregate(coarse_to_fine, F.array(*coordinates).cast("array<long>"), reorient), read_gray_code)
+
+
+def _equal_parts(rows: DataFrame, value: Column, parts: int) -> list[Row]:
+    """Cut the sorted values into at most ``parts`` with equal shares of the rows, keeping equal values together.
+
+    Each ``part`` comes with its ``least`` value, its number of ``rows`` and the ``offset`` of its first.
+    """
+    counts, summed = Checkpoints(rows.sparkSession, "values").save_and_measure(
+        rows.select(value.alias("value")).groupBy("value").count(), rows=F.sum("count")
+    )
+    part = F.expr(f"(offset + count div 2) * {parts} div {summed['rows'] or 1}").alias("part")
+    described = F.min("value").alias("least"), F.sum("count").alias("rows"), F.min("offset").alias("offset")
+    return sorted(with_offsets(counts, ["value"], F.col("count")).groupBy(part).agg(*described).collect())

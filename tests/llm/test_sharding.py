@@ -46,8 +46,9 @@ def test_the_curve_visits_every_cell_once_in_single_steps(spark, axes, bits):
 def test_a_filter_on_either_dimension_skips_most_written_shards(spark, tmp_path, as_if_huge):
     day = "date_add('2020-01-01', int(id / 64)) AS day"
     rows = spark.range(4096).selectExpr("id AS doc_id", "exp(id % 64) AS skewed", day)
-    sharding.write_shards(sharding.assign_shards(rows, ["skewed", "day"], 16), str(tmp_path / "shards"))
-    bounds = sharding.shard_bounds(spark.read.parquet(str(tmp_path / "shards")), ["skewed", "day"])
+    sharded = sharding.assign_shards(rows, ["skewed", "day"], 16)
+    assert sharded._jdf.queryExecution().executedPlan().toString().count("Exchange") == 1
+    bounds = sharding.shard_bounds(sharding.write_shards(sharded, str(tmp_path / "shards")), ["skewed", "day"])
     assert bounds.where("rows = 256 AND exp(20) BETWEEN min_skewed AND max_skewed").count() == 4
     assert bounds.where("rows = 256 AND '2020-02-10' BETWEEN min_day AND max_day").count() == 4
 
