@@ -15,6 +15,8 @@ from pyspark.sql.types import DataType, StructField, StructType
 Tool = TypeVar("Tool")
 
 PIECE_BYTES = 1 << 20
+# Spark's own batches of ten thousand texts take tens of megabytes outside the heap, and as much again in Python.
+SENT_BYTES_SETTING, SENT_BYTES = "spark.sql.execution.arrow.maxBytesPerBatch", 4 << 20
 
 
 @dataclass(frozen=True)
@@ -42,7 +44,12 @@ def per_text(name: str, kind: str, function: Callable[[bytes], Any], source: str
 
 
 def derive(rows: DataFrame, *columns: Derived, drop: Sequence[str] = ()) -> DataFrame:
-    """Add columns, each of which may read the ones before it. Those named in ``drop`` aren't sent back to the JVM."""
+    """Add columns, each of which may read the ones before it. Those named in ``drop`` aren't sent back to the JVM.
+
+    Unless the session says otherwise, it is set to send ``SENT_BYTES`` to Python at a time.
+    """
+    if rows.sparkSession.conf.get(SENT_BYTES_SETTING, None) is None:
+        rows.sparkSession.conf.set(SENT_BYTES_SETTING, str(SENT_BYTES))
     left_out = {name.lower() for name in (*drop, *(column.name for column in columns))}
     sources = {column.source for column in columns}
     # Columns that are only carried along travel under plain names, since their own may need quoting.

@@ -21,11 +21,14 @@ import regex
 from pyspark.sql import DataFrame, SparkSession
 
 from longstop.llm.batches import Derived, derive, list_array, per_worker
-from longstop.llm.word_cache import BATCH_BYTES, WordCache, concatenated, flat_bytes
+from longstop.llm.word_cache import WordCache, concatenated, flat_bytes
 
 # The split pattern that goes with the public 50k byte-level vocabularies.
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 
+# Merging takes some twenty times the memory of the texts, but its steps per batch hardly depend on their number.
+_BATCH_BYTES = 6 << 20
+_CACHE_BYTES = 24 << 20
 _NONE = -1
 
 
@@ -34,7 +37,7 @@ class BytePairCodec:
 
     def __init__(self, spark: SparkSession, ranks_path: str):
         vocabulary = per_worker(spark, Vocabulary, read_ranks(ranks_path))
-        self.encoding = Derived("token_ids", "array<int>", "text", lambda text: vocabulary().encode(text), BATCH_BYTES)
+        self.encoding = Derived("token_ids", "array<int>", "text", lambda text: vocabulary().encode(text), _BATCH_BYTES)
         self.decoding = Derived("decoded", "binary", "token_ids", lambda ids: vocabulary().decode(ids))
 
     def encode(self, docs: DataFrame) -> DataFrame:
@@ -123,7 +126,7 @@ class Vocabulary:
         # The last entry stops every search that would run off the end.
         self._pairs, self._pair_ranks = np.array([*sorted(joins.items()), (1 << 62, _NONE)]).T.copy()
         self._split = regex.compile(SPLIT_PATTERN).findall
-        self._cache = WordCache(self._encode_words)
+        self._cache = WordCache(self._encode_words, _CACHE_BYTES)
 
     def encode(self, texts: pa.Array) -> pa.ListArray:
         """The ids of each text. Bytes that aren't UTF-8 are read as the replacement character."""

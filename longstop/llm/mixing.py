@@ -15,6 +15,7 @@ from dataclasses import dataclass
 from fractions import Fraction
 from itertools import accumulate, cycle
 
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -29,6 +30,18 @@ BLOCK_WORDS = 2048
 # Weights are a setting, with one entry per source. More sources than this are refused, never cut off.
 MAX_SOURCES = 100_000
 
+_SOURCES = pa.schema(
+    {
+        "source_no": pa.int32(),
+        "source": pa.string(),
+        "source_size": pa.int64(),
+        "target": pa.float64(),
+        "quota": pa.int64(),
+        "epochs": pa.int32(),
+        "stream_start": pa.int64(),
+    }
+)
+
 
 @dataclass(frozen=True)
 class Mix:
@@ -89,16 +102,14 @@ def plan_mix(
     targets = share_out(Fraction(budget) * sum(totals), [weight_of.get(name, 0) for name in names], limits)
     quotas = [int(target) for target in targets]
     passes = [-(-quota // total) if quota else 0 for quota, total in zip(quotas, totals)]
-    starts = accumulate((count * total for count, total in zip(passes, totals)), initial=0)
-    sources = spark.createDataFrame(
-        list(zip(range(len(names)), names, totals, map(float, targets), quotas, passes, starts)),
-        "source_no int, source string, source_size long, target double, quota long, epochs int, stream_start long",
-    )
+    *starts, _ = accumulate((count * total for count, total in zip(passes, totals)), initial=0)
+    columns = list(range(len(names))), names, totals, list(map(float, targets)), quotas, passes, starts
+    sources = spark.createDataFrame(pa.table(list(columns), schema=_SOURCES))
 
     slots = schedule(spark, [-(-quota // block_words) for quota in quotas])
     spans = _block_spans(_with_source(sizes, sources), block_words, seed).join(slots, ["source_no", "block"])
-    columns = "slot", "block_offset", "source", "key.doc_id", "key", "epoch", "first_word", "n_words"
-    return Mix(sizes, sources, spans.select(*columns))
+    shown = "slot", "block_offset", "source", "key.doc_id", "key", "epoch", "first_word", "n_words"
+    return Mix(sizes, sources, spans.select(*shown))
 
 
 def repeating_weights(*pattern: float) -> Callable[[list[str | None]], Weights]:

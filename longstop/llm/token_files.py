@@ -33,13 +33,15 @@ from tokenizers import Tokenizer
 
 from longstop.llm.batches import list_array, per_worker, pieces, text_bytes
 from longstop.llm.offsets import with_offsets
-from longstop.llm.word_cache import BATCH_BYTES, WordCache
+from longstop.llm.word_cache import WordCache
 from longstop.sources import storage, tables
 from longstop.sources.task_files import locate
 
 Encoded = tuple[int | None, np.ndarray]
 
 _MANIFEST = "manifest"
+_BATCH_BYTES = 16 << 20
+_CACHE_BYTES = 48 << 20
 # The library's results take a hundred times the memory of their texts.
 _TOKENIZER_BYTES = 1 << 15
 
@@ -71,7 +73,7 @@ def write_token_files(
     encoder = per_worker(spark, lambda json: _Encoder(json, layout, by_word), definition)
 
     def write(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        parts = (piece for batch in batches for piece in pieces(batch, "text", BATCH_BYTES))
+        parts = (piece for batch in batches for piece in pieces(batch, "text", _BATCH_BYTES))
         encoded = (row for part in parts for row in zip(part["doc_id"].to_pylist(), encoder().encode(part["text"])))
         for number, documents in enumerate(_in_files(encoded, layout.ids_per_file)):
             name = f"tokens-{TaskContext.get().partitionId():08d}-{number:05d}.arrows"
@@ -155,7 +157,7 @@ class _Encoder:
         largest = max(*self._tokenizer.get_vocab().values(), layout.end_id, layout.pad_id)
         self._width = np.dtype(np.uint16 if largest < 1 << 16 else np.uint32)
         self._end = np.array([layout.end_id], self._width)
-        self._encode = WordCache(self._encode_each).encode if by_word else self._encode_each
+        self._encode = WordCache(self._encode_each, _CACHE_BYTES).encode if by_word else self._encode_each
         probe = pa.array([" One word,\tthen.\n\nanother  one "])
         if self._encode(probe) != self._encode_each(probe):
             raise ValueError("This tokenizer has tokens that reach across words, so it can't encode word by word.")

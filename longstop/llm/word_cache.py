@@ -8,10 +8,6 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 
-# Texts are best encoded this many bytes at a time: the more at once, the more of their words repeat.
-BATCH_BYTES = 1 << 24
-CACHE_BYTES = 48 << 20
-
 
 class WordCache:
     """The ids of the words met so far, up to ``capacity`` bytes. ``encode_words`` supplies those of new words.
@@ -20,7 +16,7 @@ class WordCache:
     space in front of it. That suits any tokenizer whose tokens never reach across such a place.
     """
 
-    def __init__(self, encode_words: Callable[[pa.Array], pa.ListArray], capacity: int = CACHE_BYTES):
+    def __init__(self, encode_words: Callable[[pa.Array], pa.ListArray], capacity: int):
         self._encode_words = encode_words
         self._capacity = capacity
         self._words = pa.array([], pa.binary())
@@ -28,6 +24,8 @@ class WordCache:
 
     def encode(self, texts: pa.Array) -> pa.ListArray:
         """The ids of each text, and none for null."""
+        # Arrow would otherwise hold on to all that the batch before needed.
+        pa.default_memory_pool().release_unused()
         words, first_words = _cut_into_words(texts)
         coded = words.dictionary_encode()
         return concatenated(self._ids_of(coded.dictionary).take(coded.indices), first_words)
