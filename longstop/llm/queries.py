@@ -82,7 +82,7 @@ def exact_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def hilbert_shards(spark: SparkSession, data_dir: str) -> DataFrame:
     """Write the corpus as shards along a curve through source, language and length, and report what they hold."""
-    sharded = assign_shards(load_documents(spark, data_dir), ["source", "lang", "n_chars"], SHARDS)
+    sharded = assign_shards(load_documents(spark, data_dir), ["source", "lang", "n_chars"], SHARDS, size="n_chars")
     content = whole_text().cast("binary")
     return write_shards(sharded, storage.fresh_folder(spark, "shards")).select(
         "doc_id",

@@ -9,6 +9,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 from functools import partial
+from itertools import accumulate
 
 from pyspark.sql import Column, DataFrame, Row, Window
 from pyspark.sql import functions as F
@@ -24,7 +25,9 @@ LEVEL_BITS = 8
 _ADDED = ("curve_index", "shard", "slot")
 
 
-def assign_shards(rows: DataFrame, dimensions: Sequence[str], shards: int, bits: int = LEVEL_BITS) -> DataFrame:
+def assign_shards(
+    rows: DataFrame, dimensions: Sequence[str], shards: int, bits: int = LEVEL_BITS, size: str | None = None
+) -> DataFrame:
     """Add ``curve_index``, ``shard`` and ``slot``, the row's place in its shard from 0.
 
     Row counts of shards are at most one apart, however many rows share a cell. Dimensions may be text, numbers or
@@ -32,7 +35,8 @@ def assign_shards(rows: DataFrame, dimensions: Sequence[str], shards: int, bits:
     may be null, and repeated rows get a slot each.
 
     The id and the dimensions alone are read to cut the curve into one stretch per task and to count the rows before
-    each. Whole rows are then shuffled just once, into their stretch.
+    each. Whole rows are then shuffled just once, into their stretch. Long texts may all lie on one part of the
+    curve, so if a column tells the rows' ``size``, the stretches are made equal in that.
     """
     if shards < 1 or not 0 < bits * len(dimensions) < 64:
         raise ValueError("Sharding needs at least one shard, and a curve index of 1 to 63 bits.")
@@ -40,11 +44,12 @@ def assign_shards(rows: DataFrame, dimensions: Sequence[str], shards: int, bits:
     levels = concurrently(spark, *(partial(quantised, rows, name, bits) for name in dimensions))
     key = F.array(hilbert_index(levels, bits), F.xxhash64("doc_id"))
     tasks = int(spark.conf.get("spark.sql.shuffle.partitions"))
-    stretches = _equal_parts(rows, key, tasks)
-    total = sum(stretch.rows for stretch in stretches) or 1
+    stretches = _equal_parts(rows, key, tasks, size)
+    starts = list(accumulate((stretch.rows for stretch in stretches), initial=0))
+    total = starts[-1] or 1
 
     in_order = Window.partitionBy("stretch").orderBy("key", F.xxhash64(F.to_json("row")))
-    rows_before = F.get(F.lit([0, *(stretch.offset for stretch in stretches[1:])]), "stretch").cast("long")
+    rows_before = F.get(F.lit(starts), "stretch").cast("long")
     cut = (
         boxed(rows, key)
         .withColumn("stretch", count_at_most([stretch.least for stretch in stretches[1:]], F.col("key")))
@@ -109,14 +114,16 @@ def hilbert_index(coordinates: Sequence[Column], bits: int) -> Column:
     return let(F.aggregate(coarse_to_fine, F.array(*coordinates).cast("array<long>"), reorient), read_gray_code)
 
 
-def _equal_parts(rows: DataFrame, value: Column, parts: int) -> list[Row]:
-    """Cut the sorted values into at most ``parts`` with equal shares of the rows, keeping equal values together.
+def _equal_parts(rows: DataFrame, value: Column, parts: int, size: str | None = None) -> list[Row]:
+    """Cut the sorted values into at most ``parts`` with equal shares of the rows, or of their ``size``.
 
-    Each ``part`` comes with its ``least`` value, its number of ``rows`` and the ``offset`` of its first.
+    Equal values stay together. Each ``part`` comes with its ``least`` value and its number of ``rows``.
     """
+    weight = F.greatest(F.col(size).try_cast("int"), F.lit(1)) if size else F.lit(1)
+    by_value = rows.select(value.alias("value"), weight.alias("weight")).groupBy("value")
     counts, summed = Checkpoints(rows.sparkSession, "values").save_and_measure(
-        rows.select(value.alias("value")).groupBy("value").count(), rows=F.sum("count")
+        by_value.agg(F.count("*").alias("rows"), F.sum("weight").alias("weight")), weight=F.sum("weight")
     )
-    part = F.expr(f"(offset + count div 2) * {parts} div {summed['rows'] or 1}").alias("part")
-    described = F.min("value").alias("least"), F.sum("count").alias("rows"), F.min("offset").alias("offset")
-    return sorted(with_offsets(counts, ["value"], F.col("count")).groupBy(part).agg(*described).collect())
+    part = F.floor((F.col("offset") + F.col("weight") / 2) / (summed["weight"] or 1) * parts).alias("part")
+    by_part = with_offsets(counts, ["value"], F.col("weight")).groupBy(part)
+    return sorted(by_part.agg(F.min("value").alias("least"), F.sum("rows").alias("rows")).collect())
