@@ -23,7 +23,7 @@ def group_limit(spark: SparkSession) -> int:
 
 @dataclass(frozen=True)
 class LargeGroups:
-    """The size of the ``largest`` group, and the keys and ``_size`` of all that are over the limit, if any are."""
+    """The keys and ``_size`` of the groups that are over the limit, if any are, and the size of the ``largest``."""
 
     largest: int = 0
     sizes: DataFrame | None = None
@@ -40,12 +40,11 @@ class LargeGroups:
 def large_groups(rows: DataFrame, *keys: str, limit: int | None = None) -> LargeGroups:
     """Count the rows of each value of ``keys``. The limit is by default the session's."""
     limit = limit or group_limit(rows.sparkSession)
-    sizes = rows.groupBy(*keys).agg(F.count("*").alias("_size"))
+    sizes = rows.groupBy(*keys).agg(F.count("*").alias("_size")).where(F.col("_size") > limit)
     leading = sizes.orderBy(F.desc("_size")).limit(_MOST_BROADCAST_GROUPS + 1).toArrow()
-    counts = leading["_size"].to_pylist()
-    largest, over_limit = max(counts, default=0), sum(count > limit for count in counts)
-    if not over_limit:
-        return LargeGroups(largest)
-    if over_limit > _MOST_BROADCAST_GROUPS:
-        return LargeGroups(largest, materialize(sizes.where(F.col("_size") > limit), "large-groups"))
-    return LargeGroups(largest, F.broadcast(rows.sparkSession.createDataFrame(leading[:over_limit])))
+    if not leading.num_rows:
+        return LargeGroups()
+    largest = leading["_size"][0].as_py()
+    if leading.num_rows > _MOST_BROADCAST_GROUPS:
+        return LargeGroups(largest, materialize(sizes, "large-groups"))
+    return LargeGroups(largest, F.broadcast(rows.sparkSession.createDataFrame(leading)))

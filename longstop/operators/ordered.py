@@ -98,7 +98,7 @@ class Ordering:
         Nothing is counted if groups are known to have ``at_most`` a number of rows that a task can take.
         """
         is_plainly_small = at_most is not None and at_most <= group_limit(rows.sparkSession)
-        return cls(keys, order, LargeGroups(at_most) if is_plainly_small else large_groups(rows, *keys))
+        return cls(keys, order, LargeGroups() if is_plainly_small else large_groups(rows, *keys))
 
     def annotate(self, rows: DataFrame, **steps: Step) -> DataFrame:
         """Add one column for each step."""

@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from longstop.functions.cricket import TIE
 from longstop.operators.actions import union_all
+from longstop.operators.groups import large_groups
 from longstop.operators.ordered import Ordering, place
 from longstop.sources.storage import Checkpoints, materialize
 from longstop.teams.fixtures import dated, fixtures
@@ -37,12 +38,11 @@ def elo_ratings(sheets: DataFrame, slice_rows: int = 1_000_000) -> DataFrame:
         .select("match_id", "competition", "match_date", *_SIDES, "result")
         .withColumns(dict.fromkeys(_RATINGS, F.lit(START_RATING)))
     )
-    schedule = Ordering.measured(games, ["competition"], ["match_date", "match_id"])
-    turns = schedule.large.largest
-    if turns <= slice_rows:
-        rated = _play(games)
+    if long_ones := large_groups(games, "competition", limit=slice_rows):
+        schedule = Ordering(["competition"], ["match_date", "match_id"], long_ones)
+        rated = _play_in_slices(schedule.annotate(games, turn=place()), long_ones.largest, slice_rows)
     else:
-        rated = _play_in_slices(schedule.annotate(games, turn=place()), turns, slice_rows)
+        rated = _play(games)
     return rated.select("match_id", "competition", *_RATINGS)
 
 
