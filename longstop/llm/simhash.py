@@ -2,8 +2,9 @@
 
 A fingerprint is embedded as the bit counts of its segments. Flipping a bit moves one count by one, so the Manhattan
 distance of two embeddings is a lower bound on the Hamming distance. Embeddings within distance d differ in at most
-d coordinates. So with the coordinates in d + 3 groups, they share a cell in at least one of the grids that are
-spanned by three groups each. Cell mates are tested by Manhattan distance, and then verified bit by bit.
+d coordinates. So with the coordinates in d + k groups, they share a cell in at least one of the grids that are
+spanned by k groups each. Cell mates are tested by Manhattan distance, and then verified bit by bit. Any k finds the
+same links; it grows with the corpus just so far that a cell seldom holds strangers.
 
 Copies of a fingerprint are searched as one point. A crowded cell is cut into tiles that different tasks compare,
 and tasks emit only enough links to connect what they found. No link is lost, and no task holds a whole group.
@@ -13,6 +14,7 @@ from __future__ import annotations
 
 from collections.abc import Iterable, Iterator
 from itertools import combinations, count, islice, repeat
+from math import comb
 
 import numpy as np
 import pyarrow as pa
@@ -33,14 +35,15 @@ TILE_POINTS = 256
 LINKS_PER_TASK = 1_000_000
 
 _SEGMENT_BITS = 2
-_GROUPS_PER_GRID = 3
+# The chance that two random segments have the same bit count.
+_EQUAL_BY_CHANCE = 3 / 8
+_STRANGERS_PER_CELL = 32
+_MOST_GRIDS = 256
 _HASHES_AT_ONCE = 1 << 15
 
 
 def near_duplicate_groups(
-    docs: DataFrame,
-    shingle_words: int = SHINGLE_WORDS,
-    max_distance: int = MAX_DISTANCE,
+    docs: DataFrame, shingle_words: int = SHINGLE_WORDS, max_distance: int = MAX_DISTANCE
 ) -> DataFrame:
     """For every row: ``doc_id``, ``fingerprint``, ``component_id``, whether it is ``kept``, and its ``key``.
 
@@ -96,7 +99,8 @@ def link_fingerprints(
 ) -> DataFrame:
     """``(node, root)`` for each of the distinct fingerprints that links join to a lesser one. The root is the least."""
     unit = "cell", "tile_pair"
-    placed = _in_tiles(points, max_distance, tile_points).repartition(*unit).sortWithinPartitions(*unit)
+    grids = grid_masks(max_distance, points.count())
+    placed = _in_tiles(points, grids, tile_points).repartition(*unit).sortWithinPartitions(*unit)
 
     def search(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         found = (links for rows in _whole_units(batches) for links in _close_pairs(rows, max_distance))
@@ -125,21 +129,39 @@ def embedding(bits: Column) -> Column:
     return F.shiftleft(low.bitwiseAND(high), 1).bitwiseOR(low).bitwiseOR(high).alias("embedding")
 
 
-def grid_masks(max_distance: int) -> list[int]:
-    """For each grid, the bits of the embedding that hold its coordinates, as a signed number."""
-    groups = [0] * (max_distance + _GROUPS_PER_GRID)
-    for number, start in enumerate(range(0, 64, _SEGMENT_BITS)):
+def grid_masks(max_distance: int, points: int) -> list[int]:
+    """For each grid, the bits of the embedding that hold its coordinates, as a signed number.
+
+    Finer grids have emptier cells, but more of them are needed: at distance 3, ten for a million points and
+    56 for ten billion.
+    """
+    starts = range(0, 64, _SEGMENT_BITS)
+
+    def is_too_coarse(spanned: int) -> bool:
+        coordinates = len(starts) * spanned / (spanned + max_distance)
+        return points * _EQUAL_BY_CHANCE**coordinates > _STRANGERS_PER_CELL
+
+    # With a single group to a grid, its likeliest cell alone would hold one point in a few hundred.
+    spanned = 2
+    while is_too_coarse(spanned) and 1 < comb(spanned + 1 + max_distance, max_distance) <= _MOST_GRIDS:
+        spanned += 1
+    groups = [0] * (spanned + max_distance)
+    for number, start in enumerate(starts):
         groups[number % len(groups)] |= ((1 << _SEGMENT_BITS) - 1) << start
-    masks = [sum(chosen) for chosen in combinations(groups, _GROUPS_PER_GRID)]
+    masks = [sum(chosen) for chosen in combinations(groups, spanned)]
     return np.array(masks, np.uint64).view(np.int64).tolist()
 
 
-def _in_tiles(points: DataFrame, max_distance: int, tile_points: int) -> DataFrame:
-    """Each point in its cell of every grid. In a crowded cell, it goes to every pair of tiles that its own is in."""
-    masks = points.select("fingerprint", F.explode(F.lit(grid_masks(max_distance))).alias("mask"))
+def _in_tiles(points: DataFrame, grids: list[int], tile_points: int) -> DataFrame:
+    """Each point in its cell of every grid. In a crowded cell, it goes to every pair of tiles that its own is in.
+
+    Tiles grow with the root of a very large crowd, which keeps both a task's points and their copies few.
+    """
+    masks = points.select("fingerprint", F.explode(F.lit(grids)).alias("mask"))
     cell = F.xxhash64("mask", embedding(F.col("fingerprint")).bitwiseAND(F.col("mask")))
     cells = masks.select(cell.alias("cell"), "fingerprint")
-    sizes = cells.groupBy("cell").agg(F.ceil(F.count("*") / tile_points).alias("tiles"))
+    crowd = F.count("*") / tile_points
+    sizes = cells.groupBy("cell").agg(F.ceil(F.least(crowd, 4 * F.sqrt(crowd))).alias("tiles"))
     crowded, counted = Checkpoints(points.sparkSession, "cells").save_and_measure(
         sizes.where("tiles > 1"), rows=F.count("*")
     )

@@ -1,5 +1,6 @@
 """SimHash against comparing all pairs."""
 
+import itertools
 import random
 
 import pytest
@@ -62,10 +63,20 @@ def test_the_embedding_measures_manhattan_distance_of_segment_counts(spark):
     ]
 
 
+@pytest.mark.parametrize("points, grids", [(0, 10), (10**6, 10), (10**8, 20), (10**10, 56), (10**15, 220)])
+def test_at_every_size_some_grid_is_blind_to_any_three_bits(points, grids):
+    masks = simhash.grid_masks(3, points)
+    assert len(masks) == grids and simhash.grid_masks(0, points) == [-1]
+    for places in itertools.combinations(range(64), 3):
+        flips = sum(1 << place for place in places)
+        assert any(not mask & flips for mask in masks)
+
+
 @pytest.mark.parametrize("max_distance, tile_points, links_per_task", [(3, 20, 100), (5, 256, 10**6)])
 def test_no_link_is_lost_in_chains_or_crowds(spark, configure, monkeypatch, max_distance, tile_points, links_per_task):
     configure("spark.sql.execution.arrow.maxRecordsPerBatch", "500")
     monkeypatch.setattr(corpus, "BROADCAST_ROWS", 0)
+    monkeypatch.setattr(simhash, "_STRANGERS_PER_CELL", 0.001)
     rng = random.Random(max_distance)
 
     def flipped(bits, count, among=64):
