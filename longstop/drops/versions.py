@@ -58,7 +58,7 @@ def preview_changes(stored: DataFrame, drops: DataFrame, corrected: bool = False
         action.otherwise("replace").alias("action"),
         F.sum(F.greatest(change, F.lit(0))).alias("rows_added"),
         F.sum(F.greatest(-change, F.lit(0))).alias("rows_removed"),
-        F.sum(change * F.col("runs")).alias("runs_change"),
+        F.sum(change.cast("decimal(19, 0)") * F.col("runs")).try_cast("long").alias("runs_change"),
     )
     return issues.drop("issued_at").join(per_match, "match_id", "left").fillna(0).fillna({"action": "none"})
 

@@ -6,6 +6,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from longstop.features.core import in_play, scoring
+from longstop.functions.coerce import whole_sum
 from longstop.functions.cricket import FIRST_DEATH_OVER, LAST_POWERPLAY_OVER, OVERS_PER_INNINGS, run_rate
 from longstop.operators.neighbours import nearest_neighbours
 from longstop.operators.ordered import Ordering, previous, total_through
@@ -57,7 +58,7 @@ def over_progression(deliveries: DataFrame) -> DataFrame:
 def first_innings_curves(deliveries: DataFrame) -> DataFrame:
     """Each first innings as a ``curve``: its score after every second over, ending with its total."""
     marks = range(CURVE_STEP_OVERS, OVERS_PER_INNINGS, CURVE_STEP_OVERS)
-    curve = F.array(*(_sum_where(F.col("over") < mark, "runs") for mark in marks), F.sum("runs"))
+    curve = F.array(*(_sum_where(F.col("over") < mark, "runs") for mark in marks), whole_sum("runs"))
     return deliveries.where(F.col("innings") == 1).groupBy("match_id").agg(curve.alias("curve"))
 
 
@@ -68,4 +69,4 @@ def similar_innings(deliveries: DataFrame, count: int = 5) -> DataFrame:
 
 
 def _sum_where(condition: Column, name: str) -> Column:
-    return F.sum(F.when(condition, F.col(name)).otherwise(0))
+    return whole_sum(F.when(condition, F.col(name)))

@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from longstop.features.core import PLAYER_TOTALS, SCORING, by_role, in_play, named_players, scoring, sums
+from longstop.functions.coerce import whole_sum
 from longstop.functions.cricket import strike_rate
 from longstop.functions.text import has_text
 from longstop.operators.ordered import Ordering, previous, total_of_last
@@ -17,7 +18,7 @@ def season_leaderboards(deliveries: DataFrame, places: int = 10) -> DataFrame:
 
     def board(name: str, player: str, measure: str) -> DataFrame:
         keys = F.year("date").alias("match_year"), F.lit(name).alias("board"), F.col(player).alias("player")
-        return dated.groupBy(*keys).agg(F.sum(measure).alias("total"), F.count("*").alias("balls"))
+        return dated.groupBy(*keys).agg(whole_sum(measure).alias("total"), F.count("*").alias("balls"))
 
     boards = named_players(board("runs", "batsman", "runs").unionByName(board("wickets", "bowler", "wicket")))
     # Spark applies the limit on the rank in every task before the shuffle, so no board is moved whole.

@@ -94,5 +94,5 @@ def sample_matches_by_year(spark: SparkSession, data_dir: str, output_dir: str |
     chosen = materialize(sampling.stratified_matches(matches), "chosen")
     save(chosen, output_dir, "matches")
     written = save(deliveries.join(chosen, "match_id", "left_semi"), output_dir, "deliveries")
-    totals = written.groupBy("match_id").agg(F.count("*").alias("delivery_rows"), F.sum("runs").alias("runs"))
+    totals = written.groupBy("match_id").agg(F.count("*").alias("delivery_rows"), F.try_sum("runs").alias("runs"))
     return chosen.select("match_id", *sampling.STRATUM, "stratum_size").join(totals, "match_id", "left").fillna(0)

@@ -1,4 +1,7 @@
-"""Grounds: what kind of cricket each one sees, and what a good score is there."""
+"""Grounds: what kind of cricket each one sees, and what a good score is there.
+
+A total beyond 64 bits is 0, as in the feature tables. A first innings of that size counts as unknown.
+"""
 
 from __future__ import annotations
 
@@ -6,7 +9,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from longstop.features.core import SCORING, in_play, scoring, sums
-from longstop.functions.coerce import zero_if_null
+from longstop.functions.coerce import whole_sum, zero_if_null
 from longstop.functions.cricket import run_rate
 from longstop.functions.text import has_text
 from longstop.operators.history import earlier_days
@@ -46,7 +49,7 @@ def venue_features(matches: DataFrame, deliveries: DataFrame) -> DataFrame:
             F.min("first_date").alias("first_date"),
             F.max("last_date").alias("last_date"),
             *sums(SCORING),
-            run_rate(F.sum("runs"), F.sum("balls")).alias("run_rate"),
+            run_rate(whole_sum("runs"), F.sum("balls")).alias("run_rate"),
             F.avg("middle_score").alias("median_first_innings"),
         )
     )
@@ -54,20 +57,21 @@ def venue_features(matches: DataFrame, deliveries: DataFrame) -> DataFrame:
 
 def par_before_match(matches: DataFrame, deliveries: DataFrame) -> DataFrame:
     """Each match with its ground's par: the mean first innings there, rain aside, in the two years before."""
-    scores = deliveries.where(F.col("innings") == 1).groupBy("match_id").agg(F.sum("runs").alias("first_innings_runs"))
+    first_innings = deliveries.where(F.col("innings") == 1)
+    scores = first_innings.groupBy("match_id").agg(F.try_sum("runs").alias("first_innings_runs"))
     scored = matches.join(scores, "match_id", "left")
     dry_score = F.when(~F.col("is_dls"), F.col("first_innings_runs"))
     days = (
         scored.where(has_text("venue") & F.col("date").isNotNull())
         .groupBy("venue", "date")
-        .agg(F.count(dry_score).alias("matches"), F.sum(dry_score).alias("runs"), F.max(dry_score).alias("best"))
+        .agg(F.count(dry_score).alias("matches"), F.try_sum(dry_score).alias("runs"), F.max(dry_score).alias("best"))
     )
     history = earlier_days(["venue"], "date")
     pars = days.select(
         "venue",
         "date",
         F.sum("matches").over(history).alias("prior_matches"),
-        F.try_divide(F.sum("runs").over(history), F.sum("matches").over(history)).alias("par_score"),
+        F.try_divide(F.try_sum("runs").over(history), F.sum("matches").over(history)).alias("par_score"),
         F.max("best").over(history).alias("prior_best"),
     )
     return scored.join(pars, ["venue", "date"], "left").select(
@@ -100,7 +104,7 @@ def scoring_cube(deliveries: DataFrame) -> DataFrame:
         .agg(F.grouping_id().cast("int").alias("level"), *sums(SCORING))
     )
     # Every ball is in one match's row and one batter's, so only the former are summed.
-    of_matches = (F.sum(F.when(F.col("match_id").isNotNull(), F.col(name))).alias(name) for name in SCORING)
+    of_matches = (whole_sum(F.when(F.col("match_id").isNotNull(), F.col(name))).alias(name) for name in SCORING)
     return (
         per_level.groupBy("level", *cell)
         .agg(F.count("match_id").alias("match_count"), F.count("batsman").alias("batters"), *of_matches)
@@ -109,4 +113,4 @@ def scoring_cube(deliveries: DataFrame) -> DataFrame:
 
 
 def _first_innings_runs() -> Column:
-    return F.sum(F.when(F.col("innings") == 1, F.col("runs")))
+    return F.try_sum(F.when(F.col("innings") == 1, F.col("runs")))

@@ -51,7 +51,7 @@ def six_ball_rate(runs: Column, balls: Column) -> Column:
 
 def strike_rate(runs: Column, balls: Column) -> Column:
     """Runs per hundred balls, or null without balls."""
-    return F.try_divide(100 * runs, balls)
+    return F.try_divide(100.0 * runs, balls)
 
 
 def is_boundary(runs: Column) -> Column:

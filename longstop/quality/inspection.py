@@ -10,7 +10,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from longstop import schemas
-from longstop.functions.coerce import whole_sum, zero_if_null
+from longstop.functions.coerce import whole_sum, whole_sum, zero_if_null
 from longstop.functions.text import strip
 from longstop.operators.actions import union_all
 
@@ -98,7 +98,7 @@ def reconcile(matches: DataFrame, deliveries: DataFrame) -> DataFrame:
     """One row per match and way in which its row in ``matches`` disagrees with its deliveries."""
     facts = schemas.MATCHES.names[1:]
     states = deliveries.groupBy("match_id", *facts).agg(
-        F.count("*").alias("delivery_rows"), F.sum("runs").alias("runs")
+        F.count("*").alias("delivery_rows"), whole_sum("runs").alias("runs")
     )
     listed = matches.select("match_id", F.struct(*facts).alias("listed"))
 
@@ -120,7 +120,7 @@ def reconcile(matches: DataFrame, deliveries: DataFrame) -> DataFrame:
     return (
         states.join(listed, "match_id", "full")
         .groupBy("match_id")
-        .agg(problems.alias("problems"), *(zero_if_null(F.sum(name)).alias(name) for name in ("delivery_rows", "runs")))
+        .agg(problems.alias("problems"), *(whole_sum(name).alias(name) for name in ("delivery_rows", "runs")))
         .select("match_id", F.explode("problems").alias("problem"), "delivery_rows", "runs")
     )
 
