@@ -11,6 +11,7 @@ from longstop.features.core import PLAYER_TOTALS, by_role, in_play, named_player
 from longstop.ingest.deliveries import deliveries_of
 from longstop.ingest.parser import summarize_files
 from longstop.operators.actions import concurrently
+from longstop.operators.joins import salted_join
 from longstop.sources import storage
 from longstop.sources.revisions import RevisedTable
 from longstop.sources.tables import empty_table, load_archive, read_table, save, write_table
@@ -75,7 +76,12 @@ class Amendments:
         as_of = self.revision() if as_of is None else as_of
         if as_of == ORIGINAL:
             return stored
-        untouched = stored.join(self.changed_matches(ORIGINAL, as_of), "match_id", "left_anti")
+        # One match may hold a large share of the deliveries, but has a single row among the matches.
+        changed, keys = self.changed_matches(ORIGINAL, as_of), ["match_id"]
+        if name == "deliveries":
+            untouched = salted_join(stored, changed, keys, "left_anti")
+        else:
+            untouched = stored.join(changed, keys, "left_anti")
         return untouched.unionByName(self._tables[name].read(as_of))
 
     def publish(self, archive_dir: str, output_dir: str) -> list[DataFrame]:
