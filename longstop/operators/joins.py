@@ -38,13 +38,19 @@ def salted_join(
 
 
 def with_ids(rows: DataFrame, wanted: DataFrame, column: str) -> DataFrame:
-    """The wide ``rows`` whose serial number in ``column`` is among the ``wanted``.
+    """The wide ``rows`` whose serial number in ``column`` is among the ``wanted``. Few of the others are shuffled."""
+    suspects, _ = split_by_ids(rows, wanted, column)
+    return suspects.join(wanted, column, "left_semi")
 
-    A bitmap of at most ``_BITMAP_WORDS`` words is broadcast to drop the other rows where they are
-    read. Numbers 268 million apart share a bit, so an exact join follows on what is left.
+
+def split_by_ids(rows: DataFrame, listed: DataFrame, column: str) -> tuple[DataFrame, DataFrame]:
+    """The ``rows`` whose serial number in ``column`` may be among the ``listed``, and those whose surely isn't.
+
+    A bitmap of at most ``_BITMAP_WORDS`` words is broadcast, so the rows are divided where they are
+    read. Numbers 268 million apart share a bit. Null, and whatever is no number, shares that of 0.
     """
-    word = F.pmod(F.shiftright(column, 6), F.lit(_BITMAP_WORDS))
-    bit = F.expr(f"shiftleft(1L, int({column} & 63))")
-    bitmap = wanted.groupBy(word.alias("_word")).agg(F.bit_or(bit).alias("_bits"))
-    is_marked = (word == F.col("_word")) & (bit.bitwiseAND(F.col("_bits")) != 0)
-    return rows.join(F.broadcast(bitmap), is_marked, "left_semi").join(wanted, column, "left_semi")
+    number = f"coalesce(try_cast({column} AS long), 0)"
+    word, bit = F.expr(f"pmod({number} >> 6, {_BITMAP_WORDS})"), F.expr(f"1L << int({number} & 63)")
+    bitmap = listed.groupBy(word.alias("_word")).agg(F.bit_or(bit).alias("_bits"))
+    is_marked = (word == bitmap["_word"]) & (bit.bitwiseAND(bitmap["_bits"]) != 0)
+    return tuple(rows.join(F.broadcast(bitmap), is_marked, how) for how in ("left_semi", "left_anti"))

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from longstop.operators import groups, ordered
 from longstop.operators.fixed_point import solve
 from longstop.operators.graphs import connected_components, follow_links
-from longstop.operators.joins import salted_join, with_ids
+from longstop.operators.joins import salted_join, split_by_ids, with_ids
 from longstop.operators.neighbours import nearest_neighbours
 from longstop.operators.numbering import number_rows
 from tests.helpers import assert_same_rows, rows_of
@@ -145,3 +145,11 @@ def test_neighbours_stay_close_when_there_are_many_blocks(spark):
     assert len({(name, other) for name, _, other, _ in found if name != other}) == len(best)
     assert all(distance == pytest.approx(math.dist(points[name], points[other])) for name, _, other, distance in found)
     assert sum(distance <= 1.25 * best[name, place] for name, place, _, distance in found) >= 0.9 * len(found)
+
+
+def test_a_split_by_ids_clears_no_listed_row(spark, as_if_huge):
+    listed, sharing_a_bit, others = [None, -1, 63, 64, 2**63 - 5], [0, 63 + 2**28], [1, 62, 65, -2]
+    rows = spark.createDataFrame([(i, "own") for i in listed + sharing_a_bit + others], "id long, _word string")
+    suspects, cleared = split_by_ids(rows, spark.createDataFrame(zip(listed * 2), "id long"), "id")
+    assert_same_rows(suspects, [(i, "own") for i in listed + sharing_a_bit])
+    assert_same_rows(cleared, [(i, "own") for i in others])
