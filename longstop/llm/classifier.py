@@ -14,11 +14,12 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from longstop.llm.batches import Derived, derive, list_array, text_bytes
-from longstop.llm.corpus import boxed, broadcast_if_small, document_key
+from longstop.llm.corpus import document_key
+from longstop.operators.joins import split_by_ids
 from longstop.sources.storage import Checkpoints, materialize
 
 FOURIER_FEATURES = 256
@@ -78,13 +79,9 @@ def text_statistics(text: bytes) -> np.ndarray:
 
 def measure_documents(docs: DataFrame) -> DataFrame:
     """``doc_id``, ``key`` and ``statistics`` of every row, stored so that fitting and scoring read no text again."""
-
-    def measure(texts: pa.Array) -> pa.ListArray:
-        rows = [text_statistics(text) for text in text_bytes(texts)]
-        return list_array(np.concatenate(rows).astype(np.float32), [len(row) for row in rows])
-
     keyed = docs.select("doc_id", document_key().alias("key"), "text")
-    return materialize(derive(keyed, Derived("statistics", "array<float>", "text", measure), drop=["text"]), "measured")
+    statistics = Derived("statistics", "array<float>", "text", _measure)
+    return materialize(derive(keyed, statistics, drop=["text"]), "measured")
 
 
 @dataclass(frozen=True)
@@ -112,14 +109,22 @@ class QualityModel:
 
     def score(self, measured: DataFrame) -> DataFrame:
         """Replace every row's ``statistics`` by its ``score``, from 0 to 1. A text without words scores 0."""
+        return derive(measured, Derived("score", "double", "statistics", self._scores, 1 << 17), drop=["statistics"])
+
+    def score_text(self, text: Column) -> Column:
+        """The same score, straight from a text. Only the text travels to Python, and only the score comes back."""
 
-        def compute(statistics: pa.ListArray) -> pa.Array:
-            scores = np.zeros(len(statistics))
-            margins = self.features(_matrix(statistics)) @ self.weights
-            scores[statistics.value_lengths().to_numpy() > 0] = np.interp(margins, self.margins, self.chances)
-            return pa.array(scores.round(9))
+        @F.arrow_udf("double")
+        def quality(texts: pa.Array) -> pa.Array:
+            return self._scores(_measure(texts))
 
-        return derive(measured, Derived("score", "double", "statistics", compute, 1 << 17), drop=["statistics"])
+        return quality(text)
+
+    def _scores(self, statistics: pa.ListArray) -> pa.Array:
+        scores = np.zeros(len(statistics))
+        margins = self.features(_matrix(statistics)) @ self.weights
+        scores[statistics.value_lengths().to_numpy() > 0] = np.interp(margins, self.margins, self.chances)
+        return pa.array(scores.round(9))
 
 
 def fit_quality_model(
@@ -164,14 +169,14 @@ def fit_quality_model(
 
 
 def drop_low_quality(docs: DataFrame, labels: DataFrame, accept_score: float = ACCEPT_SCORE) -> DataFrame:
-    """The rows, with all their columns, that a model fitted to ``labels`` gives at least ``accept_score``."""
-    measured = measure_documents(docs)
-    scored = fit_quality_model(measured, labels).score(measured)
-    rejected, counted = Checkpoints(docs.sparkSession, "rejected").save_and_measure(
-        scored.where(F.col("score") < accept_score).select("key").distinct(), rows=F.count("*")
-    )
-    unwanted = broadcast_if_small(rejected, counted["rows"])
-    return boxed(docs, document_key()).join(unwanted, "key", "left_anti").select("row.*")
+    """The rows, with all their columns, that a model fitted to ``labels`` gives at least ``accept_score``.
+
+    Every row is judged by its own text, where it is read. So no text is shuffled, whatever the size of the corpus,
+    and null ids and repeated rows are treated like any others.
+    """
+    maybe_labelled, _ = split_by_ids(docs, labels, "doc_id")
+    model = fit_quality_model(measure_documents(maybe_labelled), labels)
+    return docs.where(model.score_text(F.col("text")) >= accept_score)
 
 
 def isotonic_fit(sums: np.ndarray, counts: np.ndarray) -> np.ndarray:
@@ -217,5 +222,10 @@ def _calibrate(examples: DataFrame, mapping: FourierMap, without_fold: np.ndarra
     return centres, isotonic_fit(good, counts)
 
 
+def _measure(texts: pa.Array) -> pa.ListArray:
+    rows = [text_statistics(text) for text in text_bytes(texts)]
+    return list_array(np.concatenate(rows).astype(np.float32), [len(row) for row in rows])
+
+
 def _matrix(statistics: pa.ListArray) -> np.ndarray:
     return statistics.flatten().to_numpy().reshape(-1, len(STATISTICS))

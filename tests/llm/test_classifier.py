@@ -69,3 +69,11 @@ def test_labels_that_all_agree_decide_for_every_unruly_row_with_words(spark, lab
     assert result.count() == kept
     if kept:
         assert_carried(result)
+
+
+def test_filtering_agrees_with_the_scores_and_moves_no_text(spark, corpus_dir, as_if_huge):
+    docs, labels = load_documents(spark, corpus_dir), queries.training_labels(spark, corpus_dir)
+    accepted = classifier.drop_low_quality(docs, labels)
+    assert "Exchange" not in accepted._jdf.queryExecution().toString()
+    predicted = queries.quality_scores(spark, corpus_dir).where("predicted = 1")
+    assert_same_rows(accepted.select("doc_id"), predicted.select("doc_id"))
