@@ -7,6 +7,7 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from longstop.operators.joins import split_by_ids
 from longstop.sources import storage, tables
 
 # The most rows of a few numbers each that are broadcast. Larger tables are joined by a shuffle.
@@ -43,17 +44,32 @@ def broadcast_if_small(narrow: DataFrame, row_count: int) -> DataFrame:
     return F.broadcast(narrow) if row_count <= BROADCAST_ROWS else narrow
 
 
+def split_by_list(
+    rows: DataFrame, listed: DataFrame, row_count: int, on: str = "key", id_column: str = "key.doc_id"
+) -> tuple[DataFrame, DataFrame]:
+    """The wide ``rows`` whose column ``on`` is among the ``row_count`` that are ``listed``, and all others.
+
+    A short list is broadcast. For a long one, a bitmap of the ids first sets aside the rows that are surely not
+    on it, so that only the rest are shuffled.
+    """
+    if row_count <= BROADCAST_ROWS:
+        return tuple(rows.join(F.broadcast(listed), on, how) for how in ("left_semi", "left_anti"))
+    suspects, cleared = split_by_ids(rows, listed, id_column)
+    return suspects.join(listed, on, "left_semi"), suspects.join(listed, on, "left_anti").unionByName(cleared)
+
+
 def keep_once(docs: DataFrame, key: Column, verdicts: DataFrame) -> DataFrame:
     """One row, with all its columns, of every document that is to be kept.
 
     ``verdicts`` has a row for each ``key``, with the number of rows ``found`` and whether it is ``kept``. Only the
-    keys for which something changes are joined, and while those are few the texts stay where they are.
+    keys for which something changes are joined, so the other texts stay where they are.
     """
     changes, counts = storage.Checkpoints(docs.sparkSession, "changes").save_and_measure(
         verdicts.where("found > 1 OR NOT kept").select("key", "kept"), rows=F.count("*"), repeated=F.count_if("kept")
     )
-    judged = boxed(docs, key).join(broadcast_if_small(changes, counts["rows"]), "key", "left")
-    rows = judged.where("kept IS NULL").select("key", "row")
+    keyed = boxed(docs, key)
+    _, rows = split_by_list(keyed, changes, counts["rows"])
     if counts["repeated"]:
-        rows = rows.union(judged.where("kept").groupBy("key").agg(F.min_by("row", F.to_json("row"))))
+        repeats, _ = split_by_list(keyed, changes.where("kept"), counts["repeated"])
+        rows = rows.union(repeats.groupBy("key").agg(F.min_by("row", F.to_json("row"))))
     return rows.select("row.*")

@@ -13,7 +13,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from longstop.llm.corpus import broadcast_if_small, document_key
+from longstop.llm.corpus import document_key, split_by_list
 from longstop.llm.expressions import let, whole_text, words_of
 from longstop.sources.storage import Checkpoints
 
@@ -69,7 +69,8 @@ def fit_ratio_model(
 def trusted_documents(docs: DataFrame, labels: DataFrame) -> DataFrame:
     """All documents that some label calls good."""
     good = labels.where("quality = 1").select("doc_id")
-    return docs.join(broadcast_if_small(good, good.count()), "doc_id", "left_semi")
+    trusted, _ = split_by_list(docs, good, good.count(), on="doc_id", id_column="doc_id")
+    return trusted
 
 
 def apply_quality_rules(docs: DataFrame, model: RatioModel, min_log_ratio: float = MIN_LOG_RATIO) -> DataFrame:
