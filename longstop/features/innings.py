@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from longstop.features.core import in_play, scoring
-from longstop.functions.coerce import whole_sum
+from longstop.functions.coerce import WIDE, narrowed, whole_sum
 from longstop.functions.cricket import FIRST_DEATH_OVER, LAST_POWERPLAY_OVER, OVERS_PER_INNINGS, run_rate
 from longstop.operators.neighbours import nearest_neighbours
 from longstop.operators.ordered import Ordering, previous, total_through
@@ -41,16 +41,19 @@ def over_progression(deliveries: DataFrame) -> DataFrame:
     lags = {f"back_{n}": previous(F.struct("over", "runs"), n) for n in range(1, MOMENTUM_OVERS)}
     traced = by_over.annotate(
         balls.groupBy("match_id", "innings", "over").agg(*scoring()),
-        runs_so_far=total_through("runs"),
-        wickets_so_far=total_through("wickets"),
+        runs_so_far=total_through("runs", WIDE),
+        wickets_so_far=total_through("wickets", WIDE),
         balls_so_far=total_through("balls"),
         **lags,
     )
     in_reach = (F.when(F.try_subtract(over, f"{lag}.over") < MOMENTUM_OVERS, F.col(f"{lag}.runs")) for lag in lags)
+    runs_so_far = narrowed(F.col("runs_so_far"))
     return traced.withColumns(
         {
-            "run_rate_so_far": run_rate(F.col("runs_so_far"), F.col("balls_so_far")),
-            "runs_last_five": sum((runs.otherwise(0) for runs in in_reach), F.col("runs")),
+            "runs_so_far": runs_so_far,
+            "wickets_so_far": narrowed(F.col("wickets_so_far")),
+            "run_rate_so_far": run_rate(runs_so_far, F.col("balls_so_far")),
+            "runs_last_five": narrowed(sum((runs.otherwise(0) for runs in in_reach), F.col("runs").cast(WIDE))),
         }
     ).drop("balls_so_far", *lags)
 

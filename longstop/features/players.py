@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from longstop.features.core import PLAYER_TOTALS, SCORING, by_role, in_play, named_players, scoring, sums
-from longstop.functions.coerce import whole_sum
+from longstop.functions.coerce import WIDE, narrowed, whole_sum
 from longstop.functions.cricket import strike_rate
 from longstop.functions.text import has_text
 from longstop.operators.ordered import Ordering, previous, total_of_last
@@ -55,12 +55,17 @@ def recent_form(matches: DataFrame, deliveries: DataFrame, span: int = 5) -> Dat
     form = Ordering.measured(played, ["player"], ["date", "match_id"], at_most=matches.count()).annotate(
         played,
         form_matches=total_of_last(span, F.lit(1)),
-        form_runs=total_of_last(span, "runs_scored"),
+        form_runs=total_of_last(span, "runs_scored", WIDE),
         form_balls_faced=total_of_last(span, "balls_faced"),
-        form_wickets=total_of_last(span, "wickets_taken"),
+        form_wickets=total_of_last(span, "wickets_taken", WIDE),
         form_balls_bowled=total_of_last(span, "balls_bowled"),
         last_played=previous("date"),
     )
     return form.withColumns(
-        {"form_matches": F.col("form_matches").cast("int"), "rest_days": F.datediff("date", "last_played")}
+        {
+            "form_matches": F.col("form_matches").cast("int"),
+            "form_runs": narrowed(F.col("form_runs")),
+            "form_wickets": narrowed(F.col("form_wickets")),
+            "rest_days": F.datediff("date", "last_played"),
+        }
     ).drop("last_played", *PLAYER_TOTALS)

@@ -7,6 +7,9 @@ import string
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+# A type in which longs can be summed without overflow.
+WIDE = "decimal(28, 0)"
+
 _DECIMAL_NUMBER = r"(?U)^\s*([+-]?(?:[0-9]++\.?[0-9]*+|\.[0-9]++)(?:[eE][+-]?0*[0-9]{1,4})?)\s*\z"
 # A long has 19 digits. With a zero for the twentieth, no rounding further on can carry into them.
 _TWENTIETH_DIGIT = r"(?<=[1-9][0-9]{18}|[1-9][0-9.]{19})[0-9]"
@@ -43,6 +46,11 @@ def whole_sum(number: Column | str) -> Column:
     return F.coalesce(F.try_sum(number), F.lit(0))
 
 
+def narrowed(total: Column) -> Column:
+    """A ``WIDE`` total as a long, or 0 if it goes beyond 64 bits."""
+    return zero_if_null(total.try_cast("long"))
+
+
 def zero_if_null(number: Column | str) -> Column:
     """The number as a long, with null as 0."""
     return F.coalesce(number, F.lit(0)).cast("long")

@@ -16,7 +16,6 @@ from math import isqrt
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
-from longstop.functions.coerce import zero_if_null
 from longstop.operators.groups import LargeGroups, group_limit, large_groups
 from longstop.operators.joins import salted_join
 from longstop.operators.numbering import number_rows
@@ -34,9 +33,9 @@ class Step:
     whole_group: Callable[[Column], Column] | None = None
 
 
-def total_through(value: Column | str) -> Step:
-    """The sum of a whole number or flag over this row and all earlier ones."""
-    return Step(_summand(value), lambda v, window: _sum_until(v, window, 0), is_cumulative=True)
+def total_through(value: Column | str, kind: str = "long") -> Step:
+    """The sum of a whole number or flag, in the SQL type ``kind``, over this row and all earlier ones."""
+    return Step(_summand(value, kind), lambda v, window: _sum_until(v, window, 0), is_cumulative=True)
 
 
 def total_before(value: Column | str) -> Step:
@@ -44,14 +43,14 @@ def total_before(value: Column | str) -> Step:
     return Step(_summand(value), lambda v, window: _sum_until(v, window, -1), is_cumulative=True)
 
 
-def total_of_last(count: int, value: Column | str) -> Step:
-    """The sum of a whole number or flag over the ``count`` rows just before this one."""
+def total_of_last(count: int, value: Column | str, kind: str = "long") -> Step:
+    """The sum of a whole number or flag, in the SQL type ``kind``, over the ``count`` rows just before this one."""
 
     def evaluate(v: Column, window: WindowSpec) -> Column:
         # Spark adds up a sliding frame anew for every row, but keeps a running sum as it goes.
         return _sum_until(v, window, -1) - _sum_until(v, window, -count - 1)
 
-    return Step(_summand(value), evaluate, looks_back=count)
+    return Step(_summand(value, kind), evaluate, looks_back=count)
 
 
 def place() -> Step:
@@ -142,7 +141,7 @@ class Ordering:
         if cumulative:
             carried = self._carried(numbered.withColumn("_block", block_at(0)), cumulative)
             result = result.join(carried, [*self.keys, "_block"], "left").withColumns(
-                {name: F.col(name) + zero_if_null(F.col("_carried")[name]) for name in cumulative}
+                {name: F.col(name) + _or_zero(F.col("_carried")[name]) for name in cumulative}
             )
         wholes = {name: step.whole_group(F.col(name)).alias(name) for name, step in steps.items() if step.whole_group}
         if wholes:
@@ -162,9 +161,13 @@ def _column(value: Column | str) -> Column:
     return F.col(value) if isinstance(value, str) else value
 
 
-def _summand(value: Column | str) -> Column:
-    return zero_if_null(_column(value).cast("long"))
+def _summand(value: Column | str, kind: str = "long") -> Column:
+    return _or_zero(_column(value).cast(kind))
+
+
+def _or_zero(number: Column) -> Column:
+    return F.coalesce(number, F.lit(0))
 
 
 def _sum_until(value: Column, window: WindowSpec, last_offset: int) -> Column:
-    return zero_if_null(F.sum(value).over(window.rowsBetween(Window.unboundedPreceding, last_offset)))
+    return _or_zero(F.sum(value).over(window.rowsBetween(Window.unboundedPreceding, last_offset)))

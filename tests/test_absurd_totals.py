@@ -6,7 +6,10 @@ import pytest
 
 from longstop.catalog import QUERIES
 from longstop.drops.queries import file_drop_changes
-from tests.helpers import NOON, write_tables
+from longstop.features.innings import over_progression
+from longstop.features.players import recent_form
+from longstop.operators.groups import GROUP_LIMIT_SETTING
+from tests.helpers import NOON, frame, write_tables
 
 ABSURD = 9 * 10**18
 FLAGS = {"is_dls": False, "is_super_over": False, "is_abandoned": False}
@@ -47,3 +50,22 @@ def test_the_sound_match_keeps_its_figures(spark, archive, query, key, column, s
 def test_withdrawing_the_absurd_match_can_be_previewed(spark, archive):
     (change,) = file_drop_changes(spark, archive).collect()
     assert (change.action, change.rows_removed, change.runs_change) == ("delete", 2, 0)
+
+
+@pytest.mark.parametrize("group_limit", ["2", "1000"])
+def test_an_innings_score_is_zero_only_while_it_is_beyond_64_bits(spark, configure, group_limit):
+    configure(GROUP_LIMIT_SETTING, group_limit)
+    ball = {"match_id": "absurd", "innings": 1, "ball": 1, "wicket": 0, **FLAGS}
+    balls = [{**ball, "over": over, "runs": runs} for over, runs in enumerate([ABSURD, ABSURD, -ABSURD, -ABSURD, 4])]
+    overs = over_progression(frame(spark, "stored_deliveries", balls)).orderBy("over").collect()
+    assert [row.runs_so_far for row in overs] == [row.runs_last_five for row in overs] == [ABSURD, 0, ABSURD, 0, 4]
+
+
+@pytest.mark.parametrize("group_limit", ["2", "1000"])
+def test_form_is_right_again_once_the_absurd_matches_have_passed(spark, configure, group_limit):
+    configure(GROUP_LIMIT_SETTING, group_limit)
+    matches = [{"match_id": str(day), "date": datetime.date(2020, 5, day), **FLAGS} for day in range(1, 6)]
+    ball = {"innings": 1, "over": 0, "ball": 1, "batsman": "Asha", "bowler": "", "wicket": 0}
+    balls = [{**match, **ball, "runs": runs} for match, runs in zip(matches, [ABSURD, ABSURD, 1, 2, 3])]
+    form = recent_form(frame(spark, "stored_matches", matches), frame(spark, "stored_deliveries", balls), span=2)
+    assert [row.form_runs for row in form.orderBy("date").collect()] == [0, ABSURD, 0, ABSURD + 1, 3]
