@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from longstop.operators.joins import split_by_ids
 from longstop.sources import storage, tables
 
-# The most rows of a few numbers each that are broadcast. Larger tables are joined by a shuffle.
+# The most rows of a few numbers or a digest each that are broadcast. Larger tables are joined by a shuffle.
 BROADCAST_ROWS = 500_000
 
 
@@ -58,16 +58,15 @@ def split_by_list(
     return suspects.join(listed, on, "left_semi"), suspects.join(listed, on, "left_anti").unionByName(cleared)
 
 
-def keep_once(docs: DataFrame, key: Column, verdicts: DataFrame) -> DataFrame:
-    """One row, with all its columns, of every document that is to be kept.
+def keep_once(keyed: DataFrame, verdicts: DataFrame) -> DataFrame:
+    """One row, with all its columns, of each of the ``boxed`` documents that is to be kept.
 
     ``verdicts`` has a row for each ``key``, with the number of rows ``found`` and whether it is ``kept``. Only the
     keys for which something changes are joined, so the other texts stay where they are.
     """
-    changes, counts = storage.Checkpoints(docs.sparkSession, "changes").save_and_measure(
+    changes, counts = storage.Checkpoints(keyed.sparkSession, "changes").save_and_measure(
         verdicts.where("found > 1 OR NOT kept").select("key", "kept"), rows=F.count("*"), repeated=F.count_if("kept")
     )
-    keyed = boxed(docs, key)
     _, rows = split_by_list(keyed, changes, counts["rows"])
     if counts["repeated"]:
         repeats, _ = split_by_list(keyed, changes.where("kept"), counts["repeated"])

@@ -18,6 +18,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from longstop.llm.corpus import boxed, keep_once
 from longstop.llm.expressions import ascii_lower, whole_text
 from longstop.sources.storage import materialize
 
@@ -42,13 +43,19 @@ def mark_exact_duplicates(docs: DataFrame, counters: int = COUNTERS) -> DataFram
 
 
 def drop_exact_duplicates(docs: DataFrame, counters: int = COUNTERS) -> DataFrame:
-    """Exactly one row of every text, with all its columns, even if the winner's row is repeated."""
-    winners = F.broadcast(heavy_hitters(_digests(docs), counters))
-    boxed = docs.select("doc_id", _digest(), F.struct("*").alias("row")).join(winners, DIGEST, "left")
-    in_the_running = boxed.where(F.col("group_size").isNull() | F.col("doc_id").eqNullSafe(F.col("keep_id")))
-    # Rows that tie on the id are told apart by their content, so that reruns keep the same one.
-    best_first = Window.partitionBy(DIGEST).orderBy(F.desc_nulls_last("doc_id"), F.xxhash64(F.to_json("row")))
-    return in_the_running.withColumn("place", F.row_number().over(best_first)).where("place = 1").select("row.*")
+    """Exactly one row of every text, with all its columns, even if the winner's row is repeated.
+
+    The losers of the large groups go where they are read. The other groups are settled on ids and digests alone, so
+    the texts that have no copy need not move.
+    """
+    digests = _digests(docs)
+    winners = F.broadcast(heavy_hitters(digests, counters))
+    doc_id, digest = F.col("key.doc_id"), F.col("key.digest")
+    is_beaten = (digest == F.unhex(DIGEST)) & ~doc_id.eqNullSafe(F.col("keep_id"))
+    keys = digests.select(_key(F.col(DIGEST))).join(winners, is_beaten, "left_anti")
+    wins = doc_id.eqNullSafe(F.max(doc_id).over(Window.partitionBy(digest)))
+    verdicts = keys.groupBy("key").agg(F.count("*").alias("found")).withColumn("kept", wins)
+    return keep_once(boxed(docs, _key(_digest())).join(winners, is_beaten, "left_anti"), verdicts)
 
 
 def heavy_hitters(digests: DataFrame, counters: int) -> DataFrame:
@@ -86,5 +93,9 @@ def _digest() -> Column:
     return F.sha2(ascii_lower(whole_text()), 256).alias(DIGEST)
 
 
+def _key(digest: Column) -> Column:
+    return F.struct("doc_id", F.unhex(digest).alias("digest")).alias("key")
+
+
 def _digests(docs: DataFrame) -> DataFrame:
     return materialize(docs.select("doc_id", _digest()), "digests")

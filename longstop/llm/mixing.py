@@ -71,7 +71,7 @@ class Mix:
         Texts stay whole. Each stands where its first word does, also the one in which a source's target ends.
         """
         key = document_key("source")
-        distinct = keep_once(docs, key, self.sizes.withColumn("kept", F.lit(True)))
+        distinct = keep_once(boxed(docs, key), self.sizes.withColumn("kept", F.lit(True)))
         beginnings = self.spans.where("first_word = 0").select("key", "slot", "block_offset")
         return boxed(distinct, key).join(beginnings, "key").orderBy("slot", "block_offset").select("row.*")
 

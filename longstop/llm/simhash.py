@@ -23,7 +23,7 @@ from pyspark.sql import functions as F
 from xxhash import xxh64_intdigest
 
 from longstop.llm.batches import derive, per_text
-from longstop.llm.corpus import broadcast_if_small, document_key, keep_once
+from longstop.llm.corpus import boxed, broadcast_if_small, document_key, keep_once
 from longstop.operators.graphs import connected_components
 from longstop.operators.joins import salted_join
 from longstop.sources.storage import Checkpoints, materialize
@@ -76,7 +76,7 @@ def drop_near_duplicates(
     """Exactly one row of every component, with all its columns."""
     groups = near_duplicate_groups(docs, shingle_words, max_distance)
     verdicts = groups.groupBy("key", "kept").agg(F.count("*").alias("found"))
-    return keep_once(docs, document_key(), verdicts)
+    return keep_once(boxed(docs, document_key()), verdicts)
 
 
 def fingerprint(text: bytes, shingle_words: int = SHINGLE_WORDS) -> int:

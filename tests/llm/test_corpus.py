@@ -19,7 +19,7 @@ def test_one_row_stays_of_every_kept_document_even_if_a_dropped_one_has_its_id(s
     docs, unwanted, key = frame(spark, rows, clashing=True), rows[2]["text"], corpus.document_key()
     kept = ~F.col("text").eqNullSafe(unwanted)
     verdicts = docs.groupBy(key.alias("key"), kept.alias("kept")).agg(F.count("*").alias("found"))
-    result = corpus.keep_once(docs, key, verdicts)
+    result = corpus.keep_once(corpus.boxed(docs, key), verdicts)
     expected = {(row["doc_id"], row["text"]) for row in rows if row["text"] != unwanted}
     assert_same_rows(result.select("doc_id", "text"), list(expected))
     assert_carried(result)

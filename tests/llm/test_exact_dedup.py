@@ -5,7 +5,7 @@ from collections import Counter
 
 import pytest
 
-from longstop.llm import exact_dedup, queries, sql
+from longstop.llm import corpus, exact_dedup, queries, sql
 from longstop.llm.corpus import load_documents
 from tests.helpers import assert_same_rows
 from tests.llm.corpora import assert_carried, frame, run_sql, unruly_documents
@@ -31,8 +31,17 @@ def test_a_summary_is_small_and_never_far_below_the_true_counts():
     assert all(count - 5000 / 20 <= summary[item] <= count for item, count in Counter(items).items())
 
 
-@pytest.mark.parametrize("counters", [1, 100])
-def test_one_row_of_each_text_stays_however_unruly_the_ids(spark, counters):
+@pytest.mark.parametrize("broadcast_rows", [0, 1000])
+def test_the_rows_that_stay_are_those_that_sql_keeps(spark, odd_corpus, as_if_huge, monkeypatch, broadcast_rows):
+    monkeypatch.setattr(corpus, "BROADCAST_ROWS", broadcast_rows)
+    kept = exact_dedup.drop_exact_duplicates(load_documents(spark, odd_corpus), counters=5)
+    expected = run_sql(f"SELECT doc_id FROM ({sql.EXACT_DUPLICATES}) WHERE kept", odd_corpus)
+    assert_same_rows(kept.select("doc_id"), expected)
+
+
+@pytest.mark.parametrize("counters, broadcast_rows", [(1, 0), (1, 1000), (100, 1000)])
+def test_one_row_of_each_text_stays_however_unruly_the_ids(spark, monkeypatch, counters, broadcast_rows):
+    monkeypatch.setattr(corpus, "BROADCAST_ROWS", broadcast_rows)
     docs = frame(spark, unruly_documents(), clashing=True)
     kept = exact_dedup.drop_exact_duplicates(docs, counters)
     assert_carried(kept)
