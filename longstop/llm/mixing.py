@@ -70,10 +70,17 @@ class Mix:
 
         Texts stay whole. Each stands where its first word does, also the one in which a source's target ends.
         """
+        return self._placed(docs).orderBy("slot", "block_offset").select("row.*")
+
+    def texts(self, docs: DataFrame) -> DataFrame:
+        """``doc_id`` and ``text`` of the same rows, in no order, for a writer that sorts them by their ``place``."""
+        return self._placed(docs).select("row.doc_id", "row.text", F.struct("slot", "block_offset").alias("place"))
+
+    def _placed(self, docs: DataFrame) -> DataFrame:
         key = document_key("source")
         distinct = keep_once(boxed(docs, key), self.sizes.withColumn("kept", F.lit(True)))
         beginnings = self.spans.where("first_word = 0").select("key", "slot", "block_offset")
-        return boxed(distinct, key).join(beginnings, "key").orderBy("slot", "block_offset").select("row.*")
+        return boxed(distinct, key).join(beginnings, "key")
 
 
 def plan_mix(

@@ -1,7 +1,7 @@
 """Token ids as Arrow stream files of equal-length sequences, which a trainer maps into memory and indexes.
 
-Documents are laid end to end in order of ``doc_id``, each closed by an end id, and cut into sequences. Every row
-of a file is one sequence:
+Documents are laid end to end, by default in order of ``doc_id``, each closed by an end id, and cut into sequences.
+Every row of a file is one sequence:
 
 - ``input_ids``: a fixed-size list of unsigned integers, of 16 bits if the vocabulary allows and else of 32;
 - ``attention_mask``: a fixed-size list of flags, false only for the padding that fills a file's last sequence;
@@ -58,12 +58,13 @@ class Layout:
 
 
 def write_token_files(
-    docs: DataFrame, folder: str, tokenizer_path: str, layout: Layout, by_word: bool = False
+    docs: DataFrame, folder: str, tokenizer_path: str, layout: Layout, by_word: bool = False, order_by: str = "doc_id"
 ) -> DataFrame:
     """Encode all texts into a new folder that every executor can reach, and return the manifest.
 
     ``tokenizer_path`` is a local JSON file of the tokenizers library. Set ``by_word`` for a tokenizer that splits
     before white space: each distinct word is then encoded only once, which is several times faster.
+    ``order_by`` names the column that sorts the documents, such as the ``place`` that a mix gives them.
     """
     spark = docs.sparkSession
     if storage.exists(spark, folder):
@@ -82,10 +83,9 @@ def write_token_files(
             counts = len(documents), sum(len(ids) for _, ids in documents), sequences.num_rows
             yield pa.record_batch([[value] for value in (name, *counts)], ["file", "documents", "tokens", "sequences"])
 
-    texts = docs.select(F.col("doc_id").cast("long"), "text")
     # Ranges take in the text, so that even an id which a large share of the rows have in common is split.
-    order = "doc_id", F.xxhash64("text")
-    in_order = texts.repartitionByRange(*order).sortWithinPartitions(*order)
+    order = order_by, F.xxhash64("text")
+    in_order = docs.repartitionByRange(*order).sortWithinPartitions(*order).select(F.col("doc_id").cast("long"), "text")
     written = in_order.mapInArrow(write, "file string, documents long, tokens long, sequences long")
     manifest = with_offsets(storage.materialize(written, "token-files"), ["file"], F.col("tokens"))
     return tables.save(manifest.withColumnRenamed("offset", "first_token"), folder, _MANIFEST)

@@ -10,6 +10,7 @@ from tokenizers import Tokenizer
 
 from longstop.llm import queries
 from longstop.llm.corpus import tokenizer_file
+from longstop.llm.mixing import plan_mix
 from longstop.llm.token_files import Layout, TokenFile, read_token_files, write_token_files
 from tests.helpers import assert_same_rows
 from tests.llm.corpora import ODD_TEXTS, document, frame, read_texts, unruly_documents
@@ -55,6 +56,14 @@ def test_sequences_of_many_files_are_indexed_without_copies(spark, tmp_path, as_
     assert unpadded == [token for row in stored for token in row.token_ids]
 
 
+def test_a_mix_keeps_its_order_in_the_files(spark, tmp_path):
+    docs = frame(spark, [document(number, "four words in all", "ab"[number // 20]) for number in range(40)])
+    mix, folder = plan_mix(docs, {"a": 3, "b": 1}, max_passes=2, block_words=8), str(tmp_path / "mixed")
+    write_token_files(mix.texts(docs), folder, tokenizer_file(queries.WORD_TOKENIZER), Layout(2), order_by="place")
+    stored = [row.doc_id for row in read_token_files(spark, folder).orderBy("start").collect()]
+    assert stored == [row.doc_id for row in mix.documents(docs).collect()] != sorted(stored)
+
+
 def test_an_existing_folder_is_left_alone(spark, tmp_path):
     with pytest.raises(FileExistsError):
         write_token_files(frame(spark, []), str(tmp_path), tokenizer_file(queries.WORD_TOKENIZER), Layout(2))
