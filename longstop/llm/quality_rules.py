@@ -7,15 +7,16 @@ document's number of n-grams, so one threshold serves every length. Everything h
 
 from __future__ import annotations
 
+import math
+from collections import Counter
 from collections.abc import Callable
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from longstop.llm.corpus import document_key, split_by_list
+from longstop.llm.corpus import split_by_list
 from longstop.llm.expressions import let, whole_text, words_of
-from longstop.sources.storage import Checkpoints
 
 MIN_WORDS = 50
 MAX_REPEATED_PERCENT = 50
@@ -32,38 +33,45 @@ _UNIT = 1_000_000
 
 @dataclass(frozen=True)
 class RatioModel:
-    """The log-likelihood ratio of each hash bucket. ``weights`` has at most ``buckets`` rows, and is broadcast."""
+    """The log-likelihood ratio of each hash bucket, in millionths. Its size is a setting, whatever the corpus."""
 
-    weights: DataFrame
-    buckets: int
+    weights: tuple[int, ...]
 
-    def score(self, docs: DataFrame) -> DataFrame:
-        """The mean ``log_ratio`` of the n-grams of each document ``key`` that has any. Unseen buckets count as 0."""
-        grams = _hashed_ngrams(docs, self.buckets, document_key().alias("key")).select("key.*", "bucket")
-        weighed = grams.join(F.broadcast(self.weights), "bucket", "left").fillna(0, ["weight"])
-        means = weighed.groupBy("doc_id", "content").agg((F.sum("weight") / F.count("*") / _UNIT).alias("log_ratio"))
-        return means.select(F.struct("doc_id", "content").alias("key"), "log_ratio")
+    def log_ratio(self, text: Column) -> Column:
+        """The mean ratio of a text's n-grams, or 0 if it has none. As a plain expression it also suits streams."""
+        return let(words_of(text), self.log_ratio_of_words)
+
+    def log_ratio_of_words(self, words: Column) -> Column:
+        """The same, for a text that is split already."""
+        # As one string, the weights reach the JVM in one call. The optimiser folds it into a constant array.
+        weights = F.split(F.lit(",".join(map(str, self.weights))), ",").cast("array<long>")
+
+        def weight_of(*gram: Column) -> Column:
+            return weights[_bucket(F.xxhash64(*gram), len(self.weights))]
+
+        def ending_at(word: Column, place: Column) -> Column:
+            return weight_of(word) + F.when(place > 0, weight_of(words[place - 1], word)).otherwise(0)
+
+        total = F.aggregate(F.transform(words, ending_at), F.lit(0).cast("long"), lambda so_far, more: so_far + more)
+        return F.when(F.size(words) > 0, total / (2 * F.size(words) - 1) / _UNIT).otherwise(0.0)
 
 
 def fit_ratio_model(
     trusted: DataFrame, raw: DataFrame, buckets: int = BUCKETS, pseudo_count: float = PSEUDO_COUNT
 ) -> RatioModel:
-    """Count the n-grams of all texts of both corpora. Tasks sum by bucket before anything is shuffled.
+    """Count the n-grams of all texts of both corpora. Tasks sum by bucket, and one count per bucket is collected.
 
     The raw counts are scaled to the size of the trusted corpus before both are smoothed, so that a bucket with
     little evidence weighs about nothing. Without any trusted words, all weights are 0.
     """
 
-    def counted(docs: DataFrame, name: str) -> DataFrame:
-        return _hashed_ngrams(docs, buckets).groupBy("bucket").agg(F.count("*").alias(name))
+    def counted(docs: DataFrame) -> Counter[int]:
+        return Counter(dict(_hashed_ngrams(docs, buckets).groupBy("bucket").count().collect()))
 
-    both = counted(trusted, "trusted").join(counted(raw, "raw"), "bucket", "full").fillna(0)
-    counts, totals = Checkpoints(raw.sparkSession, "ngram-counts").save_and_measure(
-        both, trusted=F.sum("trusted"), raw=F.sum("raw")
-    )
-    expected = F.col("raw") * ((totals["trusted"] or 0) / (totals["raw"] or 1))
-    log_ratio = F.log((F.col("trusted") + pseudo_count) / (expected + pseudo_count))
-    return RatioModel(counts.select("bucket", F.round(log_ratio * _UNIT).cast("long").alias("weight")), buckets)
+    in_trusted, in_raw = counted(trusted), counted(raw)
+    scale = in_trusted.total() / (in_raw.total() or 1)
+    ratios = ((in_trusted[b] + pseudo_count) / (in_raw[b] * scale + pseudo_count) for b in range(buckets))
+    return RatioModel(tuple(round(math.log(ratio) * _UNIT) for ratio in ratios))
 
 
 def trusted_documents(docs: DataFrame, labels: DataFrame) -> DataFrame:
@@ -77,35 +85,38 @@ def apply_quality_rules(docs: DataFrame, model: RatioModel, min_log_ratio: float
     """For every row: ``doc_id``, its ``text_statistics``, ``base_failed``, ``kept`` and ``log_ratio``.
 
     A text fails at once if it is short or mostly repeats itself. Any other is kept if its ratio reaches the
-    threshold, ties included. A text without words has ratio 0. Null ids and repeated rows pass through.
+    threshold, ties included. A text without words has ratio 0. Each row is judged where it is read, without a
+    shuffle, so null ids and repeated rows pass through and no group of copies can crowd a task.
     """
-    measured = docs.select(document_key().alias("key"), text_statistics(whole_text()).alias("counts"))
-    judged = measured.join(model.score(docs), "key", "left")
+    text = whole_text()
+
+    def measures(words: Column) -> Column:
+        return F.struct(text_statistics(text, words).alias("counts"), model.log_ratio_of_words(words).alias("ratio"))
+
+    measured = docs.select("doc_id", let(words_of(text), measures).alias("measures")).select("doc_id", "measures.*")
     words, repeated = F.col("counts.n_words"), F.col("counts.n_repeat_words")
     failed = (words < MIN_WORDS) | (100 * repeated > MAX_REPEATED_PERCENT * words)
-    log_ratio = F.coalesce("log_ratio", F.lit(0.0))
-    verdict = failed.alias("base_failed"), (~failed & (log_ratio >= min_log_ratio)).alias("kept")
-    return judged.select("key.doc_id", "counts.*", *verdict, log_ratio.alias("log_ratio"))
+    verdict = failed.alias("base_failed"), (~failed & (F.col("ratio") >= min_log_ratio)).alias("kept")
+    return measured.select("doc_id", "counts.*", *verdict, F.col("ratio").alias("log_ratio"))
 
 
-def text_statistics(text: Column) -> Column:
+def text_statistics(text: Column, words: Column | None = None) -> Column:
     """A struct of counts: words, their characters, symbols, lines that repeat an earlier one, and repeated words.
 
-    A word is repeated if it lies in a three-word window that the text has twice or more.
+    A word is repeated if it lies in a three-word window that the text has twice or more. Pass the text's ``words``
+    if it is split already.
     """
+    if words is None:
+        return let(words_of(text), lambda split: text_statistics(text, split))
     lines = F.filter(F.split(text, "\n"), lambda line: line.rlike(r"\S"))
-
-    def counts(words: Column) -> Column:
-        values = {
-            "n_words": F.size(words),
-            "word_chars": F.length(F.concat_ws("", words)),
-            "n_symbols": F.regexp_count(text, F.lit(SYMBOLS)),
-            "n_dup_lines": let(lines, lambda found: F.size(found) - F.size(F.array_distinct(found))),
-            "n_repeat_words": F.when(F.size(words) > 3, _repeated_words(words)).otherwise(0),
-        }
-        return F.struct(*(value.cast("long").alias(name) for name, value in values.items()))
-
-    return let(words_of(text), counts)
+    values = {
+        "n_words": F.size(words),
+        "word_chars": F.length(F.concat_ws("", words)),
+        "n_symbols": F.regexp_count(text, F.lit(SYMBOLS)),
+        "n_dup_lines": let(lines, lambda found: F.size(found) - F.size(F.array_distinct(found))),
+        "n_repeat_words": F.when(F.size(words) > 3, _repeated_words(words)).otherwise(0),
+    }
+    return F.struct(*(value.cast("long").alias(name) for name, value in values.items()))
 
 
 def _repeated_words(words: Column) -> Column:
@@ -139,13 +150,16 @@ def _sharing_a_key(entries: Column, key: Callable[[Column], Column]) -> Column:
     return let(F.sort_array(entries), with_equal_neighbour)
 
 
-def _hashed_ngrams(docs: DataFrame, buckets: int, *carried: Column) -> DataFrame:
+def _hashed_ngrams(docs: DataFrame, buckets: int) -> DataFrame:
     """A row with the ``bucket`` of every word and of every pair of neighbouring words."""
-    split = docs.select(*carried, words_of(whole_text()).alias("word"))
-    names = split.columns[:-1]
+    split = docs.select(words_of(whole_text()).alias("word"))
     following = F.slice("word", 2, F.size("word")).alias("next")
-    pairs = split.select(*names, F.inline_outer(F.arrays_zip("word", following)))
+    pairs = split.select(F.inline_outer(F.arrays_zip("word", following)))
     hashes = F.array(F.xxhash64("word"), F.xxhash64("word", "next"))
     grams = pairs.select("*", F.posexplode(hashes).alias("is_pair", "hash"))
     whole = grams.where(F.when(F.col("is_pair") == 1, F.col("next")).otherwise(F.col("word")).isNotNull())
-    return whole.select(*names, F.pmod("hash", F.lit(buckets)).alias("bucket"))
+    return whole.select(_bucket(F.col("hash"), buckets).alias("bucket"))
+
+
+def _bucket(hashed: Column, buckets: int) -> Column:
+    return F.pmod(hashed, F.lit(buckets)).cast("int")

@@ -46,6 +46,13 @@ def test_the_ratio_is_that_of_the_two_multinomials_on_unruly_rows(spark):
     model = quality_rules.fit_ratio_model(frame(spark, rows[:3]), docs, buckets=64, pseudo_count=1)
     found = [row.log_ratio for row in quality_rules.apply_quality_rules(docs, model).collect()]
     assert sorted(found) == pytest.approx(sorted(mean_ratio(row["text"]) for row in rows), abs=1e-6)
+    assert [ratio for (ratio,) in docs.select(model.log_ratio(F.col("text")).alias("ratio")).collect()] == found
+
+
+def test_judging_splits_each_text_once_and_shuffles_nothing(spark, small_dir):
+    verdicts = quality_rules.apply_quality_rules(load_documents(spark, small_dir), quality_rules.RatioModel((71, -72)))
+    plan = verdicts._jdf.queryExecution().executedPlan().toString()
+    assert "Exchange" not in plan and plan.count(r"\s+") == 1 and "[71,-72]" in plan
 
 
 def test_unseen_good_documents_stay_and_bad_ones_go(spark, data_dir):
