@@ -44,6 +44,7 @@ _BATCH_BYTES = 16 << 20
 _CACHE_BYTES = 48 << 20
 # The library's results take a hundred times the memory of their texts.
 _TOKENIZER_BYTES = 1 << 15
+_WORDS_PER_RUN = 128
 
 
 @dataclass(frozen=True)
@@ -63,7 +64,7 @@ def write_token_files(
     """Encode all texts into a new folder that every executor can reach, and return the manifest.
 
     ``tokenizer_path`` is a local JSON file of the tokenizers library. Set ``by_word`` for a tokenizer that splits
-    before white space: each distinct word is then encoded only once, which is several times faster.
+    before white space and punctuation: each distinct word is then encoded only once, which is several times faster.
     ``order_by`` names the column that sorts the documents, such as the ``place`` that a mix gives them.
     """
     spark = docs.sparkSession
@@ -157,7 +158,7 @@ class _Encoder:
         largest = max(*self._tokenizer.get_vocab().values(), layout.end_id, layout.pad_id)
         self._width = np.dtype(np.uint16 if largest < 1 << 16 else np.uint32)
         self._end = np.array([layout.end_id], self._width)
-        self._encode = WordCache(self._encode_each, _CACHE_BYTES).encode if by_word else self._encode_each
+        self._encode = WordCache(self._encode_words, _CACHE_BYTES, b".,").encode if by_word else self._encode_each
         probe = pa.array([" One word,\tthen.\n\nanother  one "])
         if self._encode(probe) != self._encode_each(probe):
             raise ValueError("This tokenizer has tokens that reach across words, so it can't encode word by word.")
@@ -174,6 +175,29 @@ class _Encoder:
             encoded.append(pa.array([encoding.ids for encoding in encodings], kind))
         return pa.concat_arrays(encoded)
 
+    def _encode_words(self, words: pa.Array) -> pa.ListArray:
+        """Starting on a string costs the library as much as a word does, so words go in runs and part by offsets."""
+        ids, lengths = [np.empty(0, self._width)], [np.empty(0, np.int64)]
+        for run in _in_runs(word.decode(errors="replace") for word in text_bytes(words)):
+            encoding = self._tokenizer.encode("".join(run), add_special_tokens=False)
+            later_starts = np.fromiter(map(len, run[:-1]), np.int64).cumsum()
+            owners = later_starts.searchsorted([start for start, _ in encoding.offsets], "right")
+            ids.append(np.array(encoding.ids, self._width))
+            lengths.append(np.bincount(owners, minlength=len(run)))
+        return list_array(np.concatenate(ids), np.concatenate(lengths))
+
+
+def _in_runs(words: Iterable[str]) -> Iterator[list[str]]:
+    """Words that can be joined without changing their tokens, as white space follows a visible character."""
+    run: list[str] = []
+    for word in words:
+        if run and (len(run) == _WORDS_PER_RUN or word[0] not in " \n" or not run[-1][-1].isalnum()):
+            yield run
+            run = []
+        run.append(word)
+    if run:
+        yield run
+
 
 def _in_files(documents: Iterable[Encoded], ids_per_file: int) -> Iterator[list[Encoded]]:
     held, size = [], 0

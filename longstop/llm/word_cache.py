@@ -13,12 +13,14 @@ class WordCache:
     """The ids of the words met so far, up to ``capacity`` bytes. ``encode_words`` supplies those of new words.
 
     A text is cut before each space or line end that follows a visible character, so a word begins with the white
-    space in front of it. That suits any tokenizer whose tokens never reach across such a place.
+    space in front of it. It is also cut between a small ASCII letter and any of the punctuation ``marks``. That
+    suits any tokenizer whose tokens never reach across such a place.
     """
 
-    def __init__(self, encode_words: Callable[[pa.Array], pa.ListArray], capacity: int):
+    def __init__(self, encode_words: Callable[[pa.Array], pa.ListArray], capacity: int, marks: bytes = b""):
         self._encode_words = encode_words
         self._capacity = capacity
+        self._marks = marks
         self._words = pa.array([], pa.binary())
         self._ids = encode_words(self._words)
 
@@ -26,7 +28,7 @@ class WordCache:
         """The ids of each text, and none for null."""
         # Arrow would otherwise hold on to all that the batch before needed.
         pa.default_memory_pool().release_unused()
-        words, first_words = _cut_into_words(texts)
+        words, first_words = _cut_into_words(texts, self._marks)
         coded = words.dictionary_encode()
         return concatenated(self._ids_of(coded.dictionary).take(coded.indices), first_words)
 
@@ -59,7 +61,7 @@ def flat_bytes(values: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     return np.frombuffer(data or b"", np.uint8)[bounds[0] : bounds[-1]], bounds - bounds[0]
 
 
-def _cut_into_words(texts: pa.Array) -> tuple[pa.Array, np.ndarray]:
+def _cut_into_words(texts: pa.Array, marks: bytes) -> tuple[pa.Array, np.ndarray]:
     """All words, and where each text's begin among them."""
     data, bounds = flat_bytes(texts)
     # Certainly visible: ASCII above the space, and the two-byte characters from U+00C0 on.
@@ -67,6 +69,8 @@ def _cut_into_words(texts: pa.Array) -> tuple[pa.Array, np.ndarray]:
     is_cut[1:] = (data > 0x20) & (data < 0x7F)
     is_cut[2:] |= data[:-1] >= 0xC3
     is_cut[:-1] &= (data == ord(" ")) | (data == ord("\n"))
+    for mark in marks:
+        is_cut[1:-1] |= (data[:-1] >= ord("a")) & (data[:-1] <= ord("z")) & (data[1:] == mark)
     is_cut[bounds] = True
     cuts = np.flatnonzero(is_cut).astype(np.int32)
     words = pa.Array.from_buffers(pa.binary(), len(cuts) - 1, [None, pa.py_buffer(cuts), pa.py_buffer(data)])

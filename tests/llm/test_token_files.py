@@ -1,5 +1,6 @@
 """Token files against the tokenizers library, and their use by a trainer."""
 
+import random
 import zlib
 from pathlib import Path
 
@@ -56,6 +57,16 @@ def test_sequences_of_many_files_are_indexed_without_copies(spark, tmp_path, as_
     assert unpadded == [token for row in stored for token in row.token_ids]
 
 
+@pytest.mark.parametrize("name", [queries.WORD_TOKENIZER, "byte_bpe_50k.json"])
+def test_encoding_by_word_gives_the_ids_of_whole_texts(spark, tmp_path, name):
+    rng, scraps = random.Random(0), [*"abJé日İ😀7.,,'   \n\t\u00a0\u030c\x00", "the", "'s", "<|endoftext|>"]
+    texts = ["".join(rng.choices(scraps, k=rng.randrange(120))) for _ in range(1000)]
+    docs, folder = frame(spark, [document(*row) for row in enumerate(texts)]), str(tmp_path / "tokens")
+    write_token_files(docs, folder, tokenizer_file(name), Layout(2), by_word=True)
+    stored = [row.token_ids for row in read_token_files(spark, folder).orderBy("start").collect()]
+    assert stored == list(map(library_encoder(name, 2), texts))
+
+
 def test_a_mix_keeps_its_order_in_the_files(spark, tmp_path):
     docs = frame(spark, [document(number, "four words in all", "ab"[number // 20]) for number in range(40)])
     mix, folder = plan_mix(docs, {"a": 3, "b": 1}, max_passes=2, block_words=8), str(tmp_path / "mixed")
