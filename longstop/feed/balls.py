@@ -17,6 +17,7 @@ from longstop.functions.text import fold, has_text
 from longstop.operators.groups import LargeGroups, large_groups
 from longstop.operators.joins import salted_join
 from longstop.operators.ordered import Ordering, Step, total_before
+from longstop.operators.sizing import spread
 from longstop.sources.tables import load
 
 RECORD_KEY = ["match_id", "ball_seq"]
@@ -68,6 +69,11 @@ class BallFeed:
     def __init__(self, records: DataFrame):
         self.records = records
 
+    @cached_property
+    def size(self) -> int:
+        """The number of records, copies included, that the work is sized for."""
+        return self.records.count()
+
     @cached_property
     def outsize_matches(self) -> LargeGroups:
         """The matches with too many rows for one task, copies included."""
@@ -84,7 +90,7 @@ class BallFeed:
         """The same rows as ``unordered``, for work in the order of play.
 
         If no match is unduly large, the one shuffle is by match, and later steps within a match
-        need none of their own.
+        need none of their own. It has more partitions the more records there are.
         """
         narrow = self._narrowed(columns, where, derived)
         if self.outsize_matches:
@@ -92,7 +98,8 @@ class BallFeed:
         # In the order of play copies are neighbours, and running totals can use the same sort.
         order = Window.partitionBy("match_id", *({"innings"} & set(columns))).orderBy("ball_seq")
         is_copy = F.lag("ball_seq").over(order).eqNullSafe(F.col("ball_seq"))
-        return narrow.repartition("match_id").withColumn("_is_copy", is_copy).where("NOT _is_copy").drop("_is_copy")
+        by_match = spread(narrow, self.size, "match_id")
+        return by_match.withColumn("_is_copy", is_copy).where("NOT _is_copy").drop("_is_copy")
 
     def join_matches(self, balls: DataFrame, per_match: DataFrame, how: str = "inner") -> DataFrame:
         """Join rows made from ``balls`` to a table with one row per match."""
@@ -107,7 +114,7 @@ class BallFeed:
             feed = BallFeed(salted_join(self.records.distinct(), per_match, ["match_id"], how, sized_by=self.records))
         else:
             feed = BallFeed(self.records.join(per_match, "match_id", how))
-        feed.outsize_matches = self.outsize_matches
+        feed.size, feed.outsize_matches = self.size, self.outsize_matches
         return feed
 
     def in_order(self, *within: str) -> Ordering:
