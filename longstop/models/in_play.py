@@ -11,9 +11,8 @@ from longstop.feed.balls import RECORD_KEY, BallFeed
 from longstop.feed.chases import chase_states, chaser_won, match_states
 from longstop.functions.cricket import BALLS_PER_INNINGS, TIE, TYPICAL_RUNS_PER_BALL, WICKETS_PER_INNINGS
 from longstop.functions.text import has_text, is_blank
-from longstop.models.learning import HOLDOUT_FROM, Task, clamp, fit, fit_and_store, store
+from longstop.models.learning import HOLDOUT_FROM, Task, clamp, fit, fit_and_store, store, stored_for_fitting
 from longstop.operators.ordered import Ordering, following
-from longstop.sources.storage import materialize
 from longstop.teams.fixtures import dated
 
 _CHASE_FEATURES = ("log_required_rate", "runs_to_get", "time_to_bat", "depth", "log_wickets", "conditions")
@@ -59,7 +58,8 @@ def ball_swings(feed: BallFeed, sheets: DataFrame, rain_targets: DataFrame, mode
     is_chase = F.col("innings") == 2
     allotted = F.when(is_chase, F.col("balls_allotted")).otherwise(F.col("first_allotted"))
     kept = [*RECORD_KEY, "innings", "season", "striker", "bowler"]
-    balls = materialize(
+    balls = stored_for_fitting(
+        WHOLE_MATCH,
         states.select(
             *kept,
             *_BEFORE,
@@ -69,7 +69,6 @@ def ball_swings(feed: BallFeed, sheets: DataFrame, rain_targets: DataFrame, mode
             F.when(F.col("outcome") == TIE, 0.5).otherwise(chaser_won().cast("double")).alias("result"),
             F.when(is_blank("method") & F.col("target").isNotNull(), chaser_won()).alias("chaser_won"),
         ),
-        WHOLE_MATCH.name,
     )
     before = _with_features(balls)
     training = before.where(F.col("chaser_won").isNotNull())

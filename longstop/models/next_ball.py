@@ -20,6 +20,7 @@ from longstop.functions.cricket import (
 from longstop.functions.text import fold, has_text
 from longstop.models.learning import HOLDOUT_FROM, Task, clamp, fit_and_store
 from longstop.operators.history import earlier_days
+from longstop.operators.sizing import shuffles_for
 from longstop.sources.storage import materialize
 from longstop.teams.fixtures import dated
 
@@ -68,7 +69,9 @@ def next_ball_chances(
     feed: BallFeed, sheets: DataFrame, models_dir: str, holdout_from: datetime.date = HOLDOUT_FROM
 ) -> DataFrame:
     """Store a model of the earlier balls, and return its chances for the later ones beside what happened."""
-    model, held_out = fit_and_store(NEXT_BALL, next_ball_features(feed, sheets), "match_date", models_dir, holdout_from)
+    with shuffles_for(sheets.sparkSession, feed.size):
+        features = next_ball_features(feed, sheets)
+        model, held_out = fit_and_store(NEXT_BALL, features, "match_date", models_dir, holdout_from)
     chances = (chance.alias(f"p_{outcome}") for outcome, chance in zip(OUTCOMES, model.chances()))
     return held_out.select(*RECORD_KEY, F.get(F.lit(list(OUTCOMES)), "outcome").alias("actual"), *chances)
 

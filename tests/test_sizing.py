@@ -1,11 +1,16 @@
 """A larger feed is cut into more tasks, not larger ones, and gives the same rows."""
 
+from unittest import mock
+
 import pytest
+from pyspark.ml.classification import LogisticRegression
 from pyspark.sql import functions as F
 
 from longstop.feed import scorecards
 from longstop.feed.balls import load_feed
+from longstop.models.next_ball import next_ball_chances
 from longstop.operators.sizing import TASK_ROWS_SETTING
+from longstop.sources.tables import load
 from tests.helpers import NOON, rows_of, write_tables
 
 MATCHES, BALLS, TASK_ROWS = 400, 20, 200
@@ -50,3 +55,17 @@ def test_the_balls_that_one_task_sorts_do_not_depend_on_the_sessions_partitions(
     assert fullest_task(feed.joined(spark.range(MATCHES).toDF("match_id"), "left_semi").balls()) <= 3 * TASK_ROWS
     streaks = scorecards.wicket_streaks(feed).select("match_id", "first_seq", "last_seq", "wickets")
     assert sorted(rows_of(streaks)) == [(match, 9, 10, 2) for match in range(MATCHES)]
+
+
+def test_a_model_learns_from_every_ball_in_tasks_of_bounded_size(spark, feed, season_dir, tmp_path):
+    learn, sizes = LogisticRegression.fit, []
+
+    def count_and_learn(learner, examples):
+        sizes.extend(row["count"] for row in examples.groupBy(F.spark_partition_id()).count().collect())
+        return learn(learner, examples)
+
+    with mock.patch.object(LogisticRegression, "fit", count_and_learn):
+        chances = next_ball_chances(feed, load(spark, season_dir, "match_sheets"), tmp_path)
+    held_out, neutral_examples = MATCHES * BALLS // 4, 4
+    assert max(sizes) <= TASK_ROWS
+    assert (sum(sizes), chances.count()) == (3 * held_out + neutral_examples, held_out)
