@@ -21,7 +21,7 @@ from longstop.feed.balls import (
 from longstop.functions.coerce import zero_if_null
 from longstop.functions.cricket import BALLS_PER_OVER, REGULAR_INNINGS, strike_rate
 from longstop.functions.text import has_text
-from longstop.operators.ordered import Ordering, following, place, total_before, total_through
+from longstop.operators.ordered import Ordering, following, place, previous, total_before, total_through
 
 NOT_OUT = "not out"
 # A batter who leaves the field hurt is not out either.
@@ -107,13 +107,22 @@ def partnerships(feed: BallFeed) -> DataFrame:
     wicket = F.col("wicket")
     batters = ["striker", "non_striker", "player_dismissed"]
     balls = feed.balls("innings", *batters, where=is_in_play(), runs=ball_runs(), wicket=is_wicket())
-    traced = feed.in_order("innings").annotate(balls, fallen=total_before(wicket), score=total_through("runs"))
-    stands = traced.groupBy(*_INNINGS, (F.col("fallen") + 1).cast("int").alias("stand"))
+    traced = feed.in_order("innings").annotate(
+        balls,
+        fallen=total_before(wicket),
+        score=total_through("runs"),
+        bowled=place(),
+        follows_wicket=previous(wicket),
+        next_seq=following("ball_seq"),
+    )
+    # Picking a text needs a sort, so only a stand's first and last ball go on. The running totals tell the rest.
+    opens, closes = F.coalesce("follows_wicket", F.lit(True)), wicket | F.col("next_seq").isNull()
+    stands = traced.where(opens | closes).groupBy(*_INNINGS, (F.col("fallen") + 1).cast("int").alias("stand"))
     return stands.agg(
         F.min_by("striker", "ball_seq").alias("batter_a"),
         F.min_by("non_striker", "ball_seq").alias("batter_b"),
-        F.sum("runs").alias("runs"),
-        F.count("*").alias("balls"),
+        (F.max_by("score", "ball_seq") - F.min_by(F.col("score") - F.col("runs"), "ball_seq")).alias("runs"),
+        (F.max("bowled") - F.min("bowled") + 1).alias("balls"),
         F.max_by("score", "ball_seq").alias("team_score"),
         F.bool_or(wicket).alias("broken"),
         F.max(F.when(wicket, F.col("player_dismissed"))).alias("player_out"),

@@ -69,3 +69,16 @@ def test_a_model_learns_from_every_ball_in_tasks_of_bounded_size(spark, feed, se
     held_out, neutral_examples = MATCHES * BALLS // 4, 4
     assert max(sizes) <= TASK_ROWS
     assert (sum(sizes), chances.count()) == (3 * held_out + neutral_examples, held_out)
+
+
+def test_only_the_ends_of_a_stand_are_sorted_a_second_time(feed):
+    frames = type(feed.records)
+    with mock.patch.object(frames, "groupBy", autospec=True, side_effect=frames.groupBy) as grouping:
+        stands = scorecards.partnerships(feed)
+    assert {row.ball_seq for row in grouping.call_args.args[0].collect()} == {1, 9, 10, 11, 20}
+    alike = stands.groupBy("stand", "batter_a", "runs", "balls", "team_score", "player_out").count()
+    assert sorted(rows_of(alike)) == [
+        (1, "batter 1", 9, 9, 9, "batter 9", MATCHES),
+        (2, "batter 10", 1, 1, 10, "batter 10", MATCHES),
+        (3, "batter 11", 10, 10, 20, None, MATCHES),
+    ]
