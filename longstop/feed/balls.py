@@ -86,6 +86,14 @@ class BallFeed:
         """
         return self._narrowed(columns, where, derived).distinct()
 
+    def match_by_match(self, *columns: str, where: Column | None = None, **derived: Column) -> DataFrame:
+        """The same rows as ``unordered``, with each match in one task unless any is unduly large.
+
+        That suits sums by something that recurs mostly within a match, which then shrink before their shuffle.
+        """
+        narrow = self._narrowed(columns, where, derived)
+        return (narrow if self.outsize_matches else spread(narrow, self.size, "match_id")).distinct()
+
     def balls(self, *columns: str, where: Column | None = None, **derived: Column) -> DataFrame:
         """The same rows as ``unordered``, for work in the order of play.
 

@@ -2,12 +2,15 @@
 
 from __future__ import annotations
 
+from functools import partial
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from longstop.features.core import sums
 from longstop.features.players import duels
 from longstop.operators.fixed_point import solve
+from longstop.operators.tiles import TiledLinks, tiled
 from longstop.sources.storage import Checkpoints
 
 # Effects are shrunk as if each player had also played this many perfectly average balls.
@@ -25,17 +28,17 @@ def opponent_adjusted(deliveries: DataFrame, tolerance: float = 0.0005) -> DataF
     pairs, overall = Checkpoints(deliveries.sparkSession, "duels").save_and_measure(pairs, mean=mean)
     mean = F.lit(overall["mean"]).cast("double")
 
-    def fit(role: str, opponents: DataFrame) -> DataFrame:
+    def fit(links: TiledLinks | DataFrame, role: str, opponents: DataFrame) -> DataFrame:
         """The best ``effect`` of each player in ``role``, given the other role as ``(name, effect)``."""
         unexplained = F.sum(F.col("runs") - F.col("balls") * (mean + F.col("effect")))
-        by_player = pairs.join(opponents, opponents.columns[0]).groupBy(role)
+        by_player = links.join(opponents, opponents.columns[0]).groupBy(role)
         return by_player.agg(*sums(["balls", "runs"]), (unexplained / (F.sum("balls") + PRIOR_BALLS)).alias("effect"))
 
-    def batters_against(bowlers: DataFrame) -> DataFrame:
-        return fit("batsman", bowlers.select("bowler", F.col("value").alias("effect")))
+    def batters_against(links: TiledLinks | DataFrame, bowlers: DataFrame) -> DataFrame:
+        return fit(links, "batsman", bowlers.select("bowler", F.col("value").alias("effect")))
 
-    def improve(bowlers: DataFrame) -> DataFrame:
-        refitted = fit("bowler", batters_against(bowlers).select("batsman", "effect"))
+    def improve(links: TiledLinks, bowlers: DataFrame) -> DataFrame:
+        refitted = fit(links, "bowler", batters_against(links, bowlers).select("batsman", "effect"))
         # The slope of the loss over its least curvature bounds the distance to its minimum.
         error = F.abs(F.col("proposal") - F.col("value")) * (F.col("balls") + PRIOR_BALLS) / PRIOR_BALLS
         proposals = refitted.select("bowler", F.col("effect").alias("proposal"))
@@ -45,9 +48,9 @@ def opponent_adjusted(deliveries: DataFrame, tolerance: float = 0.0005) -> DataF
         rating = (mean + F.col(effect)).alias("adjusted_runs_per_ball")
         return players.select(F.col(name).alias("player"), F.lit(role).alias("role"), "balls", "runs", rating)
 
-    bowlers = solve(
-        pairs.groupBy("bowler").agg(*sums(["balls", "runs"]), F.lit(0.0).alias("value")), improve, tolerance
-    )
-    return rated(batters_against(bowlers), "batsman", "bat", "effect").unionByName(
+    start = pairs.groupBy("bowler").agg(*sums(["balls", "runs"]), F.lit(0.0).alias("value"))
+    with tiled(pairs, "bowler", "batsman") as links:
+        bowlers = solve(start, partial(improve, links), tolerance)
+    return rated(batters_against(pairs, bowlers), "batsman", "bat", "effect").unionByName(
         rated(bowlers, "bowler", "bowl", "value")
     )

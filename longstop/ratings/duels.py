@@ -2,12 +2,16 @@
 
 from __future__ import annotations
 
+from functools import partial
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from longstop.feed.balls import BallFeed, is_in_play, is_wicket
 from longstop.functions.text import has_text
 from longstop.operators.fixed_point import solve
+from longstop.operators.sizing import shuffles_for
+from longstop.operators.tiles import TiledLinks, tiled
 from longstop.sources.storage import materialize
 
 DAMPING = 0.85
@@ -21,7 +25,7 @@ def duel_links(feed: BallFeed) -> DataFrame:
     """
     striker, bowler = F.col("striker"), F.col("bowler")
     duels = (
-        feed.unordered(
+        feed.match_by_match(
             "striker",
             "bowler",
             where=is_in_play() & (striker != bowler),
@@ -34,8 +38,7 @@ def duel_links(feed: BallFeed) -> DataFrame:
     )
     both_ways = F.stack(F.lit(2), bowler, striker, "for_batter", striker, bowler, "for_bowler")
     links = duels.select(both_ways.alias("giver", "player", "weight"))
-    # With each player's links side by side, what they receive is summed before every later shuffle.
-    return links.repartitionByRange("player", "giver").groupBy("giver", "player").agg(F.sum("weight").alias("weight"))
+    return links.groupBy("giver", "player").agg(F.sum("weight").alias("weight"))
 
 
 def duel_rank(feed: BallFeed, tolerance: float = 0.008) -> DataFrame:
@@ -44,21 +47,23 @@ def duel_rank(feed: BallFeed, tolerance: float = 0.008) -> DataFrame:
     Players who conceded nothing would pass their score to everyone alike. That only scales the
     solution, so it is left out of the passes and made up for by the scaling at the end.
     """
-    links = materialize(duel_links(feed), "duel-links")
+    with shuffles_for(feed.records.sparkSession, feed.size):
+        links = materialize(duel_links(feed), "duel-links")
     passing = F.col("player").alias("giver"), F.try_divide("value", "conceded").alias("rate")
     received = F.sum(F.col("weight") * F.col("rate")).alias("received")
     proposal = (1 - DAMPING) + DAMPING * F.coalesce("received", F.lit(0.0))
     # If no score moves by more than a share of the base score, none is off by more than that share of itself.
     error = F.abs(proposal - F.col("value")) / (1 - DAMPING)
 
-    def improve(players: DataFrame) -> DataFrame:
-        income = links.where("weight > 0").join(players.select(*passing), "giver").groupBy("player").agg(received)
+    def improve(weighted: TiledLinks, players: DataFrame) -> DataFrame:
+        income = weighted.join(players.select(*passing), "giver").groupBy("player").agg(received)
         return players.join(income, "player", "left").withColumns({"proposal": proposal, "error": error})
 
     start = links.groupBy(F.col("giver").alias("player")).agg(
         F.count("*").alias("opponents"), F.sum("weight").alias("conceded"), F.lit(1.0).alias("value")
     )
-    # The final scaling can double the error.
-    scores = solve(start, improve, tolerance / 2)
+    with tiled(links.where("weight > 0"), "giver", "player") as weighted:
+        # The final scaling can double the error.
+        scores = solve(start, partial(improve, weighted), tolerance / 2)
     mean = scores.agg(F.avg("value")).first()[0]
     return scores.select("player", "opponents", (F.col("value") / F.lit(mean)).alias("score"))

@@ -1,15 +1,18 @@
 """A larger feed is cut into more tasks, not larger ones, and gives the same rows."""
 
+import re
 from unittest import mock
 
 import pytest
 from pyspark.ml.classification import LogisticRegression
 from pyspark.sql import functions as F
 
+from longstop.catalog import QUERIES
 from longstop.feed import scorecards
 from longstop.feed.balls import load_feed
 from longstop.models.next_ball import next_ball_chances
 from longstop.operators.sizing import TASK_ROWS_SETTING
+from longstop.ratings import adjusted, duels
 from longstop.sources.tables import load
 from tests.helpers import NOON, rows_of, write_tables
 
@@ -82,3 +85,19 @@ def test_only_the_ends_of_a_stand_are_sorted_a_second_time(feed):
         (2, "batter 10", 1, 1, 10, "batter 10", MATCHES),
         (3, "batter 11", 10, 10, 20, None, MATCHES),
     ]
+
+
+@pytest.mark.parametrize(
+    "name, module, joins", [("player_duel_rank", duels, 1), ("opponent_adjusted_ratings", adjusted, 2)]
+)
+def test_a_pass_over_the_duels_leaves_them_where_they_are(spark, odd_dir, configure, capsys, name, module, joins):
+    configure("spark.sql.autoBroadcastJoinThreshold", "-1")
+
+    def explain_a_pass(start, improve, tolerance):
+        improve(start).explain()
+        return start
+
+    with mock.patch.object(module, "solve", explain_a_pass):
+        QUERIES[name](spark, odd_dir)
+    steps = " ".join(re.findall("Join|Exchange|InMemoryTableScan", capsys.readouterr().out))
+    assert steps.count("Join InMemoryTableScan") == joins
