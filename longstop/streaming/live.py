@@ -13,7 +13,7 @@ from longstop.functions.cricket import is_boundary, run_rate
 from longstop.functions.text import has_text
 from longstop.functions.times import MICROS_PER_SECOND, micros_between, utc_date, whole_seconds
 from longstop.operators.ordered import Ordering, previous, total_through
-from longstop.streaming.totals import LiveTable, Measures
+from longstop.streaming.totals import BallByBallTable, LiveTable, Measures
 
 SESSION_GAP_SECONDS = 600
 LATE_SECONDS, VERY_LATE_SECONDS = 60, 3600
@@ -153,20 +153,20 @@ def batting_milestones() -> LiveTable:
         return struck.withColumns({"runs": zero_if_null("runs_off_bat"), "faced": _one_if(is_faced())})
 
     def finish(balls: DataFrame) -> DataFrame:
-        in_order = Ordering.measured(balls, _BATTER, ["ball_seq"])
         at_that_ball = (F.min_by(name, "ball_seq").alias(name) for name in ("ball_seq", "score", "balls_faced"))
         return (
-            in_order.annotate(balls, score=total_through("runs"), balls_faced=total_through("faced"))
+            balls.where(F.col("score") >= FIFTY)
             .withColumn("milestone", F.explode(F.lit([FIFTY, HUNDRED])))
             .where(F.col("score") >= F.col("milestone"))
             .groupBy(*_BATTER, "milestone")
             .agg(*at_that_ball)
         )
 
-    return LiveTable(
+    return BallByBallTable(
         columns=("innings", "striker", "runs_off_bat", "wides"),
         key=(*_BATTER, "ball_seq"),
         measures=_summed("runs", "faced"),
+        running={"score": total_through("runs"), "balls_faced": total_through("faced")},
         contribute=contribute,
         finish=finish,
         regroup=_BATTER,

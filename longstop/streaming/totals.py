@@ -2,8 +2,8 @@
 
 Records arrive twice and days late, and none may be dropped, so no watermark could ever let Spark's
 own state forget one. What the stream has to remember is kept in stored tables instead: one bit for
-each ball already counted, and the totals themselves. A batch drops its own copies before any
-shuffle gathers them, looks up only the keys that it touches, and writes only the rows that it changes.
+each ball already counted, and the totals themselves. A batch drops its own copies before they can
+crowd a task, looks up only the keys that it touches, and writes only the rows that it changes.
 """
 
 from __future__ import annotations
@@ -18,7 +18,9 @@ from pyspark.sql.types import StructType
 
 from longstop import schemas
 from longstop.feed.balls import RECORD_KEY, BallFeed
-from longstop.operators.actions import cached, concurrently
+from longstop.operators.actions import cached, concurrently, union_all
+from longstop.operators.ordered import Ordering, Step, following
+from longstop.operators.sizing import task_count
 from longstop.sources import storage
 from longstop.sources.revisions import RevisedTable
 from longstop.sources.tables import empty_table
@@ -29,6 +31,8 @@ Measures = Mapping[str, Callable[[str], Column]]
 
 _COUNTED = schemas.table(match_id=schemas.LONG, word=schemas.INT, bits=schemas.LONG)
 _WORD_KEY = ["match_id", "word"]
+# A task that drops copies and then sorts holds each ball in two hash tables and a sorter, so it is given fewer.
+_TIMES_HELD = 3
 
 
 @dataclass(frozen=True)
@@ -69,33 +73,34 @@ class LiveTable:
     def _take_in(self, batch: DataFrame, number: int, output_dir: str) -> None:
         """Every table is read as the batch before left it, so a repeated batch writes the same again."""
         spark = batch.sparkSession
-        counted = _stored(spark, output_dir, "counted", _COUNTED, _WORD_KEY)
-        words, new_balls = _with_bit(batch).select(*_COUNTED.names), BallFeed(batch).unordered(*self.columns)
+        counted, totals = _stored(spark, output_dir, "counted", _COUNTED, _WORD_KEY), self._totals(spark, output_dir)
+        words = _with_bit(batch).select(*_COUNTED.names)
+        seen = counted.lookup(words.select(*_WORD_KEY).distinct(), number - 1)
         if number > 0:
-            earlier = counted.lookup(words.select(*_WORD_KEY).distinct(), number - 1)
-            words = words.unionByName(earlier)
-            compared = _with_bit(new_balls).join(earlier.withColumnRenamed("bits", "earlier"), _WORD_KEY, "left")
-            new_balls = compared.where("earlier IS NULL OR earlier & bits = 0")
-        added = self.contribute(new_balls)
-        if self.contribute_sent:
-            added = added.unionByName(self.contribute_sent(batch), allowMissingColumns=True)
+            words = words.unionByName(seen)
         concurrently(
             spark,
-            lambda: self._add(_merge(added, self.key, self.measures), number, output_dir),
+            lambda: self._store_finished(self._add(batch, seen, totals, number), number, output_dir),
             lambda: counted.commit(number, _merge(words, _WORD_KEY, {"bits": F.bit_or})),
         )
 
-    def _add(self, added: DataFrame, number: int, output_dir: str) -> None:
-        totals = self._totals(added.sparkSession, output_dir)
+    def _add(self, batch: DataFrame, seen: DataFrame, totals: RevisedTable, number: int) -> DataFrame:
+        """Add the balls that are not in the bitmap ``seen`` to the totals. Returns the totals as written."""
+        balls = BallFeed(batch).unordered(*self.columns)
+        added = self.contribute(_unseen(balls, seen) if number > 0 else balls)
+        if self.contribute_sent:
+            added = added.unionByName(self.contribute_sent(batch), allowMissingColumns=True)
+        added = _merge(added, self.key, self.measures)
         if number == 0:
-            written = totals.commit(number, added)
-        else:
-            with cached(added):
-                earlier = totals.lookup(added.select(*(self.regroup or self.key)).distinct(), number - 1)
-                written = totals.commit(number, _merge(earlier.unionByName(added), self.key, self.measures))
+            return totals.commit(number, added)
+        with cached(added):
+            earlier = totals.lookup(added.select(*(self.regroup or self.key)).distinct(), number - 1)
+            return totals.commit(number, _merge(earlier.unionByName(added), self.key, self.measures))
+
+    def _store_finished(self, written: DataFrame, number: int, output_dir: str) -> None:
         if self.finish:
             finished = self.finish(written)
-            table = _stored(totals.spark, output_dir, "finished", finished.schema, self.regroup)
+            table = _stored(written.sparkSession, output_dir, "finished", finished.schema, self.regroup)
             touched = written.select(*self.regroup).distinct()
             table.commit(number, finished, replaced=touched if number > 0 else None)
 
@@ -104,6 +109,54 @@ class LiveTable:
         return _stored(spark, output_dir, "totals", schema, self.key, self.buckets)
 
 
+@dataclass(frozen=True, kw_only=True)
+class BallByBallTable(LiveTable):
+    """A live table that keeps every ball: its ``key`` is ``regroup``, a part of a match, and ``ball_seq``.
+
+    Each ball is stored with the ``running`` totals of its group's measures, so ``finish`` need not put
+    the balls in order again. One shuffle by group serves both to drop copies and to add up these totals.
+    """
+
+    running: Mapping[str, Step]
+
+    def _add(self, batch: DataFrame, seen: DataFrame, totals: RevisedTable, number: int) -> DataFrame:
+        if number == 0:
+            return self._rewrite_groups(batch, totals, number)
+        feed = BallFeed(batch)
+        # An outsize match may be a flood of copies, which the join would send to one task.
+        records = feed.unordered(*self.columns) if feed.outsize_matches else batch
+        with cached(seen):
+            # Once Spark knows the bitmap's size, it shuffles the records only if that is too large to broadcast.
+            seen.count()
+            with cached(_unseen(records, seen)) as new_records:
+                return self._rewrite_groups(new_records, totals, number)
+
+    def _rewrite_groups(self, records: DataFrame, totals: RevisedTable, number: int) -> DataFrame:
+        """Store all balls, new and earlier, of the groups that the new ``records`` belong to."""
+        touched = self.contribute(records).select(*self.regroup)
+        earlier = [totals.lookup(touched.distinct(), number - 1)] if number > 0 else []
+        groups = union_all(rows.select(*self.regroup) for rows in (touched, *earlier))
+        size, longest_match = groups.groupBy("match_id").count().agg(F.sum("count"), F.max("count")).fillna(0).first()
+        in_order = Ordering.measured(groups, self.regroup, ["ball_seq", *self.measures], at_most=longest_match)
+        if not in_order.large:
+            tasks = task_count(records.sparkSession, _TIMES_HELD * size)
+            records, *earlier = (rows.repartition(tasks, *self.regroup) for rows in (records, *earlier))
+        added = self.contribute(BallFeed(records).unordered(*self.columns))
+        balls = union_all(rows.select(*self.key, *self.measures) for rows in (added, *earlier))
+        return totals.commit(number, self._with_running(balls, in_order))
+
+    def _with_running(self, balls: DataFrame, in_order: Ordering) -> DataFrame:
+        """Records that differ but share a ``ball_seq`` count as one ball, so only the last has running totals."""
+        annotated = in_order.annotate(balls, _next_seq=following("ball_seq"), **self.running)
+        is_last = ~F.col("_next_seq").eqNullSafe(F.col("ball_seq"))
+        return annotated.select(*balls.columns, *(F.when(is_last, F.col(name)).alias(name) for name in self.running))
+
+    def _totals(self, spark: SparkSession, output_dir: str) -> RevisedTable:
+        no_balls = empty_table(spark, super()._totals(spark, output_dir).schema)
+        schema = self._with_running(no_balls, Ordering.measured(no_balls, self.regroup, ["ball_seq"], at_most=0)).schema
+        return _stored(spark, output_dir, "totals", schema, self.regroup)
+
+
 def _stored(
     spark: SparkSession, output_dir: str, name: str, schema: StructType, key: Sequence[str], buckets: int = 0
 ) -> RevisedTable:
@@ -115,5 +168,11 @@ def _with_bit(records: DataFrame) -> DataFrame:
     return records.withColumns({"word": F.shiftright("ball_seq", 6), "bits": F.expr("shiftleft(1L, ball_seq & 63)")})
 
 
+def _unseen(records: DataFrame, seen: DataFrame) -> DataFrame:
+    """The records whose bit is not set in the bitmap ``seen``."""
+    compared = _with_bit(records).join(seen.withColumnRenamed("bits", "earlier"), _WORD_KEY, "left")
+    return compared.where("earlier IS NULL OR earlier & bits = 0").select(*records.columns)
+
+
 def _merge(rows: DataFrame, key: Sequence[str], measures: Measures) -> DataFrame:
     return rows.groupBy(*key).agg(*(merge(name).alias(name) for name, merge in measures.items()))

@@ -4,6 +4,8 @@ import os
 import random
 import time
 from concurrent.futures import ThreadPoolExecutor
+from pathlib import Path
+from unittest import mock
 
 import pyarrow.parquet as pq
 import pytest
@@ -11,8 +13,11 @@ from pyspark.errors import StreamingQueryException
 
 from longstop import schemas
 from longstop.ingest.queries import ball_records_from_match_files
+from longstop.operators.groups import GROUP_LIMIT_SETTING
+from longstop.operators.sizing import TASK_ROWS_SETTING
+from longstop.sources import revisions
 from longstop.sources.revisions import RevisedTable
-from longstop.sources.tables import empty_table, load, save
+from longstop.sources.tables import empty_table, load, save, write_table
 from longstop.streaming import files, live
 from longstop.streaming.runtime import stream_table
 from tests.helpers import NOON, arrow_table, assert_matches_sql, ball_line, match_file, rows_of, stop_at
@@ -157,6 +162,70 @@ def test_a_late_record_moves_an_announcement_or_takes_it_back(spark, tmp_path):
     assert [[(row.ball_seq, row.score) for row in rows] for rows in announced] == [[(1028, 54)], [(1027, 50)], []]
 
 
+@pytest.fixture
+def written_plans():
+    """The plan of every revision that is written, by a name such as ``totals/revision=0``."""
+    plans = {}
+
+    def write(rows, path):
+        plans["/".join(Path(path).parts[-2:])] = rows._jdf.queryExecution().executedPlan().toString()
+        return write_table(rows, path)
+
+    with mock.patch.object(revisions, "write_table", write):
+        yield plans
+
+
+def hit_for_six(*ball_seqs, **columns):
+    return [{"ball_seq": ball_seq, "runs_off_bat": 6, **columns} for ball_seq in ball_seqs]
+
+
+def test_milestones_shuffle_and_sort_the_balls_once_in_tasks_sized_for_them(spark, tmp_path, configure, written_plans):
+    configure(TASK_ROWS_SETTING, "3")
+    count = spark.sparkContext.defaultParallelism + 10
+    list(follow(spark, live.batting_milestones(), tmp_path, hit_for_six(*range(count)), hit_for_six(0, count)))
+    first, second = written_plans["totals/revision=0"], written_plans["totals/revision=1"]
+    assert first.count("Exchange ") == first.count("Sort ") == 1
+    assert "Exchange " not in second.partition("Union")[0]
+    assert f" {count}), REPARTITION_BY_NUM" in first and f" {count + 1}), REPARTITION_BY_NUM" in second
+    assert "Window" not in written_plans["finished/revision=0"] + written_plans["finished/revision=1"]
+
+
+def test_a_flood_of_copies_is_merged_before_it_is_shuffled(spark, tmp_path, configure, written_plans):
+    configure(GROUP_LIMIT_SETTING, "20")
+    (rows,) = follow(spark, live.batting_milestones(), tmp_path, hit_for_six(*range(1, 10), *[1] * 50))
+    assert rows == [(1, 1, "Asha", 50, 9, 54, 9)]
+    assert "REPARTITION" not in written_plans["totals/revision=0"]
+
+
+@pytest.mark.parametrize("group_limit", ["3", "1000"])
+def test_milestones_among_blank_repeated_and_conflicting_records(spark, tmp_path, configure, group_limit):
+    configure(GROUP_LIMIT_SETTING, group_limit)
+    # The damaged records are made up for the test.
+    gaps = [{"striker": None}, {"striker": " \t"}, {"innings": None}, {"innings": 0}]
+    ignored = [{"ball_seq": 100 + place, "runs_off_bat": 60, **gap} for place, gap in enumerate(gaps)]
+    conflicting = [{"ball_seq": 10, "runs_off_bat": 2}, {"ball_seq": 10, "runs_off_bat": 3, "wides": 1}]
+    first = [*hit_for_six(*range(1, 9), 8), {"ball_seq": 9}, *conflicting, *ignored]
+    last = [*hit_for_six(9, 100), {"ball_seq": 11, "runs_off_bat": 47}, *hit_for_six(12, striker="Asha ")]
+    fifty, hundred = (1, 1, "Asha", 50, 10, 53, 10), (1, 1, "Asha", 100, 11, 100, 11)
+    announced = follow(spark, live.batting_milestones(), tmp_path, first, [], last)
+    assert [sorted(rows) for rows in announced] == [[fifty], [fifty], [fifty, hundred]]
+
+
+@pytest.mark.parametrize("name", ["match_id", "ball_seq"])
+def test_a_record_without_its_key_stops_the_milestones(spark, tmp_path, name):
+    with pytest.raises(StreamingQueryException, match="Null .* in the key"):
+        list(follow(spark, live.batting_milestones(), tmp_path, [{"ball_seq": 1, name: None}]))
+
+
+def test_milestones_resume_from_balls_that_were_stored_without_running_totals(spark, tmp_path):
+    table = live.batting_milestones()
+    announced = follow(spark, table, tmp_path, hit_for_six(*range(2, 10)), hit_for_six(1, 2))
+    assert next(announced) == []
+    stored = spark.read.parquet(f"{tmp_path}/totals/revision=0").drop("score", "balls_faced")
+    write_table(spark.createDataFrame(stored.toArrow()), f"{tmp_path}/totals/revision=0")
+    assert next(announced) == [(1, 1, "Asha", 50, 9, 54, 9)]
+
+
 def test_a_late_record_joins_two_sessions(spark, tmp_path):
     first, second, third = ({"ball_seq": minute, "bowled_at": NOON.replace(minute=minute)} for minute in (1, 11, 21))
     sessions = follow(spark, live.play_sessions(), tmp_path, [first, third], [second, first])
