Read numbers with less generated code in parse_raw_deliveries

Symptom: Parsing took 4.1 CPU seconds for 1,000 match files and 38.3 for 10,000, in proportion to the data but at 1,705 CPU seconds a GB.
Evidence: The generated method that types each ball was over the JVM's limit of 8,000 bytes, so it was never compiled and led the profile; the number conversion is repeated in it for every numeric field.
Fix: to_whole_number uses one regular expression instead of two and one flat list of cases, which brings the method under the limit and reads every value as before.
Effect, together with 3 more commits on this code: at 1 GB of input CPU 949 -> 537 s, shuffle 0.00 -> 0.00 GB, spill 0.00 -> 0.00 GB, read 0.22 -> 0.22 GB, longest task 79 -> 43 s, peak JVM execution memory of a task 0 -> 0 MB; at 6 GB of input CPU 4783 -> 2258 s, shuffle 0.00 -> 0.00 GB, spill 0.00 -> 0.00 GB, read 1.35 -> 1.35 GB, longest task 199 -> 98 s, peak JVM execution memory of a task 0 -> 0 MB; with hot keys, at 1 GB of input CPU 898 -> 546 s, shuffle 0.00 -> 0.00 GB, spill 0.00 -> 0.00 GB, read 0.22 -> 0.22 GB, longest task 74 -> 43 s, peak JVM execution memory of a task 0 -> 0 MB.

@@ -7,10 +7,13 @@ import string
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+from longstop.functions.text import strip
+
 # A type in which longs can be summed without overflow.
 WIDE = "decimal(28, 0)"
 
-_DECIMAL_NUMBER = r"(?U)^\s*([+-]?(?:[0-9]++\.?[0-9]*+|\.[0-9]++)(?:[eE][+-]?0*[0-9]{1,4})?)\s*\z"
+_DECIMAL_NUMBER = r"[+-]?(?:[0-9]++\.?[0-9]*+|\.[0-9]++)(?:[eE][+-]?0*[0-9]{1,4})?"
+_NO_NUMBER = rf"(?s)^(?!{_DECIMAL_NUMBER}\z).*"
 # A long has 19 digits. With a zero for the twentieth, no rounding further on can carry into them.
 _TWENTIETH_DIGIT = r"(?<=[1-9][0-9]{18}|[1-9][0-9.]{19})[0-9]"
 _YEAR_MONTH_DAY = r"^(?!0000)[0-9]{4}([/-])[0-9]{1,2}\1[0-9]{1,2}\z"
@@ -21,11 +24,13 @@ def to_whole_number(text: Column) -> Column:
 
     Sign, fraction and exponent are allowed. Anything else is 0, as are values beyond 64 bits.
     """
-    unrounded = F.regexp_replace(F.regexp_extract(text, _DECIMAL_NUMBER, 1), _TWENTIETH_DIGIT, "0")
-    is_plain = F.ltrim(text, F.lit(string.digits)) == ""
-    number = F.when(is_plain, text.try_cast("long")).otherwise(unrounded.try_cast("decimal(38, 19)").try_cast("long"))
+    # Spark repeats this code for every number of a record in one method, and the JVM compiles no method
+    # over 8,000 bytes. So one replacement does for both patterns, and the cases are not nested.
+    unrounded = F.regexp_replace(strip(text), f"{_NO_NUMBER}|{_TWENTIETH_DIGIT}", "0")
+    is_odd = F.ltrim(text, F.lit(string.digits)) != ""
+    odd_number = unrounded.try_cast("decimal(38, 19)").try_cast("long")
     # A failed cast is slow, and empty fields are common, so they skip the attempt.
-    return F.coalesce(F.when(text != "", number), F.lit(0))
+    return F.coalesce(F.when(is_odd, odd_number).when(text != "", text.try_cast("long")), F.lit(0))
 
 
 def to_over_and_ball(text: Column) -> tuple[Column, Column]:

@@ -53,6 +53,12 @@ def test_unreadable_numbers_are_zero(check):
     check(coerce.to_whole_number, dict.fromkeys(junk, 0))
 
 
+def test_only_white_space_may_surround_a_number(check):
+    padded = {f"{space}-12.5{space}": -12 for space in text.WHITE_SPACE}
+    junk = ["4\nx", "x\n4", "4\n5", "x\u20284", "\u200b4", "4\ufeff", "- 4", "x" + "1" * 25, text.WHITE_SPACE]
+    check(coerce.to_whole_number, padded | dict.fromkeys(junk, 0))
+
+
 def test_over_and_ball_split_at_the_first_dot(check):
     cases = {"7.6": [7, 6], "0.10": [0, 10], "7": [0, 0], ".4": [0, 4], "1.2.3": [1, 2], "5.": [5, 0], None: [0, 0]}
     check(lambda value: F.array(*coerce.to_over_and_ball(value)), cases)

@@ -1,20 +1,23 @@
 """The ingest, on files written by hand. The matches, and the damage to them, are made up for the tests."""
 
 import datetime
+import re
 from pathlib import Path
 
 import pyarrow.parquet as pq
 import pytest
 
 from longstop import schemas
+from longstop.catalog import QUERIES
 from longstop.ingest.deliveries import matches_table, normalize_deliveries
 from longstop.ingest.queries import ball_records_from_match_files, scan_match_records
 from longstop.plans.chain import run_chain
 from longstop.plans.ingest import export_in_order, pack_files, run_ingest
 from longstop.sources.tables import load
-from tests.helpers import assert_matches_sql, ball_line, match_file, rows_of
+from tests.helpers import assert_matches_sql, ball_line, match_file, rows_of, write_tables
 
 APRIL_5 = datetime.date(2017, 4, 5)
+MOST_BYTES_COMPILED = 8000
 FILES = {
     "plain.csv": match_file(
         "version,1.6.0", "info,date,2017/04/05", 'info,venue,"Park, East"', "info,method,DLS", ball_line()
@@ -196,3 +199,19 @@ def test_matches_from_deliveries_without_line_numbers_skip_blank_venues(spark):
     assert rows_of(matches_table(spark.createDataFrame(rows, schemas.MATCHES))) == [
         ("1", "Oval", APRIL_5, True, False, False)
     ]
+
+
+@pytest.mark.parametrize("name", ["parse_raw_deliveries", "normalize_deliveries"])
+def test_the_code_generated_for_a_ball_is_small_enough_for_the_jvm_to_compile(spark, odd_dir, configure, capsys, name):
+    configure("spark.sql.adaptive.enabled", "false")
+    QUERIES[name](spark, odd_dir).explain("codegen")
+    sizes = [int(size) for size in re.findall(r"maxMethodCodeSize:(-?\d+)", capsys.readouterr().out)]
+    assert 0 < min(sizes) and max(sizes) <= MOST_BYTES_COMPILED
+
+
+def test_raw_deliveries_of_null_empty_and_repeated_files(spark, tmp_path):
+    odd = match_file(ball_line(innings=" 2 ", position="1.2.3", batter=" ", runs="-3.9", extras="x"))
+    contents = [("odd.csv", odd), ("odd.csv", odd), (None, odd), ("empty.csv", b""), ("null.csv", None)]
+    folder = write_tables(tmp_path, match_files=[{"file_name": name, "content": content} for name, content in contents])
+    ball, placeholder = ("odd", 1, 2, 1, 2, "", "Bo", -3, 0, ""), ("empty", 0, 0, 0, 0, "", "", 0, 0, "")
+    assert [row[:10] for row in rows_of(QUERIES["parse_raw_deliveries"](spark, folder))] == [placeholder, ball, ball]
