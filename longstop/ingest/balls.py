Type the fields of parse_ball_lines in two halves

Symptom: Parsing took 3.3 CPU seconds for 1,000 match files and 32.3 for 10,000, in proportion to the data but at 1,438 CPU seconds a GB.
Evidence: All sixteen fields were typed in one generated method that was over the JVM's limit of 8,000 bytes, even with the shorter number conversion, so it was never compiled and led the profile.
Fix: The generator that parse_balls already had now stands between the two halves of the record, so each half gets a method that the JVM compiles.
Effect, together with 3 more commits on this code: at 1 GB of input CPU 696 -> 398 s, shuffle 0.00 -> 0.00 GB, spill 0.00 -> 0.00 GB, read 0.22 -> 0.22 GB, longest task 56 -> 30 s, peak JVM execution memory of a task 0 -> 0 MB; at 6 GB of input CPU 3698 -> 1726 s, shuffle 0.00 -> 0.00 GB, spill 0.00 -> 0.00 GB, read 1.35 -> 1.35 GB, longest task 150 -> 73 s, peak JVM execution memory of a task 0 -> 0 MB; with hot keys, at 1 GB of input CPU 748 -> 390 s, shuffle 0.00 -> 0.00 GB, spill 0.00 -> 0.00 GB, read 0.22 -> 0.22 GB, longest task 60 -> 29 s, peak JVM execution memory of a task 0 -> 0 MB.

@@ -50,10 +50,12 @@ def ball_values(fields: Column, *names: str) -> list[Column]:
 
 def parse_balls(files: DataFrame) -> DataFrame:
     """Every accepted ball with all its fields typed, also those that the deliveries table leaves out."""
-    # Typing every field in the generated method that also splits the line would make it too large for
-    # the JVM to compile, and nearly twice as slow. A generator in between starts a new method.
-    balls = accepted_records(files, BALL).withColumn("fields", F.explode(F.array("fields")))
-    return balls.select("*", *ball_values(F.col("fields"), *BALL_COLUMNS)).drop("tag", "fields")
+    fields, half = F.col("fields"), BALL_COLUMNS.index("runs_off_bat")
+    balls = accepted_records(files, BALL).select("*", *ball_values(fields, *BALL_COLUMNS[:half]))
+    # Typing every field in one generated method would make it too large for the JVM to compile, and
+    # nearly twice as slow. A generator between the two halves of the record starts a new method.
+    balls = balls.withColumn("fields", F.explode(F.array("fields")))
+    return balls.select("*", *ball_values(fields, *BALL_COLUMNS[half:])).drop("tag", "fields")
 
 
 def dismissal_kind(fields: Column, corrected: bool = False) -> Column:

@@ -201,7 +201,7 @@ def test_matches_from_deliveries_without_line_numbers_skip_blank_venues(spark):
     ]
 
 
-@pytest.mark.parametrize("name", ["parse_raw_deliveries", "normalize_deliveries"])
+@pytest.mark.parametrize("name", ["parse_raw_deliveries", "normalize_deliveries", "parse_ball_lines"])
 def test_the_code_generated_for_a_ball_is_small_enough_for_the_jvm_to_compile(spark, odd_dir, configure, capsys, name):
     configure("spark.sql.adaptive.enabled", "false")
     QUERIES[name](spark, odd_dir).explain("codegen")
@@ -215,3 +215,12 @@ def test_raw_deliveries_of_null_empty_and_repeated_files(spark, tmp_path):
     folder = write_tables(tmp_path, match_files=[{"file_name": name, "content": content} for name, content in contents])
     ball, placeholder = ("odd", 1, 2, 1, 2, "", "Bo", -3, 0, ""), ("empty", 0, 0, 0, 0, "", "", 0, 0, "")
     assert [row[:10] for row in rows_of(QUERIES["parse_raw_deliveries"](spark, folder))] == [placeholder, ball, ball]
+
+
+def test_ball_lines_of_null_empty_and_repeated_files(spark, tmp_path):
+    odd = match_file("ball,1,0.1", "ball,x,7,,,,,,", ball_line(batter="\tAsha ", ending="1e1,nan, 3,,-5, lbw ,Asha"))
+    contents = [("odd.csv", odd), ("odd.csv", odd), (None, odd), ("empty.csv", b""), ("null.csv", None)]
+    folder = write_tables(tmp_path, match_files=[{"file_name": name, "content": content} for name, content in contents])
+    blank = ("odd", 2, 0, 0, 0, "", "", "", "", 0, 0, 0, 0, 0, 0, 0, "", "")
+    padded = ("odd", 3, 1, 0, 1, "Reds", "Asha", "Nim", "Bo", 1, 0, 10, 0, 3, 0, -5, "lbw", "Asha")
+    assert rows_of(QUERIES["parse_ball_lines"](spark, folder)) == [blank, blank, padded, padded]
