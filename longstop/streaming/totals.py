Keep lookup tasks small in stream_batting_milestones

Symptom: When a later batch's match ids spanned most of the stored balls, a few tasks sorted all their keys.
Evidence: Balls are now stored by batter, so their keys compress well enough for adaptive execution to merge many partitions into one task.
Fix: Partitions are not merged while a later batch looks up and rewrites its batters.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 1055 -> 573 s, shuffle 4.56 -> 0.75 GB, spill 0.00 -> 0.00 GB, read 1.07 -> 0.76 GB, longest task 14 -> 7 s, peak JVM execution memory of a task 772 -> 369 MB; at 6 GB of input CPU 8769 -> 4768 s, shuffle 51.97 -> 7.90 GB, spill 0.00 -> 0.00 GB, read 39.40 -> 29.70 GB, longest task 14 -> 8 s, peak JVM execution memory of a task 772 -> 369 MB; with hot keys, at 1 GB of input CPU 1033 -> 606 s, shuffle 4.55 -> 0.75 GB, spill 0.00 -> 0.00 GB, read 1.07 -> 0.76 GB, longest task 12 -> 6 s, peak JVM execution memory of a task 772 -> 369 MB.

@@ -21,6 +21,7 @@ from longstop.feed.balls import RECORD_KEY, BallFeed
 from longstop.operators.actions import cached, concurrently, union_all
 from longstop.operators.ordered import Ordering, Step, following
 from longstop.operators.sizing import task_count
+from longstop.session import defaults
 from longstop.sources import storage
 from longstop.sources.revisions import RevisedTable
 from longstop.sources.tables import empty_table
@@ -33,6 +34,8 @@ _COUNTED = schemas.table(match_id=schemas.LONG, word=schemas.INT, bits=schemas.L
 _WORD_KEY = ["match_id", "word"]
 # A task that drops copies and then sorts holds each ball in two hash tables and a sorter, so it is given fewer.
 _TIMES_HELD = 3
+# The keys of stored balls compress so well that Spark would merge millions of them into one task to sort.
+_UNMERGED = {"spark.sql.adaptive.coalescePartitions.enabled": "false"}
 
 
 @dataclass(frozen=True)
@@ -128,7 +131,7 @@ class BallByBallTable(LiveTable):
         with cached(seen):
             # Once Spark knows the bitmap's size, it shuffles the records only if that is too large to broadcast.
             seen.count()
-            with cached(_unseen(records, seen)) as new_records:
+            with cached(_unseen(records, seen)) as new_records, defaults(batch.sparkSession, _UNMERGED):
                 return self._rewrite_groups(new_records, totals, number)
 
     def _rewrite_groups(self, records: DataFrame, totals: RevisedTable, number: int) -> DataFrame:

@@ -190,6 +190,18 @@ def test_milestones_shuffle_and_sort_the_balls_once_in_tasks_sized_for_them(spar
     assert "Window" not in written_plans["finished/revision=0"] + written_plans["finished/revision=1"]
 
 
+def test_partitions_are_not_merged_while_earlier_balls_are_looked_up(spark, tmp_path):
+    merges = {}
+
+    def write(rows, path):
+        merges[Path(path).parts[-2:]] = rows.sparkSession.conf.get("spark.sql.adaptive.coalescePartitions.enabled")
+        return write_table(rows, path)
+
+    with mock.patch.object(revisions, "write_table", write):
+        list(follow(spark, live.batting_milestones(), tmp_path, hit_for_six(1), hit_for_six(2)))
+    assert (merges["totals", "revision=1"], merges["finished", "revision=1"]) == ("false", "true")
+
+
 def test_a_flood_of_copies_is_merged_before_it_is_shuffled(spark, tmp_path, configure, written_plans):
     configure(GROUP_LIMIT_SETTING, "20")
     (rows,) = follow(spark, live.batting_milestones(), tmp_path, hit_for_six(*range(1, 10), *[1] * 50))
